@@ -1,0 +1,76 @@
+"""Cart additions matched with the purchases that follow them, as both stream in."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from shoptrail.catalog import query
+from shoptrail.functions.hits import is_action, present
+from shoptrail.functions.times import HOUR, SECOND, micros, micros_between, time_slot
+from shoptrail.operators.dedup import first_arrivals
+from shoptrail.schema import Action
+from shoptrail.sources.dataset import Dataset
+from shoptrail.sources.lake import LakeTable
+from shoptrail.streaming.lateness import LATENESS_LIMIT, on_time_hits
+from shoptrail.streaming.runner import RunOptions, for_backlog, start_query
+from shoptrail.workspace import new_work_folder
+
+_ITEM = ("full_visitor_id", "product_sku")
+
+# A match is emitted as soon as both sides are there, so clearing state can wait for the next data.
+_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
+
+
+def cart_matches(
+    hits: DataFrame, within: timedelta = HOUR, lateness: timedelta = LATENESS_LIMIT
+) -> DataFrame:
+    """Each distinct addition with each purchase of the same visitor and SKU ``within`` after it.
+
+    The join key includes a time slot as long as ``within``. That spreads a busy visitor over all
+    tasks, and an addition meets only the purchases of its own slot and the next.
+    """
+
+    def events(action: int, time_name: str) -> DataFrame:
+        timely = on_time_hits(hits.where(is_action(action) & present(*_ITEM)), lateness)
+        distinct = first_arrivals(timely.select(*_ITEM, "hit_time"), [*_ITEM, "hit_time"])
+        return distinct.withColumnRenamed("hit_time", time_name)
+
+    own_slot = time_slot("added_at", within)
+    additions = events(Action.ADD_TO_CART, "added_at")
+    additions = additions.withColumn("slot", F.explode(F.array(own_slot, own_slot + 1)))
+    purchases = events(Action.PURCHASE, "purchased_at")
+    purchases = purchases.withColumn("slot", time_slot("purchased_at", within))
+
+    same_key = [F.col(f"added.{name}") == F.col(f"bought.{name}") for name in (*_ITEM, "slot")]
+    soon_after = F.col("purchased_at").between(F.col("added_at"), F.col("added_at") + within)
+    wait = micros_between("added_at", "purchased_at") / micros(SECOND)
+    matches = additions.alias("added").join(purchases.alias("bought"), [*same_key, soon_after])
+    return matches.select(
+        *(f"added.{name}" for name in _ITEM), "added_at", "purchased_at", wait.alias("wait_seconds")
+    )
+
+
+def start_cart_matching(
+    hits: DataFrame,
+    table_path: str,
+    progress_path: str,
+    within: timedelta = HOUR,
+    lateness: timedelta = LATENESS_LIMIT,
+    options: RunOptions = RunOptions(),
+) -> StreamingQuery:
+    """Append each match once. Rows that can no longer match are forgotten."""
+    matches = cart_matches(hits, within, lateness)
+    writer = LakeTable(table_path, matches.schema).appender(matches)
+    return start_query(hits.sparkSession, writer, progress_path, options, _NO_IDLE_BATCHES)
+
+
+@query(sql="cart_matches")
+def stream_cart_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match cart additions with purchases of the same product within an hour, from a stream."""
+    lake, work = Dataset(spark, data_dir).lake(), new_work_folder(spark, "cart-matches")
+    hits, options = lake.read_stream(spark), for_backlog(spark, lake.path)
+    path = f"{work}/matches"
+    start_cart_matching(hits, path, f"{work}/progress", options=options).awaitTermination()
+    return LakeTable(path, cart_matches(hits).schema).read(spark)
