@@ -56,13 +56,18 @@ def all_queries() -> dict[str, Query]:
 
 
 def load_sql(name: str) -> str:
-    """The statement in ``<name>.sql``, with its two kinds of shorthand written out.
+    """The statement in ``<name>.sql``, ready to run."""
+    (path,) = Path(__file__).parent.rglob(f"{name}.sql")
+    return expand_sql(path.read_text(encoding="utf-8"))
+
+
+def expand_sql(statement: str) -> str:
+    """Write out the two kinds of shorthand that the SQL files use.
 
     ``${other}`` stands for the statement in ``other.sql``. ``<<text>>`` repeats the text for each
     hit field, separated by commas, with ``{name}``, ``{wire_name}`` and ``{type}`` filled in.
     """
-    (path,) = Path(__file__).parent.rglob(f"{name}.sql")
-    statement = _FOR_EACH_FIELD.sub(_repeat_for_fields, path.read_text(encoding="utf-8"))
+    statement = _FOR_EACH_FIELD.sub(_repeat_for_fields, statement)
     return _INCLUDE.sub(lambda match: load_sql(match[1]), statement)
 
 

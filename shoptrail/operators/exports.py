@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import csv_cells
+from shoptrail.operators.cleaning import nulls_to_blanks
 from shoptrail.operators.codec import flatten, typed_hits
 from shoptrail.operators.joins import broadcast_if_small, look_up
 from shoptrail.schema import WIRE_NAMES
@@ -54,6 +55,11 @@ def record_texts(lines: DataFrame) -> DataFrame:
     return flatten(_records(lines, headers), F.struct(wire), ["file_id", "line_no"])
 
 
+def record_cells(lines: DataFrame) -> DataFrame:
+    """The records as a table of text with a column per wire name; a missing cell is empty."""
+    return nulls_to_blanks(record_texts(lines).select("wire.*"))
+
+
 def decode_records(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed hit per record, the same that its message would decode to."""
     return typed_hits(record_texts(lines), keep)

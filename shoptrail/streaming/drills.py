@@ -90,7 +90,7 @@ def late_start_drill(
         f"{work}/progress",
         start_at=dict(positions.select("msg_partition", "start_offset").collect()),
         quarantine_path=f"{work}/rejected",
-        keep_positions=True,
+        provenance=True,
     )
     job.run(spark)
 

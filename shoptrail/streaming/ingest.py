@@ -12,7 +12,7 @@ from shoptrail.catalog import query
 from shoptrail.operators.cleaning import COUNTRY_RECODES, drop_empty_hits, enrich, has_content
 from shoptrail.operators.codec import decode_hits, typed_hits, with_wire_texts
 from shoptrail.operators.dedup import first_arrivals_by_digest
-from shoptrail.schema import ENVELOPE, HIT_COLUMNS, INGESTED_HIT
+from shoptrail.schema import ENVELOPE, HIT_COLUMNS, INGESTED_HIT, STORED_HIT
 from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.lake import LakeTable
 from shoptrail.sources.topics import StartPosition, Topic
@@ -26,6 +26,7 @@ from shoptrail.streaming.runner import (
 from shoptrail.workspace import new_work_folder
 
 _POSITION = ("msg_partition", "msg_offset")
+_PROVENANCE = (*(ENVELOPE[name] for name in _POSITION), STORED_HIT["loaded_at"])
 _REJECTED = StructType(list(ENVELOPE)).add("reason", "string")
 
 
@@ -63,8 +64,8 @@ class IngestJob:
     """Appends the hits of ``topic`` to the lake table at ``table_path``, each exactly once.
 
     ``start_at`` matters only for the first run with ``progress_path``. With ``quarantine_path``
-    rejected messages go to a table of their own. ``keep_positions`` stores each hit's partition
-    and offset beside it.
+    rejected messages go to a table of their own. With ``provenance`` each hit also stores its
+    partition, its offset and ``loaded_at``, which the jobs that judge lateness need.
     """
 
     topic: Topic
@@ -74,14 +75,13 @@ class IngestJob:
     dedup_key: Sequence[str] = ()
     start_at: StartPosition = "earliest"
     quarantine_path: str | None = None
-    keep_positions: bool = False
+    provenance: bool = False
     table_format: str = "parquet"
 
     @property
     def table(self) -> LakeTable:
         """The table of accepted hits."""
-        positions = [ENVELOPE[name] for name in _POSITION if self.keep_positions]
-        layout = StructType([*INGESTED_HIT, *positions])
+        layout = StructType([*INGESTED_HIT, *_PROVENANCE]) if self.provenance else INGESTED_HIT
         return LakeTable(self.table_path, layout, self.table_format)
 
     @property
@@ -92,9 +92,9 @@ class IngestJob:
     def start(self, spark: SparkSession, options: RunOptions = RunOptions()) -> list[StreamingQuery]:
         """Start one query per table, so that each table commits together with its progress."""
         messages = self.topic.subscribe(spark, self.progress_path, self.start_at)
-        keep = _POSITION if self.keep_positions else ()
-        hits = accepted_hits(messages, self.countries, self.dedup_key, keep)
-        writers = {"hits": self.table.appender(hits.select(*self.table.schema.names))}
+        hits = accepted_hits(messages, self.countries, self.dedup_key, _POSITION)
+        stored = hits.withColumn("loaded_at", F.current_timestamp()).select(self.table.schema.names)
+        writers = {"hits": self.table.appender(stored)}
         if self.quarantine_path:
             writers["quarantine"] = self.quarantine.appender(rejected_messages(messages))
         with stopped_on_failure([]) as queries:

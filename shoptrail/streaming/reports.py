@@ -131,9 +131,10 @@ class LiveReports:
                 self.current(name).show(_CONSOLE_ROWS, truncate=False)
 
 
-def _caught_up(
+def caught_up_reports(
     spark: SparkSession, data_dir: str, names: Sequence[str] = REPORT_NAMES, console: bool = False
 ) -> LiveReports:
+    """Run the named reports over a data folder's lake table, to a new folder or the console."""
     lake, work = Dataset(spark, data_dir).lake(), new_work_folder(spark, "reports")
     output = None if console else f"{work}/reports"
     reports = LiveReports(spark, lake, f"{work}/progress", output, names, console=console)
@@ -144,34 +145,34 @@ def _caught_up(
 @query(sql="traffic_totals")
 def stream_traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running report of total views and exact unique visitors."""
-    return _caught_up(spark, data_dir, ["totals"]).current("totals")
+    return caught_up_reports(spark, data_dir, ["totals"]).current("totals")
 
 
 @query(sql="visitors_per_channel")
 def stream_visitors_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running report of exact unique visitors per marketing channel."""
-    return _caught_up(spark, data_dir, ["channels"]).current("channels")
+    return caught_up_reports(spark, data_dir, ["channels"]).current("channels")
 
 
 @query(sql="top_products_by_views")
 def stream_top_products_by_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running report of the top five products by page views, ties kept."""
-    return _caught_up(spark, data_dir, ["top_views"]).current("top_views")
+    return caught_up_reports(spark, data_dir, ["top_views"]).current("top_views")
 
 
 @query(sql="top_products_by_viewers")
 def stream_top_products_by_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running report of the top five products by unique viewers."""
-    return _caught_up(spark, data_dir, ["top_viewers"]).current("top_viewers")
+    return caught_up_reports(spark, data_dir, ["top_viewers"]).current("top_viewers")
 
 
 @query(sql="dashboard")
 def live_reports_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep all four reports current side by side, and show their last editions."""
-    return _caught_up(spark, data_dir).dashboard()
+    return caught_up_reports(spark, data_dir).dashboard()
 
 
 @query(sql="dashboard")
 def live_console_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print the four running reports after every batch, and return what was printed last."""
-    return _caught_up(spark, data_dir, console=True).dashboard()
+    return caught_up_reports(spark, data_dir, console=True).dashboard()
