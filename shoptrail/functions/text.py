@@ -25,6 +25,11 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
+def encoded(text: Column, charset: str) -> Column:
+    """The bytes of ``text``. Spark holds text as UTF-8, so that charset costs nothing."""
+    return text.cast("binary") if charset.upper() == "UTF-8" else F.encode(text, charset)
+
+
 def category_levels(category: Column | str) -> Column:
     """The non-empty pieces of a path such as ``Kitchen/Drinkware/Mugs/``, broadest first."""
     return F.array_remove(F.split(category, "/"), "")

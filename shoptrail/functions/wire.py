@@ -31,27 +31,32 @@ _UTC_INSTANT = _DAY + "[ T]" + _CLOCK + r"\z"
 _ZONED_INSTANT = _DAY + "T" + _CLOCK + r"(?:Z|[+-]\d\d:\d\d)\z"
 
 
-def from_wire_text(text: Column, data_type: DataType) -> Column:
-    """The value that ``text`` stands for; null if it is empty or doesn't fit ``data_type``."""
+def well_spelt(text: Column, data_type: DataType) -> Column:
+    """``text`` in a form that Spark casts to ``data_type``; null if it is empty or misspelt."""
     match data_type:
         case StringType():
             return F.when(text != "", text)
         case IntegerType() | LongType():
-            return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(data_type))
+            return F.when(text.rlike(_WHOLE_NUMBER), text)
         case DoubleType():
-            number = text.try_cast(data_type)
-            is_finite = F.abs(number) <= sys.float_info.max
-            return F.when(text.rlike(_DECIMAL_NUMBER) & is_finite, number)
+            return F.when(text.rlike(_DECIMAL_NUMBER), text)
         case DateType():
             dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-            day = F.when(text.rlike(_COMPACT_DAY), dashed).when(text.rlike(_DASHED_DAY), text)
-            return day.try_cast(data_type)
+            return F.when(text.rlike(_COMPACT_DAY), dashed).when(text.rlike(_DASHED_DAY), text)
         case TimestampType():
             in_utc = F.when(text.rlike(_UTC_INSTANT), F.concat(text, F.lit("Z")))
-            return in_utc.when(text.rlike(_ZONED_INSTANT), text).try_cast(data_type)
+            return in_utc.when(text.rlike(_ZONED_INSTANT), text)
     raise TypeError(f"{data_type.simpleString()} has no wire spelling")
 
 
+def converted(spelling: Column, data_type: DataType) -> Column:
+    """The value of a text from :func:`well_spelt`; null if it is out of range or no real day."""
+    value = spelling.try_cast(data_type)
+    if isinstance(data_type, DoubleType):
+        return F.when(F.abs(value) <= sys.float_info.max, value)
+    return value
+
+
 def to_wire_text(value: Column, data_type: DataType) -> Column:
     """The text that :func:`from_wire_text` reads back as ``value``; empty for null."""
     text = utc_text(value) if isinstance(data_type, TimestampType) else value.cast("string")

@@ -30,12 +30,10 @@ def nulls_to_blanks(rows: DataFrame) -> DataFrame:
 def has_content() -> Column:
     """True if some hit field is neither null nor the placeholder; never null itself."""
     filled = [
-        F.coalesce(field.name, F.lit(PLACEHOLDER)) != PLACEHOLDER
-        if field.is_text
-        else F.isnotnull(field.name)
+        F.col(field.name) != PLACEHOLDER if field.is_text else F.isnotnull(field.name)
         for field in HIT_FIELDS
     ]
-    return reduce(operator.or_, filled)
+    return F.coalesce(reduce(operator.or_, filled), F.lit(False))
 
 
 def drop_empty_hits(hits: DataFrame) -> DataFrame:

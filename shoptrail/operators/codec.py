@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from shoptrail.functions.wire import from_wire_text, to_wire_text
+from shoptrail.functions.text import encoded
+from shoptrail.functions.wire import converted, to_wire_text, well_spelt
 from shoptrail.schema import HIT_FIELDS, HitField
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -23,7 +24,7 @@ def hit_json() -> Column:
 
 def encode_hits(hits: DataFrame, charset: str = "UTF-8") -> DataFrame:
     """One ``msg_value`` per hit, ready to publish."""
-    return hits.select(F.encode(hit_json(), charset).alias("msg_value"))
+    return hits.select(encoded(hit_json(), charset).alias("msg_value"))
 
 
 def message_text() -> Column:
@@ -74,11 +75,14 @@ def typed_hits(
     rows: DataFrame, keep: Sequence[str] = (), fields: Sequence[HitField] = HIT_FIELDS
 ) -> DataFrame:
     """The columns in ``keep``, then the typed fields that the texts in ``wire`` stand for."""
-    values = [
-        from_wire_text(F.col(f"wire.{field.wire_name}"), field.type).alias(field.name)
+    # Two steps, because as one the generated method is too long for the JVM to compile, and
+    # decoding takes half as long again.
+    spellings = [
+        well_spelt(F.col(f"wire.{field.wire_name}"), field.type).alias(field.name)
         for field in fields
     ]
-    return flatten(rows, F.struct(*values), keep)
+    values = [converted(F.col(field.name), field.type).alias(field.name) for field in fields]
+    return flatten(flatten(rows, F.struct(*spellings), keep), F.struct(*values), keep)
 
 
 def decode_hits(

@@ -53,3 +53,39 @@ def recurring_companions(members: DataFrame, chunk_items: int = CHUNK_ITEMS) ->
         .select("item", "other", shared.alias("shared"))
         .where(F.col("shared") >= 2)
     )
+
+
+def frequent_sets(members: DataFrame, min_groups: int) -> DataFrame:
+    """Sorted sets of two or more ``items`` in at least ``min_groups``, counted in ``groups``.
+
+    Sets grow one item per pass, and only along frequent pairs. A group is never gathered and its
+    subsets are never listed: it is only asked whether it has the next item. FP-growth would need
+    each group as one path of a tree in memory, and a very wide one overflows its stack.
+    """
+    if min_groups < 2:
+        raise ValueError("a frequent set must be in at least two groups")
+    common = members.groupBy("item").count().where(F.col("count") >= min_groups)
+    members = materialize(look_up(members, common, ["item"], "left_semi"))
+    pairs = recurring_companions(members).where(
+        (F.col("item") < F.col("other")) & (F.col("shared") >= min_groups)
+    )
+    pairs = broadcast_if_small(pairs)
+
+    def grown(holders: DataFrame) -> DataFrame:
+        candidates = look_up(holders, pairs, ["item"]).select(
+            "group",
+            F.array_append("items", F.col("other")).alias("items"),
+            F.col("other").alias("item"),
+        )
+        return look_up(candidates, members, ["group", "item"], "left_semi")
+
+    found = pairs.select(F.array("item", "other").alias("items"), F.col("shared").alias("groups"))
+    holders = grown(members.withColumn("items", F.array("item")))
+    while True:
+        holders = materialize(grown(holders))
+        counted = holders.groupBy("items").agg(F.count("*").alias("groups"))
+        frequent = materialize(counted.where(F.col("groups") >= min_groups))
+        if frequent.isEmpty():
+            return found
+        found = found.union(frequent)
+        holders = look_up(holders, frequent, ["items"], "left_semi")

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, TimestampType
 
-# Over how many state entries, and so tasks, a stream spreads the copies of one key.
-LANES = 256
-
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The whole first row of each key by ``order``. Null keys equal each other.
@@ -23,18 +23,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass one row per key, from the first batch that holds the key.
 
-    Keys are remembered for ever, unless one of them has a watermark. Streaming deduplication has
-    no step before the shuffle, so a flood of copies would all meet in one task. They are thinned
-    in separate lanes first, and at most one per lane goes on.
+    Keys are remembered for ever, unless one of them has a watermark.
     """
-    thinned = _in_lanes(stream).dropDuplicates([*keys, "_lane"]).drop("_lane")
-    return thinned.dropDuplicates(list(keys))
+    return _thinned(stream, keys).dropDuplicates(list(keys))
 
 
 def recent_first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like :func:`first_arrivals`, but a key is forgotten once the watermark has passed it."""
-    thinned = _in_lanes(stream).dropDuplicatesWithinWatermark([*keys, "_lane"]).drop("_lane")
-    return thinned.dropDuplicatesWithinWatermark(list(keys))
+    return _thinned(stream, keys).dropDuplicatesWithinWatermark(list(keys))
 
 
 def first_arrivals_by_digest(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,8 +41,22 @@ def first_arrivals_by_digest(stream: DataFrame, keys: Sequence[str]) -> DataFram
     return first_arrivals(stream.withColumn("_digest", digest), ["_digest"]).drop("_digest")
 
 
-def _in_lanes(stream: DataFrame) -> DataFrame:
-    return stream.withColumn("_lane", F.spark_partition_id() % LANES)
+def _thinned(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop copies within each Arrow batch of a task, before the shuffle.
+
+    Streaming deduplication has no such step of its own, so a flood of copies would all meet in one
+    task. After this, one in thousands does. Only the keys travel to Python.
+    """
+    names = [f"key_{number}" for number in range(len(keys))]
+
+    @F.arrow_udf("boolean")
+    def is_first(*columns: pa.Array) -> pa.Array:
+        row_numbers = pa.array(np.arange(len(columns[0])))
+        batch = pa.table([*columns, row_numbers], names=[*names, "row"])
+        firsts = batch.group_by(names, use_threads=False).aggregate([("row", "min")])
+        return pc.is_in(row_numbers, firsts["row_min"])
+
+    return stream.where(is_first.asNondeterministic()(*keys))
 
 
 def _canonical(value: Column, data_type: DataType) -> Column:

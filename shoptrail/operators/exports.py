@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.text import csv_cells
+from shoptrail.functions.text import csv_cells, encoded
 from shoptrail.operators.cleaning import nulls_to_blanks
 from shoptrail.operators.codec import flatten, typed_hits
 from shoptrail.operators.joins import broadcast_if_small, look_up
@@ -41,7 +41,7 @@ def encode_records(lines: DataFrame, charset: str = "UTF-8") -> DataFrame:
     )
     texts = F.transform("places", lambda place: F.coalesce(F.get("cells", place), F.lit("")))
     message = F.to_json(F.map_from_arrays("names", texts))
-    return _records(lines, headers).select(F.encode(message, charset).alias("msg_value"))
+    return _records(lines, headers).select(encoded(message, charset).alias("msg_value"))
 
 
 def record_texts(lines: DataFrame) -> DataFrame:

@@ -4,17 +4,18 @@ import math
 from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
 from shoptrail.functions.hits import in_visit, is_action, present
 from shoptrail.functions.times import WEEK, micros, micros_between, time_slot
+from shoptrail.operators.cooccurrence import frequent_sets
 from shoptrail.operators.joins import look_up
+from shoptrail.plans.journeys.visits import skus_per_visit
 from shoptrail.schema import VISIT_KEY, Action
 from shoptrail.sources.dataset import Dataset
-from shoptrail.workspace import materialize, materialize_measured
+from shoptrail.workspace import materialize
 
 
 def abandoned_items(hits: DataFrame, grace: timedelta = WEEK) -> DataFrame:
@@ -59,39 +60,14 @@ def abandoned_items(hits: DataFrame, grace: timedelta = WEEK) -> DataFrame:
 def cart_bundles(
     hits: DataFrame, min_support: Fraction = Fraction(1, 1000), min_carts: int = 2
 ) -> DataFrame:
-    """Sets of two or more SKUs that are in ``min_carts`` carts and ``min_support`` of all carts.
-
-    Parallel FP-growth finds them without listing each cart's subsets. A cart is gathered only
-    after its rare SKUs are gone, which cannot be in a frequent set; the number of the others is
-    limited by the mean cart size over ``min_support``, whatever the size of the data.
-    """
-    items = materialize(
-        hits.where(is_action(Action.ADD_TO_CART) & present(*VISIT_KEY, "product_sku"))
-        .select(*VISIT_KEY, "product_sku")
-        .distinct()
-    )
-    all_carts = items.select(*VISIT_KEY).distinct().count()
-    needed = max(min_carts, math.ceil(all_carts * min_support))
-    frequent = items.groupBy("product_sku").count().where(F.col("count") >= needed)
-    carts, measured = materialize_measured(
-        look_up(items, frequent, ["product_sku"], "left_semi")
-        .groupBy(*VISIT_KEY)
-        .agg(F.collect_list("product_sku").alias("items"))
-        .where(F.size("items") > 1)
-        .select("items"),
-        carts=F.count("*"),
-    )
-    if measured["carts"] < needed:
-        found = carts.limit(0).withColumn("freq", F.lit(0).cast("long"))
-    else:
-        # Half a cart of slack keeps floating point from moving the threshold.
-        miner = FPGrowth(minSupport=(needed - 0.5) / measured["carts"])
-        found = miner.fit(carts).freqItemsets.where(F.size("items") > 1)
-    return found.select(
-        F.array_join(F.sort_array("items"), "|").alias("skus"),
+    """Sets of two or more SKUs that are in ``min_carts`` carts and ``min_support`` of all carts."""
+    items = materialize(skus_per_visit(hits, Action.ADD_TO_CART))
+    all_carts = items.select("group").distinct().count()
+    return frequent_sets(items, max(min_carts, math.ceil(all_carts * min_support))).select(
+        F.array_join("items", "|").alias("skus"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("carts"),
-        F.try_divide("freq", F.lit(all_carts)).alias("support"),
+        F.col("groups").alias("carts"),
+        F.try_divide("groups", F.lit(all_carts)).alias("support"),
     )
 
 

@@ -81,6 +81,16 @@ def sessions(hits: DataFrame, pause: timedelta = SESSION_PAUSE) -> DataFrame:
     )
 
 
+def skus_per_visit(hits: DataFrame, action: int) -> DataFrame:
+    """Each visit (``group``) with each SKU (``item``) that it did ``action`` to, once."""
+    return (
+        hits.where(is_action(action) & present(*VISIT_KEY, "product_sku"))
+        .select(*VISIT_KEY, "product_sku")
+        .distinct()
+        .select(F.struct(*VISIT_KEY).alias("group"), F.col("product_sku").alias("item"))
+    )
+
+
 def moves_within_visits(hits: DataFrame, column: str) -> DataFrame:
     """How often visits go from one value of ``column`` (``source``) to the next (``target``).
 

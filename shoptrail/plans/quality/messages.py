@@ -2,49 +2,46 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
 from shoptrail.functions.hits import KEY_FIELDS, present
 from shoptrail.functions.times import utc_day
-from shoptrail.functions.wire import from_wire_text
 from shoptrail.operators.cleaning import blanks_to_nulls
-from shoptrail.operators.codec import decode_hits, with_wire_map, with_wire_texts
+from shoptrail.operators.codec import decode_hits, typed_hits, with_wire_map, with_wire_texts
 from shoptrail.operators.sequences import with_previous
-from shoptrail.schema import HIT_COLUMNS, HIT_FIELDS, HIT_KEY, PLACEHOLDER, WIRE_NAMES, HitField
+from shoptrail.schema import HIT_COLUMNS, HIT_KEY, PLACEHOLDER, WIRE_NAMES
 from shoptrail.sources.dataset import Dataset
 
-_OUTCOMES = ("absent", "blank", "placeholder", "unfit", "usable")
 _OFFSETS_PER_BLOCK = 1_000_000
 
 
 def conversion_outcomes(messages: DataFrame) -> DataFrame:
     """For each hit field, how many readable messages give each outcome of converting it."""
-    outcomes = F.posexplode(F.array(*map(_outcome, HIT_FIELDS))).alias("field_no", "outcome")
+    objects = with_wire_texts(messages).where(present("wire"))
+    texts = F.array(*(f"wire.{name}" for name in WIRE_NAMES))
+    hits = typed_hits(objects.withColumn("texts", texts), keep=["texts"])
+    verdicts = hits.select("texts", F.array(*map(F.isnotnull, HIT_COLUMNS)).alias("fits"))
+
+    text, fits = F.col("text"), F.get("fits", F.col("field_no"))
+    is_value = ~text.isin("", PLACEHOLDER)
     counts = (
-        with_wire_texts(messages)
-        .where(present("wire"))
-        .select(outcomes)
+        verdicts.select("fits", F.posexplode("texts").alias("field_no", "text"))
         .groupBy("field_no")
-        .agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES))
+        .agg(
+            F.count_if(text.isNull()).alias("absent"),
+            F.count_if(text == "").alias("blank"),
+            F.count_if(text == PLACEHOLDER).alias("placeholder"),
+            F.count_if(is_value & ~fits).alias("unfit"),
+            F.count_if(is_value & fits).alias("usable"),
+        )
     )
     fields = messages.sparkSession.tvf.posexplode(F.lit(list(HIT_COLUMNS)))
     named = fields.toDF("field_no", "field_name").join(counts, "field_no", "left")
     return named.drop("field_no").fillna(0)
 
 
-def _outcome(field: HitField) -> Column:
-    text = F.col(f"wire.{field.wire_name}")
-    return (
-        F.when(text.isNull(), "absent")
-        .when(text == "", "blank")
-        .when(text == PLACEHOLDER, "placeholder")
-        .when(from_wire_text(text, field.type).isNull(), "unfit")
-        .otherwise("usable")
-    )
-
-
 def unknown_keys(messages: DataFrame) -> DataFrame:
     """Top-level keys that are no wire name, with the wire name that differs only in case."""
     keys = F.explode(F.array_except(F.map_keys("wire"), F.lit(list(WIRE_NAMES))))

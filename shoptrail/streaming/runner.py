@@ -13,16 +13,18 @@ from shoptrail.sources.files import Location
 from shoptrail.workspace import session_settings
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_SOURCE_BYTES_PER_STATE_PARTITION = 2 * 1024 * 1024
+_SOURCE_BYTES_PER_STATE_PARTITION = 1024 * 1024
 _POLL_SECONDS = 0.02
 
 # Exact reports and deduplication hold more keys than fit on a heap, so state goes to RocksDB,
-# and a batch uploads only its changes. The session's own choices take precedence.
+# and a batch uploads only its changes. Counting its entries would cost a second lookup per row.
+# The session's own choices take precedence.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
 }
 
 

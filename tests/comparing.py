@@ -22,6 +22,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def assert_equals_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The result has the statement's rows, in any order, in the columns that the statement has."""
     with connect(data_dir) as connection:
