@@ -48,7 +48,7 @@ def build_parser() -> Parser:
 
     def command(name: str, run: Callable, *groups: Callable[[Parser], None]) -> Parser:
         own = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        own.set_defaults(run=run)
+        own.set_defaults(run=run, files_per_batch=None, messages_per_batch=None)
         for add_arguments in groups:
             add_arguments(own)
         return own
@@ -128,6 +128,8 @@ def _stream_arguments(parser: Parser) -> None:
     parser.add_argument("--progress", required=True, help="folder for this job's saved progress")
     parser.add_argument("--every", help="keep running, with a batch at intervals like '1 minute'")
     parser.add_argument("--state-partitions", type=int, help="fixed by the first run")
+    parser.add_argument("--files-per-batch", type=int, help="limit for folders and tables")
+    parser.add_argument("--messages-per-batch", type=int, help="limit for Kafka topics")
 
 
 def _country_arguments(parser: Parser) -> None:
@@ -158,12 +160,12 @@ def _exports(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _topic(args: Arguments) -> Topic:
     if args.servers:
-        return KafkaTopic(args.servers, args.topic)
-    return FolderTopic(args.topic_folder, args.topic)
+        return KafkaTopic(args.servers, args.topic, messages_per_batch=args.messages_per_batch)
+    return FolderTopic(args.topic_folder, args.topic, files_per_batch=args.files_per_batch)
 
 
 def _lake(args: Arguments) -> LakeTable:
-    return LakeTable(args.table, STORED_HIT, args.format)
+    return LakeTable(args.table, STORED_HIT, args.format, args.files_per_batch)
 
 
 def _all_columns(spark: SparkSession, args: Arguments) -> DataFrame:

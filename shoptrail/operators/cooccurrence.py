@@ -9,52 +9,66 @@ from shoptrail.workspace import materialize
 # About how many of a group's items travel in one row.
 CHUNK_ITEMS = 128
 
+# An item is hot if its groups hold more than this many items together.
+TASK_ITEMS = 1_000_000
 
-def recurring_companions(members: DataFrame, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
+
+def recurring_companions(
+    members: DataFrame, chunk_items: int = CHUNK_ITEMS, task_items: int = TASK_ITEMS
+) -> DataFrame:
     """``item``, ``other`` and ``shared``, the number of groups with both, where that is 2 or more.
 
     ``members`` has distinct rows of ``group`` and ``item``. Two items that share two groups still
     share one when the widest group of either is left out. So an item looks for companions only in
     its other groups, and the widest is merely probed for the companions found. A crawl of the
     whole catalogue is everybody's widest group, and is never expanded at all. Other large groups
-    are cut into chunks, which spread over all tasks.
+    are cut into chunks.
+
+    An item's companions are counted inside one task, so pairs are not shuffled. Only a hot item is
+    shared out over all tasks, whose counts are then added.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     groups = materialize(sizes.withColumn("group_no", F.monotonically_increasing_id()))
     sized = materialize(look_up(members, groups, ["group"]).drop("group"))
 
     is_large = F.col("size") > chunk_items
-    widest = F.max(F.when(is_large, F.struct("size", "group_no")))["group_no"]
-    items = sized.groupBy("item").agg(widest.alias("probed"), F.count("*").alias("groups"))
-    seekers = (
-        look_up(sized, items.where(F.col("groups") > 1), ["item"])
-        .where(~F.col("group_no").eqNullSafe(F.col("probed")))
-        .select("group_no", "item", "probed")
+    items = sized.groupBy("item").agg(
+        F.max(F.when(is_large, F.struct("size", "group_no")))["group_no"].alias("probed"),
+        F.count("*").alias("groups"),
+        (F.sum("size") > task_items).alias("is_hot"),
+    )
+    seekers = look_up(sized, items.where(F.col("groups") > 1), ["item"]).where(
+        ~F.col("group_no").eqNullSafe(F.col("probed"))
     )
-
     chunk = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / chunk_items)).alias("chunk")
     chunks = sized.groupBy("group_no", chunk).agg(F.collect_list("item").alias("others"))
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = (
-        look_up(seekers, chunks, ["group_no"])
-        .repartition(tasks, "item", "group_no", "chunk")
-        .select("item", "probed", F.explode("others").alias("other"))
-        .where(F.col("item") != F.col("other"))
-        .groupBy("item", "probed", "other")
-        .agg(F.count("*").alias("shared"))
-    )
+    ordinary = _companions(seekers.where(~F.col("is_hot")), chunks, ["item"])
+    hot = _companions(seekers.where("is_hot"), chunks, ["item", "group_no", "chunk"])
 
-    in_large_groups = sized.where(is_large).select(
+    probes = sized.where(is_large).select(
         F.col("group_no").alias("probed"), F.col("item").alias("other"), F.lit(1).alias("extra")
     )
     shared = F.col("shared") + F.coalesce("extra", F.lit(0))
     return (
-        look_up(found, broadcast_if_small(in_large_groups), ["probed", "other"], "left")
+        look_up(ordinary.union(hot), broadcast_if_small(probes), ["probed", "other"], "left")
         .select("item", "other", shared.alias("shared"))
         .where(F.col("shared") >= 2)
     )
 
 
+def _companions(seekers: DataFrame, chunks: DataFrame, spread_by: list[str]) -> DataFrame:
+    # A fixed number of tasks: the rows are few, and would be coalesced before they expand.
+    tasks = int(seekers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        look_up(seekers, chunks, ["group_no"])
+        .repartition(tasks, *spread_by)
+        .select("item", "probed", F.explode("others").alias("other"))
+        .where(F.col("item") != F.col("other"))
+        .groupBy("item", "probed", "other")
+        .agg(F.count("*").alias("shared"))
+    )
+
+
 def frequent_sets(members: DataFrame, min_groups: int) -> DataFrame:
     """Sorted sets of two or more ``items`` in at least ``min_groups``, counted in ``groups``.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import look_up
-from shoptrail.workspace import materialize, materialize_measured
+from shoptrail.workspace import Sweeps, materialize
 
 # Steps of the random walk that run as one job, between two checks for convergence.
 _STEPS_PER_SWEEP = 5
@@ -17,17 +17,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): the sweeps needed grow
     with the logarithm of the longest chain, and the number of links never grows.
     """
-    edges = materialize(
+    sweeps = Sweeps(links.sparkSession)
+    edges, measured = sweeps.store(
         links.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-        .distinct()
+        .distinct(),
+        unsettled=F.count("*"),
     )
-    while True:
+    while measured["unsettled"]:
         swept = _small_star(_large_star(edges))
-        edges, measured = materialize_measured(swept, moved=F.count_if("moved"))
-        edges = edges.drop("moved")
-        if not measured["moved"]:
-            return edges
+        edges, measured = sweeps.store(swept, unsettled=F.count_if("moved"))
+    return edges.select("node", "root")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -65,9 +65,15 @@ def page_rank(
     start = look_up(nodes.select("node"), leaving, ["node"], "left").select(
         "node", "leaving", F.lit(1.0).alias("rank"), F.lit(0.0).alias("old_rank")
     )
-    state, measured = _measured_ranks(start)
-    node_count = measured["nodes"]
-    if not node_count:
+    sweeps = Sweeps(nodes.sparkSession)
+    measures = {
+        "nodes": F.count("*"),
+        "total": F.sum("rank"),
+        "at_dead_ends": F.sum(F.when(F.isnull("leaving"), F.col("rank")).otherwise(0)),
+        "change": F.sum(F.abs(F.col("rank") - F.col("old_rank"))),
+    }
+    state, measured = sweeps.store(start, **measures)
+    if not measured["nodes"]:
         return state.select("node", "rank")
 
     followed = look_up(edges.withColumnRenamed("source", "node"), state, ["node"]).select(
@@ -77,26 +83,18 @@ def page_rank(
     loops = state.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
     links = materialize(followed.unionByName(loops))
 
-    while measured["change"] > tolerance:
-        stranded = (measured["at_dead_ends"] or 0.0) / measured["total"]
-        jump = (1 - damping + damping * stranded) / node_count
-        old = state.select("node", "leaving", (F.col("rank") / measured["total"]).alias("old_rank"))
-        ranks = old.select("node", F.col("old_rank").alias("rank"))
+    while measured["change"] > tolerance * measured["total"]:
+        # Ranks are scaled so that each node gets exactly 1 from the walkers who jump. Then the
+        # steps of a sweep need no figure from the whole graph.
+        jumping = (1 - damping) * measured["total"] + damping * measured["at_dead_ends"]
+        scaled = F.col("rank") * (measured["nodes"] / jumping)
+        ranks = state.select("node", scaled.alias("rank"))
         for _ in range(_STEPS_PER_SWEEP):
             ranks = (
                 look_up(links, ranks, ["node"])
                 .groupBy(F.col("target").alias("node"))
-                .agg((jump + F.sum(F.col("share") * F.col("rank"))).alias("rank"))
+                .agg((1 + F.sum(F.col("share") * F.col("rank"))).alias("rank"))
             )
-        state, measured = _measured_ranks(ranks.join(old, "node"))
+        old = state.select("node", "leaving", scaled.alias("old_rank"))
+        state, measured = sweeps.store(ranks.join(old, "node"), **measures)
     return state.select("node", (F.col("rank") / measured["total"]).alias("rank"))
-
-
-def _measured_ranks(state: DataFrame) -> tuple[DataFrame, dict]:
-    return materialize_measured(
-        state,
-        nodes=F.count("*"),
-        total=F.sum("rank"),
-        at_dead_ends=F.sum(F.when(F.isnull("leaving"), F.col("rank"))),
-        change=F.sum(F.abs(F.col("rank") - F.col("old_rank"))),
-    )

@@ -50,7 +50,7 @@ def _by_inverse(steps: DataFrame) -> DataFrame:
 
 def _by_walking(steps: DataFrame, states: DataFrame) -> DataFrame:
     """Add up walks of growing length that end on their first arrival at the target."""
-    first_steps = steps.select("source", F.col("target").alias("via"), F.col("chance").alias("step"))
+    first_steps = steps.withColumnsRenamed({"target": "via", "chance": "step"})
     reached = states.select(
         F.col("state").alias("source"),
         F.col("state").alias("target"),

@@ -103,7 +103,7 @@ def buyer_scores(hits: DataFrame, levels: int = 5) -> DataFrame:
     scored = with_standings(buyers, ["last_day", "orders", "spend"], ["currency_code"])
     return scored.select(
         *buyer,
-        (buyers.agg(F.max("last_day")).scalar() - F.col("last_day")).alias("recency_days"),
+        (scored.agg(F.max("last_day")).scalar() - F.col("last_day")).alias("recency_days"),
         "orders",
         "spend",
         score("last_day").alias("recency_score"),

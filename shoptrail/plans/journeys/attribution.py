@@ -77,7 +77,7 @@ def order_credit(hits: DataFrame, lookback: timedelta = 30 * DAY) -> DataFrame:
 
 def _numbered_timeline(rows: DataFrame, lookback: timedelta) -> DataFrame:
     """Buyers' visits and both ends of their orders' lookbacks, with the visits before each."""
-    orders = (
+    orders = materialize(
         rows.where(is_action(Action.PURCHASE) & present("transaction_id"))
         .groupBy(*_VISITOR, "transaction_id")
         .agg(F.min("hit_time").alias("ordered_at"))
@@ -127,7 +127,7 @@ def removal_effects(hits: DataFrame) -> DataFrame:
 
 def _journey_stops(hits: DataFrame) -> DataFrame:
     """Each visitor's visits, up to the first with a purchase."""
-    visits = (
+    visits = materialize(
         hits.where(in_visit() & present("channel_grouping"))
         .groupBy(*VISIT_KEY)
         .agg(
@@ -136,7 +136,6 @@ def _journey_stops(hits: DataFrame) -> DataFrame:
             any_row(is_action(Action.PURCHASE)).alias("bought"),
         )
     )
-    visits = materialize(visits)
     position = F.struct("started_at", "visit_id")
     ends = visits.where("bought").groupBy(*_VISITOR).agg(F.min(position).alias("end"))
     return (
@@ -158,7 +157,8 @@ def _step_chances(stops: DataFrame) -> DataFrame:
     journeys = stops.agg(F.lit(_START), F.count_distinct(*_VISITOR))
     leaving = stops.groupBy("state").count().union(journeys).toDF("source", "leaving")
     chance = (F.col("count") / F.col("leaving")).alias("chance")
-    return look_up(arrivals.union(purchases), leaving, ["source"]).select("source", "target", chance)
+    steps = look_up(arrivals.union(purchases), leaving, ["source"])
+    return steps.select("source", "target", chance)
 
 
 @query(sql="order_credit")

@@ -65,7 +65,10 @@ def keyword_outcomes(hits: DataFrame) -> DataFrame:
     searched = (
         rows.where(present("search_keyword"))
         .groupBy(normalized_keyword("search_keyword").alias("keyword"), *VISIT_KEY)
-        .agg(F.count_distinct("hit_time").alias("searches"), F.min("hit_time").alias("first_search"))
+        .agg(
+            F.count_distinct("hit_time").alias("searches"),
+            F.min("hit_time").alias("first_search"),
+        )
         .where(present("keyword"))
     )
     bought = (

@@ -41,8 +41,8 @@ def _record(audit: SnapshotTable, requests: DataFrame, matched: DataFrame) -> No
     if audit.exists():
         requests = requests.join(audit.read(), "request_id", "left_anti")
     per_visitor = matched.groupBy(*_VISITOR).agg(F.sum("rows").alias("rows"))
-    rows_matched = F.coalesce("rows", F.lit(0)).alias("rows_matched")
-    audit.append(look_up(requests, per_visitor, _VISITOR, "left").select("request_id", rows_matched))
+    answered = look_up(requests, per_visitor, _VISITOR, "left")
+    audit.append(answered.select("request_id", F.coalesce("rows", F.lit(0)).alias("rows_matched")))
 
 
 @query(sql="hits_after_erasure")

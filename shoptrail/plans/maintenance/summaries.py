@@ -10,12 +10,15 @@ from shoptrail.functions.hits import is_page_view
 from shoptrail.operators.joins import look_up
 from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.snapshots import SnapshotTable
-from shoptrail.workspace import new_work_folder
+from shoptrail.workspace import new_work_folder, session_settings
 
 FIRST_BUILD_CUT = datetime(2025, 4, 14, tzinfo=UTC)
 
 _READ_UP_TO = "read_up_to_micros"
 
+# A summary is tiny but has a file per date; left alone, one task would write them all in turn.
+_WRITE_IN_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 def daily_summary(hits: DataFrame) -> DataFrame:
     """Hits, page views and distinct visitors per visit date and channel, with their load times."""
@@ -45,7 +48,8 @@ def refresh_summary(
     if (read_up_to := summary.notes().get(_READ_UP_TO)) is not None:
         unread = unread.where(F.col("loaded_at") > F.timestamp_micros(F.lit(read_up_to)))
     # One entry per calendar day. As literals, the dates let the scan skip all other partitions.
-    newest_load = dict(unread.groupBy("visit_date").agg(F.max(F.unix_micros("loaded_at"))).collect())
+    loads = unread.groupBy("visit_date").agg(F.max(F.unix_micros("loaded_at")))
+    newest_load = dict(loads.collect())
     if not newest_load:
         return summary
 
@@ -54,7 +58,8 @@ def refresh_summary(
     if None in newest_load:
         is_touched |= F.isnull("visit_date")
     touched = hits.where(is_touched & (F.col("loaded_at") <= F.timestamp_micros(F.lit(read_up_to))))
-    summary.replace(daily_summary(touched), newest_load, {_READ_UP_TO: read_up_to})
+    with session_settings(hits.sparkSession, _WRITE_IN_PARALLEL):
+        summary.replace(daily_summary(touched), newest_load, {_READ_UP_TO: read_up_to})
     return summary
 
 

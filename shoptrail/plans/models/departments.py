@@ -34,7 +34,8 @@ def predicted_departments(hits: DataFrame, cut: datetime = TRAINING_CUT) -> Data
         .groupBy("product_name")
         .agg(heaviest("known_department", "votes").alias("voted"))
     )
-    largest = training.groupBy("known_department").count().agg(heaviest("known_department", "count"))
+    sizes = training.groupBy("known_department").count()
+    largest = sizes.agg(heaviest("known_department", "count"))
     return look_up(unplaced, votes, ["product_name"], "left").select(
         "product_sku",
         "product_name",
@@ -45,24 +46,18 @@ def predicted_departments(hits: DataFrame, cut: datetime = TRAINING_CUT) -> Data
 
 def _products(hits: DataFrame) -> DataFrame:
     """Each SKU with its commonest name and department, and the time of its first hit."""
-    rows = hits.where(present("product_sku", "product_name", "hit_time"))
-    names = (
-        rows.groupBy("product_sku", "product_name")
-        .agg(F.count("*").alias("rows"), F.min("hit_time").alias("first_seen"))
-        .groupBy("product_sku")
-        .agg(
-            heaviest("product_name", "rows").alias("product_name"),
-            F.min("first_seen").alias("first_seen"),
-        )
+    department = F.get(category_levels("product_category"), 0).alias("known_department")
+    variants = materialize(
+        hits.where(present("product_sku", "product_name", "hit_time"))
+        .groupBy("product_sku", "product_name", "product_category")
+        .agg(F.count("*").alias("rows"), F.min("hit_time").alias("first_seen"), department)
     )
-    department = F.get(category_levels("product_category"), 0)
-    departments = (
-        rows.groupBy("product_sku", department.alias("department"))
-        .agg(F.count("*").alias("rows"))
-        .groupBy("product_sku")
-        .agg(heaviest("department", "rows").alias("known_department"))
-    )
-    return names.join(departments, "product_sku")
+    products = variants.groupBy("product_sku").agg(F.min("first_seen").alias("first_seen"))
+    for column in ("product_name", "known_department"):
+        counted = variants.groupBy("product_sku", column).agg(F.sum("rows").alias("rows"))
+        commonest = counted.groupBy("product_sku").agg(heaviest(column, "rows").alias(column))
+        products = products.join(commonest, "product_sku")
+    return products
 
 
 def _words(products: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def _fit_channels(history: DataFrame, weeks: int) -> DataFrame:
         F.sum(F.when(F.pmod("day", F.lit(7)) == weekday, visitors).otherwise(0))
         for weekday in range(7)
     ]
-    site_shares = history.agg(F.array(*(F.try_divide(part, F.sum(visitors)) for part in by_weekday)))
+    shares = F.array(*(F.try_divide(part, F.sum(visitors)) for part in by_weekday))
     week_variation = weeks * (weeks**2 - 1) / 12 or 1.0
     return (
         history.groupBy("channel_grouping")
@@ -75,7 +75,7 @@ def _fit_channels(history: DataFrame, weeks: int) -> DataFrame:
             (F.sum(visitors * _centred_week(weeks)) / week_variation).alias("slope"),
             F.array(*by_weekday).alias("by_weekday"),
         )
-        .withColumn("site_shares", site_shares.scalar())
+        .withColumn("site_shares", history.agg(shares).scalar())
     )
 
 

@@ -63,8 +63,8 @@ def _features(rows: DataFrame, cut: datetime, period: timedelta) -> DataFrame:
     return (
         rows.where((F.col("hit_time") >= cut - 2 * period) & (F.col("hit_time") < cut))
         .groupBy("full_visitor_id")
-        .agg(F.array(*map(F.log1p, measures)).alias("scaled"), any_row(is_recent).alias("is_recent"))
-        .where("is_recent")
+        .agg(F.array(*map(F.log1p, measures)).alias("scaled"), any_row(is_recent).alias("active"))
+        .where("active")
         .select("full_visitor_id", array_to_vector("scaled").alias("features"))
     )
 

@@ -1,12 +1,13 @@
-"""Profiles of the stored hits: how late they arrive, and what their fields hold."""
+"""Profiles of the stored hits: how late and complete they arrive, and what their fields hold."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, TimestampType
 
 from shoptrail.catalog import query
+from shoptrail.functions.hits import in_visit, is_page_view, present
 from shoptrail.functions.times import DAY, HOUR, SECOND, WEEK, micros, micros_between, utc_day
-from shoptrail.schema import HIT_COLUMNS, HIT_FIELDS, PLACEHOLDER, HitField
+from shoptrail.schema import HIT_COLUMNS, HIT_FIELDS, PLACEHOLDER, VISIT_KEY, HitField
 from shoptrail.sources.dataset import Dataset
 
 
@@ -29,6 +30,30 @@ def load_delays(hits: DataFrame) -> DataFrame:
     )
 
 
+def page_shortfalls(hits: DataFrame) -> DataFrame:
+    """Per day, the visits that have fewer or more stored pages than the tracker counted for them.
+
+    This finds hits that never reached the topic, which no comparison with the topic can.
+    """
+    reported, found = F.col("reported"), F.col("found")
+    visits = (
+        hits.where(in_visit())
+        .groupBy(*VISIT_KEY)
+        .agg(
+            utc_day(F.min("hit_time")).alias("start_day"),
+            F.max("pageviews").alias("reported"),
+            F.count_distinct(F.when(is_page_view(), F.col("hit_time"))).alias("found"),
+        )
+        .where(present("reported"))
+    )
+    return visits.groupBy("start_day").agg(
+        F.count("*").alias("visits"),
+        F.count_if(found < reported).alias("short_visits"),
+        F.sum(F.greatest(reported - found, F.lit(0))).alias("missing_pages"),
+        F.count_if(found > reported).alias("overfull_visits"),
+    )
+
+
 def field_profile(hits: DataFrame) -> DataFrame:
     """Per hit field: its three spellings of missing, its exact cardinality and its skew.
 
@@ -77,6 +102,12 @@ def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_delays(Dataset(spark, data_dir).hits())
 
 
+@query(sql="page_shortfalls")
+def visit_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each visit's stored pages with the tracker's own total, to find lost hits."""
+    return page_shortfalls(Dataset(spark, data_dir).hits())
+
+
 @query(sql="field_profile")
 def profile_hit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, cardinality and skew of every field of the stored hits."""

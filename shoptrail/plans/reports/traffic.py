@@ -15,6 +15,7 @@ from shoptrail.operators.ranking import best_first, top_with_ties
 from shoptrail.sources.dataset import Dataset
 
 TOP_SIZE = 5
+INPUT_COLUMNS = ("full_visitor_id", "channel_grouping", "hit_type", "product_name")
 
 
 def traffic_totals(hits: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from shoptrail.catalog import query
 from shoptrail.functions.hits import present
 from shoptrail.functions.times import HOUR, WEEK, slot_start, time_slot, utc_day, week_start
 from shoptrail.sources.dataset import Dataset
+from shoptrail.workspace import materialize
 
 
 def totals_by_load_day(hits: DataFrame) -> DataFrame:
@@ -87,9 +88,10 @@ def hourly_anomalies(
     An hour is judged if two of those had visitors, even if it has none itself. It is a spike or a
     drop if one figure is at least ``factor`` times the other plus ``margin``.
     """
-    timed = hits.where(present("full_visitor_id", "hit_time"))
-    hours = timed.groupBy(time_slot("hit_time", HOUR).alias("hour")).agg(
-        F.count_distinct("full_visitor_id").alias("seen")
+    hours = materialize(
+        hits.where(present("full_visitor_id", "hit_time"))
+        .groupBy(time_slot("hit_time", HOUR).alias("hour"))
+        .agg(F.count_distinct("full_visitor_id").alias("seen"))
     )
     echoes = hours.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
     history = F.when(F.col("age") > 0, F.col("seen"))
@@ -98,7 +100,7 @@ def hourly_anomalies(
         F.median(history).alias("baseline"),
         F.count(history).alias("history_hours"),
     )
-    last_hour = timed.agg(time_slot(F.max("hit_time"), HOUR)).scalar()
+    last_hour = hours.agg(F.max("hour")).scalar()
     verdict = (
         F.when(F.col("visitors") >= factor * F.col("baseline") + margin, "spike")
         .when(F.col("baseline") >= factor * F.col("visitors") + margin, "drop")

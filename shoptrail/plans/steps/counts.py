@@ -12,8 +12,7 @@ from shoptrail.sources.dataset import Dataset
 @query(sql="report_inputs")
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The only four fields that the headline reports read."""
-    hits = Dataset(spark, data_dir).hits()
-    return hits.select("full_visitor_id", "channel_grouping", "hit_type", "product_name")
+    return Dataset(spark, data_dir).hits().select(*traffic.INPUT_COLUMNS)
 
 
 @query(sql="page_views")

@@ -21,7 +21,8 @@ def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
 @query(sql="message_text")
 def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's bytes as text; null if they are not UTF-8."""
-    return Dataset(spark, data_dir).messages().select(*_POSITION, codec.message_text().alias("text"))
+    messages = Dataset(spark, data_dir).messages()
+    return messages.select(*_POSITION, codec.message_text().alias("text"))
 
 
 @query(sql="texts_by_wire_name")

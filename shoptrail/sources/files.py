@@ -38,9 +38,6 @@ class Location:
         entries = self._file_system.listStatus(self._hadoop_path)
         return [entry.getPath().getName() for entry in entries]
 
-    def make_folder(self) -> None:
-        self._file_system.mkdirs(self._hadoop_path)
-
     def read_json(self) -> Any:
         stream = self._file_system.open(self._hadoop_path)
         try:

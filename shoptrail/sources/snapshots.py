@@ -43,9 +43,7 @@ class SnapshotTable:
         self._replaced: deque[set[str]] = deque()
         self._number = 0
         self._version: dict[str, Any] = {"partition_by": partition_by, "folders": {}, "notes": {}}
-        numbers = [int(name[:-5]) for name in self._versions.names() if name.endswith(".json")]
-        if numbers:
-            self._load(max(numbers))
+        self._current()
         if partition_by not in (None, self.partition_by):
             raise ValueError(f"{path} is laid out by {self.partition_by}, not by {partition_by}")
 
@@ -112,12 +110,11 @@ class SnapshotTable:
     def unused_folders(self) -> list[str]:
         """Paths of folders that the current version doesn't use, for the owner to remove."""
         used = _all_folders(self._current())
-        return [
-            f"{self._data.path}/{folder}"
-            for write in self._data.names()
-            for folder in self._folders_of(write).values()
-            if folder not in used
-        ]
+        unused = []
+        for write in self._data.names():
+            folders = set(self._folders_of(write).values())
+            unused += sorted(folders - used) if folders & used else [write]
+        return [f"{self._data.path}/{folder}" for folder in unused]
 
     def _label(self) -> Column:
         value = F.col(self.partition_by) if self.partition_by else F.lit(None)
@@ -138,6 +135,8 @@ class SnapshotTable:
         except Exception:
             own.remove()
             raise
+        if not written:
+            own.remove()
         self._own_folders.update(dict.fromkeys(written.values(), own))
         return written
 
@@ -165,13 +164,17 @@ class SnapshotTable:
         self.discard_replaced(self._keep_versions)
 
     def _current(self) -> dict[str, Any]:
-        while self._version_file(self._number + 1).exists():
-            self._load(self._number + 1)
+        """The newest version, found in doubling steps since a stream leaves very many."""
+        newest, step = self._number, 1
+        while step:
+            if self._version_file(newest + step).exists():
+                newest, step = newest + step, step * 2
+            else:
+                step //= 2
+        if newest != self._number:
+            self._number, self._version = newest, self._version_file(newest).read_json()
         return self._version
 
-    def _load(self, number: int) -> None:
-        self._number, self._version = number, self._version_file(number).read_json()
-
     def _version_file(self, number: int) -> Location:
         return self._versions / f"{number:012d}.json"
 

@@ -100,7 +100,7 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages of the topic."""
-        return self._spread(self._log(spark).read(spark))
+        return self._spread(self._log.read(spark))
 
     def subscribe(
         self, spark: SparkSession, progress_path: str, start: StartPosition = "earliest"
@@ -113,7 +113,7 @@ class FolderTopic:
         saved = Location(spark, f"{progress_path}/start_offsets.json")
         if not saved.exists():
             saved.create_json(list(self._start_offsets(spark, start).items()))
-        messages = self._log(spark).read_stream(spark)
+        messages = self._log.read_stream(spark)
         if offsets := saved.read_json():
             by_partition = F.create_map(*map(F.lit, chain.from_iterable(offsets)))
             first = F.try_element_at(by_partition, F.col("msg_partition"))
@@ -140,7 +140,10 @@ class FolderTopic:
 
     def end_offsets(self, spark: SparkSession) -> dict[int, int]:
         """For each partition, the offset after its last message."""
-        return end_offsets(self._log(spark).read(spark))
+        if not Location(spark, self.path).exists():
+            return {}
+        ends = self._log.read(spark).groupBy("msg_partition").agg(F.max("msg_offset") + 1)
+        return dict(ends.collect())
 
     def _start_offsets(self, spark: SparkSession, start: StartPosition) -> Mapping[int, int]:
         if not isinstance(start, str):
@@ -149,10 +152,8 @@ class FolderTopic:
             raise ValueError(f"start must be 'earliest', 'latest' or offsets, not {start!r}")
         return self.end_offsets(spark) if start == "latest" else {}
 
-    def _log(self, spark: SparkSession) -> LakeTable:
-        location = Location(spark, self.path)
-        if not location.exists():
-            location.make_folder()
+    @property
+    def _log(self) -> LakeTable:
         return LakeTable(self.path, ENVELOPE, files_per_batch=self.files_per_batch)
 
     def _spread(self, messages: DataFrame) -> DataFrame:
@@ -161,10 +162,4 @@ class FolderTopic:
         return messages.repartition(self.min_tasks, "msg_partition", "msg_offset")
 
 
-def end_offsets(messages: DataFrame) -> dict[int, int]:
-    """For each partition of ``messages``, the offset after its last one."""
-    ends = messages.groupBy("msg_partition").agg(F.max("msg_offset") + 1)
-    return dict(ends.collect())
-
-
 Topic = KafkaTopic | FolderTopic

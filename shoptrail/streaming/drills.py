@@ -42,7 +42,8 @@ def restart_drill(
             topic.mirror(messages.where(arrivals))
         measured.append(_run_and_measure(spark, jobs, options).withColumn("run_no", F.lit(run_no)))
 
-    rows_before = F.lag("product_views", default=0).over(Window.partitionBy("job").orderBy("run_no"))
+    runs = Window.partitionBy("job").orderBy("run_no")
+    rows_before = F.lag("product_views", default=0).over(runs)
     return _stacked(measured).select(
         "job",
         "run_no",
@@ -94,13 +95,14 @@ def late_start_drill(
     )
     job.run(spark)
 
-    accepted = job.table.read(spark).groupBy("msg_partition").agg(F.count("*").alias("accepted"))
-    rejected = job.quarantine.read(spark).groupBy("msg_partition").agg(F.count("*").alias("other"))
-    counts = positions.join(accepted, "msg_partition", "left").join(rejected, "msg_partition", "left")
+    counts = positions
+    for name, table in {"accepted": job.table, "rejected": job.quarantine}.items():
+        stored = table.read(spark).groupBy("msg_partition").agg(F.count("*").alias(name))
+        counts = counts.join(stored, "msg_partition", "left")
     return counts.fillna(0).select(
         "msg_partition",
         "start_offset",
-        (F.col("accepted") + F.col("other")).alias("messages_read"),
+        (F.col("accepted") + F.col("rejected")).alias("messages_read"),
         F.col("accepted").alias("hits_written"),
         "next_offset",
     )

@@ -65,7 +65,7 @@ class IngestJob:
 
     ``start_at`` matters only for the first run with ``progress_path``. With ``quarantine_path``
     rejected messages go to a table of their own. With ``provenance`` each hit also stores its
-    partition, its offset and ``loaded_at``, which the jobs that judge lateness need.
+    partition, its offset and ``loaded_at``, which the jobs with a lateness limit need.
     """
 
     topic: Topic
@@ -89,7 +89,9 @@ class IngestJob:
         """The table of rejected messages, which holds their original bytes for a replay."""
         return LakeTable(self.quarantine_path, _REJECTED, self.table_format)
 
-    def start(self, spark: SparkSession, options: RunOptions = RunOptions()) -> list[StreamingQuery]:
+    def start(
+        self, spark: SparkSession, options: RunOptions = RunOptions()
+    ) -> list[StreamingQuery]:
         """Start one query per table, so that each table commits together with its progress."""
         messages = self.topic.subscribe(spark, self.progress_path, self.start_at)
         hits = accepted_hits(messages, self.countries, self.dedup_key, _POSITION)

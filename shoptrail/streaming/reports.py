@@ -85,7 +85,9 @@ class LiveReports:
         self._console = console
         reports = _reports(top_size)
         self._reports = {name: reports[name] for name in names}
-        self._counts = {name: SnapshotTable(spark, f"{progress_path}/{name}/counts") for name in names}
+        self._counts = {
+            name: SnapshotTable(spark, f"{progress_path}/{name}/counts") for name in names
+        }
         self._published = {
             name: SnapshotTable(spark, f"{output_path}/{name}") for name in names if output_path
         }

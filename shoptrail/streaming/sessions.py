@@ -26,7 +26,9 @@ _SESSION = (
 )
 
 # Each task merges its own hits into sessions first, so a robot's hits are never shuffled.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True}
+_MERGE_BEFORE_SHUFFLE = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True
+}
 
 
 @dataclass(frozen=True)

@@ -68,9 +68,31 @@ def _member(measure: str | None, value: Column) -> Column:
     return F.struct(name, value.cast("string").alias("_member"))
 
 
+@dataclass(frozen=True)
+class RowCount:
+    """A tally of nothing but the rows per group, under ``name``.
+
+    Row counts simply add up, so the stored table is all the memory there is. That suits groups
+    that keep growing in number, such as the time windows of an endless stream.
+    """
+
+    keys: Sequence[str]
+    name: str
+
+    def entries(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*self.keys)
+
+    def changes(self, entries: DataFrame) -> DataFrame:
+        return entries.groupBy(*self.keys).agg(F.count("*").alias(self.name))
+
+    def merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        groups = stored.unionByName(changes).groupBy(stored.drop(self.name).columns)
+        return groups.agg(F.sum(self.name).alias(self.name)).select(*stored.columns)
+
+
 def start_tally(
     stream: DataFrame,
-    tally: Tally,
+    tally: Tally | RowCount,
     table: SnapshotTable,
     progress_path: str,
     options: RunOptions,

@@ -24,7 +24,7 @@ from shoptrail.streaming.runner import (
     start_query,
     stopped_on_failure,
 )
-from shoptrail.streaming.tallies import Tally, start_tally
+from shoptrail.streaming.tallies import RowCount, Tally, start_tally
 from shoptrail.workspace import new_work_folder
 
 _RANKING = "window_start timestamp, product_name string, product_views bigint, rank int, week date"
@@ -70,13 +70,13 @@ def start_trending_products(
 ) -> StreamingQuery:
     """Keep the products that rank within ``size`` by page views in every sliding window.
 
-    Any late hit may change an old ranking, so the counts of all windows are kept with the
-    progress. Only the windows that a batch touches are ranked again.
+    Any late hit may change an old ranking, so the counts of all windows are kept in a table
+    beside the progress. Only the windows that a batch touches are ranked again.
     """
     spark = hits.sparkSession
     window = F.window("hit_time", duration_text(length), duration_text(step))
     views = hits.where(is_page_view() & present("hit_time", "product_name"))
-    tally = Tally(["window", "product_name"], {"product_views": F.count("*")})
+    tally = RowCount(["window", "product_name"], "product_views")
     counts = SnapshotTable(spark, f"{progress_path}/counts", partition_by="week")
     rankings = SnapshotTable(spark, table_path, partition_by="week")
     rankings.create_if_missing(StructType.fromDDL(_RANKING))

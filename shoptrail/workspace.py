@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from shoptrail.sources.files import Location, OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,9 +42,36 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows``, and evaluate the named aggregates over the stored copy."""
-    stored = materialize(rows)
-    (measured,) = stored.agg(*(value.alias(name) for name, value in measures.items())).collect()
-    return stored, measured.asDict()
+    return _with_measures(materialize(rows), measures)
+
+
+class Sweeps:
+    """The state of an iterative job, written as a table after each sweep.
+
+    A checkpoint would do for the lineage, but it inherits the planner's size estimate. That is
+    multiplied in every join, and after a dozen sweeps is a number too long to calculate with.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Location(spark, new_work_folder(spark, "sweeps"))
+        self._last: OwnFolder | None = None
+
+    def store(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Write the next state, remove the one before, and evaluate the named aggregates."""
+        folder = self._folder.new_subfolder()
+        rows.write.parquet(folder.path)
+        if self._last:
+            self._last.remove()
+        self._last = folder
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+        return _with_measures(stored, measures)
+
+
+def _with_measures(
+    rows: DataFrame, measures: Mapping[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    (measured,) = rows.agg(*(value.alias(name) for name, value in measures.items())).collect()
+    return rows, measured.asDict()
 
 
 @contextmanager

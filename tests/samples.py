@@ -47,7 +47,9 @@ def message(value: dict | str | bytes | None, offset=0, partition=0, sent=NOON)
     }
 
 
-def frame(spark: SparkSession, rows: list[dict], layout: StructType = schema.STORED_HIT) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: list[dict], layout: StructType = schema.STORED_HIT
+) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(layout)), layout)
 
 
@@ -81,6 +83,7 @@ def awkward_hits(count: int = 1500, seed: int = 1) -> list[dict]:
     pick = random.Random(seed).choice
     cuts = [datetime(2025, month, day, tzinfo=UTC) for month, day in [(3, 1), (3, 31), (4, 14)]]
     missing = [None, "", "None"]
+    categories = ["Home/Cups/", "Home//Cups/Big", "/", " /x", "Hats"]
     rows = []
     for _ in range(count):
         day = pick([-28, -14, -7, 0, 0, 1, 7, 8])
@@ -103,7 +106,7 @@ def awkward_hits(count: int = 1500, seed: int = 1) -> list[dict]:
             "product_price": pick([None, 0, 100, 100, 200, 200]),
             "product_sku": pick(["A", "A", "B", "C", "a", "Mug", *missing]),
             "product_name": pick(["Mug", "mug", "Cap", "Café", "Café", "Pen", *missing]),
-            "product_category": pick(["Home/Cups/", "Home//Cups/Big", "/", " /x", "Hats", *missing]),
+            "product_category": pick(categories + missing),
             "currency_code": pick(["AAA", "AAA", "BBB", None]),
             "transaction_revenue": pick([None, 10.0, 10.9, 25.0, -0.5]),
             "transaction_id": pick([None, "", *(f"T{day}-{n}" for n in range(4))]),

@@ -29,7 +29,10 @@ def run(spark, tmp_path):
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return lambda name, *columns: tuples(SnapshotTable(spark, f"{tmp_path}/{name}").read(), *columns)
+    def rows(name: str, *columns: str) -> list[tuple]:
+        return tuples(SnapshotTable(spark, f"{tmp_path}/{name}").read(), *columns)
+
+    return rows
 
 
 def test_publish_ingest_and_report(spark, run, stored, tmp_path):

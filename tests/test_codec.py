@@ -49,7 +49,11 @@ def test_decimal_numbers(spark):
 
 
 def test_days(spark):
-    fitting = {"20170801": date(2017, 8, 1), 20170802: date(2017, 8, 2), "2024-02-29": date(2024, 2, 29)}
+    fitting = {
+        "20170801": date(2017, 8, 1),
+        20170802: date(2017, 8, 2),
+        "2024-02-29": date(2024, 2, 29),
+    }
     unfit = ["2025-02-29", "2017-8-1", "2017-0801", "2017", "2017-08-01 10:00:00", " 20170801"]
     assert_converts(spark, "visit_date", fitting | dict.fromkeys(unfit))
 

@@ -62,9 +62,11 @@ def test_compaction_joins_small_files_and_splits_large_dates(spark, tmp_path):
 
 def test_a_compaction_that_loses_rows_is_not_published(spark, shop, tmp_path, monkeypatch):
     replace = SnapshotTable.replace
-    monkeypatch.setattr(
-        SnapshotTable, "replace", lambda self, rows, check: replace(self, rows.limit(1), check=check)
-    )
+
+    def lossy_replace(table, rows, check):
+        replace(table, rows.limit(1), check=check)
+
+    monkeypatch.setattr(SnapshotTable, "replace", lossy_replace)
     with pytest.raises(RowCountMismatch):
         compact(spark, shop.lake(), str(tmp_path))
     assert not SnapshotTable(spark, str(tmp_path)).exists()

@@ -62,7 +62,8 @@ def test_recommendations_beat_the_most_popular_products(spark, large_shop):
         offered[visitor][sku] = score
     assert offered.keys() == seen.keys()
     for visitor, scores in offered.items():
-        assert len(scores.keys() - seen[visitor]) == len(scores) == min(5, len(viewers.keys() - seen[visitor]))
+        assert seen[visitor].isdisjoint(scores)
+        assert len(scores) == min(5, len(viewers) - len(seen[visitor]))
         assert list(scores.values()) == sorted(scores.values(), reverse=True)
 
     def successes(offer) -> int:
@@ -143,7 +144,8 @@ def test_departments_of_new_products_are_mostly_right(spark, large_shop):
 
 def test_departments_are_learned_from_old_products_alone(spark):
     def product(sku, name, category, days):
-        return hit(product_sku=sku, product_name=name, product_category=category, hit_time=at(days=days))
+        time = at(days=days)
+        return hit(product_sku=sku, product_name=name, product_category=category, hit_time=time)
 
     hits = [
         product("1", "Red Mug", "/Kitchen/Cups/", -9),

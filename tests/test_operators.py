@@ -19,6 +19,7 @@ from shoptrail.plans.commerce.carts import cart_bundles
 from shoptrail.plans.commerce.catalogue import browsing_centrality
 from shoptrail.plans.journeys.attribution import removal_effects
 from shoptrail.plans.maintenance.cleanup import first_versions
+from shoptrail.schema import VISIT_KEY
 from tests.samples import at, awkward_hits, crowd_hits, dicts, frame, hit, table, tuples
 
 
@@ -67,26 +68,26 @@ def test_the_first_version_is_a_whole_row_by_any_key_and_order(spark):
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
-    chain = random.Random(6).sample(range(300), 300)
+    chain = [*range(-20_000, 0), *random.Random(6).sample(range(300), 300)]
     star = [(1050, leaf) for leaf in range(1000, 1100)]
     ring = [(2002, 2001), (2001, 2003), (2003, 2002), (2001, 2002)]
     roots = connected_components(table(spark, "a int, b int", [*pairwise(chain), *star, *ring]))
     assert tuples(roots) == [
-        *((node, 0) for node in range(1, 300)),
+        *((node, -20_000) for node in range(-19_999, 300)),
         *((node, 1000) for node in range(1001, 1100)),
         (2002, 2001),
         (2003, 2001),
     ]
 
 
-@pytest.mark.parametrize("chunk_items", [1, 4, 1000])
-def test_companions_are_exact_whatever_counts_as_a_large_group(spark, chunk_items):
+@pytest.mark.parametrize("limits", [(1, 1), (4, 80), (1000, 1000)])
+def test_companions_are_exact_whatever_counts_as_large_or_hot(spark, limits):
     chance = random.Random(7)
     groups = [chance.sample(range(40), size) for size in [40, 25, 25, 9, 1, *[3] * 30]]
     members = [(number, item) for number, group in enumerate(groups) for item in group]
     pairs = Counter(pair for group in groups for pair in permutations(group, 2))
 
-    found = recurring_companions(table(spark, "group int, item int", members), chunk_items)
+    found = recurring_companions(table(spark, "group int, item int", members), *limits)
     assert tuples(found) == sorted((*pair, n) for pair, n in pairs.items() if n >= 2)
 
 
@@ -116,7 +117,7 @@ def test_large_chains_are_walked_to_the_same_chances(spark):
 def visits_in(hits: list[dict], *required: str) -> dict[tuple, list[dict]]:
     visits = defaultdict(list)
     for row in hits:
-        if all(row.get(n) is not None for n in ("full_visitor_id", "visit_id", "hit_time", *required)):
+        if all(row.get(name) is not None for name in (*VISIT_KEY, "hit_time", *required)):
             visits[row["full_visitor_id"], row["visit_id"]].append(row)
     return visits
 
@@ -128,9 +129,10 @@ def test_centrality_is_the_walkers_stationary_distribution(spark):
         for visitor, skus in stops.items()
         for hour, sku in enumerate(skus)
     ]
+    details = [row for row in hits if row.get("action_type") == 2]
     paths = [
         [sku for _, sku in sorted({(row["hit_time"], row["product_sku"]) for row in rows})]
-        for rows in visits_in([h for h in hits if h.get("action_type") == 2], "product_sku").values()
+        for rows in visits_in(details, "product_sku").values()
     ]
     skus = sorted({sku for path in paths for sku in path})
     moves = np.zeros((len(skus), len(skus)))
@@ -179,5 +181,5 @@ def test_removal_effects_equal_those_of_rerouting_the_chain(spark):
 
 @pytest.mark.parametrize(("action", "chance"), [(6, 0.5), (0, 0.0)])
 def test_removing_the_only_channel_leaves_no_chance(spark, action, chance):
-    hits = [hit("a", channel_grouping="Mail", action_type=action), hit("b", channel_grouping="Mail")]
+    hits = [hit(channel_grouping="Mail", action_type=action), hit("b", channel_grouping="Mail")]
     assert tuples(removal_effects(frame(spark, hits))) == [("Mail", 2, chance, 0.0)]

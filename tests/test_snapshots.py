@@ -69,7 +69,7 @@ def test_only_files_of_the_same_run_are_ever_removed(spark, tmp_path):
 
     stored.discard_replaced()
     assert earlier.exists()
-    assert stored.unused_folders() == [str(earlier.parent)]
+    assert stored.unused_folders() == [str(earlier.parents[1])]
     assert tuples(stored.read(), "text") == [("4",), ("stays",)]
 
 

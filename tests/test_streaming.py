@@ -241,8 +241,9 @@ def test_sessions_do_not_depend_on_batches(spark, rig, hit_files, awkward_shop):
 
 def test_a_hit_at_the_lateness_limit_joins_two_open_sessions(spark, rig):
     last_moment = at(hours=24, minutes=30)
+    fast_clock = hit("ahead", hit_time=at(days=9), loaded_at=at(hours=1))
     files = [
-        [hit(), hit(hit_time=at(hours=1)), hit("ahead", hit_time=at(days=9), loaded_at=at(hours=1))],
+        [hit(), hit(hit_time=at(hours=1)), fast_clock],
         [hit("other", hit_time=last_moment)],
         [hit("other", hit_time=last_moment)],
         [hit(hit_time=at(minutes=30), loaded_at=last_moment, action_type=6)],
@@ -269,7 +270,8 @@ def test_cart_matches_are_appended_once(spark, rig, hit_files, awkward_shop):
 
 def test_either_side_of_a_match_may_come_first_and_is_then_forgotten(spark, rig):
     def event(visitor, action, time, loaded=None):
-        return hit(visitor, product_sku="A", action_type=action, hit_time=time, loaded_at=loaded or time)
+        times = {"hit_time": time, "loaded_at": loaded or time}
+        return hit(visitor, product_sku="A", action_type=action, **times)
 
     def unrelated(time):
         return [event("adds", 3, time), event("buys", 6, time)]
@@ -301,10 +303,13 @@ def test_profiles_count_nothing_twice(spark, rig, hit_files, awkward_shop):
 
 
 def test_a_tally_refuses_a_table_filled_under_other_progress(rig):
+    def run(progress_path: str) -> None:
+        await_all([visitors.start_visitor_profiles(rig.hits(), rig.out, progress_path, 1, OPTIONS)])
+
     rig.add([hit()])
-    visitors.start_visitor_profiles(rig.hits(), rig.out, rig.progress, 1, OPTIONS).awaitTermination()
+    run(rig.progress)
     with pytest.raises(StreamingQueryException, match="other progress"):
-        visitors.start_visitor_profiles(rig.hits(), rig.out, rig.side, 1, OPTIONS).awaitTermination()
+        run(f"{rig.progress}-afresh")
 
 
 def test_estimates_keep_one_entry_per_channel(spark, rig, hit_files, awkward_shop):
