@@ -19,16 +19,26 @@ from shoptrail.sources.csv_files import read_export_files
 from shoptrail.sources.lake import LakeTable
 from shoptrail.sources.snapshots import SnapshotTable
 from shoptrail.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, StartPosition, Topic
+from shoptrail.streaming import dedup, purchases, sessions, visitors, windows
 from shoptrail.streaming.chain import run_chain
 from shoptrail.streaming.ingest import IngestJob
 from shoptrail.streaming.reports import REPORT_NAMES, LiveReports
-from shoptrail.streaming.runner import RunOptions
+from shoptrail.streaming.runner import RunOptions, await_all
 from shoptrail.streaming.upsert import start_upsert
 
 Parser = argparse.ArgumentParser
 Arguments = argparse.Namespace
 
 _SHOWN_ROWS = 50
+_FOLLOWERS = {
+    "first-hits": dedup.start_hit_dedup,
+    "hourly-traffic": windows.start_hourly_traffic,
+    "trending-products": windows.start_trending_products,
+    "sessions": sessions.start_sessions,
+    "cart-matches": purchases.start_cart_matching,
+    "visitor-profiles": visitors.start_visitor_profiles,
+    "visitor-estimates": visitors.start_visitor_estimates,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -79,6 +89,10 @@ def build_parser() -> Parser:
     own.add_argument("--only", nargs="+", choices=REPORT_NAMES, default=REPORT_NAMES)
     own.add_argument("--top", type=int, default=TOP_SIZE, help="size of the top lists")
 
+    own = command("follow", _follow, _lake_arguments, _target_arguments, _stream_arguments)
+    own.add_argument("job", choices=_FOLLOWERS)
+    command("drop-retries", _drop_retries, _topic_arguments, _target_arguments, _stream_arguments)
+
     own = command("chain", _chain, _exports_arguments, _topic_arguments)
     own.add_argument("--folder", required=True, help="where tables, reports and progress go")
     own.add_argument("--top", type=int, default=TOP_SIZE, help="size of the top lists")
@@ -121,7 +135,7 @@ def _lake_arguments(parser: Parser) -> None:
 
 
 def _target_arguments(parser: Parser) -> None:
-    parser.add_argument("--target", required=True, help="path of the table that the job rewrites")
+    parser.add_argument("--target", required=True, help="path of the table that the job writes")
 
 
 def _stream_arguments(parser: Parser) -> None:
@@ -209,6 +223,20 @@ def _reports(spark: SparkSession, args: Arguments) -> None:
     live.run(_options(args))
 
 
+def _follow(spark: SparkSession, args: Arguments) -> None:
+    """Keep a derived table current from a lake table."""
+    hits = _lake(args).read_stream(spark)
+    started = _FOLLOWERS[args.job](hits, args.target, args.progress, options=_options(args))
+    await_all(started if isinstance(started, list) else [started])
+
+
+def _drop_retries(spark: SparkSession, args: Arguments) -> None:
+    """Copy the topic's messages to a table, without quick retries."""
+    messages = _topic(args).subscribe(spark, args.progress)
+    running = dedup.start_retry_filter(messages, args.target, args.progress, options=_options(args))
+    running.awaitTermination()
+
+
 def _chain(spark: SparkSession, args: Arguments) -> None:
     """Publish, ingest and report in one go."""
     reports = run_chain(_exports(spark, args), _topic(args), args.folder, args.top)

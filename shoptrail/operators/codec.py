@@ -10,8 +10,13 @@ from shoptrail.functions.text import encoded
 from shoptrail.functions.wire import converted, to_wire_text, well_spelt
 from shoptrail.schema import HIT_FIELDS, HitField
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
+_DAMAGE = "_damage"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _DAMAGE,
+}
 
 
 def hit_json() -> Column:
@@ -61,14 +66,15 @@ def _with_json_object(messages: DataFrame, shape: DataType) -> DataFrame:
     # is therefore parsed as the first of two array elements. The second holds the message's own
     # hash, and comes out in second place only if exactly one value stood before it.
     seal = F.xxhash64("msg_value").cast("string")
-    sealed = F.concat(F.lit("["), message_text(), F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, ArrayType(shape), _STRICT_JSON)
-    with_pair = flatten(messages, F.struct(parsed.alias("_pair")), messages.columns)
+    opening, closing = F.lit('{"_pair":['), F.lit('"}]}')
+    sealed = F.concat(opening, message_text(), F.lit(f',{{"{_SEAL}":"'), seal, closing)
+    layout = StructType().add("_pair", ArrayType(shape)).add(_DAMAGE, StringType())
+    parsed = flatten(messages, F.from_json(sealed, layout, _STRICT_JSON), messages.columns)
 
     pair = F.col("_pair")
-    intact = (F.size(pair) == 2) & (F.get(pair, 1)[_SEAL] == seal)
+    intact = F.isnull(_DAMAGE) & (F.size(pair) == 2) & (F.get(pair, 1)[_SEAL] == seal)
     wire = F.when(intact, F.get(pair, 0)).alias("wire")
-    return flatten(with_pair, F.struct(wire), messages.columns)
+    return flatten(parsed, F.struct(wire), messages.columns)
 
 
 def typed_hits(

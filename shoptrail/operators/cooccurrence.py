@@ -80,13 +80,12 @@ def frequent_sets(members: DataFrame, min_groups: int) -> DataFrame:
         raise ValueError("a frequent set must be in at least two groups")
     common = members.groupBy("item").count().where(F.col("count") >= min_groups)
     members = materialize(look_up(members, common, ["item"], "left_semi"))
-    pairs = recurring_companions(members).where(
-        (F.col("item") < F.col("other")) & (F.col("shared") >= min_groups)
-    )
-    pairs = broadcast_if_small(pairs)
+    is_frequent = (F.col("item") < F.col("other")) & (F.col("shared") >= min_groups)
+    pairs = materialize(recurring_companions(members).where(is_frequent))
+    next_items = broadcast_if_small(pairs)
 
     def grown(holders: DataFrame) -> DataFrame:
-        candidates = look_up(holders, pairs, ["item"]).select(
+        candidates = look_up(holders, next_items, ["item"]).select(
             "group",
             F.array_append("items", F.col("other")).alias("items"),
             F.col("other").alias("item"),

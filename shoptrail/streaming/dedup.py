@@ -21,24 +21,24 @@ from shoptrail.workspace import new_work_folder
 
 def start_hit_dedup(
     hits: DataFrame,
-    table: LakeTable,
+    table_path: str,
     progress_path: str,
     key: Sequence[str] = HIT_KEY,
     options: RunOptions = RunOptions(),
 ) -> StreamingQuery:
-    """Append the first row of each ``key`` to ``table``. Seen keys are saved with the progress."""
-    writer = table.appender(first_arrivals(hits, key))
+    """Append the first row of each ``key`` to a table. Seen keys are saved with the progress."""
+    writer = LakeTable(table_path, hits.schema).appender(first_arrivals(hits, key))
     return start_query(hits.sparkSession, writer, progress_path, options)
 
 
 def start_retry_filter(
     messages: DataFrame,
-    table: LakeTable,
+    table_path: str,
     progress_path: str,
     horizon: timedelta = HOUR,
     options: RunOptions = RunOptions(),
 ) -> StreamingQuery:
-    """Append messages to ``table``, except byte-equal copies within ``horizon`` of a kept one.
+    """Append messages to a table, except byte-equal copies within ``horizon`` of a kept one.
 
     Only digests of recent payloads are remembered. Messages must arrive in the order of their
     send times, give or take ``horizon``: Spark counts those further behind as late and drops them.
@@ -48,7 +48,8 @@ def start_retry_filter(
         .withColumn("_digest", F.unhex(F.sha2("msg_value", 256)))
         .withWatermark("msg_time", duration_text(horizon))
     )
-    writer = table.appender(recent_first_arrivals(payloads, ["_digest"]).drop("_digest"))
+    kept = recent_first_arrivals(payloads, ["_digest"]).drop("_digest")
+    writer = LakeTable(table_path, kept.schema).appender(kept)
     return start_query(messages.sparkSession, writer, progress_path, options)
 
 
@@ -67,9 +68,8 @@ def stream_dedup_by_hit_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each hit key once through a stream, however late its copies and revisions come."""
     lake, work = Dataset(spark, data_dir).lake(), new_work_folder(spark, "first-hits")
     table = LakeTable(f"{work}/hits", lake.schema)
-    options = for_backlog(spark, lake.path)
-    running = start_hit_dedup(lake.read_stream(spark), table, f"{work}/progress", options=options)
-    running.awaitTermination()
+    hits, options = lake.read_stream(spark), for_backlog(spark, lake.path)
+    start_hit_dedup(hits, table.path, f"{work}/progress", options=options).awaitTermination()
     return table.read(spark)
 
 
@@ -79,7 +79,6 @@ def stream_dedup_within_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(Dataset(spark, data_dir).topic().path)
     work = new_work_folder(spark, "retries")
     table, progress = LakeTable(f"{work}/messages", ENVELOPE), f"{work}/progress"
-    options = for_backlog(spark, topic.path)
-    running = start_retry_filter(topic.subscribe(spark, progress), table, progress, options=options)
-    running.awaitTermination()
+    messages, options = topic.subscribe(spark, progress), for_backlog(spark, topic.path)
+    start_retry_filter(messages, table.path, progress, options=options).awaitTermination()
     return copies_per_payload(topic.read(spark), table.read(spark))

@@ -1,6 +1,5 @@
 """Visitor sessions from an endless stream."""
 
-from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,53 +30,50 @@ _MERGE_BEFORE_SHUFFLE = {
 }
 
 
-@dataclass(frozen=True)
-class SessionJob:
-    """Appends each session to the table at ``table_path`` once no on-time hit can change it.
+def start_sessions(
+    hits: DataFrame,
+    table_path: str,
+    progress_path: str,
+    pause: timedelta = SESSION_PAUSE,
+    lateness: timedelta = LATENESS_LIMIT,
+    options: RunOptions = RunOptions(),
+) -> StreamingQuery:
+    """Append each session to a table once no on-time hit can change it, and then forget it.
 
     Until then the session is open: it lives in the saved state, where a delayed hit can extend it
-    or join it to another. A finished session is forgotten.
+    or join it to another.
     """
-
-    table_path: str
-    progress_path: str
-    pause: timedelta = SESSION_PAUSE
-    lateness: timedelta = LATENESS_LIMIT
-
-    def start(self, hits: DataFrame, options: RunOptions = RunOptions()) -> StreamingQuery:
-        """Start on a stream of stored hits in load order."""
-        sessions = (
-            on_time_hits(hits, self.lateness)
-            .where(present("full_visitor_id"))
-            .groupBy("full_visitor_id", F.session_window("hit_time", duration_text(self.pause)))
-            .agg(
-                F.min("hit_time").alias("started_at"),
-                F.max("hit_time").alias("ended_at"),
-                F.count("*").alias("hits"),
-                F.sum(F.when(is_action(Action.PURCHASE), 1).otherwise(0)).alias("purchases"),
-            )
+    groups = (
+        on_time_hits(hits, lateness)
+        .where(present("full_visitor_id"))
+        .groupBy("full_visitor_id", F.session_window("hit_time", duration_text(pause)))
+        .agg(
+            F.min("hit_time").alias("started_at"),
+            F.max("hit_time").alias("ended_at"),
+            F.count("*").alias("hits"),
+            F.sum(F.when(is_action(Action.PURCHASE), 1).otherwise(0)).alias("purchases"),
         )
-        writer = self._table().appender(_as_sessions(sessions))
-        spark = hits.sparkSession
-        return start_query(spark, writer, self.progress_path, options, _MERGE_BEFORE_SHUFFLE)
+    )
+    writer = _table(table_path).appender(_as_sessions(groups))
+    return start_query(hits.sparkSession, writer, progress_path, options, _MERGE_BEFORE_SHUFFLE)
+
+
+def finished_sessions(spark: SparkSession, table_path: str) -> DataFrame:
+    """The sessions that :func:`start_sessions` has stored."""
+    return _table(table_path).read(spark)
 
-    def finished_sessions(self, spark: SparkSession) -> DataFrame:
-        """The sessions in the table."""
-        return self._table().read(spark)
 
-    def open_sessions(self, spark: SparkSession) -> DataFrame:
-        """The sessions that were open after the last batch, read from the saved state."""
-        checkpoint = checkpoint_path(self.progress_path)
-        if not Location(spark, f"{checkpoint}/commits").names():
-            return self.finished_sessions(spark).limit(0)
-        return _as_sessions(spark.read.format("statestore").load(checkpoint).select("value.*"))
+def all_sessions(spark: SparkSession, table_path: str, progress_path: str) -> DataFrame:
+    """The stored sessions and the open ones of the saved state; consistent while the job rests."""
+    finished, checkpoint = finished_sessions(spark, table_path), checkpoint_path(progress_path)
+    if not Location(spark, f"{checkpoint}/commits").names():
+        return finished
+    state = spark.read.format("statestore").load(checkpoint)
+    return finished.unionByName(_as_sessions(state.select("value.*")))
 
-    def all_sessions(self, spark: SparkSession) -> DataFrame:
-        """Finished and open sessions together; consistent while the job is stopped."""
-        return self.finished_sessions(spark).unionByName(self.open_sessions(spark))
 
-    def _table(self) -> LakeTable:
-        return LakeTable(self.table_path, StructType.fromDDL(_SESSION))
+def _table(path: str) -> LakeTable:
+    return LakeTable(path, StructType.fromDDL(_SESSION))
 
 
 def _as_sessions(groups: DataFrame) -> DataFrame:
@@ -91,6 +87,7 @@ def _as_sessions(groups: DataFrame) -> DataFrame:
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitor sessions from a stream, extended and merged as delayed hits arrive."""
     lake, work = Dataset(spark, data_dir).lake(), new_work_folder(spark, "sessions")
-    job = SessionJob(f"{work}/sessions", f"{work}/progress")
-    job.start(lake.read_stream(spark), for_backlog(spark, lake.path)).awaitTermination()
-    return job.all_sessions(spark)
+    hits, options = lake.read_stream(spark), for_backlog(spark, lake.path)
+    path, progress = f"{work}/sessions", f"{work}/progress"
+    start_sessions(hits, path, progress, options=options).awaitTermination()
+    return all_sessions(spark, path, progress)

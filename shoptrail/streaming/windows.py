@@ -33,15 +33,16 @@ _RANKING = "window_start timestamp, product_name string, product_views bigint, r
 def start_hourly_traffic(
     hits: DataFrame,
     table_path: str,
-    side_table: LakeTable,
     progress_path: str,
+    side_path: str | None = None,
     lateness: timedelta = LATENESS_LIMIT,
     options: RunOptions = RunOptions(),
 ) -> list[StreamingQuery]:
     """Keep hits, page views and exact visitors per hour and channel in a table laid out by week.
 
     Open hours are stored too and corrected as hits arrive. An hour's visitors are forgotten once
-    no on-time hit can reach it. Hits that are not on time are appended to ``side_table``.
+    no on-time hit can reach it. Hits that are not on time are appended to the table at
+    ``side_path``, by default ``<table_path>-set-aside``.
     """
     spark = hits.sparkSession
     hours = on_time_hits(hits, lateness).withColumn("window", F.window("hit_time", "1 hour"))
@@ -52,6 +53,7 @@ def start_hourly_traffic(
     )
     table = SnapshotTable(spark, table_path, partition_by="week")
     shape = partial(_by_window_start, name="hour_start")
+    side_table = LakeTable(side_path or f"{table_path.rstrip('/')}-set-aside", hits.schema)
     side_writer = side_table.appender(hits.where(~is_on_time(lateness)))
     with stopped_on_failure([]) as queries:
         queries.append(start_tally(hours, tally, table, f"{progress_path}/hours", options, shape))
@@ -104,9 +106,9 @@ def _by_window_start(rows: DataFrame, name: str) -> DataFrame:
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly traffic per channel from a stream, with hits that come too late set aside."""
     lake, work = Dataset(spark, data_dir).lake(), new_work_folder(spark, "hourly-traffic")
-    path, side_table = f"{work}/hours", LakeTable(f"{work}/not-on-time", lake.schema)
     hits, options = lake.read_stream(spark), for_backlog(spark, lake.path)
-    await_all(start_hourly_traffic(hits, path, side_table, f"{work}/progress", options=options))
+    path = f"{work}/hours"
+    await_all(start_hourly_traffic(hits, path, f"{work}/progress", options=options))
     return SnapshotTable(spark, path).read().drop("week")
 
 

@@ -4,10 +4,10 @@ import pytest
 
 from shoptrail.catalog import all_queries
 from shoptrail.cli import main
-from shoptrail.schema import ERASURE_REQUEST
+from shoptrail.schema import ENVELOPE, ERASURE_REQUEST
 from shoptrail.sources.snapshots import SnapshotTable
 from shoptrail.sources.topics import FolderTopic
-from tests.samples import append_file, tuples
+from tests.samples import NOON, append_file, hit, message, tuples
 
 EXPORT = """\
 fullVisitorId,visitId,date,type,v2ProductName,country
@@ -74,6 +74,17 @@ def test_upkeep_of_an_ingested_table(run, stored, tmp_path, capsys):
     assert "part=2025-03-03" in capsys.readouterr().out
 
 
+def test_derived_tables_follow_the_lake_and_the_topic(spark, run, stored, tmp_path):
+    append_file(tmp_path / "lake", [hit(), hit(hit_time=None)])
+    append_file(tmp_path / "topic", [message("{}", 0), message("{}", 1)], ENVELOPE)
+    run("follow hourly-traffic --table @lake --target @hours --progress @p1 --state-partitions 1")
+    run("drop-retries --topic-folder @topic --target @kept --progress @p2 --state-partitions 1")
+
+    assert stored("hours", "hour_start", "hits") == [(NOON, 1)]
+    assert spark.read.parquet(f"{tmp_path}/hours-set-aside").count() == 1
+    assert FolderTopic(f"{tmp_path}/kept").read(spark).count() == 1
+
+
 def test_the_chain_prints_its_reports(run, stored, capsys):
     run("chain --exports @march.csv --topic-folder @topic --folder @chain")
     assert stored("chain/reports/totals") == [(3, 2)]

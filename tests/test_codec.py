@@ -1,13 +1,15 @@
 """Messages to hits and back. The broken payloads are made up for these tests."""
 
 import json
+import random
 from datetime import UTC, date, datetime
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shoptrail.operators.cleaning import clean, recode
-from shoptrail.operators.codec import decode_hits, encode_hits, with_wire_texts
+from shoptrail.operators.codec import decode_hits, encode_hits, with_wire_map, with_wire_texts
 from shoptrail.operators.row_rules import filter_by_rule
 from shoptrail.schema import ENVELOPE, HIT, HIT_FIELDS, WIRE_NAMES
 from tests.samples import NOON, dicts, frame, hit, message, tuples
@@ -117,6 +119,29 @@ def test_only_exactly_one_json_object_is_readable(spark):
     assert found == [True] * len(readable) + [False] * len(unreadable)
 
 
+def is_one_object(text: str) -> bool:
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+@pytest.mark.parametrize("parse", [with_wire_texts, with_wire_map])
+def test_damaged_messages_are_readable_exactly_if_they_are_valid_json(spark, parse):
+    chance = random.Random(9)
+    texts = []
+    for _ in range(20_000):
+        letters = list('{"city":"a","x":{"y":[1]},"type":[true],"pageviews":-1.5}')
+        for _ in range(chance.randint(1, 2)):
+            place = chance.randrange(len(letters) + 1)
+            letters[place : place + chance.randint(0, 3)] = chance.choice(["", *'"\\\n {}[],:0'])
+        texts.append("".join(letters))
+
+    parsed = dicts(parse(frame(spark, [message(text) for text in texts], ENVELOPE)))
+    readable = {text for text, row in zip(texts, parsed) if row["wire"] is not None}
+    assert readable == set(filter(is_one_object, texts))
+
+
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(HITS, min_size=3, max_size=10))
 def test_decoding_undoes_encoding(spark, hits):

@@ -81,7 +81,7 @@ def test_a_flood_of_copies_never_reaches_the_state(spark, tmp_path):
     append_file(tmp_path / "lake", [hit("flood"), hit("flood"), hit(None)] * 10_000)
     hits = LakeTable(f"{tmp_path}/lake", STORED_HIT).read_stream(spark)
     out = LakeTable(f"{tmp_path}/out")
-    running = start_hit_dedup(hits, out, f"{tmp_path}/progress")
+    running = start_hit_dedup(hits, out.path, f"{tmp_path}/progress")
     running.awaitTermination()
 
     (state,) = running.lastProgress.stateOperators

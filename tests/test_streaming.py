@@ -16,12 +16,11 @@ from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.lake import LakeTable
 from shoptrail.sources.snapshots import SnapshotTable
 from shoptrail.sources.topics import FolderTopic
-from shoptrail.streaming import dedup, purchases, visitors, windows
+from shoptrail.streaming import dedup, purchases, sessions, visitors, windows
 from shoptrail.streaming.chain import run_chain
 from shoptrail.streaming.ingest import IngestJob
 from shoptrail.streaming.reports import LiveReports
 from shoptrail.streaming.runner import RunOptions, await_all, checkpoint_path
-from shoptrail.streaming.sessions import SessionJob
 from shoptrail.streaming.upsert import start_upsert
 from tests import samples
 from tests.comparing import assert_equals_sql
@@ -63,6 +62,16 @@ class Rig:
             self.add(rows)
         await_all(start())
 
+    def follow(self, files: list[list[dict]], start_job, **choices) -> None:
+        """:meth:`run_with_crash` for a job that keeps a table current from the source."""
+        source = self.messages if "msg_value" in files[0][0] else self.hits
+
+        def start() -> list:
+            started = start_job(source(), self.out, self.progress, options=OPTIONS, **choices)
+            return started if isinstance(started, list) else [started]
+
+        self.run_with_crash(files, start)
+
     def state(self, query: str = "", **options):
         reader = self.spark.read.format("statestore").options(**options)
         return reader.load(checkpoint_path(f"{self.progress}/{query}"))
@@ -151,9 +160,7 @@ def test_the_chain_takes_up_only_new_files_when_run_again(spark, rig, awkward_sh
 
 def test_each_hit_key_passes_once_from_its_first_batch(spark, rig, hit_files):
     out = LakeTable(rig.out, STORED_HIT)
-    rig.run_with_crash(
-        hit_files, lambda: [dedup.start_hit_dedup(rig.hits(), out, rig.progress, options=OPTIONS)]
-    )
+    rig.follow(hit_files, dedup.start_hit_dedup)
 
     allowed = {}
     for rows in reversed(hit_files):
@@ -179,10 +186,7 @@ def test_retries_are_dropped_and_old_payloads_forgotten(spark, rig):
     for batch_no, minute in [(0, 0), (0, 1), (1, 59), (5, 410)]:
         files[batch_no].append(message("retried", minute, partition=1, sent=at(minutes=minute)))
     out = LakeTable(rig.out, ENVELOPE)
-    rig.run_with_crash(
-        files,
-        lambda: [dedup.start_retry_filter(rig.messages(), out, rig.progress, options=OPTIONS)],
-    )
+    rig.follow(files, dedup.start_retry_filter)
 
     kept = tuples(out.read(spark), "msg_value", "msg_time")
     assert len({value for value, _ in kept}) == 10
@@ -206,12 +210,7 @@ def test_the_named_retry_query_accounts_for_every_payload(spark, awkward_shop):
 
 def test_hourly_traffic_is_exact_and_forgets_closed_hours(spark, rig, hit_files, awkward_shop):
     side = LakeTable(rig.side, STORED_HIT)
-    rig.run_with_crash(
-        hit_files,
-        lambda: windows.start_hourly_traffic(
-            rig.hits(), rig.out, side, rig.progress, options=OPTIONS
-        ),
-    )
+    rig.follow(hit_files, windows.start_hourly_traffic, side_path=rig.side)
 
     hours = SnapshotTable(spark, rig.out).read()
     assert_equals_sql(hours, load_sql("hourly_traffic"), awkward_shop)
@@ -223,20 +222,16 @@ def test_hourly_traffic_is_exact_and_forgets_closed_hours(spark, rig, hit_files,
 
 def test_late_hits_correct_old_rankings(spark, rig, awkward_shop):
     hits = samples.awkward_hits()
-    rig.run_with_crash(
-        [hits[:900:2], hits[900:], hits[1:500:2], hits[501:900:2]],
-        lambda: [
-            windows.start_trending_products(rig.hits(), rig.out, rig.progress, options=OPTIONS)
-        ],
-    )
+    out_of_order = [hits[:900:2], hits[900:], hits[1:500:2], hits[501:900:2]]
+    rig.follow(out_of_order, windows.start_trending_products)
     rankings = SnapshotTable(spark, rig.out).read()
     assert_equals_sql(rankings, load_sql("trending_products"), awkward_shop)
 
 
 def test_sessions_do_not_depend_on_batches(spark, rig, hit_files, awkward_shop):
-    job = SessionJob(rig.out, rig.progress)
-    rig.run_with_crash(hit_files, lambda: [job.start(rig.hits(), OPTIONS)])
-    assert_equals_sql(job.all_sessions(spark), load_sql("on_time_sessions"), awkward_shop)
+    rig.follow(hit_files, sessions.start_sessions)
+    found = sessions.all_sessions(spark, rig.out, rig.progress)
+    assert_equals_sql(found, load_sql("on_time_sessions"), awkward_shop)
 
 
 def test_a_hit_at_the_lateness_limit_joins_two_open_sessions(spark, rig):
@@ -250,21 +245,19 @@ def test_a_hit_at_the_lateness_limit_joins_two_open_sessions(spark, rig):
         [hit(hit_time=at(minutes=30), loaded_at=last_moment + TICK)],
         [hit("other", hit_time=at(hours=26))],
     ]
-    job = SessionJob(rig.out, rig.progress)
-    rig.run_with_crash(files, lambda: [job.start(rig.hits(), OPTIONS)])
-
-    assert tuples(job.finished_sessions(spark)) == [("v", at(), at(hours=1), 3, True)]
-    assert tuples(job.open_sessions(spark), "started_at", "hits") == [
-        (last_moment, 2),
-        (at(hours=26), 1),
+    rig.follow(files, sessions.start_sessions)
+
+    finished = sessions.finished_sessions(spark, rig.out)
+    still_open = sessions.all_sessions(spark, rig.out, rig.progress).exceptAll(finished)
+    assert tuples(finished) == [("v", at(), at(hours=1), 3, True)]
+    assert tuples(still_open) == [
+        ("other", last_moment, last_moment, 2, False),
+        ("other", at(hours=26), at(hours=26), 1, False),
     ]
 
 
 def test_cart_matches_are_appended_once(spark, rig, hit_files, awkward_shop):
-    rig.run_with_crash(
-        hit_files,
-        lambda: [purchases.start_cart_matching(rig.hits(), rig.out, rig.progress, options=OPTIONS)],
-    )
+    rig.follow(hit_files, purchases.start_cart_matching)
     assert_equals_sql(spark.read.parquet(rig.out), load_sql("cart_matches"), awkward_shop)
 
 
@@ -283,10 +276,7 @@ def test_either_side_of_a_match_may_come_first_and_is_then_forgotten(spark, rig)
         [event("a", 6, at(hours=1), at(hours=25)), *unrelated(at(days=5))],
         unrelated(at(days=5, minutes=1)),
     ]
-    rig.run_with_crash(
-        files,
-        lambda: [purchases.start_cart_matching(rig.hits(), rig.out, rig.progress, options=OPTIONS)],
-    )
+    rig.follow(files, purchases.start_cart_matching)
     matches = spark.read.parquet(rig.out)
     assert tuples(matches, "full_visitor_id", "wait_seconds") == [("a", 3600.0), ("b", 3600.0)]
     for side, visitor in [("left", "adds"), ("right", "buys")]:
@@ -294,10 +284,7 @@ def test_either_side_of_a_match_may_come_first_and_is_then_forgotten(spark, rig)
 
 
 def test_profiles_count_nothing_twice(spark, rig, hit_files, awkward_shop):
-    rig.run_with_crash(
-        hit_files[::-1],
-        lambda: [visitors.start_visitor_profiles(rig.hits(), rig.out, rig.progress, 4, OPTIONS)],
-    )
+    rig.follow(hit_files[::-1], visitors.start_visitor_profiles, buckets=4)
     profiles = visitors.read_profiles(spark, rig.out)
     assert_equals_sql(profiles, load_sql("visitor_profiles"), awkward_shop)
 
@@ -313,10 +300,7 @@ def test_a_tally_refuses_a_table_filled_under_other_progress(rig):
 
 
 def test_estimates_keep_one_entry_per_channel(spark, rig, hit_files, awkward_shop):
-    rig.run_with_crash(
-        hit_files,
-        lambda: [visitors.start_visitor_estimates(rig.hits(), rig.out, rig.progress, OPTIONS)],
-    )
+    rig.follow(hit_files, visitors.start_visitor_estimates)
     # A sketch of so few visitors is exact.
     exact = """
         SELECT if(grouping(channel_grouping) = 0, 'channel', 'total') AS grain, channel_grouping,
