@@ -48,12 +48,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, listed in all_queries().items():
             print(f"{name}: {listed.purpose}")
     else:
-        args.run(SparkSession.builder.appName(f"shoptrail {args.command}").getOrCreate(), args)
+        builder = SparkSession.builder.appName(f"shoptrail {args.command}")
+        args.run(builder.config("spark.ui.enabled", args.spark_ui).getOrCreate(), args)
 
 
 def build_parser() -> Parser:
     """The parser of all commands."""
     parser = Parser(prog="shoptrail", description=__doc__)
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable, *groups: Callable[[Parser], None]) -> Parser:
@@ -95,6 +97,7 @@ def build_parser() -> Parser:
 
     own = command("chain", _chain, _exports_arguments, _topic_arguments)
     own.add_argument("--folder", required=True, help="where tables, reports and progress go")
+    own.add_argument("--state-partitions", type=int, help="fixed by the first run")
     own.add_argument("--top", type=int, default=TOP_SIZE, help="size of the top lists")
 
     copying = (_lake_arguments, _target_arguments)
@@ -182,8 +185,10 @@ def _lake(args: Arguments) -> LakeTable:
     return LakeTable(args.table, STORED_HIT, args.format, args.files_per_batch)
 
 
-def _all_columns(spark: SparkSession, args: Arguments) -> DataFrame:
-    return spark.read.format(args.format).load(args.table)
+def _stored_hits(spark: SparkSession, args: Arguments) -> DataFrame:
+    """All columns of the table, which may also be one that another command has rewritten."""
+    rewritten = SnapshotTable(spark, args.table)
+    return rewritten.read() if rewritten.exists() else spark.read.load(args.table, args.format)
 
 
 def _options(args: Arguments) -> RunOptions:
@@ -197,7 +202,7 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 
 def _republish(spark: SparkSession, args: Arguments) -> None:
     """Replay the hits of a lake table to the topic."""
-    publish_hits(_lake(args).read(spark), _topic(args))
+    publish_hits(_stored_hits(spark, args), _topic(args))
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
@@ -239,25 +244,26 @@ def _drop_retries(spark: SparkSession, args: Arguments) -> None:
 
 def _chain(spark: SparkSession, args: Arguments) -> None:
     """Publish, ingest and report in one go."""
-    reports = run_chain(_exports(spark, args), _topic(args), args.folder, args.top)
+    options = RunOptions(state_partitions=args.state_partitions)
+    reports = run_chain(_exports(spark, args), _topic(args), args.folder, args.top, options)
     reports.dashboard().orderBy("report", "place").show(_SHOWN_ROWS, truncate=False)
 
 
 def _clean(spark: SparkSession, args: Arguments) -> None:
     """Rewrite a raw lake table as a clean one."""
     target = SnapshotTable(spark, args.target)
-    write_cleaned(_all_columns(spark, args), target, dict(args.countries))
+    write_cleaned(_stored_hits(spark, args), target, dict(args.countries))
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Insert missing hits from CSV exports into a copy of a lake table."""
-    target = mergeable_copy(_lake(args).read(spark), args.target)
+    target = mergeable_copy(_stored_hits(spark, args), args.target)
     backfill(target, _exports(spark, args), dict(args.countries))
 
 
 def _upsert(spark: SparkSession, args: Arguments) -> None:
     """Upsert the topic into a copy of a lake table."""
-    target = mergeable_copy(_lake(args).read(spark), args.target)
+    target = mergeable_copy(_stored_hits(spark, args), args.target)
     messages = _topic(args).subscribe(spark, args.progress)
     running = start_upsert(messages, target, args.progress, dict(args.countries), _options(args))
     running.awaitTermination()
@@ -265,12 +271,12 @@ def _upsert(spark: SparkSession, args: Arguments) -> None:
 
 def _summarize(spark: SparkSession, args: Arguments) -> None:
     """Build or refresh the daily channel summary of a lake table."""
-    refresh_summary(_all_columns(spark, args), args.target)
+    refresh_summary(_stored_hits(spark, args), args.target)
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite a lake table as few files per visit date."""
-    source = LakeTable(args.table, _all_columns(spark, args).schema, args.format)
+    source = LakeTable(args.table, spark.read.load(args.table, args.format).schema, args.format)
     compact(spark, source, args.target, args.file_bytes)
 
 

@@ -2,9 +2,10 @@
 
 A plain cast is too forgiving: it reads ``2500`` as a year and ``NaN`` as a number. So a text is
 held against the spellings of its type first, and one that doesn't fit becomes null.
-"""
 
-import sys
+The rules are written as SQL because building them for 32 fields call by call takes thousands of
+trips to the JVM.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,30 +32,32 @@ _UTC_INSTANT = _DAY + "[ T]" + _CLOCK + r"\z"
 _ZONED_INSTANT = _DAY + "T" + _CLOCK + r"(?:Z|[+-]\d\d:\d\d)\z"
 
 
-def well_spelt(text: Column, data_type: DataType) -> Column:
-    """``text`` in a form that Spark casts to ``data_type``; null if it is empty or misspelt."""
+def well_spelt(column: str, data_type: DataType) -> Column:
+    """The column's text in a form that casts to ``data_type``; null if it is empty or misspelt."""
     match data_type:
         case StringType():
-            return F.when(text != "", text)
+            return F.expr(f"CASE WHEN {column} <> '' THEN {column} END")
         case IntegerType() | LongType():
-            return F.when(text.rlike(_WHOLE_NUMBER), text)
+            forms = {_WHOLE_NUMBER: column}
         case DoubleType():
-            return F.when(text.rlike(_DECIMAL_NUMBER), text)
+            forms = {_DECIMAL_NUMBER: column}
         case DateType():
-            dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-            return F.when(text.rlike(_COMPACT_DAY), dashed).when(text.rlike(_DASHED_DAY), text)
+            parts = f"substr({column}, 1, 4), substr({column}, 5, 2), substr({column}, 7, 2)"
+            forms = {_COMPACT_DAY: f"concat_ws('-', {parts})", _DASHED_DAY: column}
         case TimestampType():
-            in_utc = F.when(text.rlike(_UTC_INSTANT), F.concat(text, F.lit("Z")))
-            return in_utc.when(text.rlike(_ZONED_INSTANT), text)
-    raise TypeError(f"{data_type.simpleString()} has no wire spelling")
+            forms = {_UTC_INSTANT: f"concat({column}, 'Z')", _ZONED_INSTANT: column}
+        case _:
+            raise TypeError(f"{data_type.simpleString()} has no wire spelling")
+    cases = [f"WHEN {column} RLIKE r'{pattern}' THEN {form}" for pattern, form in forms.items()]
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
-def converted(spelling: Column, data_type: DataType) -> Column:
+def converted(column: str, data_type: DataType) -> Column:
     """The value of a text from :func:`well_spelt`; null if it is out of range or no real day."""
-    value = spelling.try_cast(data_type)
+    value = f"try_cast({column} AS {data_type.simpleString()})"
     if isinstance(data_type, DoubleType):
-        return F.when(F.abs(value) <= sys.float_info.max, value)
-    return value
+        return F.expr(f"CASE WHEN abs({value}) < double('Infinity') THEN {value} END")
+    return F.expr(value)
 
 
 def to_wire_text(value: Column, data_type: DataType) -> Column:

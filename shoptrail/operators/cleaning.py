@@ -1,6 +1,7 @@
 """Row-by-row cleaning. Nothing here shuffles hits, and all of it works on streams."""
 
 import operator
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from types import MappingProxyType
@@ -29,11 +30,13 @@ def nulls_to_blanks(rows: DataFrame) -> DataFrame:
 
 def has_content() -> Column:
     """True if some hit field is neither null nor the placeholder; never null itself."""
-    filled = [
-        F.col(field.name) != PLACEHOLDER if field.is_text else F.isnotnull(field.name)
-        for field in HIT_FIELDS
-    ]
-    return F.coalesce(reduce(operator.or_, filled), F.lit(False))
+    # One test per type and not per field keeps the generated code short.
+    by_type = defaultdict(list)
+    for field in HIT_FIELDS:
+        by_type[field.type].append(field.name)
+    texts = F.array_except(F.array(*by_type.pop(StringType())), F.lit([PLACEHOLDER, None]))
+    filled = [F.coalesce(*names).isNotNull() for names in by_type.values()]
+    return reduce(operator.or_, filled) | (F.size(texts) > 0)
 
 
 def drop_empty_hits(hits: DataFrame) -> DataFrame:

@@ -81,13 +81,11 @@ def typed_hits(
     rows: DataFrame, keep: Sequence[str] = (), fields: Sequence[HitField] = HIT_FIELDS
 ) -> DataFrame:
     """The columns in ``keep``, then the typed fields that the texts in ``wire`` stand for."""
-    # Two steps, because as one the generated method is too long for the JVM to compile, and
-    # decoding takes half as long again.
+    # Two steps, because as one the generated method is too long for the JVM to compile.
     spellings = [
-        well_spelt(F.col(f"wire.{field.wire_name}"), field.type).alias(field.name)
-        for field in fields
+        well_spelt(f"wire.{field.wire_name}", field.type).alias(field.name) for field in fields
     ]
-    values = [converted(F.col(field.name), field.type).alias(field.name) for field in fields]
+    values = [converted(field.name, field.type).alias(field.name) for field in fields]
     return flatten(flatten(rows, F.struct(*spellings), keep), F.struct(*values), keep)
 
 

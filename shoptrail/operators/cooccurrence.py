@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import broadcast_if_small, look_up
-from shoptrail.workspace import materialize
+from shoptrail.workspace import Sweeps, materialize
 
 # About how many of a group's items travel in one row.
 CHUNK_ITEMS = 128
@@ -94,8 +94,9 @@ def frequent_sets(members: DataFrame, min_groups: int) -> DataFrame:
 
     found = pairs.select(F.array("item", "other").alias("items"), F.col("shared").alias("groups"))
     holders = grown(members.withColumn("items", F.array("item")))
+    sweeps = Sweeps(members.sparkSession)
     while True:
-        holders = materialize(grown(holders))
+        holders = sweeps.store(grown(holders))
         counted = holders.groupBy("items").agg(F.count("*").alias("groups"))
         frequent = materialize(counted.where(F.col("groups") >= min_groups))
         if frequent.isEmpty():

@@ -48,9 +48,7 @@ def record_texts(lines: DataFrame) -> DataFrame:
     """``file_id``, ``line_no`` and ``wire``, a struct of each record's cells by wire name."""
     places = F.transform(F.lit(list(WIRE_NAMES)), _position)
     headers = file_headers(lines).select("file_id", "header_no", places.alias("places"))
-    texts = [
-        F.get("cells", F.get("places", index)).alias(name) for index, name in enumerate(WIRE_NAMES)
-    ]
+    texts = [F.expr(f"get(cells, places[{n}])").alias(name) for n, name in enumerate(WIRE_NAMES)]
     wire = F.struct(*texts).alias("wire")
     return flatten(_records(lines, headers), F.struct(wire), ["file_id", "line_no"])
 

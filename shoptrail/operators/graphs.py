@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import look_up
-from shoptrail.workspace import Sweeps, materialize
+from shoptrail.workspace import Sweeps, materialize, measure
 
 # Steps of the random walk that run as one job, between two checks for convergence.
 _STEPS_PER_SWEEP = 5
@@ -18,16 +18,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     with the logarithm of the longest chain, and the number of links never grows.
     """
     sweeps = Sweeps(links.sparkSession)
-    edges, measured = sweeps.store(
+    edges = sweeps.store(
         links.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-        .distinct(),
-        unsettled=F.count("*"),
+        .distinct()
     )
-    while measured["unsettled"]:
-        swept = _small_star(_large_star(edges))
-        edges, measured = sweeps.store(swept, unsettled=F.count_if("moved"))
-    return edges.select("node", "root")
+    while True:
+        edges = sweeps.store(_small_star(_large_star(edges)))
+        if edges.where("moved").isEmpty():
+            return edges.drop("moved")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -62,19 +61,9 @@ def page_rank(
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and less than 1")
     leaving = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("leaving"))
-    start = look_up(nodes.select("node"), leaving, ["node"], "left").select(
-        "node", "leaving", F.lit(1.0).alias("rank"), F.lit(0.0).alias("old_rank")
-    )
+    start = look_up(nodes.select("node"), leaving, ["node"], "left")
     sweeps = Sweeps(nodes.sparkSession)
-    measures = {
-        "nodes": F.count("*"),
-        "total": F.sum("rank"),
-        "at_dead_ends": F.sum(F.when(F.isnull("leaving"), F.col("rank")).otherwise(0)),
-        "change": F.sum(F.abs(F.col("rank") - F.col("old_rank"))),
-    }
-    state, measured = sweeps.store(start, **measures)
-    if not measured["nodes"]:
-        return state.select("node", "rank")
+    state = sweeps.store(start.withColumns({"rank": F.lit(1.0), "old_rank": F.lit(0.0)}))
 
     followed = look_up(edges.withColumnRenamed("source", "node"), state, ["node"]).select(
         "node", "target", (damping * F.col("weight") / F.col("leaving")).alias("share")
@@ -83,18 +72,27 @@ def page_rank(
     loops = state.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
     links = materialize(followed.unionByName(loops))
 
-    while measured["change"] > tolerance * measured["total"]:
-        # Ranks are scaled so that each node gets exactly 1 from the walkers who jump. Then the
-        # steps of a sweep need no figure from the whole graph.
-        jumping = (1 - damping) * measured["total"] + damping * measured["at_dead_ends"]
-        scaled = F.col("rank") * (measured["nodes"] / jumping)
-        ranks = state.select("node", scaled.alias("rank"))
-        for _ in range(_STEPS_PER_SWEEP):
-            ranks = (
-                look_up(links, ranks, ["node"])
-                .groupBy(F.col("target").alias("node"))
-                .agg((1 + F.sum(F.col("share") * F.col("rank"))).alias("rank"))
-            )
-        old = state.select("node", "leaving", scaled.alias("old_rank"))
-        state, measured = sweeps.store(ranks.join(old, "node"), **measures)
-    return state.select("node", (F.col("rank") / measured["total"]).alias("rank"))
+    while True:
+        whole = measure(
+            state,
+            nodes=F.count("*"),
+            total=F.sum("rank"),
+            jumping=F.sum(F.col("rank") * F.when(F.isnull("leaving"), 1).otherwise(1 - damping)),
+            change=F.sum(F.abs(F.col("rank") - F.col("old_rank"))),
+        )
+        if not whole.nodes or whole.change <= tolerance * whole.total:
+            return state.select("node", (F.col("rank") / whole.total).alias("rank"))
+        state = sweeps.store(_walked(state, links, scale=whole.nodes / whole.jumping))
+
+
+def _walked(state: DataFrame, links: DataFrame, scale: float) -> DataFrame:
+    """One sweep. After ``scale``, jumps bring each node exactly 1, so no step needs a total."""
+    old = state.select("node", "leaving", (F.col("rank") * scale).alias("old_rank"))
+    ranks = old.select("node", F.col("old_rank").alias("rank"))
+    for _ in range(_STEPS_PER_SWEEP):
+        ranks = (
+            look_up(links, ranks, ["node"])
+            .groupBy(F.col("target").alias("node"))
+            .agg((1 + F.sum(F.col("share") * F.col("rank"))).alias("rank"))
+        )
+    return ranks.join(old, "node")

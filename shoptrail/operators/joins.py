@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.workspace import materialize_measured
+from shoptrail.workspace import materialize, measure
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
@@ -30,6 +30,7 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     Spark cannot foresee the size of an aggregate, so it would start to shuffle the large side of
     the join before it learns that there is no need. Beyond the limit the join shuffles as usual.
     """
+    stored = materialize(table)
     row_bytes = F.octet_length(F.to_json(F.struct(*table.columns)))
-    stored, measured = materialize_measured(table, bytes=F.sum(row_bytes))
-    return F.broadcast(stored) if (measured["bytes"] or 0) <= limit_bytes else stored
+    size = measure(stored, size=F.sum(row_bytes)).size or 0
+    return F.broadcast(stored) if size <= limit_bytes else stored

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import look_up
-from shoptrail.workspace import materialize, materialize_measured
+from shoptrail.workspace import Sweeps, materialize, measure
 
 # A chain of up to this many states is solved with one matrix inverse.
 DIRECT_STATE_LIMIT = 500
@@ -57,6 +57,7 @@ def _by_walking(steps: DataFrame, states: DataFrame) -> DataFrame:
         F.lit(1.0).alias("chance"),
         F.lit(1.0).alias("newest"),
     )
+    sweeps = Sweeps(steps.sparkSession)
     while True:
         rest = reached.where(F.col("newest") > 0).withColumnRenamed("source", "via")
         gain = F.col("step") * F.col("newest")
@@ -71,6 +72,6 @@ def _by_walking(steps: DataFrame, states: DataFrame) -> DataFrame:
             .groupBy("source", "target")
             .agg(F.sum("chance").alias("chance"), F.sum("newest").alias("newest"))
         )
-        reached, measured = materialize_measured(summed, gain=F.max("newest"))
-        if measured["gain"] < _NEGLIGIBLE_CHANCE:
+        reached = sweeps.store(summed)
+        if measure(reached, gain=F.max("newest")).gain < _NEGLIGIBLE_CHANCE:
             return reached.drop("newest")

@@ -39,7 +39,7 @@ def purchase_funnel(hits: DataFrame) -> DataFrame:
     first_cart = F.min(F.when(F.col("cart") >= F.col("first_detail"), F.col("cart")))
     paid_checkout = F.max(F.when(F.col("checkout") <= F.col("last_purchase"), F.col("checkout")))
     progress = (
-        look_up(middle_stages, visits.where(present("first_detail")), VISIT_KEY)
+        look_up(middle_stages.distinct(), visits.where(present("first_detail")), VISIT_KEY)
         .groupBy(*VISIT_KEY, "channel_grouping")
         .agg(
             first_cart.isNotNull().alias("carted"),

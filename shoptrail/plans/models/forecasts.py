@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.catalog import query
 from shoptrail.functions.hits import present
 from shoptrail.sources.dataset import Dataset
-from shoptrail.workspace import materialize_measured
+from shoptrail.workspace import materialize, measure
 
 FIRST_FORECAST_DAY = date(2025, 4, 14)
 
@@ -28,14 +28,14 @@ def visitor_forecast(
     channels are fitted at once from grouped sums, in which days without visitors are simply zero.
     """
     day = F.datediff("visit_date", F.lit(first_day))
-    daily, measured = materialize_measured(
+    daily = materialize(
         hits.where(present("visit_date", "channel_grouping", "full_visitor_id"))
         .where(F.col("visit_date") < first_day + timedelta(days=days))
         .groupBy("channel_grouping", day.alias("day"))
-        .agg(F.count_distinct("full_visitor_id").alias("visitors")),
-        oldest_day=F.min(F.when(F.col("day").between(-7 * weeks, -1), F.col("day"))),
+        .agg(F.count_distinct("full_visitor_id").alias("visitors"))
     )
-    weeks = max(-(measured["oldest_day"] or 0) // 7, 1)
+    recent = daily.where(F.col("day").between(-7 * weeks, -1))
+    weeks = max((measure(recent, days=-F.min("day")).days or 0) // 7, 1)
     fits = _fit_channels(daily.where(F.col("day") < 0), weeks)
 
     weekday = F.pmod("day", F.lit(7))

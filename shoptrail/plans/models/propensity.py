@@ -12,7 +12,7 @@ from shoptrail.functions.hits import any_row, is_action, present
 from shoptrail.functions.times import DAY, WEEK, micros, micros_between
 from shoptrail.schema import Action
 from shoptrail.sources.dataset import Dataset
-from shoptrail.workspace import materialize_measured
+from shoptrail.workspace import materialize, measure
 
 PREDICTION_CUT = datetime(2025, 3, 31, tzinfo=UTC)
 
@@ -28,19 +28,18 @@ def purchase_propensity(
     rows = hits.where(present("full_visitor_id", "hit_time"))
     known = rows.where(F.col("hit_time") < cut)
     earlier = cut - period
-    examples, measured = materialize_measured(
+    examples = materialize(
         _with_outcome(_features(known, earlier, period), known, earlier, period).select(
             "features", F.col("bought").cast("double").alias("label")
-        ),
-        visitors=F.count("*"),
-        buyers=F.count_if(F.col("label") == 1),
+        )
     )
+    seen = measure(examples, visitors=F.count("*"), buyers=F.count_if(F.col("label") == 1))
     candidates = _features(known, cut, period)
-    if 0 < measured["buyers"] < measured["visitors"]:
+    if 0 < seen.buyers < seen.visitors:
         model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(examples)
         scored = model.transform(candidates).withColumn("score", vector_to_array("probability")[1])
     else:
-        base_rate = (measured["buyers"] + 1) / (measured["visitors"] + 2)
+        base_rate = (seen.buyers + 1) / (seen.visitors + 2)
         scored = candidates.withColumn("score", F.lit(base_rate))
     return _with_outcome(scored.select("full_visitor_id", "score"), rows, cut, period)
 

@@ -53,13 +53,14 @@ def revised_fields(hits: DataFrame, key: Sequence[str] = HIT_KEY) -> DataFrame:
     Deduplicating by ``key`` throws those differences away, so they should lie in visit totals only.
     """
     others = [name for name in HIT_COLUMNS if name not in key]
-    repeated = hits.groupBy(*key).count().where(F.col("count") > 1)
+    versions = hits.select(*HIT_COLUMNS).distinct()
+    repeated = versions.groupBy(*key).count().where(F.col("count") > 1)
     disagreements = [
         ((F.min(name) < F.max(name)) | F.count(name).between(1, F.count("*") - 1)).alias(name)
         for name in others
     ]
     return (
-        look_up(hits, repeated, key, "left_semi")
+        look_up(versions, repeated, key, "left_semi")
         .groupBy(*key)
         .agg(*disagreements)
         .agg(*(F.count_if(name).alias(name) for name in others))

@@ -17,6 +17,7 @@ from shoptrail.sources.files import Location, OwnFolder
 
 _LABEL = "part"
 _NULL_LABEL = "none"
+_PARTITION_TYPES = ("date", "int", "bigint")
 
 
 class SnapshotTable:
@@ -121,6 +122,8 @@ class SnapshotTable:
         return F.coalesce(value.cast("string"), F.lit(_NULL_LABEL))
 
     def _write(self, rows: DataFrame, check: Callable[[DataFrame], None] | None) -> dict[str, str]:
+        if self.partition_by and dict(rows.dtypes)[self.partition_by] not in _PARTITION_TYPES:
+            raise TypeError(f"{self.partition_by} must be a date or an integer")
         own = self._data.new_subfolder()
         try:
             if self.partition_by:

@@ -13,9 +13,12 @@ from shoptrail.sources.files import Location
 from shoptrail.workspace import session_settings
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_SOURCE_BYTES_PER_STATE_PARTITION = 1024 * 1024
 _POLL_SECONDS = 0.02
 
+# The compressed source bytes that are worth a state partition, and the most that one should get.
+_LEAST_PARTITION_BYTES = 1024 * 1024
+_MOST_PARTITION_BYTES = 32 * 1024 * 1024
+
 # Exact reports and deduplication hold more keys than fit on a heap, so state goes to RocksDB,
 # and a batch uploads only its changes. Counting its entries would cost a second lookup per row.
 # The session's own choices take precedence.
@@ -44,7 +47,8 @@ class RunOptions:
 def for_backlog(spark: SparkSession, source_path: str) -> RunOptions:
     """Options for one pass over a source that won't grow: no more partitions than it can fill."""
     size = Location(spark, source_path).size_in_bytes()
-    wanted = max(math.ceil(size / _SOURCE_BYTES_PER_STATE_PARTITION), 1)
+    cores = min(math.ceil(size / _LEAST_PARTITION_BYTES), spark.sparkContext.defaultParallelism)
+    wanted = max(cores, math.ceil(size / _MOST_PARTITION_BYTES), 1)
     return RunOptions(state_partitions=min(wanted, int(spark.conf.get(_SHUFFLE_PARTITIONS))))
 
 

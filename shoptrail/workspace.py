@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from shoptrail.sources.files import Location, OwnFolder
 
@@ -40,9 +40,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows``, and evaluate the named aggregates over the stored copy."""
-    return _with_measures(materialize(rows), measures)
+def measure(rows: DataFrame, **aggregates: Column) -> Row:
+    """The named aggregates over all ``rows``, for a job whose next step depends on them."""
+    return rows.agg(*(value.alias(name) for name, value in aggregates.items())).first()
 
 
 class Sweeps:
@@ -56,22 +56,14 @@ class Sweeps:
         self._folder = Location(spark, new_work_folder(spark, "sweeps"))
         self._last: OwnFolder | None = None
 
-    def store(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Write the next state, remove the one before, and evaluate the named aggregates."""
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the next state, and remove the one before."""
         folder = self._folder.new_subfolder()
         rows.write.parquet(folder.path)
         if self._last:
             self._last.remove()
         self._last = folder
-        stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
-        return _with_measures(stored, measures)
-
-
-def _with_measures(
-    rows: DataFrame, measures: Mapping[str, Column]
-) -> tuple[DataFrame, dict[str, Any]]:
-    (measured,) = rows.agg(*(value.alias(name) for name, value in measures.items())).collect()
-    return rows, measured.asDict()
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager

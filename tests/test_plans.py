@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import broadcast_if_small, look_up
+from shoptrail.operators.merging import VERSION_COLUMNS
 from shoptrail.plans.maintenance.cleanup import first_versions
 from shoptrail.plans.reports import traffic
 from shoptrail.schema import STORED_HIT
@@ -40,6 +41,12 @@ def test_ingest_parses_once_without_shuffle_or_python(shop, plan_of):
     assert "Python" not in plan
 
 
+def test_ingest_code_is_short_enough_for_the_jvm_to_compile(shop, capsys):
+    accepted_hits(shop.messages(), keep=VERSION_COLUMNS).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_product_reports_read_only_page_views_and_their_own_columns(shop, plan_of):
     plan = plan_of(traffic.top_products_by_viewers(shop.hits()))
     assert "EqualTo(hit_type,PAGE)" in plan
