@@ -6,9 +6,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoptrail.schema import HIT_FIELDS, HIT_KEY, VISIT_KEY
-
-KEY_FIELDS = tuple(field for field in HIT_FIELDS if field.name in HIT_KEY)
+from shoptrail.schema import HIT_KEY, VISIT_KEY, fields_named
 
 
 def present(*columns: str) -> Column:
@@ -40,7 +38,7 @@ def hit_identity() -> Column:
     """The hit key as one struct, with ``''`` as null, so that stored and sent hits compare."""
     parts = [
         (F.nullif(field.name, F.lit("")) if field.is_text else F.col(field.name)).alias(field.name)
-        for field in KEY_FIELDS
+        for field in fields_named(HIT_KEY)
     ]
     return F.struct(*parts)
 

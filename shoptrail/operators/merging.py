@@ -31,18 +31,14 @@ def as_mergeable(hits: DataFrame, origin: str, version: Column | None = None) ->
     )
 
 
-def missing_from(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The ``incoming`` rows whose key is not among the ``stored`` ones."""
-    stored_keys = stored.select(hit_identity().alias("_key")).distinct()
-    return look_up(_keyed(incoming), stored_keys, ["_key"], "left_anti").drop("_key")
+def missing_from(known: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``rows`` whose key no ``known`` row has."""
+    known_keys = known.select(hit_identity().alias("_key")).distinct()
+    return look_up(_keyed(rows), known_keys, ["_key"], "left_anti").drop("_key")
 
 
-def upserted(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """``stored`` after the newest ``incoming`` row of each key has replaced all older rows.
-
-    An incoming row that is no newer than the stored one changes nothing, so neither the order of
-    batches nor a replay matters.
-    """
+def newer_than(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The newest ``incoming`` row of each key, unless a ``stored`` row is at least as new."""
     newest = first_per_key(incoming, HIT_KEY, [F.desc("version")])
     known = (
         _keyed(stored)
@@ -52,14 +48,17 @@ def upserted(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             any_row(F.col("origin") != "inserted").alias("_in_first_copy"),
         )
     )
-    winners = (
+    return (
         look_up(_keyed(newest), known, ["_key"], "left")
         .where(F.isnull("_stored_version") | (F.col("version") > F.col("_stored_version")))
         .withColumn("origin", F.when(F.col("_in_first_copy"), "updated").otherwise("inserted"))
-        .drop("_stored_version", "_in_first_copy")
+        .select(*incoming.columns)
     )
-    untouched = look_up(_keyed(stored), winners.select("_key"), ["_key"], "left_anti")
-    return untouched.unionByName(winners).drop("_key")
+
+
+def overwritten(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """``stored`` after each of the ``winners`` has taken the place of all rows with its key."""
+    return missing_from(winners, stored).unionByName(winners)
 
 
 def _keyed(hits: DataFrame) -> DataFrame:

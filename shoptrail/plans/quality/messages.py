@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
-from shoptrail.functions.hits import KEY_FIELDS, present
+from shoptrail.functions.hits import present
 from shoptrail.functions.times import utc_day
 from shoptrail.operators.cleaning import blanks_to_nulls
 from shoptrail.operators.codec import decode_hits, typed_hits, with_wire_map, with_wire_texts
 from shoptrail.operators.sequences import with_previous
-from shoptrail.schema import HIT_COLUMNS, HIT_KEY, PLACEHOLDER, WIRE_NAMES
+from shoptrail.schema import HIT_COLUMNS, HIT_KEY, PLACEHOLDER, WIRE_NAMES, fields_named
 from shoptrail.sources.dataset import Dataset
 
 _OFFSETS_PER_BLOCK = 1_000_000
@@ -85,7 +85,7 @@ def offset_gaps(messages: DataFrame, offsets_per_block: int = _OFFSETS_PER_BLOCK
 
 def reconciliation(messages: DataFrame, hits: DataFrame) -> DataFrame:
     """Per day, the hit keys that were sent and stored, only sent, or only stored."""
-    sent = decode_hits(messages, fields=KEY_FIELDS).withColumn("is_sent", F.lit(True))
+    sent = decode_hits(messages, fields=fields_named(HIT_KEY)).withColumn("is_sent", F.lit(True))
     stored = blanks_to_nulls(hits.select(*HIT_KEY)).withColumn("is_sent", F.lit(False))
     keys = (
         sent.unionByName(stored)

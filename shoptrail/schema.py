@@ -1,5 +1,6 @@
 """The hit record, and the layouts of the tables that carry it."""
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql.types import (
@@ -89,6 +90,11 @@ class Action:
     REFUND = 7
 
 
+def fields_named(names: Collection[str]) -> tuple[HitField, ...]:
+    """The hit fields with the given column names, in table order."""
+    return tuple(field for field in HIT_FIELDS if field.name in names)
+
+
 def _layout(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 

@@ -12,7 +12,14 @@ from shoptrail.catalog import query
 from shoptrail.operators.cleaning import COUNTRY_RECODES, drop_empty_hits, enrich, has_content
 from shoptrail.operators.codec import decode_hits, typed_hits, with_wire_texts
 from shoptrail.operators.dedup import first_arrivals_by_digest
-from shoptrail.schema import ENVELOPE, HIT_COLUMNS, INGESTED_HIT, STORED_HIT
+from shoptrail.schema import (
+    ENVELOPE,
+    HIT_COLUMNS,
+    INGESTED_HIT,
+    PLACEHOLDER,
+    STORED_HIT,
+    fields_named,
+)
 from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.lake import LakeTable
 from shoptrail.sources.topics import StartPosition, Topic
@@ -49,7 +56,10 @@ def accepted_hits(
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """The messages that :func:`accepted_hits` drops as empty, unchanged and with a ``reason``."""
-    parsed = with_wire_texts(messages).withColumn("is_object", F.isnotnull("wire"))
+    # A visitor id is content enough, so only the few messages without one are decoded in full.
+    by_visitor = decode_hits(messages, messages.columns, fields_named(["full_visitor_id"]))
+    anonymous = by_visitor.where(F.coalesce("full_visitor_id", F.lit(PLACEHOLDER)) == PLACEHOLDER)
+    parsed = with_wire_texts(anonymous).withColumn("is_object", F.isnotnull("wire"))
     reason = (
         F.when(F.coalesce(F.octet_length("msg_value"), F.lit(0)) == 0, "no_value")
         .when(~F.col("is_object"), "not_json_object")

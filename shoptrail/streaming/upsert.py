@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.catalog import query
 from shoptrail.operators.cleaning import COUNTRY_RECODES
-from shoptrail.operators.merging import VERSION_COLUMNS, as_mergeable, upserted
+from shoptrail.operators.merging import VERSION_COLUMNS, as_mergeable, newer_than, overwritten
 from shoptrail.plans.maintenance.backfill import mergeable_copy
 from shoptrail.schema import HIT_COLUMNS
 from shoptrail.sources.dataset import Dataset
@@ -28,7 +28,7 @@ def start_upsert(
 ) -> StreamingQuery:
     """Merge each batch of messages into a table made by ``mergeable_copy``.
 
-    Only the days that a batch has hits for are rewritten. Every row remembers the message that
+    Only the days that a batch changes are rewritten. Every row remembers the message that
     wrote it, so an older or replayed message changes nothing.
     """
     hits = accepted_hits(messages, countries, keep=VERSION_COLUMNS)
@@ -36,8 +36,10 @@ def start_upsert(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            if days := table.partitions_of(batch):
-                table.replace(upserted(table.read(days), batch), days)
+            same_days = table.read(table.partitions_of(batch))
+            with cached(newer_than(same_days, batch)) as winners:
+                if days := table.partitions_of(winners):
+                    table.replace(overwritten(table.read(days), winners), days)
 
     writer = incoming.writeStream.foreachBatch(merge)
     return start_query(messages.sparkSession, writer, progress_path, options)

@@ -109,6 +109,12 @@ def test_visitors_who_are_all_alike_share_a_segment(spark):
     assert tuples(alike, "segment") == [(0,), (0,)]
 
 
+def test_there_may_be_fewer_kinds_of_visitors_than_segments(spark):
+    two_kinds = segments.behaviour_segments(frame(spark, [hit("a"), hit("b"), hit("c"), hit("c")]))
+    segment = dict(tuples(two_kinds, "full_visitor_id", "segment"))
+    assert segment["a"] == segment["b"] != segment["c"]
+
+
 def test_the_forecast_beats_a_flat_one(spark, large_shop):
     means = f"""
         SELECT channel_grouping, count(DISTINCT (visit_date, full_visitor_id)) / 28 FROM lake_hits

@@ -312,6 +312,15 @@ def test_estimates_keep_one_entry_per_channel(spark, rig, hit_files, awkward_sho
     assert rig.state().count() == estimates.count() - 1
 
 
+def test_upserting_the_same_messages_again_writes_nothing(spark, rig):
+    rig.add([message({"fullVisitorId": "v", "pageviews": "2"})])
+    table = mergeable_copy(frame(spark, [hit()]), rig.out)
+    start_upsert(rig.messages(), table, rig.progress).awaitTermination()
+    files = set(Path(rig.out).rglob("*"))
+    start_upsert(rig.messages(), table, f"{rig.progress}-afresh").awaitTermination()
+    assert set(Path(rig.out).rglob("*")) == files
+
+
 def test_an_older_message_never_overwrites_a_newer_one(spark, rig, message_files, awkward_shop):
     def copy() -> SnapshotTable:
         return mergeable_copy(Dataset(spark, awkward_shop).hits(), rig.out)
