@@ -1,71 +1,110 @@
 """Exact counts of items that recur together in groups, however large a group is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import broadcast_if_small, look_up
 from shoptrail.workspace import Sweeps, materialize
 
-# About how many of a group's items travel in one row.
-CHUNK_ITEMS = 128
+# A group is large from this many items on, and about this many of them travel in one row.
+CHUNK_ITEMS = 48
 
-# An item is hot if its groups hold more than this many items together.
-TASK_ITEMS = 1_000_000
+# An item is hot if it is in more large groups than this, or if its small groups hold more items.
+LARGE_GROUPS_PER_ITEM = 32
+COMPANIONS_PER_ITEM = 1_000_000
 
 
 def recurring_companions(
-    members: DataFrame, chunk_items: int = CHUNK_ITEMS, task_items: int = TASK_ITEMS
+    members: DataFrame,
+    chunk_items: int = CHUNK_ITEMS,
+    large_groups_per_item: int = LARGE_GROUPS_PER_ITEM,
+    companions_per_item: int = COMPANIONS_PER_ITEM,
 ) -> DataFrame:
     """``item``, ``other`` and ``shared``, the number of groups with both, where that is 2 or more.
 
-    ``members`` has distinct rows of ``group`` and ``item``. Two items that share two groups still
-    share one when the widest group of either is left out. So an item looks for companions only in
-    its other groups, and the widest is merely probed for the companions found. A crawl of the
-    whole catalogue is everybody's widest group, and is never expanded at all. Other large groups
-    are cut into chunks.
-
-    An item's companions are counted inside one task, so pairs are not shuffled. Only a hot item is
-    shared out over all tasks, whose counts are then added.
+    ``members`` has distinct rows of ``group`` and ``item``. The items of a large group, such as a
+    crawl of the catalogue, are not paired: two items that recur together also meet in a small
+    group, or in the overlap of two large ones. Only hot items, which lie in too many overlaps,
+    go through their groups themselves.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    groups = materialize(sizes.withColumn("group_no", F.monotonically_increasing_id()))
-    sized = materialize(look_up(members, groups, ["group"]).drop("group"))
-
+    sized = materialize(_in_numbered_groups(members))
     is_large = F.col("size") > chunk_items
-    items = sized.groupBy("item").agg(
-        F.max(F.when(is_large, F.struct("size", "group_no")))["group_no"].alias("probed"),
-        F.count("*").alias("groups"),
-        (F.sum("size") > task_items).alias("is_hot"),
+    in_many_large = F.count_if(is_large) > large_groups_per_item
+    in_many_small = F.sum(F.when(~is_large, F.col("size"))) > companions_per_item
+    items = sized.groupBy("item").agg((in_many_large | in_many_small).alias("is_hot"))
+    hot_items = broadcast_if_small(items.where("is_hot"))
+
+    pairs = _among_ordinary(look_up(sized, hot_items, ["item"], "left_anti"), chunk_items)
+    if not hot_items.isEmpty():
+        pairs = pairs.union(_with_hot(sized, hot_items, chunk_items))
+    return pairs.where(F.col("shared") >= 2)
+
+
+def _among_ordinary(sized: DataFrame, chunk_items: int) -> DataFrame:
+    """Each item's companions are counted inside one task, so that no pair is shuffled."""
+    small = sized.where(F.col("size") <= chunk_items)
+    large = sized.where(F.col("size") > chunk_items)
+    if large.isEmpty():
+        return _meetings(small, small, chunk_items, ["item"]).agg(F.count("*").alias("shared"))
+
+    lists = materialize(large.groupBy("item").agg(F.collect_list("group_no").alias("large")))
+    overlaps = _in_numbered_groups(
+        lists.withColumn("first", F.explode("large"))
+        .withColumn("second", F.explode("large"))
+        .where(F.col("first") < F.col("second"))
+        .select(F.struct("first", "second").alias("group"), "item")
     )
-    seekers = look_up(sized, items.where(F.col("groups") > 1), ["item"]).where(
-        ~F.col("group_no").eqNullSafe(F.col("probed"))
+    places = materialize(small.unionByName(overlaps.withColumn("group_no", -1 - F.col("group_no"))))
+    pairs = _meetings(places, places, chunk_items, ["item"]).agg(
+        F.count_if(F.col("group_no") >= 0).alias("in_small"),
+        F.count_if(F.col("group_no") < 0).alias("overlaps"),
     )
-    chunk = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / chunk_items)).alias("chunk")
-    chunks = sized.groupBy("group_no", chunk).agg(F.collect_list("item").alias("others"))
-    ordinary = _companions(seekers.where(~F.col("is_hot")), chunks, ["item"])
-    hot = _companions(seekers.where("is_hot"), chunks, ["item", "group_no", "chunk"])
 
-    probes = sized.where(is_large).select(
-        F.col("group_no").alias("probed"), F.col("item").alias("other"), F.lit(1).alias("extra")
-    )
-    shared = F.col("shared") + F.coalesce("extra", F.lit(0))
-    return (
-        look_up(ordinary.union(hot), broadcast_if_small(probes), ["probed", "other"], "left")
-        .select("item", "other", shared.alias("shared"))
-        .where(F.col("shared") >= 2)
+    # n shared large groups make n(n - 1)/2 overlaps. Only 0 and 1 must be told apart by the lists.
+    lists = broadcast_if_small(lists)
+    pairs = look_up(pairs, lists, ["item"], "left")
+    pairs = look_up(pairs, lists.toDF("other", "other_large"), ["other"], "left")
+    in_large = (
+        F.when(F.col("overlaps") > 0, F.ceil(F.sqrt(2 * F.col("overlaps"))))
+        .when(F.arrays_overlap("large", "other_large"), 1)
+        .otherwise(0)
     )
+    return pairs.select("item", "other", (F.col("in_small") + in_large).alias("shared"))
 
 
-def _companions(seekers: DataFrame, chunks: DataFrame, spread_by: list[str]) -> DataFrame:
+def _with_hot(sized: DataFrame, hot_items: DataFrame, chunk_items: int) -> DataFrame:
+    """The pairs with a hot item, both ways about. Such an item is shared out over all tasks."""
+    seekers = look_up(sized, hot_items, ["item"], "left_semi")
+    met = _meetings(seekers, sized, chunk_items, ["item", "group_no", "chunk"])
+    pairs = met.agg(F.count("*").alias("shared"))
+    forth = F.struct("item", "other")
+    back = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
+    ways = F.when(F.col("is_hot"), F.array(forth)).otherwise(F.array(forth, back))
+    marked = look_up(pairs, hot_items.withColumnRenamed("item", "other"), ["other"], "left")
+    return marked.select(F.inline(ways), "shared")
+
+
+def _in_numbered_groups(members: DataFrame) -> DataFrame:
+    """``item``, ``group_no`` and the group's ``size``, without groups of a single item."""
+    sizes = members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    groups = materialize(sizes.withColumn("group_no", F.monotonically_increasing_id()))
+    return look_up(members, groups, ["group"]).drop("group")
+
+
+def _meetings(
+    seekers: DataFrame, sized: DataFrame, chunk_items: int, spread_by: list[str]
+) -> GroupedData:
+    """The groups in which a seeker meets an ``other`` item, grouped by the two."""
+    chunk = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / chunk_items)).alias("chunk")
+    chunks = sized.groupBy("group_no", chunk).agg(F.collect_list("item").alias("others"))
     # A fixed number of tasks: the rows are few, and would be coalesced before they expand.
     tasks = int(seekers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         look_up(seekers, chunks, ["group_no"])
         .repartition(tasks, *spread_by)
-        .select("item", "probed", F.explode("others").alias("other"))
+        .select("item", "group_no", F.explode("others").alias("other"))
         .where(F.col("item") != F.col("other"))
-        .groupBy("item", "probed", "other")
-        .agg(F.count("*").alias("shared"))
+        .groupBy("item", "other")
     )
 
 

@@ -80,7 +80,7 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     ]
 
 
-@pytest.mark.parametrize("limits", [(1, 1), (4, 80), (1000, 1000)])
+@pytest.mark.parametrize("limits", [(1, 0, 0), (1, 99, 99), (4, 3, 9), (99, 99, 99)])
 def test_companions_are_exact_whatever_counts_as_large_or_hot(spark, limits):
     chance = random.Random(7)
     groups = [chance.sample(range(40), size) for size in [40, 25, 25, 9, 1, *[3] * 30]]
@@ -91,6 +91,12 @@ def test_companions_are_exact_whatever_counts_as_large_or_hot(spark, limits):
     assert tuples(found) == sorted((*pair, n) for pair, n in pairs.items() if n >= 2)
 
 
+def test_one_crawl_of_a_huge_catalogue_is_never_paired(spark):
+    crawl = spark.range(300_000).select(F.lit(0).alias("group"), F.col("id").alias("item"))
+    members = crawl.union(table(spark, "group int, item bigint", [(1, 5), (1, 6)]))
+    assert tuples(recurring_companions(members)) == [(5, 6, 2), (6, 5, 2)]
+
+
 def test_a_cart_with_the_whole_catalogue_adds_one_to_each_bundle(spark):
     carts = [[f"{n}a", f"{n}b"] for n in range(900)]
     carts.append([sku for cart in carts for sku in cart])

@@ -90,6 +90,19 @@ def test_a_table_keeps_its_layout(spark, tmp_path):
         SnapshotTable(spark, str(tmp_path), "week")
 
 
+def test_text_cannot_name_partitions(spark, tmp_path):
+    with pytest.raises(TypeError, match="date or an integer"):
+        SnapshotTable(spark, str(tmp_path), "text").replace(days(spark, (MONDAY, "a/b")))
+
+
+def test_the_remains_of_a_crashed_write_are_reported_and_not_read(spark, tmp_path):
+    stored = SnapshotTable(spark, str(tmp_path))
+    stored.replace(days(spark, (MONDAY, "whole")))
+    days(spark, (MONDAY, "half")).write.parquet(f"{tmp_path}/data/crashed/_temporary")
+    assert tuples(stored.read(), "text") == [("whole",)]
+    assert stored.unused_folders() == [f"{tmp_path}/data/crashed"]
+
+
 def test_session_settings_are_given_back(spark):
     was_set, was_unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     with pytest.raises(KeyError), session_settings(spark, {was_set: 3, was_unset: 5}):
