@@ -276,8 +276,7 @@ def _summarize(spark: SparkSession, args: Arguments) -> None:
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite a lake table as few files per visit date."""
-    source = LakeTable(args.table, spark.read.load(args.table, args.format).schema, args.format)
-    compact(spark, source, args.target, args.file_bytes)
+    compact(_stored_hits(spark, args), args.target, args.file_bytes)
 
 
 def _erase(spark: SparkSession, args: Arguments) -> None:

@@ -7,10 +7,8 @@ from shoptrail.catalog import query
 from shoptrail.operators.joins import look_up
 from shoptrail.schema import HIT_COLUMNS
 from shoptrail.sources.dataset import Dataset
-from shoptrail.sources.files import Location
-from shoptrail.sources.lake import LakeTable
 from shoptrail.sources.snapshots import SnapshotTable
-from shoptrail.workspace import new_work_folder, session_settings
+from shoptrail.workspace import measure, new_work_folder, session_settings
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -22,23 +20,23 @@ class RowCountMismatch(RuntimeError):
     """The rewritten files don't hold as many rows as their source, and were not published."""
 
 
-def compact(
-    spark: SparkSession, source: LakeTable, path: str, file_bytes: int = TARGET_FILE_BYTES
-) -> SnapshotTable:
-    """Rewrite ``source`` at ``path``, by visit date and in files of about ``file_bytes``.
+def compact(hits: DataFrame, path: str, file_bytes: int = TARGET_FILE_BYTES) -> SnapshotTable:
+    """Rewrite ``hits``, as read from files, by visit date and in files of about ``file_bytes``.
 
     A large date is written by many tasks. The result is published only after it has been counted.
+    The source may be the table at ``path`` itself.
     """
-    hits = source.read(spark)
-    expected = hits.count()
-    source_bytes = max(Location(spark, source.path).size_in_bytes(), 1)
+    spark = hits.sparkSession
+    files = hits.groupBy("_metadata.file_path", "_metadata.file_size").count()
+    source = measure(files, rows=F.sum("count"), size=F.sum("file_size"))
+    expected = source.rows or 0
 
     def check_count(written: DataFrame) -> None:
         if (found := written.count()) != expected:
-            raise RowCountMismatch(f"{source.path} has {expected} rows, its rewrite {found}")
+            raise RowCountMismatch(f"the source has {expected} rows, its rewrite {found}")
 
     sizing = {
-        "spark.sql.files.maxRecordsPerFile": max(file_bytes * expected // source_bytes, 1),
+        "spark.sql.files.maxRecordsPerFile": max(file_bytes * expected // (source.size or 1), 1),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": file_bytes * _SHUFFLE_EXPANSION,
     }
     table = SnapshotTable(spark, path, partition_by="visit_date")
@@ -74,5 +72,5 @@ def contents_by_date(hits: DataFrame) -> DataFrame:
 @query(sql="contents_by_date")
 def compact_lake_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the lake table as few files per visit date, and show what each date holds."""
-    table = compact(spark, Dataset(spark, data_dir).lake(), new_work_folder(spark, "compacted"))
+    table = compact(Dataset(spark, data_dir).hits(), new_work_folder(spark, "compacted"))
     return contents_by_date(table.read())

@@ -10,14 +10,13 @@ from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.lake import LakeTable
 from shoptrail.sources.topics import FolderTopic
 from shoptrail.streaming.reports import caught_up_reports
-from shoptrail.streaming.runner import RunOptions, for_backlog, start_query
+from shoptrail.streaming.runner import RunOptions, for_backlog, start_appending
 from shoptrail.workspace import new_work_folder
 
 
 def _drained(stream: DataFrame, work: str, options: RunOptions = RunOptions()) -> DataFrame:
-    spark, table = stream.sparkSession, LakeTable(f"{work}/rows", stream.schema)
-    start_query(spark, table.appender(stream), f"{work}/progress", options).awaitTermination()
-    return table.read(spark)
+    start_appending(stream, f"{work}/rows", f"{work}/progress", options).awaitTermination()
+    return LakeTable(f"{work}/rows", stream.schema).read(stream.sparkSession)
 
 
 @query(sql="all_messages")

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from shoptrail.schema import HIT
@@ -42,10 +41,6 @@ class LakeTable:
             return reader.load(f"{folder}{separator}{{{name}}}")
         return reader.load(self.path)
 
-    def appender(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer, not yet started, that appends each batch of ``stream``."""
-        return stream.writeStream.format(self.format).outputMode("append").option("path", self.path)
-
     def _configured(self, reader):
         reader = reader.format(self.format)
         return reader if self.format in _SELF_DESCRIBING_FORMATS else reader.schema(self.schema)

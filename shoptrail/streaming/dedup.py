@@ -15,7 +15,7 @@ from shoptrail.schema import ENVELOPE, HIT_KEY
 from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.lake import LakeTable
 from shoptrail.sources.topics import FolderTopic
-from shoptrail.streaming.runner import RunOptions, for_backlog, start_query
+from shoptrail.streaming.runner import RunOptions, for_backlog, start_appending
 from shoptrail.workspace import new_work_folder
 
 
@@ -27,8 +27,7 @@ def start_hit_dedup(
     options: RunOptions = RunOptions(),
 ) -> StreamingQuery:
     """Append the first row of each ``key`` to a table. Seen keys are saved with the progress."""
-    writer = LakeTable(table_path, hits.schema).appender(first_arrivals(hits, key))
-    return start_query(hits.sparkSession, writer, progress_path, options)
+    return start_appending(first_arrivals(hits, key), table_path, progress_path, options)
 
 
 def start_retry_filter(
@@ -49,8 +48,7 @@ def start_retry_filter(
         .withWatermark("msg_time", duration_text(horizon))
     )
     kept = recent_first_arrivals(payloads, ["_digest"]).drop("_digest")
-    writer = LakeTable(table_path, kept.schema).appender(kept)
-    return start_query(messages.sparkSession, writer, progress_path, options)
+    return start_appending(kept, table_path, progress_path, options)
 
 
 def copies_per_payload(sent: DataFrame, kept: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from shoptrail.streaming.runner import (
     RunOptions,
     await_all,
     for_backlog,
-    start_query,
+    start_appending,
     stopped_on_failure,
 )
 from shoptrail.workspace import new_work_folder
@@ -106,12 +106,15 @@ class IngestJob:
         messages = self.topic.subscribe(spark, self.progress_path, self.start_at)
         hits = accepted_hits(messages, self.countries, self.dedup_key, _POSITION)
         stored = hits.withColumn("loaded_at", F.current_timestamp()).select(self.table.schema.names)
-        writers = {"hits": self.table.appender(stored)}
+        outputs = {"hits": (stored, self.table_path)}
         if self.quarantine_path:
-            writers["quarantine"] = self.quarantine.appender(rejected_messages(messages))
+            outputs["quarantine"] = (rejected_messages(messages), self.quarantine_path)
         with stopped_on_failure([]) as queries:
-            for name, writer in writers.items():
-                queries.append(start_query(spark, writer, f"{self.progress_path}/{name}", options))
+            for name, (rows, path) in outputs.items():
+                progress = f"{self.progress_path}/{name}"
+                queries.append(
+                    start_appending(rows, path, progress, options, table_format=self.table_format)
+                )
         return queries
 
     def run(self, spark: SparkSession, options: RunOptions = RunOptions()) -> None:

@@ -14,7 +14,7 @@ from shoptrail.schema import Action
 from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.lake import LakeTable
 from shoptrail.streaming.lateness import LATENESS_LIMIT, on_time_hits
-from shoptrail.streaming.runner import RunOptions, for_backlog, start_query
+from shoptrail.streaming.runner import RunOptions, for_backlog, start_appending
 from shoptrail.workspace import new_work_folder
 
 _ITEM = ("full_visitor_id", "product_sku")
@@ -62,8 +62,7 @@ def start_cart_matching(
 ) -> StreamingQuery:
     """Append each match once. Rows that can no longer match are forgotten."""
     matches = cart_matches(hits, within, lateness)
-    writer = LakeTable(table_path, matches.schema).appender(matches)
-    return start_query(hits.sparkSession, writer, progress_path, options, _NO_IDLE_BATCHES)
+    return start_appending(matches, table_path, progress_path, options, _NO_IDLE_BATCHES)
 
 
 @query(sql="cart_matches")

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail.sources.files import Location
@@ -70,6 +70,27 @@ def start_query(
         return writer.trigger(**trigger).start()
 
 
+def start_appending(
+    stream: DataFrame,
+    table_path: str,
+    progress_path: str,
+    options: RunOptions,
+    settings: Mapping[str, Any] | None = None,
+    table_format: str = "parquet",
+) -> StreamingQuery:
+    """Append each batch of ``stream`` to a lake table, exactly once.
+
+    The file sink skips batch numbers that the table has already. Under new progress the numbers
+    begin again and rows would vanish without a word, so that is refused.
+    """
+    spark = stream.sparkSession
+    has_batches = Location(spark, f"{table_path}/_spark_metadata").size_in_bytes() > 0
+    if has_batches and not Location(spark, checkpoint_path(progress_path)).exists():
+        raise RuntimeError(f"{table_path} was filled under other progress than {progress_path}")
+    writer = stream.writeStream.format(table_format).outputMode("append").option("path", table_path)
+    return start_query(spark, writer, progress_path, options, settings)
+
+
 def checkpoint_path(progress_path: str) -> str:
     """Where in a job's progress folder Spark keeps its offsets and state."""
     return f"{progress_path}/checkpoint"

@@ -16,7 +16,7 @@ from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.files import Location
 from shoptrail.sources.lake import LakeTable
 from shoptrail.streaming.lateness import LATENESS_LIMIT, on_time_hits
-from shoptrail.streaming.runner import RunOptions, checkpoint_path, for_backlog, start_query
+from shoptrail.streaming.runner import RunOptions, checkpoint_path, for_backlog, start_appending
 from shoptrail.workspace import new_work_folder
 
 _SESSION = (
@@ -54,13 +54,13 @@ def start_sessions(
             F.sum(F.when(is_action(Action.PURCHASE), 1).otherwise(0)).alias("purchases"),
         )
     )
-    writer = _table(table_path).appender(_as_sessions(groups))
-    return start_query(hits.sparkSession, writer, progress_path, options, _MERGE_BEFORE_SHUFFLE)
+    finished = _as_sessions(groups)
+    return start_appending(finished, table_path, progress_path, options, _MERGE_BEFORE_SHUFFLE)
 
 
 def finished_sessions(spark: SparkSession, table_path: str) -> DataFrame:
     """The sessions that :func:`start_sessions` has stored."""
-    return _table(table_path).read(spark)
+    return LakeTable(table_path, StructType.fromDDL(_SESSION)).read(spark)
 
 
 def all_sessions(spark: SparkSession, table_path: str, progress_path: str) -> DataFrame:
@@ -72,10 +72,6 @@ def all_sessions(spark: SparkSession, table_path: str, progress_path: str) -> Da
     return finished.unionByName(_as_sessions(state.select("value.*")))
 
 
-def _table(path: str) -> LakeTable:
-    return LakeTable(path, StructType.fromDDL(_SESSION))
-
-
 def _as_sessions(groups: DataFrame) -> DataFrame:
     """Result and state alike hold the grouping columns, then the aggregates in their order."""
     names = ["full_visitor_id", "started_at", "ended_at", "hits"]

@@ -14,14 +14,13 @@ from shoptrail.functions.times import DAY, HOUR, duration_text, utc_day, week_st
 from shoptrail.operators.joins import look_up
 from shoptrail.operators.ranking import top_with_ties
 from shoptrail.sources.dataset import Dataset
-from shoptrail.sources.lake import LakeTable
 from shoptrail.sources.snapshots import SnapshotTable
 from shoptrail.streaming.lateness import LATENESS_LIMIT, is_on_time, on_time_hits
 from shoptrail.streaming.runner import (
     RunOptions,
     await_all,
     for_backlog,
-    start_query,
+    start_appending,
     stopped_on_failure,
 )
 from shoptrail.streaming.tallies import RowCount, Tally, start_tally
@@ -53,11 +52,11 @@ def start_hourly_traffic(
     )
     table = SnapshotTable(spark, table_path, partition_by="week")
     shape = partial(_by_window_start, name="hour_start")
-    side_table = LakeTable(side_path or f"{table_path.rstrip('/')}-set-aside", hits.schema)
-    side_writer = side_table.appender(hits.where(~is_on_time(lateness)))
+    side_path = side_path or f"{table_path.rstrip('/')}-set-aside"
+    others = hits.where(~is_on_time(lateness))
     with stopped_on_failure([]) as queries:
         queries.append(start_tally(hours, tally, table, f"{progress_path}/hours", options, shape))
-        queries.append(start_query(spark, side_writer, f"{progress_path}/side", options))
+        queries.append(start_appending(others, side_path, f"{progress_path}/side", options))
     return queries
 
 

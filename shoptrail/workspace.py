@@ -40,7 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measure(rows: DataFrame, **aggregates: Column) -> Row:
+def measure(rows: DataFrame, /, **aggregates: Column) -> Row:
     """The named aggregates over all ``rows``, for a job whose next step depends on them."""
     return rows.agg(*(value.alias(name) for name, value in aggregates.items())).first()
 

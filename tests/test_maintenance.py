@@ -53,12 +53,16 @@ def test_compaction_joins_small_files_and_splits_large_dates(spark, tmp_path):
         append_file(tmp_path / "lake", rows)
     lake, target = LakeTable(f"{tmp_path}/lake", STORED_HIT), f"{tmp_path}/compacted"
 
-    large = compact(spark, lake, target).read()
+    large = compact(lake.read(spark), target).read()
     assert tuples(contents_by_date(large), "visit_date", "data_files") == [(None, 1), (MONDAY, 1)]
-    small = compact(spark, lake, target, file_bytes=10_000)
+    small = compact(lake.read(spark), target, file_bytes=10_000)
     assert len(small.read([MONDAY]).inputFiles()) > 3
     assert tuples(small.read()) == tuples(lake.read(spark))
 
+    in_place = compact(small.read(), target)
+    assert len(in_place.read([MONDAY]).inputFiles()) == 1
+    assert tuples(in_place.read()) == tuples(lake.read(spark))
+
 
 def test_a_compaction_that_loses_rows_is_not_published(spark, shop, tmp_path, monkeypatch):
     replace = SnapshotTable.replace
@@ -68,7 +72,7 @@ def test_a_compaction_that_loses_rows_is_not_published(spark, shop, tmp_path, mo
 
     monkeypatch.setattr(SnapshotTable, "replace", lossy_replace)
     with pytest.raises(RowCountMismatch):
-        compact(spark, shop.lake(), str(tmp_path))
+        compact(shop.hits(), str(tmp_path))
     assert not SnapshotTable(spark, str(tmp_path)).exists()
 
 

@@ -120,6 +120,13 @@ def test_copies_are_found_by_typed_value_and_not_by_spelling(spark, rig):
     assert job.table.read(spark).count() == 1 + len(different)
 
 
+def test_ingest_refuses_a_table_filled_under_other_progress(spark, rig):
+    rig.add([message({"city": "Port"})])
+    IngestJob(rig.topic, rig.out, rig.progress).run(spark)
+    with pytest.raises(RuntimeError, match="other progress"):
+        IngestJob(rig.topic, rig.out, f"{rig.progress}-afresh").run(spark)
+
+
 def test_readers_skip_files_of_an_unfinished_batch(spark, rig):
     rig.add([message({"city": "Port"})])
     job = IngestJob(rig.topic, rig.out, rig.progress)
