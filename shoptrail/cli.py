@@ -1,29 +1,33 @@
 """Commands that run the jobs. Cluster, storage and connectors are set up in Spark's own config."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.catalog import all_queries
-from shoptrail.operators.cleaning import COUNTRY_RECODES
+from shoptrail.operators.cleaning import COUNTRY_RECODES, recode_by_rules
 from shoptrail.plans.maintenance.backfill import backfill, mergeable_copy
-from shoptrail.plans.maintenance.cleanup import write_cleaned
+from shoptrail.plans.maintenance.cleanup import RECODED_COLUMNS, write_cleaned
 from shoptrail.plans.maintenance.compaction import TARGET_FILE_BYTES, compact
 from shoptrail.plans.maintenance.erasure import erase
 from shoptrail.plans.maintenance.summaries import refresh_summary
 from shoptrail.plans.reports.traffic import TOP_SIZE
 from shoptrail.plans.transport.publishing import publish_exports, publish_hits
-from shoptrail.schema import ERASURE_REQUEST, HIT_COLUMNS, STORED_HIT
+from shoptrail.schema import ERASURE_REQUEST, HIT_COLUMNS, RECODE_RULE, REJECTED_MESSAGE, STORED_HIT
+from shoptrail.session import session_builder
 from shoptrail.sources.csv_files import read_export_files
 from shoptrail.sources.lake import LakeTable
 from shoptrail.sources.snapshots import SnapshotTable
 from shoptrail.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, StartPosition, Topic
-from shoptrail.streaming import dedup, purchases, sessions, visitors, windows
+from shoptrail.streaming import dedup, purchases, robots, sessions, visitors, windows
 from shoptrail.streaming.chain import run_chain
 from shoptrail.streaming.ingest import IngestJob
+from shoptrail.streaming.monitoring import logged_batches
 from shoptrail.streaming.reports import REPORT_NAMES, LiveReports
 from shoptrail.streaming.runner import RunOptions, await_all
+from shoptrail.streaming.salvage import start_salvage
 from shoptrail.streaming.upsert import start_upsert
 
 Parser = argparse.ArgumentParser
@@ -36,6 +40,7 @@ _FOLLOWERS = {
     "trending-products": windows.start_trending_products,
     "sessions": sessions.start_sessions,
     "cart-matches": purchases.start_cart_matching,
+    "robot-alerts": robots.start_robot_alerts,
     "visitor-profiles": visitors.start_visitor_profiles,
     "visitor-estimates": visitors.start_visitor_estimates,
 }
@@ -47,9 +52,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, listed in all_queries().items():
             print(f"{name}: {listed.purpose}")
-    else:
-        builder = SparkSession.builder.appName(f"shoptrail {args.command}")
-        args.run(builder.config("spark.ui.enabled", args.spark_ui).getOrCreate(), args)
+        return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("shoptrail").setLevel(logging.INFO)
+    builder = session_builder(f"shoptrail {args.command}")
+    spark = builder.config("spark.ui.enabled", args.spark_ui).getOrCreate()
+    with logged_batches(spark):
+        args.run(spark, args)
 
 
 def build_parser() -> Parser:
@@ -86,6 +95,10 @@ def build_parser() -> Parser:
     )
     own.add_argument("--quarantine", help="path of a table for rejected messages")
 
+    own = command("salvage", _salvage, _target_arguments, _stream_arguments, _country_arguments)
+    own.add_argument("--quarantine", required=True, help="path of the table of rejected messages")
+    own.add_argument("--format", default="parquet", help="its format, such as parquet or delta")
+
     own = command("reports", _reports, _lake_arguments, _stream_arguments)
     own.add_argument("--output", help="folder to publish to; without it reports are printed")
     own.add_argument("--only", nargs="+", choices=REPORT_NAMES, default=REPORT_NAMES)
@@ -102,6 +115,8 @@ def build_parser() -> Parser:
 
     copying = (_lake_arguments, _target_arguments)
     command("clean", _clean, *copying, _country_arguments)
+    own = command("recode", _recode, *copying)
+    own.add_argument("--rules", required=True, help="Parquet table of recode rules")
     command("backfill", _backfill, *copying, _exports_arguments, _country_arguments)
     command("upsert", _upsert, *copying, _topic_arguments, _stream_arguments, _country_arguments)
     command("summarize", _summarize, *copying)
@@ -130,6 +145,15 @@ def _topic_arguments(parser: Parser) -> None:
     place.add_argument("--servers", help="Kafka bootstrap servers")
     place.add_argument("--topic-folder", help="folder of envelopes, where there is no broker")
     parser.add_argument("--topic", default=DEFAULT_TOPIC, help="name of the topic")
+    parser.add_argument("--min-tasks", type=int, help="read the topic with at least so many tasks")
+    parser.add_argument(
+        "--kafka-option",
+        action="append",
+        type=_pair,
+        default=[],
+        metavar="NAME=VALUE",
+        help="a setting for the Kafka client, such as security.protocol=SSL",
+    )
 
 
 def _lake_arguments(parser: Parser) -> None:
@@ -177,8 +201,10 @@ def _exports(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _topic(args: Arguments) -> Topic:
     if args.servers:
-        return KafkaTopic(args.servers, args.topic, messages_per_batch=args.messages_per_batch)
-    return FolderTopic(args.topic_folder, args.topic, files_per_batch=args.files_per_batch)
+        client = dict(args.kafka_option)
+        return KafkaTopic(args.servers, args.topic, args.min_tasks, args.messages_per_batch, client)
+    limits = {"min_tasks": args.min_tasks, "files_per_batch": args.files_per_batch}
+    return FolderTopic(args.topic_folder, args.topic, **limits)
 
 
 def _lake(args: Arguments) -> LakeTable:
@@ -221,6 +247,14 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     job.run(spark, _options(args))
 
 
+def _salvage(spark: SparkSession, args: Arguments) -> None:
+    """Recover the readable fields of cut-off messages from the quarantine."""
+    quarantine = LakeTable(args.quarantine, REJECTED_MESSAGE, args.format, args.files_per_batch)
+    rejected, countries = quarantine.read_stream(spark), dict(args.countries)
+    running = start_salvage(rejected, args.target, args.progress, countries, _options(args))
+    running.awaitTermination()
+
+
 def _reports(spark: SparkSession, args: Arguments) -> None:
     """Keep the traffic reports current from a lake table."""
     console = args.output is None
@@ -255,6 +289,13 @@ def _clean(spark: SparkSession, args: Arguments) -> None:
     write_cleaned(_stored_hits(spark, args), target, dict(args.countries))
 
 
+def _recode(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a lake table with countries, cities and channels corrected by a table of rules."""
+    rules = spark.read.schema(RECODE_RULE).parquet(args.rules)
+    recoded = recode_by_rules(_stored_hits(spark, args), rules, RECODED_COLUMNS)
+    SnapshotTable(spark, args.target).replace(recoded)
+
+
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Insert missing hits from CSV exports into a copy of a lake table."""
     target = mergeable_copy(_stored_hits(spark, args), args.target)

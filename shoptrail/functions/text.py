@@ -41,6 +41,6 @@ def category_ancestry(category: Column | str) -> Column:
     return F.transform(levels, lambda _, index: F.array_join(F.slice(levels, 1, index + 1), "/"))
 
 
-def normalized_keyword(search_text: Column | str) -> Column:
-    """A search text in lower case and without extra spaces; null if nothing is left."""
-    return F.nullif(F.trim(F.regexp_replace(F.lower(search_text), " +", " ")), F.lit(""))
+def normalized_text(text: Column | str) -> Column:
+    """A text in lower case and without extra spaces; null if nothing is left."""
+    return F.nullif(F.trim(F.regexp_replace(F.lower(text), " +", " ")), F.lit(""))

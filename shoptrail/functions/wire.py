@@ -61,6 +61,6 @@ def converted(column: str, data_type: DataType) -> Column:
 
 
 def to_wire_text(value: Column, data_type: DataType) -> Column:
-    """The text that :func:`from_wire_text` reads back as ``value``; empty for null."""
+    """The well-spelt text that converts back to exactly ``value``; empty for null."""
     text = utc_text(value) if isinstance(data_type, TimestampType) else value.cast("string")
     return F.coalesce(text, F.lit(""))

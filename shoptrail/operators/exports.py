@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.text import csv_cells, encoded
 from shoptrail.operators.cleaning import nulls_to_blanks
 from shoptrail.operators.codec import flatten, typed_hits
-from shoptrail.operators.joins import broadcast_if_small, look_up
+from shoptrail.operators.joins import FILE_LIST_LIMIT_BYTES, broadcast_if_small, look_up
 from shoptrail.schema import WIRE_NAMES
 
 
@@ -29,7 +29,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def lines_under_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Every line but the headers themselves, each with the columns of its file's header row."""
-    joined = look_up(lines, broadcast_if_small(headers), ["file_id"])
+    joined = look_up(lines, broadcast_if_small(headers, FILE_LIST_LIMIT_BYTES), ["file_id"])
     return joined.where(F.col("line_no") > F.col("header_no"))
 
 

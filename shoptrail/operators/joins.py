@@ -9,6 +9,9 @@ from shoptrail.workspace import materialize, measure
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
+# A table with a row per file is worth a larger broadcast: it saves shuffling the files' contents.
+FILE_LIST_LIMIT_BYTES = 256 * 1024 * 1024
+
 
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"

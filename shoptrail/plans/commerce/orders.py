@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from shoptrail.catalog import query
 from shoptrail.functions.hits import any_row, is_action, present
 from shoptrail.functions.times import utc_day
+from shoptrail.operators.joins import look_up
 from shoptrail.operators.ranking import with_standings
 from shoptrail.schema import Action
 from shoptrail.sources.dataset import Dataset
+from shoptrail.workspace import materialize
 
 
 def revenue_by_day(hits: DataFrame) -> DataFrame:
@@ -42,6 +44,39 @@ def revenue_by_day(hits: DataFrame) -> DataFrame:
     )
 
 
+def unbalanced_orders(hits: DataFrame, fee_share: float = 0.05) -> DataFrame:
+    """The orders whose total is not the sum of their lines, with the difference in ``surplus``.
+
+    A line is a SKU of the order with its greatest amount, and a missing amount counts as 0. The
+    tracker sends no shipping fees, so a positive surplus that recurs in ``fee_share`` of a
+    currency's orders is taken to be one, and those orders are not listed.
+    """
+    total = F.coalesce(F.max("total"), F.lit(0.0))
+    orders = materialize(
+        hits.where(is_action(Action.PURCHASE) & present("transaction_id"))
+        .groupBy("transaction_id", "product_sku")
+        .agg(
+            F.min("currency_code").alias("currency_code"),
+            F.max("product_revenue").alias("amount"),
+            F.max("transaction_revenue").alias("total"),
+        )
+        .groupBy("transaction_id")
+        .agg(
+            F.min("currency_code").alias("currency_code"),
+            F.count("*").alias("lines"),
+            F.count_if(F.isnull("amount")).alias("unpriced_lines"),
+            total.alias("order_total"),
+            F.round(total - F.coalesce(F.sum("amount"), F.lit(0.0))).alias("surplus"),
+        )
+    )
+    surpluses = orders.groupBy("currency_code", "surplus").agg(F.count("*").alias("orders"))
+    currencies = surpluses.groupBy("currency_code").agg(F.sum("orders").alias("all_orders"))
+    recurs = F.col("orders") >= F.greatest(fee_share * F.col("all_orders"), F.lit(2))
+    fees = look_up(surpluses, currencies, ["currency_code"]).where(recurs & (F.col("surplus") > 0))
+    uneven = orders.where(F.col("surplus") != 0)
+    return look_up(uneven, fees, ["currency_code", "surplus"], "left_anti")
+
+
 def conversion_by_product(hits: DataFrame) -> DataFrame:
     """Per SKU: its viewers, carters and buyers, the share of viewers who buy, orders and units."""
     rows = hits.where(present("product_sku"))
@@ -118,6 +153,12 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_by_day(Dataset(spark, data_dir).hits())
 
 
+@query(sql="unbalanced_orders")
+def order_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose stored lines don't add up to their total, a sign of lost or damaged hits."""
+    return unbalanced_orders(Dataset(spark, data_dir).hits())
+
+
 @query(sql="conversion_by_product")
 def product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, how many viewers buy it and how many units sell."""

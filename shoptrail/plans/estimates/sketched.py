@@ -21,6 +21,9 @@ HEAVY_COLUMNS = ("full_visitor_id", "product_sku", "search_keyword")
 # The rank of an estimated quantile is off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
 
+# The tasks' frequent-items sketches are merged in this many batches first, and not all in one task.
+_MERGE_BATCHES = 1024
+
 
 def daily_sketches(hits: DataFrame) -> DataFrame:
     """Per visit date and channel: the number of hits and a sketch of the visitors."""
@@ -64,12 +67,17 @@ def heavy_values(
     is sized to stay within an eighth of ``share``, and the cut lies midway between the two limits.
     """
     counters, candidates = math.ceil(8 * 3.5 / share), math.ceil(2 / share)
-    sketch = F.call_function("approx_top_k", "field_value", F.lit(candidates), F.lit(counters))
+    sketch = F.call_function("approx_top_k_accumulate", "field_value", F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", "sketch", F.lit(counters))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(candidates))
     return (
         hits.unpivot([], list(columns), "field_name", "field_value")
         .where(present("field_value"))
+        .withColumn("batch", F.spark_partition_id() % _MERGE_BATCHES)
+        .groupBy("field_name", "batch")
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
         .groupBy("field_name")
-        .agg(F.count("*").alias("rows"), sketch.alias("top"))
+        .agg(F.sum("rows").alias("rows"), top.alias("top"))
         .select("field_name", "rows", F.inline("top").alias("field_value", "approx_rows"))
         .where(F.col("approx_rows") >= 0.75 * share * F.col("rows"))
         .drop("rows")

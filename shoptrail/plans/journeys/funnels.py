@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
-from shoptrail.functions.hits import in_visit, is_action, present, visit_channel
-from shoptrail.functions.text import normalized_keyword
+from shoptrail.functions.hits import any_row, in_visit, is_action, present, visit_channel
+from shoptrail.functions.text import normalized_text
 from shoptrail.operators.joins import look_up
 from shoptrail.schema import VISIT_KEY, Action
 from shoptrail.sources.dataset import Dataset
@@ -59,12 +59,39 @@ def purchase_funnel(hits: DataFrame) -> DataFrame:
     )
 
 
+def checkout_steps(hits: DataFrame) -> DataFrame:
+    """Per checkout step: the visits that reach it, those of them that buy, and those lost there.
+
+    A visit without a purchase is lost at the highest step that it reached.
+    """
+    step = F.when(is_action(Action.CHECKOUT), F.col("action_step")).alias("action_step")
+    stages = (
+        hits.where(in_visit() & is_action(Action.CHECKOUT, Action.PURCHASE))
+        .select(*VISIT_KEY, "action_type", step)
+        .distinct()
+    )
+    outcomes = stages.groupBy(*VISIT_KEY).agg(
+        F.max("action_step").alias("last_step"), any_row(is_action(Action.PURCHASE)).alias("bought")
+    )
+    is_lost = (F.col("action_step") == F.col("last_step")) & ~F.col("bought")
+    return (
+        look_up(stages.where(present("action_step")), outcomes, VISIT_KEY)
+        .groupBy("action_step")
+        .agg(
+            F.count("*").alias("visits"),
+            F.count_if("bought").alias("buying_visits"),
+            F.count_if(is_lost).alias("lost_visits"),
+        )
+        .withColumn("loss_rate", F.col("lost_visits") / F.col("visits"))
+    )
+
+
 def keyword_outcomes(hits: DataFrame) -> DataFrame:
     """Per normalized search keyword: searches, visits, and visits that buy after searching."""
     rows = hits.where(in_visit())
     searched = (
         rows.where(present("search_keyword"))
-        .groupBy(normalized_keyword("search_keyword").alias("keyword"), *VISIT_KEY)
+        .groupBy(normalized_text("search_keyword").alias("keyword"), *VISIT_KEY)
         .agg(
             F.count_distinct("hit_time").alias("searches"),
             F.min("hit_time").alias("first_search"),
@@ -94,6 +121,12 @@ def purchase_funnel_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase_funnel(Dataset(spark, data_dir).hits())
 
 
+@query(sql="checkout_steps")
+def checkout_step_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checkout steps at which visits give up, to show which page of the checkout to mend."""
+    return checkout_steps(Dataset(spark, data_dir).hits())
+
+
 @query(sql="keyword_outcomes")
 def search_keyword_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What visitors search for, and how often a purchase follows."""

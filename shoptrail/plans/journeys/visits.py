@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
+from shoptrail.functions.fingerprints import fingerprint
 from shoptrail.functions.hits import (
     any_row,
     earliest,
@@ -29,25 +30,47 @@ SESSION_PAUSE = 30 * MINUTE
 # The stretch of one visit that a single task puts in order.
 _VISIT_BLOCK = 10 * MINUTE
 
+_VISIT_COLUMNS = (
+    *VISIT_KEY,
+    "started_at",
+    "ended_at",
+    "hits",
+    "page_views",
+    "products",
+    "channel_grouping",
+    "landing_path",
+    "exit_path",
+    "purchased",
+)
+
 
 def visit_facts(hits: DataFrame) -> DataFrame:
     """One row per visit: its times, depth, channel, first and last section, and outcome.
 
-    Exact copies of a hit count once.
+    Exact copies of a hit count once. They can change only the counts, so just those need a row per
+    hit in the shuffle, and that row holds a fingerprint in place of the hit's fields.
     """
+    rows = hits.where(in_visit())
+    counts = (
+        rows.select(*VISIT_KEY, "product_sku", "hit_type", *fingerprint(HIT_COLUMNS))
+        .distinct()
+        .groupBy(*VISIT_KEY)
+        .agg(
+            F.count("*").alias("hits"),
+            F.count_if(is_page_view()).alias("page_views"),
+            F.count_distinct("product_sku").alias("products"),
+        )
+    )
     page_path = F.when(is_page_view(), F.col("page_path_level1"))
-    distinct_hits = hits.where(in_visit()).select(*HIT_COLUMNS).distinct()
-    return distinct_hits.groupBy(*VISIT_KEY).agg(
+    courses = rows.groupBy(*VISIT_KEY).agg(
         F.min("hit_time").alias("started_at"),
         F.max("hit_time").alias("ended_at"),
-        F.count("*").alias("hits"),
-        F.count_if(is_page_view()).alias("page_views"),
-        F.count_distinct("product_sku").alias("products"),
         visit_channel(),
         earliest(page_path).alias("landing_path"),
         latest(page_path).alias("exit_path"),
         any_row(is_action(Action.PURCHASE)).alias("purchased"),
     )
+    return courses.join(counts, list(VISIT_KEY)).select(*_VISIT_COLUMNS)
 
 
 def sessions(hits: DataFrame, pause: timedelta = SESSION_PAUSE) -> DataFrame:

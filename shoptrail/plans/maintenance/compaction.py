@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
+from shoptrail.functions.fingerprints import fingerprint
 from shoptrail.operators.joins import look_up
 from shoptrail.schema import HIT_COLUMNS
 from shoptrail.sources.dataset import Dataset
@@ -47,10 +48,14 @@ def compact(hits: DataFrame, path: str, file_bytes: int = TARGET_FILE_BYTES) ->
 
 def contents_by_date(hits: DataFrame) -> DataFrame:
     """Per visit date of a table read from files: its rows, visitors, load times and files."""
-    distinct_hits = hits.select(*HIT_COLUMNS).distinct()
-    distinct_counts = distinct_hits.groupBy("visit_date").agg(
-        F.count("*").alias("distinct_hits"),
-        F.count_distinct("full_visitor_id").alias("unique_visitors"),
+    distinct_counts = (
+        hits.select("visit_date", "full_visitor_id", *fingerprint(HIT_COLUMNS))
+        .distinct()
+        .groupBy("visit_date")
+        .agg(
+            F.count("*").alias("distinct_hits"),
+            F.count_distinct("full_visitor_id").alias("unique_visitors"),
+        )
     )
     files = hits.groupBy("visit_date").agg(
         F.count("*").alias("hits"),

@@ -12,5 +12,5 @@ SELECT field_name,
     coalesce(max(n) FILTER (text = 'None'), 0) AS placeholder_rows,
     count(text) AS distinct_values,
     coalesce(max(n) FILTER (text IS NOT NULL), 0) AS top_value_rows
-FROM counted
+FROM (${field_names}) LEFT JOIN counted USING (field_name)
 GROUP BY field_name

@@ -12,6 +12,9 @@ from shoptrail.schema import VISIT_KEY
 from shoptrail.sources.dataset import Dataset
 from shoptrail.workspace import materialize
 
+# People don't click this often within one minute.
+BUSY_CLICKS = 20
+
 
 def place_rollup(hits: DataFrame) -> DataFrame:
     """Hits and distinct visitors per city, per country and in total, told apart by ``grain``.
@@ -90,7 +93,7 @@ def audience_overlap(hits: DataFrame) -> DataFrame:
     )
 
 
-def fast_clickers(hits: DataFrame, busy_from: int = 20) -> DataFrame:
+def fast_clickers(hits: DataFrame, busy_from: int = BUSY_CLICKS) -> DataFrame:
     """Visitors with hits at ``busy_from`` or more distinct instants within one clock minute."""
     instants = (
         hits.where(present("full_visitor_id"))

@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from shoptrail.catalog import query
 from shoptrail.operators import cleaning, codec
 from shoptrail.operators.dedup import first_per_key
-from shoptrail.schema import HIT_COLUMNS, WIRE_NAMES
+from shoptrail.schema import HIT_COLUMNS, MESSAGE_KEY, WIRE_NAMES
 from shoptrail.sources.dataset import Dataset
 
-_POSITION = ("msg_partition", "msg_offset")
-
 
 @query()
 def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,20 +20,20 @@ def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's bytes as text; null if they are not UTF-8."""
     messages = Dataset(spark, data_dir).messages()
-    return messages.select(*_POSITION, codec.message_text().alias("text"))
+    return messages.select(*MESSAGE_KEY, codec.message_text().alias("text"))
 
 
 @query(sql="texts_by_wire_name")
 def flatten_struct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's values before conversion, in one column per wire name."""
     messages = codec.with_wire_texts(Dataset(spark, data_dir).messages(spread=True))
-    return codec.flatten(messages, F.col("wire"), _POSITION).select(*_POSITION, *WIRE_NAMES)
+    return codec.flatten(messages, F.col("wire"), MESSAGE_KEY).select(*MESSAGE_KEY, *WIRE_NAMES)
 
 
 @query(sql="typed_messages")
 def parse_json_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message as a typed hit, before empty hits are dropped."""
-    return codec.decode_hits(Dataset(spark, data_dir).messages(spread=True), _POSITION)
+    return codec.decode_hits(Dataset(spark, data_dir).messages(spread=True), MESSAGE_KEY)
 
 
 @query(sql="hits_without_null_text")

@@ -75,6 +75,9 @@ VISIT_KEY = ("full_visitor_id", "visit_id")
 # Copies and revisions of one hit agree on these fields.
 HIT_KEY = (*VISIT_KEY, "hit_time", "product_sku")
 
+# A message's position in its topic.
+MESSAGE_KEY = ("msg_partition", "msg_offset")
+
 # What exporters write in place of a missing value.
 PLACEHOLDER = "None"
 
@@ -114,6 +117,7 @@ ENVELOPE = _layout(
     msg_key=BinaryType(),
     msg_value=BinaryType(),
 )
+REJECTED_MESSAGE = StructType([*ENVELOPE, StructField("reason", StringType())])
 EXPORT_LINE = _layout(file_id=LongType(), line_no=LongType(), line_text=StringType())
 ERASURE_REQUEST = _layout(
     request_id=LongType(), full_visitor_id=StringType(), requested_at=TimestampType()

@@ -1,9 +1,16 @@
 """CSV export files as a table of records, read in parallel even if cells hold line breaks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoptrail.operators.joins import FILE_LIST_LIMIT_BYTES, broadcast_if_small, look_up
 from shoptrail.operators.sequences import with_running_totals
+from shoptrail.workspace import materialize
+
+_SPLIT = ("file_id", "split")
 
 
 def read_export_files(spark: SparkSession, path: str, charset: str = "UTF-8") -> DataFrame:
@@ -12,30 +19,65 @@ def read_export_files(spark: SparkSession, path: str, charset: str = "UTF-8") ->
     ``file_id`` is the file's path and ``line_no`` the line on which the record begins. Spark's own
     CSV reader applies one header to all files, and reads each file in a single task once cells
     may span lines. Here files are split like any text, and a line continues the record before it
-    if an odd number of quotes precede it. ``charset`` must agree with ASCII on line endings.
+    if an odd number of quotes precede it. Only the lines of such records are shuffled.
+    ``charset`` must agree with ASCII on line endings.
     """
     text = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
         F.decode(F.col("value").cast("binary"), charset).alias("line_text"),
     )
-    quotes = F.regexp_count("line_text", F.lit('"'))
-    amounts = {"quotes": quotes, "lines": F.lit(1)}
-    lines = with_running_totals(text, ["file_id"], F.col("split"), ["position"], amounts).select(
-        "file_id",
-        "split",
-        (F.col("lines_before") + 1).alias("line_no"),
-        "line_text",
-        (F.col("quotes_before") % 2 == 0).alias("begins"),
-        ((F.col("quotes_before") + quotes) % 2 == 0).alias("ends"),
-    )
+    lines = _numbered_lines(text)
     is_whole = F.col("begins") & F.col("ends")
     whole = lines.where(is_whole).select("file_id", "line_no", "line_text")
     records = whole.unionByName(_join_fragments(lines.where(~is_whole)))
     return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
 
 
+def _numbered_lines(text: DataFrame) -> DataFrame:
+    """Add each line's ``line_no`` in its file, and whether it ``begins`` and ``ends`` a record.
+
+    Every task counts lines and quotes as it reads. One row per split then says by how much those
+    counts must be shifted to run from the start of the file.
+    """
+    counted = materialize(
+        text.withColumn("quotes", F.regexp_count("line_text", F.lit('"')))
+        .withColumn("task_quotes", _sum_of_earlier_rows_in_task("quotes"))
+        .withColumn("task_lines", F.monotonically_increasing_id())
+    )
+    splits = counted.groupBy(*_SPLIT).agg(
+        F.count("*").alias("lines"),
+        F.sum("quotes").alias("quotes"),
+        F.min("task_lines").alias("task_lines"),
+        F.min("task_quotes").alias("task_quotes"),
+    )
+    so_far = Window.partitionBy("file_id").orderBy("split")
+    shifts = [
+        (F.sum(name).over(so_far) - F.col(name) - F.col(f"task_{name}")).alias(f"{name}_shift")
+        for name in ("lines", "quotes")
+    ]
+    by_split = broadcast_if_small(splits.select(*_SPLIT, *shifts), FILE_LIST_LIMIT_BYTES)
+    quotes_before = F.col("task_quotes") + F.col("quotes_shift")
+    return look_up(counted, by_split, _SPLIT).select(
+        *text.columns,
+        (F.col("task_lines") + F.col("lines_shift") + 1).alias("line_no"),
+        (quotes_before % 2 == 0).alias("begins"),
+        ((quotes_before + F.col("quotes")) % 2 == 0).alias("ends"),
+    )
+
+
+def _sum_of_earlier_rows_in_task(amount: str) -> Column:
+    @F.arrow_udf("long")
+    def sums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        total = 0
+        for batch in batches:
+            amounts = batch.to_numpy().astype("int64")
+            yield pa.array(total + amounts.cumsum() - amounts)
+            total += amounts.sum()
+
+    return sums.asNondeterministic()(amount)
+
+
 def _join_fragments(fragments: DataFrame) -> DataFrame:
     amounts = {"records": F.col("ends").cast("int")}
     numbered = with_running_totals(fragments, ["file_id"], F.col("split"), ["line_no"], amounts)

@@ -16,7 +16,9 @@ from shoptrail.schema import (
     ENVELOPE,
     HIT_COLUMNS,
     INGESTED_HIT,
+    MESSAGE_KEY,
     PLACEHOLDER,
+    REJECTED_MESSAGE,
     STORED_HIT,
     fields_named,
 )
@@ -32,9 +34,7 @@ from shoptrail.streaming.runner import (
 )
 from shoptrail.workspace import new_work_folder
 
-_POSITION = ("msg_partition", "msg_offset")
-_PROVENANCE = (*(ENVELOPE[name] for name in _POSITION), STORED_HIT["loaded_at"])
-_REJECTED = StructType(list(ENVELOPE)).add("reason", "string")
+_PROVENANCE = (*(ENVELOPE[name] for name in MESSAGE_KEY), STORED_HIT["loaded_at"])
 
 
 def accepted_hits(
@@ -97,14 +97,14 @@ class IngestJob:
     @property
     def quarantine(self) -> LakeTable:
         """The table of rejected messages, which holds their original bytes for a replay."""
-        return LakeTable(self.quarantine_path, _REJECTED, self.table_format)
+        return LakeTable(self.quarantine_path, REJECTED_MESSAGE, self.table_format)
 
     def start(
         self, spark: SparkSession, options: RunOptions = RunOptions()
     ) -> list[StreamingQuery]:
         """Start one query per table, so that each table commits together with its progress."""
         messages = self.topic.subscribe(spark, self.progress_path, self.start_at)
-        hits = accepted_hits(messages, self.countries, self.dedup_key, _POSITION)
+        hits = accepted_hits(messages, self.countries, self.dedup_key, MESSAGE_KEY)
         stored = hits.withColumn("loaded_at", F.current_timestamp()).select(self.table.schema.names)
         outputs = {"hits": (stored, self.table_path)}
         if self.quarantine_path:
@@ -148,4 +148,4 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_folder(spark, "quarantine")
     job = _ingested(spark, data_dir, work, quarantine_path=f"{work}/rejected")
     size = F.octet_length("msg_value").alias("value_bytes")
-    return job.quarantine.read(spark).select(*_POSITION, "msg_time", "reason", size)
+    return job.quarantine.read(spark).select(*MESSAGE_KEY, "msg_time", "reason", size)

@@ -14,14 +14,11 @@ from shoptrail.schema import Action
 from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.lake import LakeTable
 from shoptrail.streaming.lateness import LATENESS_LIMIT, on_time_hits
-from shoptrail.streaming.runner import RunOptions, for_backlog, start_appending
+from shoptrail.streaming.runner import NO_IDLE_BATCHES, RunOptions, for_backlog, start_appending
 from shoptrail.workspace import new_work_folder
 
 _ITEM = ("full_visitor_id", "product_sku")
 
-# A match is emitted as soon as both sides are there, so clearing state can wait for the next data.
-_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
-
 
 def cart_matches(
     hits: DataFrame, within: timedelta = HOUR, lateness: timedelta = LATENESS_LIMIT
@@ -62,7 +59,7 @@ def start_cart_matching(
 ) -> StreamingQuery:
     """Append each match once. Rows that can no longer match are forgotten."""
     matches = cart_matches(hits, within, lateness)
-    return start_appending(matches, table_path, progress_path, options, _NO_IDLE_BATCHES)
+    return start_appending(matches, table_path, progress_path, options, NO_IDLE_BATCHES)
 
 
 @query(sql="cart_matches")

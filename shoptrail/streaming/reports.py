@@ -18,7 +18,7 @@ from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.lake import LakeTable
 from shoptrail.sources.snapshots import SnapshotTable
 from shoptrail.streaming.runner import RunOptions, await_all, for_backlog, stopped_on_failure
-from shoptrail.streaming.tallies import Tally, start_tally
+from shoptrail.streaming.tallies import RowCount, Tally, start_tally
 from shoptrail.workspace import new_work_folder
 
 REPORT_NAMES = ("totals", "channels", "top_views", "top_viewers")
@@ -30,7 +30,7 @@ _console_lock = threading.Lock()
 @dataclass(frozen=True)
 class _Report:
     counts_hit: Column
-    tally: Tally
+    tally: Tally | RowCount
     present: Callable[[DataFrame], DataFrame]
 
 
@@ -47,7 +47,7 @@ def _reports(top_size: int) -> dict[str, _Report]:
         ),
         "top_views": _Report(
             is_page_view(),
-            Tally(["product_name"], views),
+            RowCount(["product_name"], "product_views"),
             lambda products: traffic.most_viewed(products, top_size),
         ),
         "top_viewers": _Report(
@@ -104,9 +104,11 @@ class LiveReports:
         await_all(self.start(options))
 
     def current(self, name: str) -> DataFrame:
-        """The latest edition of one report, in its order."""
-        published = self._published.get(name)
-        table = published if published and published.exists() else self._counts[name]
+        """The latest edition of one report, in its order. It can be read while the reports run."""
+        # Handles of its own, because the writing ones belong to the report's thread.
+        table = SnapshotTable(self._spark, self._published.get(name, self._counts[name]).path)
+        if not table.exists():
+            table = SnapshotTable(self._spark, self._counts[name].path)
         return self._reports[name].present(table.read())
 
     def dashboard(self) -> DataFrame:

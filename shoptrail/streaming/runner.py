@@ -30,6 +30,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
 }
 
+# For jobs that emit a result as soon as they have it: clearing state can wait for the next data.
+NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
+
 
 @dataclass(frozen=True)
 class RunOptions:

@@ -1,7 +1,6 @@
 """Running aggregates with exact distinct counts, which streams don't offer by themselves."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.sources.snapshots import SnapshotTable
 from shoptrail.streaming.runner import RunOptions, start_query
+from shoptrail.workspace import cached
 
 
 @dataclass(frozen=True)
@@ -31,14 +31,18 @@ class Tally:
 
     def entries(self, stream: DataFrame) -> DataFrame:
         """The streaming aggregation. In update mode it yields the entries that a batch touches."""
-        whole_group = _member(None, F.lit(""))
-        members = [whole_group, *(_member(name, value) for name, value in self.distinct.items())]
+        members = [_member(name, value) for name, value in self.distinct.items()]
+        if self.totals:
+            members.append(_member(None, F.lit("")))
+        # Without an entry for its totals, a group of only null values shows by their entry.
+        is_needed = F.isnotnull("_member") | F.lit(not self.totals)
+        is_new = F.isnotnull("_member") & (F.min("_batch") == F.max("_batch"))
         return (
             stream.select("*", F.inline(F.array(*members)), F.current_timestamp().alias("_batch"))
-            .where(F.isnotnull("_member"))
+            .where(is_needed)
             .groupBy(*self.keys, "_measure", "_member")
             .agg(
-                (F.min("_batch") == F.max("_batch")).alias("_is_new"),
+                is_new.alias("_is_new"),
                 *(total.alias(name) for name, total in self.totals.items()),
             )
             .drop("_member")
@@ -47,10 +51,13 @@ class Tally:
     def changes(self, entries: DataFrame) -> DataFrame:
         """Per touched group: its totals so far, and how many distinct values are new."""
         measure, is_new = F.col("_measure"), F.col("_is_new")
-        return entries.groupBy(*self.keys).agg(
+        groups = entries.groupBy(*self.keys).agg(
             *(F.max(F.when(measure.isNull(), F.col(name))).alias(name) for name in self.totals),
             *(F.count_if(is_new & (measure == name)).alias(name) for name in self.distinct),
+            F.count("*").alias("_entries"),
         )
+        # Without keys even an empty batch gives a row, and its totals are null.
+        return groups.where(F.col("_entries") > 0).drop("_entries")
 
     def merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """The stored groups after ``changes``. All columns but the measures identify a group."""
@@ -122,12 +129,3 @@ def start_tally(
 
     writer = entries.writeStream.outputMode("update").foreachBatch(store)
     return start_query(stream.sparkSession, writer, progress_path, options)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows of one batch for several actions, and free them afterwards."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -15,8 +15,7 @@ from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.snapshots import SnapshotTable
 from shoptrail.streaming.ingest import accepted_hits
 from shoptrail.streaming.runner import RunOptions, start_query
-from shoptrail.streaming.tallies import cached
-from shoptrail.workspace import new_work_folder
+from shoptrail.workspace import cached, new_work_folder
 
 
 def start_upsert(

@@ -11,8 +11,8 @@ from shoptrail.schema import Action
 from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.snapshots import SnapshotTable
 from shoptrail.streaming.runner import RunOptions, for_backlog, start_query
-from shoptrail.streaming.tallies import Tally, cached, start_tally
-from shoptrail.workspace import new_work_folder
+from shoptrail.streaming.tallies import Tally, start_tally
+from shoptrail.workspace import cached, new_work_folder
 
 _PROFILE_COLUMNS = (
     "full_visitor_id",

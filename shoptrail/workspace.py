@@ -40,6 +40,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows of one batch for several actions, and free them afterwards."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def measure(rows: DataFrame, /, **aggregates: Column) -> Row:
     """The named aggregates over all ``rows``, for a job whose next step depends on them."""
     return rows.agg(*(value.alias(name) for name, value in aggregates.items())).first()

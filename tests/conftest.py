@@ -2,8 +2,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from shoptrail.session import session_builder
 from tests.samples import write_awkward_shop
 
 
@@ -11,13 +11,11 @@ from tests.samples import write_awkward_shop
 def spark():
     """A session in a zone with daylight saving, so that nothing can rely on it being UTC."""
     session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
+        session_builder("shoptrail tests")
+        .master("local[*]")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
     )

@@ -4,7 +4,7 @@ import pytest
 
 from shoptrail.catalog import all_queries
 from shoptrail.cli import main
-from shoptrail.schema import ENVELOPE, ERASURE_REQUEST
+from shoptrail.schema import ENVELOPE, ERASURE_REQUEST, RECODE_RULE
 from shoptrail.sources.snapshots import SnapshotTable
 from shoptrail.sources.topics import FolderTopic
 from tests.samples import NOON, append_file, hit, message, tuples
@@ -85,6 +85,16 @@ def test_derived_tables_follow_the_lake_and_the_topic(spark, run, stored, tmp_pa
     assert FolderTopic(f"{tmp_path}/kept").read(spark).count() == 1
 
 
+def test_salvaged_hits_can_be_recoded(run, stored, tmp_path):
+    append_file(tmp_path / "topic", [message('{"country": "Alnad", "city": "Po')], ENVELOPE)
+    rule = {"recode_id": 1, "field_name": "country", "old_value": "Alnad", "new_value": "Aland"}
+    append_file(tmp_path / "rules", [rule], RECODE_RULE)
+    run("ingest --topic-folder @topic --min-tasks 2 --table @lake --progress @p1 --quarantine @bad")
+    run("salvage --quarantine @bad --target @salvaged --progress @p2")
+    run("recode --table @salvaged --rules @rules --target @recoded")
+    assert stored("recoded", "country", "city", "fields_changed") == [("Aland", None, 1)]
+
+
 def test_the_chain_prints_its_reports(run, stored, capsys):
     run("chain --exports @march.csv --topic-folder @topic --folder @chain")
     assert stored("chain/reports/totals") == [(3, 2)]

@@ -12,6 +12,8 @@ from shoptrail.operators.cleaning import clean, recode
 from shoptrail.operators.codec import decode_hits, encode_hits, with_wire_map, with_wire_texts
 from shoptrail.operators.row_rules import filter_by_rule
 from shoptrail.schema import ENVELOPE, HIT, HIT_FIELDS, WIRE_NAMES
+from shoptrail.streaming.ingest import rejected_messages
+from shoptrail.streaming.salvage import salvaged_hits
 from tests.samples import NOON, dicts, frame, hit, message, tuples
 
 VALUES = {
@@ -142,6 +144,28 @@ def test_damaged_messages_are_readable_exactly_if_they_are_valid_json(spark, par
     assert readable == set(filter(is_one_object, texts))
 
 
+def test_a_message_cut_at_any_byte_gives_exactly_its_complete_members(spark):
+    sent = {"city": 'é😀 "a", \\', "pageviews": 125, "country": "{x}", "type": "PAGE"}
+    whole = json.dumps(sent, ensure_ascii=False).encode()
+    # A text is complete with its closing quote, a bare number only with the comma after it.
+    complete_from = [whole.index(b', "pageviews'), whole.index(b' "country')]
+    complete_from += [whole.index(b', "type'), len(whole) - 1]
+
+    expected = []
+    for length in range(complete_from[0], len(whole)):
+        members = sum(length >= end for end in complete_from)
+        expected.append((length, members, *list(sent.values())[:members], *[None] * (4 - members)))
+    cut_off = frame(spark, [message(whole[:n], n) for n in range(len(whole) + 1)], ENVELOPE)
+    columns = ["msg_offset", "members_read", "city", "pageviews", "country", "hit_type"]
+    assert tuples(salvaged_hits(rejected_messages(cut_off)), *columns) == expected
+
+
+def test_salvage_stops_at_bad_bytes_and_copes_with_long_values(spark):
+    values = [b'{"city": "a", "country": "\xff", "type": "x"}', '{"city": "' + '\\"' * 50_000 + '"']
+    salvaged = salvaged_hits(rejected_messages(frame(spark, [*map(message, values)], ENVELOPE)))
+    assert tuples(salvaged, "city", "members_read") == [('"' * 50_000, 1), ("a", 1)]
+
+
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(HITS, min_size=3, max_size=10))
 def test_decoding_undoes_encoding(spark, hits):

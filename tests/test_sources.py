@@ -16,6 +16,11 @@ from shoptrail.workspace import session_settings
 from tests.samples import NOON, csv_record, dicts, message, table, tuples
 
 LINES = "file_id bigint, line_no bigint, line_text string"
+MANY_SPLITS = {"spark.sql.files.maxPartitionBytes": 40}
+FILES_IN_ONE_TASK = {
+    "spark.sql.files.maxPartitionNum": 1,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+}
 
 
 def tricky_records(count: int, seed: int) -> list[list[str]]:
@@ -37,7 +42,8 @@ def test_cells_are_split_as_the_csv_module_joined_them(spark):
     assert [row[0] for row in lines.select(csv_cells(lines.line_text)).collect()] == records
 
 
-def test_records_survive_being_cut_across_many_splits(spark, tmp_path):
+@pytest.mark.parametrize("reading", [MANY_SPLITS, FILES_IN_ONE_TASK])
+def test_records_survive_being_cut_across_splits_and_batches(spark, tmp_path, reading):
     expected = []
     for name, ending in [("a.csv", "\r\n"), ("b.csv", "\n")]:
         texts = [csv_record(record) for record in tricky_records(60, seed=len(ending))]
@@ -47,7 +53,7 @@ def test_records_survive_being_cut_across_many_splits(spark, tmp_path):
             expected.append((name, line_no, text))
             line_no += text.count("\n") + 1
 
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 40}):
+    with session_settings(spark, reading):
         found = tuples(read_export_files(spark, str(tmp_path)))
     assert [(path.rpartition("/")[2], *rest) for path, *rest in found] == expected
 

@@ -16,9 +16,10 @@ from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.lake import LakeTable
 from shoptrail.sources.snapshots import SnapshotTable
 from shoptrail.sources.topics import FolderTopic
-from shoptrail.streaming import dedup, purchases, sessions, visitors, windows
+from shoptrail.streaming import dedup, purchases, robots, salvage, sessions, visitors, windows
 from shoptrail.streaming.chain import run_chain
-from shoptrail.streaming.ingest import IngestJob
+from shoptrail.streaming.ingest import IngestJob, rejected_messages
+from shoptrail.streaming.monitoring import logged_batches
 from shoptrail.streaming.reports import LiveReports
 from shoptrail.streaming.runner import RunOptions, await_all, checkpoint_path
 from shoptrail.streaming.upsert import start_upsert
@@ -157,6 +158,17 @@ def test_running_reports_equal_the_batch_reports(spark, rig, hit_files, awkward_
     assert_equals_sql(reports().dashboard(), load_sql("dashboard"), awkward_shop)
 
 
+def test_a_batch_without_rows_leaves_the_reports_as_they_were(spark, rig):
+    rig.add([hit("a"), hit("a"), hit("b")])
+    append_file(rig.source, [])
+    reports = LiveReports(spark, rig.lake, rig.progress, rig.out)
+    reports.run(OPTIONS)
+    assert tuples(reports.current("totals")) == [(3, 2)]
+    assert tuples(reports.current("channels")) == [(None, 2)]
+    assert tuples(reports.current("top_views")) == [(3, None, 1)]
+    assert tuples(reports.current("top_viewers")) == [(None, 2)]
+
+
 def test_the_chain_takes_up_only_new_files_when_run_again(spark, rig, awkward_shop):
     lines = samples.awkward_exports()
     for known in ([line for line in lines if line["file_id"] < 3], lines):
@@ -290,6 +302,41 @@ def test_either_side_of_a_match_may_come_first_and_is_then_forgotten(spark, rig)
         assert set(tuples(rig.state(joinSide=side), "value.full_visitor_id")) == {(visitor,)}
 
 
+def test_a_busy_minute_is_counted_across_batches_and_then_forgotten(spark, rig):
+    def clicks(visitor, *seconds):
+        return [hit(visitor, hit_time=at(seconds=n), loaded_at=at(hours=1)) for n in seconds]
+
+    files = [
+        clicks("robot", 0, 1) + clicks("person", 58, 59),
+        clicks("robot", 1, 2) + clicks("person", 59, 60) + clicks(None, 1, 2, 3),
+        [*clicks("robot", 2, 3), hit("later", hit_time=at(days=2))],
+        [hit("robot", hit_time=at(seconds=4), loaded_at=at(days=2))],
+    ]
+    rig.follow(files, robots.start_robot_alerts, busy_from=3)
+    assert tuples(SnapshotTable(spark, rig.out).read().drop("week")) == [("robot", at(), 4)]
+    for operator in (0, 1):
+        assert tuples(rig.state(operatorId=operator), "key.full_visitor_id") == [("later",)]
+
+
+def test_each_damaged_message_is_salvaged_once(spark, rig):
+    def start(messages, *paths, options):
+        return salvage.start_salvage(rejected_messages(messages), *paths, options=options)
+
+    values = ['{"city": "a", "ty', '{"city": "b"} and more', {"city": "whole"}, '{"city": "c"']
+    rig.follow([[message(value, offset)] for offset, value in enumerate(values)], start)
+    salvaged = tuples(spark.read.parquet(rig.out), "msg_offset", "city")
+    assert salvaged == [(0, "a"), (1, "b"), (3, "c")]
+
+
+def test_rows_lost_to_the_watermark_are_logged(spark, rig, caplog):
+    for days in (5, 6, 0):
+        rig.add([hit(hit_time=at(days=days))])
+    with logged_batches(spark):
+        await_all([robots.start_robot_alerts(rig.hits(), rig.out, rig.progress, options=OPTIONS)])
+    (warning,) = (record.message for record in caplog.records if record.levelname == "WARNING")
+    assert "batch 2 lost rows" in warning
+
+
 def test_profiles_count_nothing_twice(spark, rig, hit_files, awkward_shop):
     rig.follow(hit_files[::-1], visitors.start_visitor_profiles, buckets=4)
     profiles = visitors.read_profiles(spark, rig.out)
