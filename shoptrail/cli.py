@@ -94,6 +94,7 @@ def build_parser() -> Parser:
         help="store one hit per key; without fields the key is the whole hit",
     )
     own.add_argument("--quarantine", help="path of a table for rejected messages")
+    own.add_argument("--by-date", action="store_true", help="keep a folder per visit date")
 
     own = command("salvage", _salvage, _target_arguments, _stream_arguments, _country_arguments)
     own.add_argument("--quarantine", required=True, help="path of the table of rejected messages")
@@ -243,6 +244,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
         quarantine_path=args.quarantine,
         provenance=True,
         table_format=args.format,
+        by_date=args.by_date,
     )
     job.run(spark, _options(args))
 

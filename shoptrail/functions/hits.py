@@ -29,6 +29,11 @@ def is_action(*actions: int) -> Column:
     return F.col("action_type").isin(*actions)
 
 
+def time_of(action: int) -> Column:
+    """The time of a hit with the given action; null for all other hits."""
+    return F.when(is_action(action), F.col("hit_time"))
+
+
 def viewer() -> Column:
     """A never-null, never-empty stand-in for the visitor id; all anonymous hits share one."""
     return F.coalesce(F.concat(F.lit("="), "full_visitor_id"), F.lit("?"))

@@ -27,6 +27,11 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def whole_spans_between(earlier: Column | str, later: Column | str, span: timedelta) -> Column:
+    """How many times ``span`` fits between two instants, rounded towards zero."""
+    return F.call_function("div", micros_between(earlier, later), F.lit(micros(span)))
+
+
 def time_slot(instant: Column | str, width: timedelta) -> Column:
     """The number of the slot that holds ``instant``, counting slots of ``width`` from 1970."""
     return F.floor(F.unix_seconds(instant) / (width // SECOND))

@@ -49,7 +49,8 @@ def well_spelt(column: str, data_type: DataType) -> Column:
         case _:
             raise TypeError(f"{data_type.simpleString()} has no wire spelling")
     cases = [f"WHEN {column} RLIKE r'{pattern}' THEN {form}" for pattern, form in forms.items()]
-    return F.expr(f"CASE {' '.join(cases)} END")
+    # Most numbers are sent empty, and that is quicker to see than to match.
+    return F.expr(f"CASE WHEN {column} = '' THEN NULL {' '.join(cases)} END")
 
 
 def converted(column: str, data_type: DataType) -> Column:

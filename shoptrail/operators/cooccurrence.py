@@ -108,6 +108,31 @@ def _meetings(
     )
 
 
+def shared_groups(members: DataFrame, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
+    """Each ``item`` with every greater ``other`` that it ever meets, and their ``shared`` groups.
+
+    This suits few items and very many groups. Small groups with the same items are counted together
+    first, so items are paired once per distinct mix. A large group is never gathered in one task.
+    """
+    sizes = members.groupBy("group").count()
+    large_groups = broadcast_if_small(sizes.where(F.col("count") > chunk_items))
+    later_items = F.slice("items", F.col("position") + 2, F.size("items"))
+    pairs = (
+        look_up(members, large_groups, ["group"], "left_anti")
+        .groupBy("group")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .groupBy("items")
+        .count()
+        .select("*", F.posexplode("items").alias("position", "item"))
+        .select("item", F.explode(later_items).alias("other"), "count")
+    )
+    if not large_groups.isEmpty():
+        large = _in_numbered_groups(look_up(members, large_groups, ["group"], "left_semi"))
+        met = _meetings(large, large, chunk_items, ["item", "group_no", "chunk"]).count()
+        pairs = pairs.union(met.where(F.col("item") < F.col("other")))
+    return pairs.groupBy("item", "other").agg(F.sum("count").alias("shared"))
+
+
 def frequent_sets(members: DataFrame, min_groups: int) -> DataFrame:
     """Sorted sets of two or more ``items`` in at least ``min_groups``, counted in ``groups``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
-from shoptrail.functions.hits import in_visit, is_action, present
+from shoptrail.functions.hits import in_visit, is_action, present, time_of
 from shoptrail.functions.times import WEEK, micros, micros_between, time_slot
 from shoptrail.operators.cooccurrence import frequent_sets
 from shoptrail.operators.joins import look_up
@@ -25,8 +25,7 @@ def abandoned_items(hits: DataFrame, grace: timedelta = WEEK) -> DataFrame:
     only the last purchase in an item's slot and the first in the next one can settle it.
     """
     rows = hits.where(in_visit() & present("product_sku"))
-    added = F.max(F.when(is_action(Action.ADD_TO_CART), F.col("hit_time")))
-    removed = F.max(F.when(is_action(Action.REMOVE_FROM_CART), F.col("hit_time")))
+    added, removed = F.max(time_of(Action.ADD_TO_CART)), F.max(time_of(Action.REMOVE_FROM_CART))
     items = (
         rows.where(is_action(Action.ADD_TO_CART, Action.REMOVE_FROM_CART))
         .groupBy(*VISIT_KEY, "product_sku")

@@ -1,10 +1,10 @@
 """How far visits get: from product to purchase, and from search to purchase."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
-from shoptrail.functions.hits import any_row, in_visit, is_action, present, visit_channel
+from shoptrail.functions.hits import any_row, in_visit, is_action, present, time_of, visit_channel
 from shoptrail.functions.text import normalized_text
 from shoptrail.operators.joins import look_up
 from shoptrail.schema import VISIT_KEY, Action
@@ -12,10 +12,6 @@ from shoptrail.sources.dataset import Dataset
 from shoptrail.workspace import materialize
 
 
-def _time_of(action: int) -> Column:
-    return F.when(is_action(action), F.col("hit_time"))
-
-
 def purchase_funnel(hits: DataFrame) -> DataFrame:
     """Per channel, the visits that reach product detail, cart, checkout and purchase in order.
 
@@ -27,14 +23,14 @@ def purchase_funnel(hits: DataFrame) -> DataFrame:
     visits = materialize(
         rows.groupBy(*VISIT_KEY).agg(
             visit_channel(),
-            F.min(_time_of(Action.PRODUCT_DETAIL)).alias("first_detail"),
-            F.max(_time_of(Action.PURCHASE)).alias("last_purchase"),
+            F.min(time_of(Action.PRODUCT_DETAIL)).alias("first_detail"),
+            F.max(time_of(Action.PURCHASE)).alias("last_purchase"),
         )
     )
     middle_stages = rows.where(is_action(Action.ADD_TO_CART, Action.CHECKOUT)).select(
         *VISIT_KEY,
-        _time_of(Action.ADD_TO_CART).alias("cart"),
-        _time_of(Action.CHECKOUT).alias("checkout"),
+        time_of(Action.ADD_TO_CART).alias("cart"),
+        time_of(Action.CHECKOUT).alias("checkout"),
     )
     first_cart = F.min(F.when(F.col("cart") >= F.col("first_detail"), F.col("cart")))
     paid_checkout = F.max(F.when(F.col("checkout") <= F.col("last_purchase"), F.col("checkout")))

@@ -29,7 +29,8 @@ def recommendations(
     shelf with everything, weighted like ``crowd_weight`` SKUs.
 
     Visitors are not scored against the whole catalogue. Someone who has seen ``n`` SKUs of a shelf
-    finds its best unseen ones among the first ``n + size``, so candidates grow only with views.
+    finds its best unseen ones among the first ``n + size``, so candidates grow only with views,
+    and no SKU outside them can score higher.
     """
     views = hits.where(
         is_page_view() & present(_VISITOR, "product_sku") & (F.col("hit_time") < cut)
@@ -37,8 +38,9 @@ def recommendations(
     seen = materialize(views.select(_VISITOR, "product_sku").distinct())
     shelves = broadcast_if_small(_shelves(views, seen))
 
-    # A null shelf is the one with everything.
-    weight = F.when(F.isnull("shelf"), crowd_weight).otherwise(F.col("seen"))
+    # A null shelf is the one with everything. A SKU found only there has no other part.
+    own_part = F.when(present("shelf"), F.col("seen") * F.col("shelf_share")).otherwise(0.0)
+    score = own_part + crowd_weight * F.col("crowd_share")
     interests = (
         look_up(seen, shelves.select("product_sku", "shelf"), ["product_sku"])
         .groupBy(_VISITOR, "shelf")
@@ -47,10 +49,10 @@ def recommendations(
     wanted = _with_positions(interests, F.col("seen") + size)
     scores = (
         look_up(wanted, shelves, ["shelf", "position"])
-        .select(_VISITOR, "product_sku", (weight * F.col("share")).alias("score"))
+        .select(_VISITOR, "product_sku", score.alias("score"))
         .unionByName(seen.withColumn("is_seen", F.lit(True)), allowMissingColumns=True)
         .groupBy(_VISITOR, "product_sku")
-        .agg(F.sum("score").alias("score"), F.max("is_seen").alias("is_seen"))
+        .agg(F.max("score").alias("score"), F.max("is_seen").alias("is_seen"))
         .where(F.isnull("is_seen"))
     )
     top = top_places(scores, "score", "product_sku", size, [_VISITOR])
@@ -58,7 +60,7 @@ def recommendations(
 
 
 def _shelves(views: DataFrame, seen: DataFrame) -> DataFrame:
-    """Each SKU on its shelves, with its ``position`` from 0 and its ``share`` of their viewers."""
+    """Each SKU on its shelves, with its ``position`` from 0 and its shares of the viewers."""
     categories = (
         views.groupBy("product_sku", "product_category")
         .agg(F.count("*").alias("rows"))
@@ -79,7 +81,8 @@ def _shelves(views: DataFrame, seen: DataFrame) -> DataFrame:
         "shelf",
         F.col("skus_before").alias("position"),
         "product_sku",
-        (F.col("viewers") / F.col("viewers_total")).alias("share"),
+        (F.col("viewers") / F.col("viewers_total")).alias("shelf_share"),
+        (F.col("viewers") / seen.agg(F.count("*")).scalar()).alias("crowd_share"),
     )
 
 

@@ -1,12 +1,23 @@
 """Profiles of the stored hits: how late and complete they arrive, and what their fields hold."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, TimestampType
 
 from shoptrail.catalog import query
 from shoptrail.functions.hits import in_visit, is_page_view, present
-from shoptrail.functions.times import DAY, HOUR, SECOND, WEEK, micros, micros_between, utc_day
+from shoptrail.functions.times import (
+    DAY,
+    HOUR,
+    SECOND,
+    WEEK,
+    micros,
+    micros_between,
+    utc_day,
+    whole_spans_between,
+)
 from shoptrail.schema import HIT_COLUMNS, HIT_FIELDS, PLACEHOLDER, VISIT_KEY, HitField
 from shoptrail.sources.dataset import Dataset
 
@@ -30,6 +41,25 @@ def load_delays(hits: DataFrame) -> DataFrame:
     )
 
 
+def wrong_clocks(hits: DataFrame, longest_delay: timedelta = 90 * DAY) -> DataFrame:
+    """The visits whose device clock is wrong, with its error in whole ``offset_hours``.
+
+    The offset is taken from the visit's most promptly loaded hit. A clock is ``ahead`` if that hit
+    was loaded an hour before it happened, and ``behind`` if even it took ``longest_delay``.
+    """
+    offset = F.col("offset_hours")
+    return (
+        hits.where(in_visit())
+        .groupBy(*VISIT_KEY)
+        .agg(
+            F.count("*").alias("hits"),
+            F.max(whole_spans_between("loaded_at", "hit_time", HOUR)).alias("offset_hours"),
+        )
+        .where((offset > 0) | (offset <= -(longest_delay // HOUR)))
+        .withColumn("verdict", F.when(offset > 0, "ahead").otherwise("behind"))
+    )
+
+
 def page_shortfalls(hits: DataFrame) -> DataFrame:
     """Per day, the visits that have fewer or more stored pages than the tracker counted for them.
 
@@ -102,6 +132,12 @@ def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_delays(Dataset(spark, data_dir).hits())
 
 
+@query(sql="wrong_clocks")
+def device_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits from devices with a wrong clock, whose hits the jobs with a lateness limit skip."""
+    return wrong_clocks(Dataset(spark, data_dir).hits())
+
+
 @query(sql="page_shortfalls")
 def visit_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each visit's stored pages with the tracker's own total, to find lost hits."""

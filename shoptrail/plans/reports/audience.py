@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.catalog import query
 from shoptrail.functions.hits import in_visit, present, visit_channel
 from shoptrail.functions.times import MINUTE, time_slot
+from shoptrail.operators.cooccurrence import shared_groups
 from shoptrail.operators.joins import look_up
 from shoptrail.operators.ranking import medians
 from shoptrail.schema import VISIT_KEY
@@ -62,35 +63,19 @@ def engagement_by_channel(hits: DataFrame) -> DataFrame:
 
 
 def audience_overlap(hits: DataFrame) -> DataFrame:
-    """The visitors that each two channels share, and their share of the joint audience.
-
-    Visitors with the same set of channels are counted together first, so channels are paired
-    once per distinct set and not once per visitor.
-    """
-    mixes = materialize(
+    """The visitors that each two channels share, and their share of the joint audience."""
+    members = materialize(
         hits.where(present("full_visitor_id", "channel_grouping"))
-        .select("full_visitor_id", "channel_grouping")
+        .select(F.col("full_visitor_id").alias("group"), F.col("channel_grouping").alias("item"))
         .distinct()
-        .groupBy("full_visitor_id")
-        .agg(F.sort_array(F.collect_list("channel_grouping")).alias("channels"))
-        .groupBy("channels")
-        .agg(F.count("*").alias("visitors"))
     )
-    members = mixes.select("*", F.posexplode("channels").alias("position", "channel_a"))
-    later_channels = F.slice("channels", F.col("position") + 2, F.size("channels"))
-    shared = (
-        members.withColumn("channel_b", F.explode(later_channels))
-        .groupBy("channel_a", "channel_b")
-        .agg(F.sum("visitors").alias("shared_visitors"))
-    )
-    audiences = members.groupBy("channel_a").agg(F.sum("visitors").alias("visitors_a"))
+    audiences = members.groupBy("item").count()
+    pairs = shared_groups(members).toDF("channel_a", "channel_b", "shared_visitors")
+    pairs = look_up(pairs, audiences.toDF("channel_a", "visitors_a"), ["channel_a"])
+    pairs = look_up(pairs, audiences.toDF("channel_b", "visitors_b"), ["channel_b"])
     in_either = F.col("visitors_a") + F.col("visitors_b") - F.col("shared_visitors")
-    return (
-        shared.join(audiences, "channel_a")
-        .join(audiences.toDF("channel_b", "visitors_b"), "channel_b")
-        .select("channel_a", "channel_b", "visitors_a", "visitors_b", "shared_visitors")
-        .withColumn("overlap", F.col("shared_visitors") / in_either)
-    )
+    counts = pairs.select("channel_a", "channel_b", "visitors_a", "visitors_b", "shared_visitors")
+    return counts.withColumn("overlap", F.col("shared_visitors") / in_either)
 
 
 def fast_clickers(hits: DataFrame, busy_from: int = BUSY_CLICKS) -> DataFrame:

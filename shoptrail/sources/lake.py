@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from shoptrail.schema import HIT
@@ -11,6 +12,9 @@ from shoptrail.sources.files import Location
 # Formats that keep the schema in their own log and refuse to be given one.
 _SELF_DESCRIBING_FORMATS = ("delta", "iceberg")
 
+# The column by which a table of hits may be laid out in folders.
+DATE_COLUMN = "visit_date"
+
 
 @dataclass(frozen=True)
 class LakeTable:
@@ -28,19 +32,23 @@ class LakeTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows that the table holds now."""
-        return self._configured(spark.read).load(self.path)
+        return self._load(spark.read, self.path)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The rows that the table holds now, and then every append."""
-        reader = self._configured(spark.readStream)
+        reader = spark.readStream
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if Location(spark, self.path).is_file():
             # A file stream takes a folder or a pattern, so name a lone file by a pattern.
             folder, separator, name = self.path.rpartition("/")
-            return reader.load(f"{folder}{separator}{{{name}}}")
-        return reader.load(self.path)
-
-    def _configured(self, reader):
-        reader = reader.format(self.format)
-        return reader if self.format in _SELF_DESCRIBING_FORMATS else reader.schema(self.schema)
+            return self._load(reader, f"{folder}{separator}{{{name}}}")
+        return self._load(reader, self.path)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        if self.format in _SELF_DESCRIBING_FORMATS:
+            return reader.load(path, self.format)
+        # Spark puts a column from folder names last. Asking for it there keeps a stream's layout
+        # the same when the first such folder appears.
+        date_last = StructType(sorted(self.schema, key=lambda field: field.name == DATE_COLUMN))
+        return reader.load(path, self.format, date_last).selectExpr(*self.schema.names)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from shoptrail.schema import (
     fields_named,
 )
 from shoptrail.sources.dataset import Dataset
-from shoptrail.sources.lake import LakeTable
+from shoptrail.sources.lake import DATE_COLUMN, LakeTable
 from shoptrail.sources.topics import StartPosition, Topic
 from shoptrail.streaming.runner import (
     RunOptions,
@@ -75,7 +76,8 @@ class IngestJob:
 
     ``start_at`` matters only for the first run with ``progress_path``. With ``quarantine_path``
     rejected messages go to a table of their own. With ``provenance`` each hit also stores its
-    partition, its offset and ``loaded_at``, which the jobs with a lateness limit need.
+    partition, its offset and ``loaded_at``, which the jobs with a lateness limit need. With
+    ``by_date`` the table has a folder per visit date, so that one date is read without the others.
     """
 
     topic: Topic
@@ -87,6 +89,7 @@ class IngestJob:
     quarantine_path: str | None = None
     provenance: bool = False
     table_format: str = "parquet"
+    by_date: bool = False
 
     @property
     def table(self) -> LakeTable:
@@ -106,15 +109,13 @@ class IngestJob:
         messages = self.topic.subscribe(spark, self.progress_path, self.start_at)
         hits = accepted_hits(messages, self.countries, self.dedup_key, MESSAGE_KEY)
         stored = hits.withColumn("loaded_at", F.current_timestamp()).select(self.table.schema.names)
-        outputs = {"hits": (stored, self.table_path)}
+        append = partial(start_appending, options=options, table_format=self.table_format)
+        progress, layout = self.progress_path, [DATE_COLUMN] if self.by_date else []
+        queries = [append(stored, self.table_path, f"{progress}/hits", partition_by=layout)]
         if self.quarantine_path:
-            outputs["quarantine"] = (rejected_messages(messages), self.quarantine_path)
-        with stopped_on_failure([]) as queries:
-            for name, (rows, path) in outputs.items():
-                progress = f"{self.progress_path}/{name}"
-                queries.append(
-                    start_appending(rows, path, progress, options, table_format=self.table_format)
-                )
+            with stopped_on_failure(queries):
+                rejected = rejected_messages(messages)
+                queries.append(append(rejected, self.quarantine_path, f"{progress}/quarantine"))
         return queries
 
     def run(self, spark: SparkSession, options: RunOptions = RunOptions()) -> None:

@@ -14,7 +14,13 @@ from shoptrail.plans.reports.audience import BUSY_CLICKS
 from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.snapshots import SnapshotTable
 from shoptrail.streaming.lateness import LATENESS_LIMIT, on_time_hits
-from shoptrail.streaming.runner import NO_IDLE_BATCHES, RunOptions, for_backlog, start_query
+from shoptrail.streaming.runner import (
+    NO_IDLE_BATCHES,
+    RunOptions,
+    for_backlog,
+    refuse_missing_table,
+    start_query,
+)
 from shoptrail.workspace import cached, new_work_folder
 
 _CLICK = ("full_visitor_id", "hit_time")
@@ -48,6 +54,7 @@ def start_robot_alerts(
             "clicks",
         )
     )
+    refuse_missing_table(hits.sparkSession, table_path, progress_path)
     table = SnapshotTable(hits.sparkSession, table_path, partition_by="week")
     table.create_if_missing(alerts.schema)
 

@@ -1,7 +1,7 @@
 """Starting streaming queries, and waiting for several of them."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -80,6 +80,7 @@ def start_appending(
     options: RunOptions,
     settings: Mapping[str, Any] | None = None,
     table_format: str = "parquet",
+    partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append each batch of ``stream`` to a lake table, exactly once.
 
@@ -90,10 +91,24 @@ def start_appending(
     has_batches = Location(spark, f"{table_path}/_spark_metadata").size_in_bytes() > 0
     if has_batches and not Location(spark, checkpoint_path(progress_path)).exists():
         raise RuntimeError(f"{table_path} was filled under other progress than {progress_path}")
+    refuse_missing_table(spark, table_path, progress_path)
     writer = stream.writeStream.format(table_format).outputMode("append").option("path", table_path)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     return start_query(spark, writer, progress_path, options, settings)
 
 
+def refuse_missing_table(spark: SparkSession, table_path: str, progress_path: str) -> None:
+    """Fail if a job would resume into a new table, which would lack all its finished batches."""
+    if has_finished_batches(spark, progress_path) and not Location(spark, table_path).exists():
+        raise RuntimeError(f"{progress_path} holds the progress of another table than {table_path}")
+
+
+def has_finished_batches(spark: SparkSession, progress_path: str) -> bool:
+    """Whether a query has completed any batch under ``progress_path``."""
+    return bool(Location(spark, f"{checkpoint_path(progress_path)}/commits").names())
+
+
 def checkpoint_path(progress_path: str) -> str:
     """Where in a job's progress folder Spark keeps its offsets and state."""
     return f"{progress_path}/checkpoint"

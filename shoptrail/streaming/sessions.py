@@ -13,10 +13,15 @@ from shoptrail.functions.times import duration_text
 from shoptrail.plans.journeys.visits import SESSION_PAUSE
 from shoptrail.schema import Action
 from shoptrail.sources.dataset import Dataset
-from shoptrail.sources.files import Location
 from shoptrail.sources.lake import LakeTable
 from shoptrail.streaming.lateness import LATENESS_LIMIT, on_time_hits
-from shoptrail.streaming.runner import RunOptions, checkpoint_path, for_backlog, start_appending
+from shoptrail.streaming.runner import (
+    RunOptions,
+    checkpoint_path,
+    for_backlog,
+    has_finished_batches,
+    start_appending,
+)
 from shoptrail.workspace import new_work_folder
 
 _SESSION = (
@@ -65,10 +70,10 @@ def finished_sessions(spark: SparkSession, table_path: str) -> DataFrame:
 
 def all_sessions(spark: SparkSession, table_path: str, progress_path: str) -> DataFrame:
     """The stored sessions and the open ones of the saved state; consistent while the job rests."""
-    finished, checkpoint = finished_sessions(spark, table_path), checkpoint_path(progress_path)
-    if not Location(spark, f"{checkpoint}/commits").names():
+    finished = finished_sessions(spark, table_path)
+    if not has_finished_batches(spark, progress_path):
         return finished
-    state = spark.read.format("statestore").load(checkpoint)
+    state = spark.read.format("statestore").load(checkpoint_path(progress_path))
     return finished.unionByName(_as_sessions(state.select("value.*")))
 
 

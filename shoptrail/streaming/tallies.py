@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.sources.snapshots import SnapshotTable
-from shoptrail.streaming.runner import RunOptions, start_query
+from shoptrail.streaming.runner import RunOptions, refuse_missing_table, start_query
 from shoptrail.workspace import cached
 
 
@@ -112,6 +112,7 @@ def start_tally(
     from their keys. The table records the batch that it includes, so a replay adds nothing.
     ``after_batch`` gets the changed groups once they are stored, in a replay too.
     """
+    refuse_missing_table(stream.sparkSession, table.path, progress_path)
     entries = tally.entries(stream)
     table.create_if_missing(shape(tally.changes(entries)).schema)
 

@@ -6,9 +6,11 @@ import pytest
 
 from shoptrail.functions.fingerprints import fingerprint
 from shoptrail.plans.commerce.orders import unbalanced_orders
+from shoptrail.plans.journeys.first_purchase import first_purchase_curve
 from shoptrail.plans.journeys.funnels import checkout_steps
 from shoptrail.plans.quality.drift import weekly_drift
 from shoptrail.plans.quality.spellings import suggested_recodes
+from shoptrail.plans.quality.stored import wrong_clocks
 from shoptrail.schema import Action
 from tests.samples import at, frame, hit, table, tuples
 
@@ -59,6 +61,24 @@ def test_a_visit_is_lost_at_its_highest_checkout_step(spark):
     assert tuples(found) == [(1, 3, 1, 1, pytest.approx(1 / 3)), (2, 2, 1, 1, 0.5)]
 
 
+def test_visitors_who_had_no_time_to_buy_do_not_lower_the_curve(spark):
+    early = [hit(visitor) for visitor in ("quick", "slow", "never")]
+    recent = hit("recent", hit_time=at(days=9))
+    purchases = [
+        hit(visitor, hit_time=at(days=days), action_type=Action.PURCHASE)
+        for visitor, days in [("quick", 0), ("quick", 3), ("slow", 5)]
+    ]
+    curve = first_purchase_curve(frame(spark, [*early, recent, *purchases]))
+    assert tuples(curve, "day_no", "waiting", "bought_share") == [(0, 4, 0.25), (5, 2, 0.625)]
+
+
+def test_one_prompt_hit_clears_a_clock(spark):
+    times = {"fast": [at(days=2)], "slow": [at(days=-365)], "delayed": [at(days=-365), at()]}
+    hits = [hit(who, hit_time=time, loaded_at=at()) for who in times for time in times[who]]
+    found = tuples(wrong_clocks(frame(spark, hits)), "full_visitor_id", "offset_hours", "verdict")
+    assert found == [("fast", 48, "ahead"), ("slow", -365 * 24, "behind")]
+
+
 def test_fingerprints_tell_rows_apart_exactly_as_their_values_do(spark):
     texts = [None, "", "a", "b", "ab"]
     rows = [(a, b, number) for a in texts for b in texts for number in (None, 0.0, -0.0, 1.0)]

@@ -1,5 +1,6 @@
 """Held-out accuracy of the learned queries, and that nothing after a cut reaches them."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import islice
@@ -81,6 +82,25 @@ def test_recommendations_come_only_from_earlier_views_and_may_run_out(spark):
     assert tuples(offers.drop("score")) == [("one", 1, "b"), ("one", 2, "c")]
 
 
+def test_recommendations_equal_those_from_scoring_the_whole_catalogue(spark):
+    chance = random.Random(3)
+    shelf = {f"sku {n}": chance.choice(["Hats/", "Cups/", "", None]) for n in range(60)}
+    seen = {str(n): set(chance.sample(sorted(shelf), chance.randint(1, 9))) for n in range(40)}
+    viewers = Counter(sku for skus in seen.values() for sku in skus)
+
+    def score(visitor: str, sku: str) -> float:
+        alike = {other for other in viewers if shelf[other] == shelf[sku]}
+        interest = 0 if shelf[sku] is None else len(alike & seen[visitor])
+        return viewers[sku] * (interest / sum(map(viewers.get, alike)) + 2 / viewers.total())
+
+    hits = [hit(who, product_sku=s, product_category=shelf[s]) for who in seen for s in seen[who]]
+    offers = tuples(recommendations.recommendations(frame(spark, hits * 2)))
+    assert len(offers) == 5 * len(seen)
+    for visitor, place, sku, found in offers:
+        all_scores = sorted(score(visitor, other) for other in viewers.keys() - seen[visitor])
+        assert score(visitor, sku) == pytest.approx(found) == all_scores[-place]
+
+
 def test_segments_are_tight(spark, large_shop):
     rows = np.array([row[1:] for row in tuples(segments.visitor_segments(spark, large_shop))])
     points, labels = np.log1p(rows[:, :5]), rows[:, 5]

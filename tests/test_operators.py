@@ -3,14 +3,14 @@
 import random
 import statistics
 from collections import Counter, defaultdict
-from itertools import pairwise, permutations
+from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.cooccurrence import recurring_companions
+from shoptrail.operators.cooccurrence import recurring_companions, shared_groups
 from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.markov import reach_chances
 from shoptrail.operators.ranking import medians
@@ -91,6 +91,17 @@ def test_companions_are_exact_whatever_counts_as_large_or_hot(spark, limits):
     assert tuples(found) == sorted((*pair, n) for pair, n in pairs.items() if n >= 2)
 
 
+@pytest.mark.parametrize("chunk_items", [1, 4, 99])
+def test_shared_groups_are_exact_whatever_counts_as_large(spark, chunk_items):
+    chance = random.Random(8)
+    groups = [chance.sample(range(12), size) for size in [12, 9, 1, *[2, 3] * 40]]
+    members = [(number, item) for number, group in enumerate(groups) for item in group]
+    pairs = Counter(pair for group in groups for pair in combinations(sorted(group), 2))
+
+    found = shared_groups(table(spark, "group int, item int", members), chunk_items)
+    assert tuples(found) == sorted((*pair, n) for pair, n in pairs.items())
+
+
 def test_one_crawl_of_a_huge_catalogue_is_never_paired(spark):
     crawl = spark.range(300_000).select(F.lit(0).alias("group"), F.col("id").alias("item"))
     members = crawl.union(table(spark, "group int, item bigint", [(1, 5), (1, 6)]))

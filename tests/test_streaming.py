@@ -21,7 +21,7 @@ from shoptrail.streaming.chain import run_chain
 from shoptrail.streaming.ingest import IngestJob, rejected_messages
 from shoptrail.streaming.monitoring import logged_batches
 from shoptrail.streaming.reports import LiveReports
-from shoptrail.streaming.runner import RunOptions, await_all, checkpoint_path
+from shoptrail.streaming.runner import RunOptions, await_all, checkpoint_path, start_appending
 from shoptrail.streaming.upsert import start_upsert
 from tests import samples
 from tests.comparing import assert_equals_sql
@@ -128,6 +128,30 @@ def test_ingest_refuses_a_table_filled_under_other_progress(spark, rig):
         IngestJob(rig.topic, rig.out, f"{rig.progress}-afresh").run(spark)
 
 
+@pytest.mark.parametrize("start_job", [dedup.start_hit_dedup, visitors.start_visitor_profiles])
+def test_a_job_refuses_to_resume_into_a_new_table(rig, start_job):
+    rig.add([hit()])
+    await_all([start_job(rig.hits(), rig.out, rig.progress, options=OPTIONS)])
+    with pytest.raises(RuntimeError, match="another table"):
+        start_job(rig.hits(), rig.side, rig.progress, options=OPTIONS)
+
+
+def test_a_table_by_date_can_be_followed_from_before_its_first_folder(spark, rig):
+    job = IngestJob(rig.topic, rig.out, rig.progress, by_date=True)
+    Path(rig.out).mkdir()
+    hits = job.table.read_stream(spark)
+    sent = [{"date": day, "visitId": 7, "city": "Port"} for day in ("20250303", "20250304", "")]
+    rig.add([message(value, offset) for offset, value in enumerate(sent)])
+    job.run(spark)
+    start_appending(hits, rig.side, f"{rig.progress}/copy", OPTIONS).awaitTermination()
+
+    expected = [(day, 7, "Port") for day in (None, at().date(), at(days=1).date())]
+    for stored in (job.table.read(spark), spark.read.parquet(rig.side)):
+        assert stored.columns == job.table.schema.names
+        assert tuples(stored, "visit_date", "visit_id", "city") == expected
+    assert spark.read.parquet(f"{rig.out}/visit_date=2025-03-04").count() == 1
+
+
 def test_readers_skip_files_of_an_unfinished_batch(spark, rig):
     rig.add([message({"city": "Port"})])
     job = IngestJob(rig.topic, rig.out, rig.progress)
