@@ -11,15 +11,16 @@ from shoptrail.operators.exports import decode_records
 from shoptrail.operators.merging import as_mergeable, missing_from
 from shoptrail.schema import HIT_COLUMNS, HIT_KEY
 from shoptrail.sources.dataset import Dataset
-from shoptrail.sources.snapshots import SnapshotTable
-from shoptrail.workspace import materialize, new_work_folder
+from shoptrail.sources.snapshots import WRITE_IN_PARALLEL, SnapshotTable
+from shoptrail.workspace import materialize, new_work_folder, session_settings
 
 
 def mergeable_copy(hits: DataFrame, path: str) -> SnapshotTable:
     """Open the table at ``path`` for backfills and upserts; if it is new, fill it with ``hits``."""
     table = SnapshotTable(hits.sparkSession, path, partition_by="hit_day")
     if not table.exists():
-        table.replace(as_mergeable(hits, "stored"))
+        with session_settings(hits.sparkSession, WRITE_IN_PARALLEL):
+            table.replace(as_mergeable(hits, "stored"))
     return table
 
 

@@ -8,7 +8,7 @@ from shoptrail.functions.fingerprints import fingerprint
 from shoptrail.operators.joins import look_up
 from shoptrail.schema import HIT_COLUMNS
 from shoptrail.sources.dataset import Dataset
-from shoptrail.sources.snapshots import SnapshotTable
+from shoptrail.sources.snapshots import WRITE_IN_PARALLEL, SnapshotTable
 from shoptrail.workspace import measure, new_work_folder, session_settings
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -41,7 +41,7 @@ def compact(hits: DataFrame, path: str, file_bytes: int = TARGET_FILE_BYTES) ->
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": file_bytes * _SHUFFLE_EXPANSION,
     }
     table = SnapshotTable(spark, path, partition_by="visit_date")
-    with session_settings(spark, sizing):
+    with session_settings(spark, sizing | WRITE_IN_PARALLEL):
         table.replace(hits, check=check_count)
     return table
 

@@ -9,16 +9,13 @@ from shoptrail.catalog import query
 from shoptrail.functions.hits import is_page_view
 from shoptrail.operators.joins import look_up
 from shoptrail.sources.dataset import Dataset
-from shoptrail.sources.snapshots import SnapshotTable
+from shoptrail.sources.snapshots import WRITE_IN_PARALLEL, SnapshotTable
 from shoptrail.workspace import new_work_folder, session_settings
 
 FIRST_BUILD_CUT = datetime(2025, 4, 14, tzinfo=UTC)
 
 _READ_UP_TO = "read_up_to_micros"
 
-# A summary is tiny but has a file per date; left alone, one task would write them all in turn.
-_WRITE_IN_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-
 
 def daily_summary(hits: DataFrame) -> DataFrame:
     """Hits, page views and distinct visitors per visit date and channel, with their load times."""
@@ -58,7 +55,7 @@ def refresh_summary(
     if None in newest_load:
         is_touched |= F.isnull("visit_date")
     touched = hits.where(is_touched & (F.col("loaded_at") <= F.timestamp_micros(F.lit(read_up_to))))
-    with session_settings(hits.sparkSession, _WRITE_IN_PARALLEL):
+    with session_settings(hits.sparkSession, WRITE_IN_PARALLEL):
         summary.replace(daily_summary(touched), newest_load, {_READ_UP_TO: read_up_to})
     return summary
 

@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 from shoptrail.sources.files import Location, OwnFolder
 
+# Settings for writing few rows to many partitions; without them one task writes all files in turn.
+WRITE_IN_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 _LABEL = "part"
 _NULL_LABEL = "none"
 _PARTITION_TYPES = ("date", "int", "bigint")

@@ -1,5 +1,7 @@
 """The commands, one after another as an operator would run them on a made-up export."""
 
+from pathlib import Path
+
 import pytest
 
 from shoptrail.catalog import all_queries
@@ -106,3 +108,9 @@ def test_named_queries_are_listed_and_run(spark, run, small_shop, tmp_path, caps
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())
     run(f"query report_top_products_by_viewers --data {small_shop} --output @top")
     assert spark.read.parquet(f"{tmp_path}/top").count() == 5
+
+
+def test_the_guide_describes_every_named_query():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    for name, query in all_queries().items():
+        assert f"| `{name}` | {query.purpose} |" in guide
