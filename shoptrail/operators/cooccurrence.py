@@ -1,10 +1,11 @@
 """Exact counts of items that recur together in groups, however large a group is."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import broadcast_if_small, look_up
-from shoptrail.workspace import Sweeps, materialize
+from shoptrail.operators.ranking import top_places
+from shoptrail.workspace import materialize
 
 # A group is large from this many items on, and about this many of them travel in one row.
 CHUNK_ITEMS = 48
@@ -19,6 +20,7 @@ def recurring_companions(
     chunk_items: int = CHUNK_ITEMS,
     large_groups_per_item: int = LARGE_GROUPS_PER_ITEM,
     companions_per_item: int = COMPANIONS_PER_ITEM,
+    best: int | None = None,
 ) -> DataFrame:
     """``item``, ``other`` and ``shared``, the number of groups with both, where that is 2 or more.
 
@@ -26,56 +28,87 @@ def recurring_companions(
     crawl of the catalogue, are not paired: two items that recur together also meet in a small
     group, or in the overlap of two large ones. Only hot items, which lie in too many overlaps,
     go through their groups themselves.
+
+    With ``best``, each item keeps only so many companions, numbered in ``place``: those with the
+    most shared groups, and among equals the least.
     """
     sized = materialize(_in_numbered_groups(members))
     is_large = F.col("size") > chunk_items
     in_many_large = F.count_if(is_large) > large_groups_per_item
     in_many_small = F.sum(F.when(~is_large, F.col("size"))) > companions_per_item
-    items = sized.groupBy("item").agg((in_many_large | in_many_small).alias("is_hot"))
+    items = sized.groupBy("item").agg(
+        (in_many_large | in_many_small).alias("is_hot"),
+        F.ceil(F.sum("size") / (companions_per_item + 1)).alias("tasks"),
+    )
     hot_items = broadcast_if_small(items.where("is_hot"))
 
-    pairs = _among_ordinary(look_up(sized, hot_items, ["item"], "left_anti"), chunk_items)
+    pairs = _among_ordinary(look_up(sized, hot_items, ["item"], "left_anti"), chunk_items, best)
     if not hot_items.isEmpty():
         pairs = pairs.union(_with_hot(sized, hot_items, chunk_items))
-    return pairs.where(F.col("shared") >= 2)
+    recurring = pairs.where(F.col("shared") >= 2)
+    return recurring if best is None else top_places(recurring, "shared", "other", best, ["item"])
 
 
-def _among_ordinary(sized: DataFrame, chunk_items: int) -> DataFrame:
+def _among_ordinary(sized: DataFrame, chunk_items: int, best: int | None) -> DataFrame:
     """Each item's companions are counted inside one task, so that no pair is shuffled."""
     small = sized.where(F.col("size") <= chunk_items)
     large = sized.where(F.col("size") > chunk_items)
     if large.isEmpty():
         return _meetings(small, small, chunk_items, ["item"]).agg(F.count("*").alias("shared"))
 
-    lists = materialize(large.groupBy("item").agg(F.collect_list("group_no").alias("large")))
-    overlaps = _in_numbered_groups(
-        lists.withColumn("first", F.explode("large"))
-        .withColumn("second", F.explode("large"))
-        .where(F.col("first") < F.col("second"))
-        .select(F.struct("first", "second").alias("group"), "item")
-    )
-    places = materialize(small.unionByName(overlaps.withColumn("group_no", -1 - F.col("group_no"))))
-    pairs = _meetings(places, places, chunk_items, ["item"]).agg(
+    own_groups = F.sort_array(F.collect_list("group_no"))
+    lists = materialize(large.groupBy("item").agg(own_groups.alias("large")))
+    overlaps = _overlaps(_with_contention(lists, best))
+    places = materialize(small.withColumn("contends", F.lit(True)).unionByName(overlaps))
+    pairs = _meetings(places, places.where("contends"), chunk_items, ["item"]).agg(
         F.count_if(F.col("group_no") >= 0).alias("in_small"),
         F.count_if(F.col("group_no") < 0).alias("overlaps"),
     )
 
-    # n shared large groups make n(n - 1)/2 overlaps. Only 0 and 1 must be told apart by the lists.
+    # n shared large groups make n(n - 1)/2 overlaps. Pairs that met in none ask their lists.
     lists = broadcast_if_small(lists)
     pairs = look_up(pairs, lists, ["item"], "left")
     pairs = look_up(pairs, lists.toDF("other", "other_large"), ["other"], "left")
+    both_lists = "large", "other_large"
     in_large = (
         F.when(F.col("overlaps") > 0, F.ceil(F.sqrt(2 * F.col("overlaps"))))
-        .when(F.arrays_overlap("large", "other_large"), 1)
+        .when(F.arrays_overlap(*both_lists), F.size(F.array_intersect(*both_lists)))
         .otherwise(0)
     )
     return pairs.select("item", "other", (F.col("in_small") + in_large).alias("shared"))
 
 
+def _with_contention(lists: DataFrame, best: int | None) -> DataFrame:
+    """Add ``contends``: whether large groups alone can make the item one of another's ``best``.
+
+    Items of exactly the same large groups tie there, and the least wins. So however many such
+    items several crawls have in common, all but the first few are beaten wherever they appear.
+    """
+    if best is None:
+        return lists.withColumn("contends", F.lit(True))
+    position = F.row_number().over(Window.partitionBy("large").orderBy("item"))
+    # One more than ``best``, because an item is no companion of its own.
+    firsts = lists.withColumn("position", position).where(F.col("position") <= best + 1)
+    marked = lists.join(firsts.drop("large"), "item", "left")
+    return marked.withColumn("contends", F.isnotnull("position"))
+
+
+def _overlaps(lists: DataFrame) -> DataFrame:
+    """The items that each two large groups have in common, as groups with negative numbers."""
+    members = (
+        lists.withColumn("first", F.explode("large"))
+        .withColumn("second", F.explode("large"))
+        .where(F.col("first") < F.col("second"))
+        .select(F.struct("first", "second").alias("group"), "item", "contends")
+    )
+    numbered = _in_numbered_groups(members, counted=F.when(F.col("contends"), True))
+    return numbered.withColumn("group_no", -1 - F.col("group_no"))
+
+
 def _with_hot(sized: DataFrame, hot_items: DataFrame, chunk_items: int) -> DataFrame:
-    """The pairs with a hot item, both ways about. Such an item is shared out over all tasks."""
-    seekers = look_up(sized, hot_items, ["item"], "left_semi")
-    met = _meetings(seekers, sized, chunk_items, ["item", "group_no", "chunk"])
+    """The pairs with a hot item, both ways about. Each is spread over the ``tasks`` it needs."""
+    salt = F.pmod(F.xxhash64("group_no", "chunk"), "tasks")
+    met = _meetings(look_up(sized, hot_items, ["item"]), sized, chunk_items, ["item", salt])
     pairs = met.agg(F.count("*").alias("shared"))
     forth = F.struct("item", "other")
     back = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
@@ -84,15 +117,15 @@ def _with_hot(sized: DataFrame, hot_items: DataFrame, chunk_items: int) -> DataF
     return marked.select(F.inline(ways), "shared")
 
 
-def _in_numbered_groups(members: DataFrame) -> DataFrame:
-    """``item``, ``group_no`` and the group's ``size``, without groups of a single item."""
-    sizes = members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+def _in_numbered_groups(members: DataFrame, counted: Column | str = "*") -> DataFrame:
+    """``item``, ``group_no`` and the group's ``size`` in ``counted`` items, if that is above 1."""
+    sizes = members.groupBy("group").agg(F.count(counted).alias("size")).where(F.col("size") > 1)
     groups = materialize(sizes.withColumn("group_no", F.monotonically_increasing_id()))
     return look_up(members, groups, ["group"]).drop("group")
 
 
 def _meetings(
-    seekers: DataFrame, sized: DataFrame, chunk_items: int, spread_by: list[str]
+    seekers: DataFrame, sized: DataFrame, chunk_items: int, spread_by: list[Column | str]
 ) -> GroupedData:
     """The groups in which a seeker meets an ``other`` item, grouped by the two."""
     chunk = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / chunk_items)).alias("chunk")
@@ -131,39 +164,3 @@ def shared_groups(members: DataFrame, chunk_items: int = CHUNK_ITEMS) -> DataFra
         met = _meetings(large, large, chunk_items, ["item", "group_no", "chunk"]).count()
         pairs = pairs.union(met.where(F.col("item") < F.col("other")))
     return pairs.groupBy("item", "other").agg(F.sum("count").alias("shared"))
-
-
-def frequent_sets(members: DataFrame, min_groups: int) -> DataFrame:
-    """Sorted sets of two or more ``items`` in at least ``min_groups``, counted in ``groups``.
-
-    Sets grow one item per pass, and only along frequent pairs. A group is never gathered and its
-    subsets are never listed: it is only asked whether it has the next item. FP-growth would need
-    each group as one path of a tree in memory, and a very wide one overflows its stack.
-    """
-    if min_groups < 2:
-        raise ValueError("a frequent set must be in at least two groups")
-    common = members.groupBy("item").count().where(F.col("count") >= min_groups)
-    members = materialize(look_up(members, common, ["item"], "left_semi"))
-    is_frequent = (F.col("item") < F.col("other")) & (F.col("shared") >= min_groups)
-    pairs = materialize(recurring_companions(members).where(is_frequent))
-    next_items = broadcast_if_small(pairs)
-
-    def grown(holders: DataFrame) -> DataFrame:
-        candidates = look_up(holders, next_items, ["item"]).select(
-            "group",
-            F.array_append("items", F.col("other")).alias("items"),
-            F.col("other").alias("item"),
-        )
-        return look_up(candidates, members, ["group", "item"], "left_semi")
-
-    found = pairs.select(F.array("item", "other").alias("items"), F.col("shared").alias("groups"))
-    holders = grown(members.withColumn("items", F.array("item")))
-    sweeps = Sweeps(members.sparkSession)
-    while True:
-        holders = sweeps.store(grown(holders))
-        counted = holders.groupBy("items").agg(F.count("*").alias("groups"))
-        frequent = materialize(counted.where(F.col("groups") >= min_groups))
-        if frequent.isEmpty():
-            return found
-        found = found.union(frequent)
-        holders = look_up(holders, frequent, ["items"], "left_semi")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.catalog import query
 from shoptrail.functions.hits import in_visit, is_action, present, time_of
 from shoptrail.functions.times import WEEK, micros, micros_between, time_slot
-from shoptrail.operators.cooccurrence import frequent_sets
+from shoptrail.operators.itemsets import frequent_sets
 from shoptrail.operators.joins import look_up
 from shoptrail.plans.journeys.visits import skus_per_visit
 from shoptrail.schema import VISIT_KEY, Action

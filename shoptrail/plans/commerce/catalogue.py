@@ -9,7 +9,6 @@ from shoptrail.functions.times import utc_day
 from shoptrail.operators.cooccurrence import recurring_companions
 from shoptrail.operators.graphs import connected_components, page_rank
 from shoptrail.operators.joins import look_up
-from shoptrail.operators.ranking import top_places
 from shoptrail.plans.journeys.visits import moves_within_visits, skus_per_visit
 from shoptrail.schema import PLACEHOLDER, Action
 from shoptrail.sources.dataset import Dataset
@@ -47,7 +46,7 @@ def price_periods(hits: DataFrame) -> DataFrame:
 def viewed_together(hits: DataFrame, size: int = 5) -> DataFrame:
     """For each SKU, the ``size`` others viewed in the most of its visits, and in at least two."""
     views = materialize(skus_per_visit(hits, Action.PRODUCT_DETAIL))
-    top = top_places(recurring_companions(views), "shared", "other", size, ["item"])
+    top = recurring_companions(views, best=size)
     visits = views.groupBy("item").agg(F.count("*").alias("item_visits"))
     top = look_up(top, visits, ["item"])
     top = look_up(top, visits.toDF("other", "other_visits"), ["other"])

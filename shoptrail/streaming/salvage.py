@@ -18,8 +18,8 @@ from shoptrail.streaming.runner import RunOptions, start_appending
 from shoptrail.workspace import new_work_folder
 
 # The opening brace of a flat JSON object, and its members up to the first that is incomplete. A
-# bare value is complete only if something follows it, and U+FFFD stands for bytes that aren't UTF-8.
-_STRING = r'"(?:[^"\\\x00-\x1F�]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+# bare value is complete only if something follows it. U+FFFD stands for bytes that aren't UTF-8.
+_STRING = r'"(?:[^"\\\x00-\x1F\x{FFFD}]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _BARE = r"(?:-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|true|false|null)(?=[\s,}])"
 _MEMBER = rf"\s*+{_STRING}\s*+:\s*+(?:{_STRING}|{_BARE})\s*+"
 _INTACT_MEMBERS = rf"\A\s*+\{{{_MEMBER}(?:,{_MEMBER})*+"

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from shoptrail.session import session_builder
-from tests.samples import write_awkward_shop
+from tests.samples import write_awkward_shop, write_empty_shop
 
 
 @pytest.fixture(scope="session")
@@ -45,3 +45,11 @@ def awkward_shop(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_shop(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_shop(tmp_path_factory) -> str:
+    """The data folder of a shop that has not had its first visitor."""
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_shop(folder)
+    return str(folder)

@@ -213,6 +213,18 @@ def write_awkward_shop(folder: Path) -> None:
     append_file(folder / "value_recodes.parquet", rule_rows, schema.RECODE_RULE)
 
 
+def write_empty_shop(folder: Path) -> None:
+    """Write all five tables, without any rows."""
+    for name, layout in [
+        ("lake_hits", schema.STORED_HIT),
+        ("topic_messages", schema.ENVELOPE),
+        ("export_lines", schema.EXPORT_LINE),
+        ("erasure_requests", schema.ERASURE_REQUEST),
+        ("value_recodes", schema.RECODE_RULE),
+    ]:
+        append_file(folder / f"{name}.parquet", [], layout)
+
+
 def pieces(rows: list, count: int) -> list[list]:
     """``rows`` cut into ``count`` runs of about equal length."""
     return [rows[len(rows) * n // count : len(rows) * (n + 1) // count] for n in range(count)]

@@ -108,6 +108,28 @@ def test_one_crawl_of_a_huge_catalogue_is_never_paired(spark):
     assert tuples(recurring_companions(members)) == [(5, 6, 2), (6, 5, 2)]
 
 
+@pytest.mark.parametrize("limits", [(4, 99, 99), (4, 2, 9)])
+def test_the_best_companions_equal_those_chosen_from_all_pairs(spark, limits):
+    chance = random.Random(9)
+    groups = [chance.sample(range(80), size) for size in [70, 60, 50, *[3] * 40]]
+    members = [(number, item) for number, group in enumerate(groups) for item in group]
+    pairs = Counter(pair for group in groups for pair in permutations(group, 2))
+
+    expected = []
+    for item in range(80):
+        ranked = sorted((-n, other) for (own, other), n in pairs.items() if own == item and n >= 2)
+        expected += [(item, other, -n, place) for place, (n, other) in enumerate(ranked[:3], 1)]
+    found = recurring_companions(table(spark, "group int, item int", members), *limits, best=3)
+    assert tuples(found) == sorted(expected)
+
+
+def test_several_crawls_of_a_huge_catalogue_are_never_paired(spark):
+    crawls = spark.range(100_000).select(F.explode(F.lit([0, 1, 2])), "id").toDF("group", "item")
+    members = crawls.union(table(spark, "group int, item bigint", [(3, 500), (3, 600)]))
+    found = recurring_companions(members, best=1).groupBy("other", "shared").count()
+    assert tuples(found) == [(0, 3, 99_997), (1, 3, 1), (500, 4, 1), (600, 4, 1)]
+
+
 def test_a_cart_with_the_whole_catalogue_adds_one_to_each_bundle(spark):
     carts = [[f"{n}a", f"{n}b"] for n in range(900)]
     carts.append([sku for cart in carts for sku in cart])
