@@ -30,6 +30,10 @@ from tests.samples import TICK, append_file, at, dicts, frame, hit, message, pie
 OPTIONS = RunOptions(state_partitions=2)
 
 
+def layout_of(rows: list[dict]):
+    return ENVELOPE if "msg_value" in rows[0] else STORED_HIT
+
+
 class Rig:
     """A source that grows file by file, and the folders of a job that follows it."""
 
@@ -48,10 +52,13 @@ class Rig:
         return self.topic.subscribe(self.spark, self.progress)
 
     def add(self, rows: list[dict]) -> None:
-        append_file(self.source, rows, ENVELOPE if "msg_value" in rows[0] else STORED_HIT)
+        append_file(self.source, rows, layout_of(rows))
 
     def run_with_crash(self, files: list[list[dict]], start) -> None:
-        """Run on half of the files, lose each query's last commit, and run on with the rest."""
+        """Run on half of the files, lose each query's last commit, and run on with the rest.
+
+        A file without rows comes between the two halves.
+        """
         early, late = pieces(files, 2)
         for rows in early:
             self.add(rows)
@@ -59,6 +66,7 @@ class Rig:
         for commits in Path(self.progress).rglob("commits"):
             for path in commits.glob(f"*{len(early) - 1}*"):
                 path.unlink()
+        append_file(self.source, [], layout_of(early[0]))
         for rows in late:
             self.add(rows)
         await_all(start())
