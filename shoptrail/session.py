@@ -6,8 +6,7 @@ _SETTINGS = {
     "spark.ui.enabled": False,
     # Noting the Python line of every column costs trips to the JVM, and hits have many columns.
     "spark.python.sql.dataFrameDebugging.enabled": False,
-    # Streams that run side by side then share compiled code, and keep it from batch to batch.
-    "spark.sql.artifact.isolation.enabled": False,
+    # Room for the compiled code of several streams, so that it lasts from batch to batch.
     "spark.sql.codegen.cache.maxEntries": 2000,
 }
 
