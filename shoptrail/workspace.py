@@ -12,6 +12,9 @@ from shoptrail.sources.files import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, the shuffles that led to it are of no more use.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
@@ -40,6 +43,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` as a new table in the shared folder, free their shuffles, and read it back.
+
+    Unlike a checkpoint, the table is compressed, and its readers can skip columns.
+    """
+    spark = rows.sparkSession
+    path = path or new_work_folder(spark, "table")
+    with session_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+class Scratch:
+    """Tables that a job needs only inside a ``with`` block, at whose end they are removed."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Location(spark, shared_folder(spark)).new_subfolder()
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._folder.remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`stored`, for a table that doesn't outlive the block."""
+        return stored(rows, self._folder.new_subfolder().path)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session deals a shuffle to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows of one batch for several actions, and free them afterwards."""
@@ -68,11 +105,11 @@ class Sweeps:
     def store(self, rows: DataFrame) -> DataFrame:
         """Write the next state, and remove the one before."""
         folder = self._folder.new_subfolder()
-        rows.write.parquet(folder.path)
+        state = stored(rows, folder.path)
         if self._last:
             self._last.remove()
         self._last = folder
-        return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+        return state
 
 
 @contextmanager
