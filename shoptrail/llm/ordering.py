@@ -1,0 +1,45 @@
+"""Numbering rows in a given order, however many there are."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shoptrail.workspace import Scratch, stored
+
+# Spark's increasing ids hold the row's number within its task in these low bits.
+_ROW_BITS = 33
+
+
+def numbered(
+    rows: DataFrame, order: Sequence[Column | str], name: str, scratch: Scratch | None = None
+) -> DataFrame:
+    """Add ``name``, which counts from 0 along ``order``.
+
+    Ranges of the order are sorted and numbered in parallel, and stored, so that a lost task cannot
+    number them differently. Only the size of each range is collected.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    store = scratch.store if scratch else stored
+    placed = store(ranged.withColumn(name, F.monotonically_increasing_id()))
+    task = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(task).count().collect())
+    starts = accumulate((sizes.get(k, 0) for k in range(max(sizes, default=0))), initial=0)
+    return placed.withColumn(name, longs(list(starts))[task] + F.col(name) % (1 << _ROW_BITS))
+
+
+def range_of(number: Column, sizes: Sequence[int]) -> Column:
+    """Which range the number falls in, if ranges of these sizes follow each other from 0."""
+    starts = longs(list(accumulate(sizes[:-1], initial=0)))
+    steps = F.lit([1 << bit for bit in reversed(range(len(sizes).bit_length()))])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda at, step: F.when(F.get(starts, at + step) <= number, at + step).otherwise(at),
+    )
+
+
+def longs(values: Sequence[int]) -> Column:
+    """A constant array, made in one call to the JVM whatever its length."""
+    return F.from_json(F.lit(str(list(values))), "array<long>")
