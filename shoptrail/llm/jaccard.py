@@ -23,8 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.llm.chunking import chunks
 from shoptrail.llm.corpus import ROW_KEY, keyed
-from shoptrail.llm.rolling import BASE, Entries, HashedWords, chunks, exchange, scrambled
+from shoptrail.llm.rolling import BASE, Entries, HashedWords, exchange, scrambled
 from shoptrail.llm.text import at_least, exact_share, let
 from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.joins import broadcast_if_small, look_up

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.corpus import ROW_KEY, keyed
 from shoptrail.llm.license_templates import PHRASES, TEMPLATES, Template
 from shoptrail.llm.text import ascii_lower, at_least, exact_share, let, matches, window_hashes
-from shoptrail.operators.joins import broadcast_if_small, look_up
+from shoptrail.operators.joins import look_up
 from shoptrail.workspace import Scratch, measure, stored
 
 THRESHOLD = 0.8
@@ -80,7 +80,7 @@ def _words(text: Column) -> Column:
 
 
 def _tokens(text: Column) -> Column:
-    return window_hashes(_words(text), 2)
+    return window_hashes(matches(F.lower(text), _WORD), 2)
 
 
 def _phrase_places(tokens: Column, phrases: Mapping[str, str]) -> Column:
@@ -89,7 +89,9 @@ def _phrase_places(tokens: Column, phrases: Mapping[str, str]) -> Column:
 
         def place(_: Column, at: Column) -> Column:
             stands = F.array(*(F.get(tokens, at + k) for k in range(len(parts)))) == F.lit(parts)
-            return F.when(stands, F.struct(at.cast("long").alias("word"), F.lit(label).alias("label")))
+            return F.when(
+                stands, F.struct(at.cast("long").alias("word"), F.lit(label).alias("label"))
+            )
 
         found = F.array_compact(F.transform(tokens, place))
         return F.when(F.array_contains(tokens, parts[0]), found).otherwise(F.array())

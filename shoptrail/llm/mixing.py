@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.llm.ordering import numbered
 from shoptrail.llm.text import let, words
+from shoptrail.operators.numbering import numbered
 from shoptrail.workspace import Scratch, measure, shuffle_partitions, stored
 
 # Schedules that weigh 1, 2 and 3 in all: the first fades out, the last is stressed towards the end.
@@ -91,7 +91,7 @@ def plan_draws(
 
 
 def training_order(draws: DataFrame, undrawn: bool = False) -> DataFrame:
-    """One row for each draw of :func:`plan_draws`, range-sorted by ``position``, with its ``epoch``.
+    """One row per draw of :func:`plan_draws`, with its ``epoch``, range-sorted by ``position``.
 
     With ``undrawn``, the documents that are never drawn follow at the end, with nulls for both.
     """
@@ -114,7 +114,8 @@ def _words_ahead(queue: Window) -> Column:
 
 def _sources(blocks: DataFrame, schedules: DataFrame) -> DataFrame:
     """Each source's size and ``weights``, and the ``demand`` that has built up at each of them."""
-    given = schedules.groupBy(F.struct("source").alias("queue")).agg(F.max("weights").alias("given"))
+    queue = F.struct("source").alias("queue")
+    given = schedules.groupBy(queue).agg(F.max("weights").alias("given"))
     sizes = blocks.groupBy("queue").agg(F.sum("size").alias("source_size"))
     several = F.array_size("given") > 1
     points = F.when(several, F.col("given")).otherwise(F.array_repeat(F.get("given", 0), 2))

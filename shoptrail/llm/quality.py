@@ -89,7 +89,9 @@ def _verdict(docs: DataFrame, rules: Sequence[Rule], stop_words: Mapping[str, st
     counters = _counters(text, stop_words)
 
     def counted(parts: Column) -> Column:
-        return F.struct(*(count(parts).cast("long").alias(name) for name, count in counters.items()))
+        return F.struct(
+            *(count(parts).cast("long").alias(name) for name, count in counters.items())
+        )
 
     def judged(counts: Column) -> Column:
         measures = {name: counts[name] for name in counters} | {

@@ -104,7 +104,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate(
         "removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
     )
-    return cut.select("doc_id", words(F.col("text")).alias("kept"), removed.alias("n_removed")).select(
+    return cut.select(
+        "doc_id", words(F.col("text")).alias("kept"), removed.alias("n_removed")
+    ).select(
         "doc_id",
         (F.size("kept") + F.col("n_removed")).alias("n_words"),
         "n_removed",

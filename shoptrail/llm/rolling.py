@@ -7,7 +7,6 @@ ordinary rows again after the shuffle, where Spark sorts and counts them and can
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial, reduce
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -16,11 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.llm.chunking import chunks
 from shoptrail.workspace import Scratch, shuffle_partitions
 
-# Text that a task hashes at once. Its arrays take about thirty times as much memory.
-CHUNK_BYTES = 4 * 1024 * 1024
-
 # Odd, so that their powers can be divided out again modulo 2**64.
 BASE, SECOND_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 
@@ -65,15 +62,6 @@ def scrambled(numbers: np.ndarray) -> np.ndarray:
     return pd.util.hash_array(numbers.astype(np.uint64))
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that hold about ``CHUNK_BYTES`` of the column, or one long text."""
-    for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
-        for start, end in pairwise([0, *cuts, batch.num_rows]):
-            yield batch.slice(start, end - start)
-
-
 def exchange(
     texts: DataFrame,
     entries_of: Callable[[pa.RecordBatch], Entries],

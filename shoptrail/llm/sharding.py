@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.ordering import longs, numbered, range_of
 from shoptrail.operators.joins import look_up
+from shoptrail.operators.numbering import longs, numbered
 from shoptrail.workspace import Scratch, stored
 
 SHARDS = 40
@@ -39,16 +39,17 @@ def shard_documents(
     rows than shards, the last shards stay empty.
     """
     group = F.unhex(F.sha2("text", 256)) if group is None else group
-    rows = docs.select(F.struct("*").alias("row"), F.struct(*order).alias("key"), group.alias("group"))
+    rows = docs.select(
+        F.struct("*").alias("row"), F.struct(*order).alias("key"), group.alias("group")
+    )
     rows = numbered(rows, ["key", "group"], "node")
     firsts = rows.groupBy("group").agg(F.min("node").alias("b"), F.count("*").alias("members"))
     firsts = firsts.where(F.isnotnull("group") & (F.col("members") > 1))
     links = look_up(rows.select("group", F.col("node").alias("a")), firsts, ["group"])
 
     placed = rows.join(assign_shards(rows.select("node"), links, shards), "node")
-    return placed.select(F.col("row").dropFields("shard", "slot").alias("row"), "shard", "slot").select(
-        "row.*", "shard", "slot"
-    )
+    placed = placed.withColumn("row", F.col("row").dropFields("shard", "slot"))
+    return placed.select("row.*", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -77,14 +78,14 @@ def assign_shards(
             wishes = _wishes(edges, labels, follow_lower=turn % 2 == 0)
             moves, rooms = _granted(wishes, rooms, scratch)
             if moves is not None:
-                moved = labels.join(moves, "node", "left")
-                labels = scratch.store(moved.select("node", F.coalesce("to", "shard").alias("shard")))
+                shard = F.coalesce("to", "shard").alias("shard")
+                labels = scratch.store(labels.join(moves, "node", "left").select("node", shard))
             idle_rounds = idle_rounds + 1 if moves is None else 0
             if idle_rounds == 2:
                 break
 
         placed = labels.unionByName(_fillers(nodes.join(labels, "node", "anti"), rooms, scratch))
-        slot = F.col("rank") - longs(list(accumulate(capacities, initial=0)))[F.col("shard")]
+        slot = F.col("rank") - longs(accumulate(capacities, initial=0))[F.col("shard")]
         ranked = numbered(placed, ["shard", "node"], "rank", scratch)
         return stored(ranked.select("node", "shard", slot.alias("slot")))
 
@@ -113,6 +114,17 @@ def _even_sizes(total: int, parts: int) -> list[int]:
     return [total // parts + (part < total % parts) for part in range(parts)]
 
 
+def _range_of(number: Column, sizes: Sequence[int]) -> Column:
+    """Which range the number falls in, if ranges of these sizes follow each other from 0."""
+    starts = longs(accumulate(sizes[:-1], initial=0))
+    steps = F.lit([1 << bit for bit in reversed(range(len(sizes).bit_length()))])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda at, step: F.when(F.get(starts, at + step) <= number, at + step).otherwise(at),
+    )
+
+
 def _edges(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each link between two known nodes, once from either end."""
     known = links.where(F.col("a") != F.col("b"))
@@ -124,10 +136,10 @@ def _edges(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def _seeds(edges: DataFrame, shards: int, scratch: Scratch) -> tuple[DataFrame, list[int]]:
     """An even first assignment, in which nodes with the same least neighbour are side by side."""
-    anchored = edges.groupBy("node").agg(F.xxhash64(F.least("node", F.min("neighbour"))).alias("by"))
-    ranked = numbered(anchored, ["by", "node"], "rank", scratch)
+    anchor = F.xxhash64(F.least("node", F.min("neighbour"))).alias("anchor")
+    ranked = numbered(edges.groupBy("node").agg(anchor), ["anchor", "node"], "rank", scratch)
     loads = _even_sizes(ranked.count(), shards)
-    return ranked.select("node", range_of(F.col("rank"), loads).alias("shard")), loads
+    return ranked.select("node", _range_of(F.col("rank"), loads).alias("shard")), loads
 
 
 def _wishes(edges: DataFrame, labels: DataFrame, follow_lower: bool) -> DataFrame:
@@ -152,7 +164,9 @@ def _wishes(edges: DataFrame, labels: DataFrame, follow_lower: bool) -> DataFram
     own, best = F.max(F.when(F.col("is_own"), option)), F.max(F.when(F.col("leads"), option))
     return (
         tallies.groupBy("node")
-        .agg(own.shard.alias("from"), best.shard.alias("to"), (best.votes - own.votes).alias("gain"))
+        .agg(
+            own.shard.alias("from"), best.shard.alias("to"), (best.votes - own.votes).alias("gain")
+        )
         .where(F.col("gain") > 0)
     )
 
@@ -177,4 +191,4 @@ def _granted(
 def _fillers(unlinked: DataFrame, rooms: Sequence[int], scratch: Scratch) -> DataFrame:
     """Deal the nodes, shuffled, into the room that each shard has left."""
     ranked = numbered(unlinked, [F.xxhash64("node"), "node"], "rank", scratch)
-    return ranked.select("node", range_of(F.col("rank"), rooms).alias("shard"))
+    return ranked.select("node", _range_of(F.col("rank"), rooms).alias("shard"))

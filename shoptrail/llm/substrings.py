@@ -59,10 +59,10 @@ def remove_repeated_passages(
             passes,
         )
         intervals = stored(_maximal_intervals(repeats))
-    removed = F.col("removed")
+    text, removed = F.col("text"), F.col("removed")
     return texts.join(intervals, _OWNER, "left").select(
         "doc_id",
-        F.when(removed.isNull(), F.col("text")).otherwise(_cut(F.col("text"), removed)).alias("text"),
+        F.when(removed.isNull(), text).otherwise(_cut(text, removed)).alias("text"),
         F.coalesce(removed, F.array()).alias("removed"),
     )
 
