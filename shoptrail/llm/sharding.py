@@ -7,7 +7,7 @@ the room that is left, and the shards' row counts end up at most one apart.
 Only counts reach the driver: one for each shard, and one for each pair of shards with moves.
 """
 
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -93,23 +93,37 @@ def assign_shards(
 def quotas(demand: Mapping[Route, int], rooms: Sequence[int]) -> tuple[Counter[Route], list[int]]:
     """How many of the wanted moves between each two shards may happen, and the rooms afterwards.
 
-    Moves in opposite directions trade places and need no room. The others use what room there is,
-    including that which other moves leave behind.
+    All moves are granted at first. While a shard overflows, moves are taken back along a chain
+    that leads there from a shard with room. So swaps and rings of moves need no room at all.
     """
-    granted = Counter({(a, b): min(n, demand.get((b, a), 0)) for (a, b), n in demand.items()})
-    rooms = list(rooms)
-    for _ in rooms:
-        before = granted.total()
-        for (source, target), wanted in sorted(demand.items()):
-            more = min(wanted - granted[source, target], rooms[target])
-            granted[source, target] += more
-            rooms[source] += more
-            rooms[target] -= more
-        if granted.total() == before:
-            break
+    granted, rooms = Counter(demand), list(rooms)
+    for (source, target), wanted in demand.items():
+        rooms[source] += wanted
+        rooms[target] -= wanted
+    for shard in range(len(rooms)):
+        while rooms[shard] < 0:
+            origin, chain = _chain_into(shard, granted, rooms)
+            surpluses = (granted[a, b] - granted[b, a] for a, b in chain)
+            refused = min(-rooms[shard], rooms[origin], *surpluses)
+            granted.subtract(dict.fromkeys(chain, refused))
+            rooms[shard] += refused
+            rooms[origin] -= refused
     return +granted, rooms
 
 
+def _chain_into(
+    shard: int, granted: Counter[Route], rooms: Sequence[int]
+) -> tuple[int, list[Route]]:
+    """The nearest shard with room from which net moves lead to an overflowing one, and the way."""
+    chains, queue = {shard: []}, deque([shard])
+    while rooms[target := queue.popleft()] <= 0:
+        for source in range(len(rooms)):
+            if source not in chains and granted[source, target] > granted[target, source]:
+                chains[source] = [(source, target), *chains[target]]
+                queue.append(source)
+    return target, chains[target]
+
+
 def _even_sizes(total: int, parts: int) -> list[int]:
     return [total // parts + (part < total % parts) for part in range(parts)]
 
