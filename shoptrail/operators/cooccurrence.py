@@ -1,17 +1,20 @@
 """Exact counts of items that recur together in groups, however large a group is."""
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import broadcast_if_small, look_up
+from shoptrail.functions.fingerprints import FINGERPRINT
+from shoptrail.operators.joins import broadcast_if_small, look_up, marked_if_small
 from shoptrail.operators.ranking import top_places
 from shoptrail.workspace import materialize
 
 # A group is large from this many items on, and about this many of them travel in one row.
 CHUNK_ITEMS = 48
 
-# An item is hot if it is in more large groups than this, or if its small groups hold more items.
+# An item is hot if it is in more large groups than this.
 LARGE_GROUPS_PER_ITEM = 32
+
+# An item's meetings are spread over one more task for each time that they exceed this number.
 COMPANIONS_PER_ITEM = 1_000_000
 
 
@@ -25,105 +28,126 @@ def recurring_companions(
     """``item``, ``other`` and ``shared``, the number of groups with both, where that is 2 or more.
 
     ``members`` has distinct rows of ``group`` and ``item``. The items of a large group, such as a
-    crawl of the catalogue, are not paired: two items that recur together also meet in a small
-    group, or in the overlap of two large ones. Only hot items, which lie in too many overlaps,
-    go through their groups themselves.
+    crawl of the catalogue, are never paired. Items that are in just the same large groups form a
+    kind, and those groups are counted once for each two kinds.
 
     With ``best``, each item keeps only so many companions, numbered in ``place``: those with the
     most shared groups, and among equals the least.
     """
     sized = materialize(_in_numbered_groups(members))
     is_large = F.col("size") > chunk_items
-    in_many_large = F.count_if(is_large) > large_groups_per_item
-    in_many_small = F.sum(F.when(~is_large, F.col("size"))) > companions_per_item
-    items = sized.groupBy("item").agg(
-        (in_many_large | in_many_small).alias("is_hot"),
-        F.ceil(F.sum("size") / (companions_per_item + 1)).alias("tasks"),
-    )
-    hot_items = broadcast_if_small(items.where("is_hot"))
-
-    pairs = _among_ordinary(look_up(sized, hot_items, ["item"], "left_anti"), chunk_items, best)
-    if not hot_items.isEmpty():
-        pairs = pairs.union(_with_hot(sized, hot_items, chunk_items))
+    small, large = sized.where(~is_large), sized.where(is_large)
+    pairs = _paired(small, small, chunk_items, companions_per_item)
+    if not large.isEmpty():
+        kinds = materialize(_kinds(large))
+        leaders = kinds.where(F.col("item") == F.col("kind")).select(
+            "item", (F.col("groups") > large_groups_per_item).alias("is_hot")
+        )
+        leading = look_up(large.select(F.col("group_no").alias("group"), "item"), leaders, ["item"])
+        leading = materialize(_in_numbered_groups(leading))
+        own_groups = F.sort_array(F.collect_list("group_no")).alias("large")
+        lists = materialize(leading.where("NOT is_hot").groupBy("item").agg(own_groups))
+        between = materialize(
+            _in_overlaps(lists, chunk_items)
+            .union(_with_hot(leading, leaders, chunk_items, companions_per_item))
+            .union(kinds.where(F.col("item") == F.col("kind")).select("item", "kind", "groups"))
+            .toDF("kind", "other_kind", "in_large")
+        )
+        pairs = (
+            _with_large_groups(pairs, kinds, lists, between)
+            .unionByName(_in_large_groups_alone(kinds, between, best))
+            .where(F.col("shared") >= 2)
+            .groupBy("item", "other")
+            .agg(F.max("shared").alias("shared"))
+        )
     recurring = pairs.where(F.col("shared") >= 2)
     return recurring if best is None else top_places(recurring, "shared", "other", best, ["item"])
 
 
-def _among_ordinary(sized: DataFrame, chunk_items: int, best: int | None) -> DataFrame:
-    """Each item's companions are counted inside one task, so that no pair is shuffled."""
-    small = sized.where(F.col("size") <= chunk_items)
-    large = sized.where(F.col("size") > chunk_items)
-    if large.isEmpty():
-        return _meetings(small, small, chunk_items, ["item"]).agg(F.count("*").alias("shared"))
-
-    own_groups = F.sort_array(F.collect_list("group_no"))
-    lists = materialize(large.groupBy("item").agg(own_groups.alias("large")))
-    overlaps = _overlaps(_with_contention(lists, best))
-    places = materialize(small.withColumn("contends", F.lit(True)).unionByName(overlaps))
-    pairs = _meetings(places, places.where("contends"), chunk_items, ["item"]).agg(
-        F.count_if(F.col("group_no") >= 0).alias("in_small"),
-        F.count_if(F.col("group_no") < 0).alias("overlaps"),
+def _kinds(large: DataFrame) -> DataFrame:
+    """Each ``item``, the number of its ``groups``, and its ``kind``: the least item of the same."""
+    marks = large.groupBy("item").agg(
+        F.count("*").alias("groups"),
+        *(F.bit_xor(F.xxhash64(F.lit(half), "group_no")).alias(half) for half in FINGERPRINT),
     )
+    firsts = marks.groupBy(*FINGERPRINT).agg(F.min("item").alias("kind"))
+    return look_up(marks, firsts, FINGERPRINT).select("item", "groups", "kind")
 
-    # n shared large groups make n(n - 1)/2 overlaps. Pairs that met in none ask their lists.
-    lists = broadcast_if_small(lists)
-    pairs = look_up(pairs, lists, ["item"], "left")
-    pairs = look_up(pairs, lists.toDF("other", "other_large"), ["other"], "left")
-    both_lists = "large", "other_large"
-    in_large = (
-        F.when(F.col("overlaps") > 0, F.ceil(F.sqrt(2 * F.col("overlaps"))))
-        .when(F.arrays_overlap(*both_lists), F.size(F.array_intersect(*both_lists)))
-        .otherwise(0)
-    )
-    return pairs.select("item", "other", (F.col("in_small") + in_large).alias("shared"))
-
-
-def _with_contention(lists: DataFrame, best: int | None) -> DataFrame:
-    """Add ``contends``: whether large groups alone can make the item one of another's ``best``.
 
-    Items of exactly the same large groups tie there, and the least wins. So however many such
-    items several crawls have in common, all but the first few are beaten wherever they appear.
-    """
-    if best is None:
-        return lists.withColumn("contends", F.lit(True))
-    position = F.row_number().over(Window.partitionBy("large").orderBy("item"))
-    # One more than ``best``, because an item is no companion of its own.
-    firsts = lists.withColumn("position", position).where(F.col("position") <= best + 1)
-    marked = lists.join(firsts.drop("large"), "item", "left")
-    return marked.withColumn("contends", F.isnotnull("position"))
-
-
-def _overlaps(lists: DataFrame) -> DataFrame:
-    """The items that each two large groups have in common, as groups with negative numbers."""
+def _in_overlaps(lists: DataFrame, chunk_items: int) -> DataFrame:
+    """The pairs that share two or more of their listed groups, found where two groups overlap."""
     members = (
         lists.withColumn("first", F.explode("large"))
         .withColumn("second", F.explode("large"))
         .where(F.col("first") < F.col("second"))
-        .select(F.struct("first", "second").alias("group"), "item", "contends")
+        .select(F.struct("first", "second").alias("group"), "item")
     )
-    numbered = _in_numbered_groups(members, counted=F.when(F.col("contends"), True))
-    return numbered.withColumn("group_no", -1 - F.col("group_no"))
+    overlaps = materialize(_in_numbered_groups(members))
+    # n shared groups make n(n - 1)/2 overlaps.
+    shared = F.ceil(F.sqrt(2 * F.count("*"))).alias("shared")
+    return _meetings(overlaps, overlaps, chunk_items, ["item"]).agg(shared)
 
 
-def _with_hot(sized: DataFrame, hot_items: DataFrame, chunk_items: int) -> DataFrame:
-    """The pairs with a hot item, both ways about. Each is spread over the ``tasks`` it needs."""
-    salt = F.pmod(F.xxhash64("group_no", "chunk"), "tasks")
-    met = _meetings(look_up(sized, hot_items, ["item"]), sized, chunk_items, ["item", salt])
-    pairs = met.agg(F.count("*").alias("shared"))
+def _with_hot(
+    sized: DataFrame, items: DataFrame, chunk_items: int, companions_per_item: int
+) -> DataFrame:
+    """The pairs with a hot item, both ways about. It lies in too many overlaps to go by those."""
+    pairs = _paired(sized.where("is_hot"), sized, chunk_items, companions_per_item)
     forth = F.struct("item", "other")
     back = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
     ways = F.when(F.col("is_hot"), F.array(forth)).otherwise(F.array(forth, back))
-    marked = look_up(pairs, hot_items.withColumnRenamed("item", "other"), ["other"], "left")
+    marked = look_up(pairs, items.withColumnRenamed("item", "other"), ["other"])
     return marked.select(F.inline(ways), "shared")
 
 
-def _in_numbered_groups(members: DataFrame, counted: Column | str = "*") -> DataFrame:
-    """``item``, ``group_no`` and the group's ``size`` in ``counted`` items, if that is above 1."""
-    sizes = members.groupBy("group").agg(F.count(counted).alias("size")).where(F.col("size") > 1)
+def _with_large_groups(
+    pairs: DataFrame, kinds: DataFrame, lists: DataFrame, between: DataFrame
+) -> DataFrame:
+    """Add their large groups to ``pairs``. Kinds that ``between`` lacks share one at most."""
+    listed = look_up(kinds, lists.toDF("kind", "large"), ["kind"], "left")
+    listed = broadcast_if_small(listed.select("item", "kind", "large"))
+    pairs = look_up(pairs, listed, ["item"], "left")
+    pairs = look_up(pairs, listed.toDF("other", "other_kind", "other_large"), ["other"], "left")
+    pairs = pairs.withColumn("in_one", F.arrays_overlap("large", "other_large").cast("int"))
+    pairs = look_up(pairs, marked_if_small(between), ["kind", "other_kind"], "left")
+    shared = F.col("shared") + F.coalesce("in_large", "in_one", F.lit(0))
+    return pairs.select("item", "other", shared.alias("shared"))
+
+
+def _in_large_groups_alone(kinds: DataFrame, between: DataFrame, best: int | None) -> DataFrame:
+    """The pairs that recur in large groups, or those of them that can be among an item's ``best``.
+
+    Items of one kind tie there, and the least wins. One more than ``best`` is offered to each kind,
+    because an item is no companion of its own.
+    """
+
+    def contenders(rows: DataFrame, measure: str, label: str) -> DataFrame:
+        return rows if best is None else top_places(rows, measure, label, best + 1, ["kind"])
+
+    others = contenders(kinds, "groups", "item").select("item", "kind").toDF("other", "other_kind")
+    offers = look_up(between.where(F.col("in_large") >= 2), others, ["other_kind"])
+    pairs = look_up(kinds, contenders(offers, "in_large", "other"), ["kind"])
+    return pairs.where("item <> other").select("item", "other", F.col("in_large").alias("shared"))
+
+
+def _in_numbered_groups(members: DataFrame) -> DataFrame:
+    """``item``, ``group_no`` and the group's ``size``, if that is above 1."""
+    sizes = members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     groups = materialize(sizes.withColumn("group_no", F.monotonically_increasing_id()))
     return look_up(members, groups, ["group"]).drop("group")
 
 
+def _paired(
+    seekers: DataFrame, sized: DataFrame, chunk_items: int, companions_per_item: int
+) -> DataFrame:
+    """Each seeker with every ``other`` item of its groups, and the number of ``shared`` ones."""
+    tasks = F.ceil(F.sum("size") / (companions_per_item + 1)).alias("tasks")
+    busy = broadcast_if_small(seekers.groupBy("item").agg(tasks).where(F.col("tasks") > 1))
+    salt = F.pmod(F.xxhash64("group_no", "chunk"), "tasks")
+    met = _meetings(look_up(seekers, busy, ["item"], "left"), sized, chunk_items, ["item", salt])
+    return met.agg(F.count("*").alias("shared"))
+
+
 def _meetings(
     seekers: DataFrame, sized: DataFrame, chunk_items: int, spread_by: list[Column | str]
 ) -> GroupedData:

@@ -33,7 +33,11 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     Spark cannot foresee the size of an aggregate, so it would start to shuffle the large side of
     the join before it learns that there is no need. Beyond the limit the join shuffles as usual.
     """
-    stored = materialize(table)
+    return marked_if_small(materialize(table), limit_bytes)
+
+
+def marked_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Like :func:`broadcast_if_small`, for a table that is stored or cached already."""
     row_bytes = F.octet_length(F.to_json(F.struct(*table.columns)))
-    size = measure(stored, size=F.sum(row_bytes)).size or 0
-    return F.broadcast(stored) if size <= limit_bytes else stored
+    size = measure(table, size=F.sum(row_bytes)).size or 0
+    return F.broadcast(table) if size <= limit_bytes else table

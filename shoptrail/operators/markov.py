@@ -1,4 +1,9 @@
-"""The chance of ever getting from one state of a Markov chain to another."""
+"""The chance of ever getting from one state of a Markov chain to another.
+
+The expected visits are I + P + P**2 + ... for the matrix P of single steps. Each sweep doubles the
+number of terms, so even walks of a billion steps take thirty sweeps. The matrices are kept as
+square tiles, of which only those with content exist, and are multiplied by joining the tiles.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -6,72 +11,97 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import look_up
+from shoptrail.operators.numbering import numbered
 from shoptrail.workspace import Sweeps, materialize, measure
 
-# A chain of up to this many states is solved with one matrix inverse.
-DIRECT_STATE_LIMIT = 500
+TILE_SIDE = 128
 
-_NEGLIGIBLE_CHANCE = 1e-13
+_NEGLIGIBLE_CHANCE = 1e-17
+_MOST_SWEEPS = 64
+_TILE_KEY = ["is_power", "row", "column"]
+_TILE = "is_power boolean, row long, column long, cells array<double>"
 
 
-def reach_chances(steps: DataFrame, direct_limit: int = DIRECT_STATE_LIMIT) -> DataFrame:
+def reach_chances(steps: DataFrame, side: int = TILE_SIDE) -> DataFrame:
     """``chance`` of ever reaching ``target`` from ``source``; 1 for a state itself.
 
     ``steps`` has the same three columns for a single step. Every walk must end some time, which
     it does where the chances of leaving a state add up to less than 1. Pairs that no walk
-    connects may be missing.
+    connects are missing.
     """
     steps = materialize(steps)
-    states = steps.select(F.explode(F.array("source", "target")).alias("state")).distinct()
-    if states.count() <= direct_limit:
-        return _by_inverse(steps)
-    return _by_walking(steps, states)
-
-
-def _by_inverse(steps: DataFrame) -> DataFrame:
-    rows = steps.select("source", "target", "chance").collect()
-    states = sorted({state for row in rows for state in row[:2]})
-    index = {state: position for position, state in enumerate(states)}
-    one_step = np.zeros((len(states), len(states)))
-    for source, target, chance in rows:
-        one_step[index[source], index[target]] = chance
-
-    expected_visits = np.linalg.inv(np.eye(len(states)) - one_step)
-    chances = expected_visits / np.diag(expected_visits)
-    sources, targets = np.nonzero(chances)
-    names = pa.array(states, pa.string())
-    columns = {
-        "source": names.take(sources),
-        "target": names.take(targets),
-        "chance": chances[sources, targets],
+    names = steps.select(F.explode(F.array("source", "target")).alias("state")).distinct()
+    states = numbered(names, ["state"], "number")
+
+    sweeps = Sweeps(steps.sparkSession)
+    tiles = sweeps.store(_tiled(_first_entries(steps, states), side))
+    for _ in range(_MOST_SWEEPS):
+        if not measure(tiles, powers=F.count_if("is_power")).powers:
+            return _as_chances(tiles, states, side)
+        tiles = sweeps.store(_doubled(tiles, side))
+    raise ValueError("some walks of the chain never end")
+
+
+def _first_entries(steps: DataFrame, states: DataFrame) -> DataFrame:
+    """P and I. Staying in a state reaches nothing new, so P is taken given that a walk moves on."""
+    stays = F.col("source") == F.col("target")
+    loops = steps.where(stays).select("source", F.col("chance").alias("stay"))
+    moves = look_up(steps.where(~stays), loops, ["source"], "left")
+    moves = look_up(moves, states.toDF("source", "i"), ["source"])
+    moves = look_up(moves, states.toDF("target", "j"), ["target"])
+    chance = F.col("chance") / (1 - F.coalesce("stay", F.lit(0.0)))
+    power = moves.select(F.lit(True).alias("is_power"), "i", "j", chance.alias("value"))
+    return power.union(states.select(F.lit(False), "number", "number", F.lit(1.0)))
+
+
+def _tiled(entries: DataFrame, side: int) -> DataFrame:
+    def filled(group: pa.Table) -> pa.Table:
+        cells = np.zeros(side * side)
+        cells[group["place"].to_numpy()] = group["value"].to_numpy()
+        return group.select(_TILE_KEY).slice(0, 1).append_column("cells", pa.array([cells]))
+
+    i, j = F.col("i"), F.col("j")
+    places = {
+        "row": F.floor(i / side), "column": F.floor(j / side), "place": i % side * side + j % side
     }
-    return steps.sparkSession.createDataFrame(pa.table(columns))
+    return entries.withColumns(places).groupBy(_TILE_KEY).applyInArrow(filled, _TILE)
 
 
-def _by_walking(steps: DataFrame, states: DataFrame) -> DataFrame:
-    """Add up walks of growing length that end on their first arrival at the target."""
-    first_steps = steps.withColumnsRenamed({"target": "via", "chance": "step"})
-    reached = states.select(
-        F.col("state").alias("source"),
-        F.col("state").alias("target"),
-        F.lit(1.0).alias("chance"),
-        F.lit(1.0).alias("newest"),
+def _doubled(tiles: DataFrame, side: int) -> DataFrame:
+    """From the power Q and the sum S so far to Q Q and S + Q S."""
+
+    def summed(group: pa.Table) -> pa.Table:
+        total = np.zeros((side, side))
+        for factor, cells in zip(group["factor"], group["cells"]):
+            tile = cells.values.to_numpy().reshape(side, side)
+            if factor.is_valid:
+                tile = factor.values.to_numpy().reshape(side, side) @ tile
+            total += tile
+        return group.select(_TILE_KEY).slice(0, 1).append_column("cells", pa.array([total.ravel()]))
+
+    factors = tiles.where("is_power").select("row", "column", "cells").toDF("row", "via", "factor")
+    products = look_up(factors, tiles.withColumnRenamed("row", "via"), ["via"]).drop("via")
+    return (
+        products.unionByName(tiles.where("NOT is_power"), allowMissingColumns=True)
+        .groupBy(_TILE_KEY)
+        .applyInArrow(summed, _TILE)
+        .where(F.array_max("cells") > _NEGLIGIBLE_CHANCE)
     )
-    sweeps = Sweeps(steps.sparkSession)
-    while True:
-        rest = reached.where(F.col("newest") > 0).withColumnRenamed("source", "via")
-        gain = F.col("step") * F.col("newest")
-        longer = (
-            look_up(rest, first_steps, ["via"])
-            .where(F.col("source") != F.col("target"))
-            .select("source", "target", gain.alias("chance"), gain.alias("newest"))
-        )
-        summed = (
-            reached.withColumn("newest", F.lit(0.0))
-            .unionByName(longer)
-            .groupBy("source", "target")
-            .agg(F.sum("chance").alias("chance"), F.sum("newest").alias("newest"))
+
+
+def _as_chances(tiles: DataFrame, states: DataFrame, side: int) -> DataFrame:
+    """A walk that reaches a state then visits it as often as one that begins there."""
+    place = F.col("place")
+    visits = (
+        tiles.select("row", "column", F.posexplode("cells").alias("place", "visits"))
+        .where(F.col("visits") > 0)
+        .select(
+            (F.col("row") * side + F.floor(place / side)).alias("i"),
+            (F.col("column") * side + place % side).alias("j"),
+            "visits",
         )
-        reached = sweeps.store(summed)
-        if measure(reached, gain=F.max("newest")).gain < _NEGLIGIBLE_CHANCE:
-            return reached.drop("newest")
+    )
+    returns = visits.where(F.col("i") == F.col("j")).select("j", F.col("visits").alias("returns"))
+    targets = look_up(returns, states.toDF("target", "j"), ["j"])
+    named = look_up(look_up(visits, states.toDF("source", "i"), ["i"]), targets, ["j"])
+    return named.select("source", "target", (F.col("visits") / F.col("returns")).alias("chance"))

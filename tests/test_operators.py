@@ -123,11 +123,14 @@ def test_the_best_companions_equal_those_chosen_from_all_pairs(spark, limits):
     assert tuples(found) == sorted(expected)
 
 
-def test_several_crawls_of_a_huge_catalogue_are_never_paired(spark):
-    crawls = spark.range(100_000).select(F.explode(F.lit([0, 1, 2])), "id").toDF("group", "item")
-    members = crawls.union(table(spark, "group int, item bigint", [(3, 500), (3, 600)]))
-    found = recurring_companions(members, best=1).groupBy("other", "shared").count()
-    assert tuples(found) == [(0, 3, 99_997), (1, 3, 1), (500, 4, 1), (600, 4, 1)]
+@pytest.mark.parametrize("count", [3, 33, 200])
+def test_several_crawls_of_a_huge_catalogue_are_never_paired(spark, count):
+    crawls = spark.range(100_000).selectExpr(
+        f"explode(sequence(1, {count})) AS group", "id AS item"
+    )
+    members = crawls.union(table(spark, "group int, item bigint", [(0, 500), (0, 600)]))
+    found = tuples(recurring_companions(members, best=1).groupBy("other", "shared").count())
+    assert found == [(0, count, 99_997), (1, count, 1), (500, count + 1, 1), (600, count + 1, 1)]
 
 
 def test_a_cart_with_the_whole_catalogue_adds_one_to_each_bundle(spark):
@@ -142,15 +145,21 @@ def test_a_cart_with_the_whole_catalogue_adds_one_to_each_bundle(spark):
     assert found == sorted((f"{n}a|{n}b", 2) for n in range(900))
 
 
-def test_large_chains_are_walked_to_the_same_chances(spark):
-    rows = [("a", "b", 0.1), ("b", "a", 0.05), ("b", "b", 0.02), ("b", "c", 0.3), ("d", "a", 1.0)]
-    steps = table(spark, "source string, target string, chance double", rows)
-    solved, walked = (
-        {(a, b): chance for a, b, chance in tuples(reach_chances(steps, limit)) if chance > 1e-15}
-        for limit in (10, 2)
-    )
-    assert solved["b", "a"] == pytest.approx(0.05 / 0.98)
-    assert walked == pytest.approx(solved, abs=1e-12)
+def test_a_large_chain_with_a_sticky_state_equals_the_matrix_inverse(spark):
+    chance, size = random.Random(5), 600
+    one_step = np.zeros((size, size))
+    for source in range(size - 1):
+        one_step[source, chance.sample(range(size), 3)] = [0.5, 0.3, 0.1]
+    one_step[0] *= 1e-6
+    one_step[0, 0] = 1 - 1e-6
+    rows = [(str(a), str(b), one_step[a, b]) for a, b in zip(*np.nonzero(one_step))]
+
+    found = np.zeros((size, size))
+    chances = reach_chances(table(spark, "source string, target string, chance double", rows))
+    for row in dicts(chances):
+        found[int(row["source"]), int(row["target"])] = row["chance"]
+    visits = np.linalg.inv(np.eye(size) - one_step)
+    np.testing.assert_allclose(found, visits / np.diag(visits), atol=1e-12)
 
 
 def visits_in(hits: list[dict], *required: str) -> dict[tuple, list[dict]]:
