@@ -1,12 +1,15 @@
 """Daily visitors per channel, forecast from a weekly trend and a weekday pattern."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
 from shoptrail.functions.hits import present
+from shoptrail.operators.joins import look_up
 from shoptrail.sources.dataset import Dataset
 from shoptrail.workspace import materialize, measure
 
@@ -16,16 +19,19 @@ FIRST_FORECAST_DAY = date(2025, 4, 14)
 _SITE_PATTERN_WEIGHT = 5000
 # The share of the fitted growth that is assumed to go on.
 _TREND_DAMPING = 0.8
+# Days with less than this share of the usual traffic are strays, from wrong clocks or an outage.
+_STRAY_DAY_SHARE = 0.1
 
 
 def visitor_forecast(
-    hits: DataFrame, first_day: date = FIRST_FORECAST_DAY, days: int = 14, weeks: int = 12
+    hits: DataFrame, first_day: date = FIRST_FORECAST_DAY, days: int = 14, memory_weeks: float = 8
 ) -> DataFrame:
     """Each channel's ``forecast`` for ``days`` from ``first_day``, beside its ``actual_visitors``.
 
-    A straight line is fitted to the channel's weekly totals of the last ``weeks`` before
-    ``first_day``, or as many as there are. A week's total is then shared out over its weekdays. All
-    channels are fitted at once from grouped sums, in which days without visitors are simply zero.
+    A channel's visitors are a weekday pattern times a straight line over the weeks. Both are fitted
+    to all days before ``first_day``, with weights that fall with age along a bell curve, to a half
+    after ``memory_weeks``. All channels are fitted at once from grouped sums, in which a channel's
+    days without visitors are simply zero.
     """
     day = F.datediff("visit_date", F.lit(first_day))
     daily = materialize(
@@ -34,48 +40,88 @@ def visitor_forecast(
         .groupBy("channel_grouping", day.alias("day"))
         .agg(F.count_distinct("full_visitor_id").alias("visitors"))
     )
-    recent = daily.where(F.col("day").between(-7 * weeks, -1))
-    weeks = max((measure(recent, days=-F.min("day")).days or 0) // 7, 1)
-    fits = _fit_channels(daily.where(F.col("day") < 0), weeks)
-
-    weekday = F.pmod("day", F.lit(7))
-    week_total = F.col("total") / weeks + _TREND_DAMPING * F.col("slope") * _centred_week(weeks)
-    weekday_share = (
-        F.get("by_weekday", weekday) + _SITE_PATTERN_WEIGHT * F.get("site_shares", weekday)
-    ) / (F.col("total") + _SITE_PATTERN_WEIGHT)
+    history = daily.where(F.col("day") < 0)
+    calendar = materialize(_weighted_days(history, memory_weeks))
+    site = _site_profile(calendar)
+
+    total, week = F.col("total"), _week() - site.centre
+    slope = (F.col("by_week") - site.centre * total) * site.precision
+    level = F.try_divide(total + _TREND_DAMPING * slope * week, F.lit(site.total))
+    usual, site_share = (F.lit(values)[_weekday()] for values in (site.usual, site.shares))
+    own_pattern = F.try_divide(F.get("by_weekday", _weekday()), site_share)
+    pattern = usual * (own_pattern + _SITE_PATTERN_WEIGHT) / (total + _SITE_PATTERN_WEIGHT)
     return (
-        fits.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        _channel_sums(look_up(history, calendar, ["day"]))
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .join(daily, ["channel_grouping", "day"], "left")
         .select(
             "channel_grouping",
             F.date_add(F.lit(first_day), "day").alias("visit_date"),
-            F.greatest(week_total * weekday_share, F.lit(0.0)).alias("forecast"),
+            F.greatest(level * pattern, F.lit(0.0)).alias("forecast"),
             F.coalesce("visitors", F.lit(0)).alias("actual_visitors"),
         )
     )
 
 
-def _centred_week(weeks: int) -> Column:
-    """The week of ``day``, counted from the middle of the training weeks."""
-    return F.floor(F.col("day") / 7) + (weeks + 1) / 2
+class _SiteProfile(NamedTuple):
+    """The weighted visitors in all, the mean of their weeks and one over its variance; and for
+    each weekday its usual visitors and its share of the total."""
 
+    total: float
+    centre: float
+    precision: float
+    usual: list[float]
+    shares: list[float]
 
-def _fit_channels(history: DataFrame, weeks: int) -> DataFrame:
-    visitors = F.when(F.col("day") >= -7 * weeks, F.col("visitors")).otherwise(0)
-    by_weekday = [
-        F.sum(F.when(F.pmod("day", F.lit(7)) == weekday, visitors).otherwise(0))
-        for weekday in range(7)
-    ]
-    shares = F.array(*(F.try_divide(part, F.sum(visitors)) for part in by_weekday))
-    week_variation = weeks * (weeks**2 - 1) / 12 or 1.0
-    return (
-        history.groupBy("channel_grouping")
-        .agg(
-            F.sum(visitors).alias("total"),
-            (F.sum(visitors * _centred_week(weeks)) / week_variation).alias("slope"),
-            F.array(*by_weekday).alias("by_weekday"),
-        )
-        .withColumn("site_shares", history.agg(shares).scalar())
+
+def _week() -> Column:
+    return F.floor(F.col("day") / 7)
+
+
+def _weekday() -> Column:
+    return F.pmod("day", F.lit(7))
+
+
+def _by_weekday(value: Column, total: Callable[[Column], Column] = F.sum) -> Column:
+    return F.array(*(total(F.when(_weekday() == day, value).otherwise(0.0)) for day in range(7)))
+
+
+def _weighted_days(history: DataFrame, memory_weeks: float) -> DataFrame:
+    """Each ``day`` with its ``weight``, and the ``usual`` visitors of the site on its weekday."""
+    days = history.groupBy("day").agg(F.sum("visitors").cast("double").alias("site"))
+    site, recency = F.col("site"), F.pow(0.5, (_week() / memory_weeks) ** 2)
+    busy = measure(days, usual=F.try_divide(F.sum(recency * site**2), F.sum(recency * site))).usual
+    weight = recency * F.least(site / (_STRAY_DAY_SHARE * (busy or 1)), F.lit(1.0))
+    same_weekday = Window.partitionBy(_weekday())
+    usual = F.try_divide(F.sum(weight * site).over(same_weekday), F.sum(weight).over(same_weekday))
+    return days.select("day", weight.alias("weight"), F.coalesce(usual, F.lit(0.0)).alias("usual"))
+
+
+def _site_profile(calendar: DataFrame) -> _SiteProfile:
+    expected = F.col("weight") * F.col("usual")
+    sums = measure(
+        calendar,
+        total=F.sum(expected),
+        weeks=F.sum(expected * _week()),
+        squares=F.sum(expected * _week() ** 2),
+        usual=_by_weekday(F.col("usual"), F.max),
+        parts=_by_weekday(expected),
+    )
+    if not sums.total:
+        return _SiteProfile(0.0, 0.0, 0.0, [0.0] * 7, [0.0] * 7)
+    centre = sums.weeks / sums.total
+    variance = sums.squares / sums.total - centre**2
+    precision = 1 / variance if variance > 1e-6 else 0.0
+    shares = [part / sums.total for part in sums.parts]
+    return _SiteProfile(sums.total, centre, precision, sums.usual, shares)
+
+
+def _channel_sums(history: DataFrame) -> DataFrame:
+    visitors = F.col("weight") * F.col("visitors")
+    return history.groupBy("channel_grouping").agg(
+        F.sum(visitors).alias("total"),
+        F.sum(visitors * _week()).alias("by_week"),
+        _by_weekday(visitors).alias("by_weekday"),
     )
 
 

@@ -188,3 +188,20 @@ def test_departments_are_learned_from_old_products_alone(spark):
     ]
     untrained = departments.predicted_departments(frame(spark, hits[3:]))
     assert tuples(untrained, "predicted_department") == [(None,)] * 3
+
+
+def test_the_forecast_learns_from_weeks_long_past(spark):
+    def forecast(first_week_visitors: int) -> float:
+        hits = [
+            hit(
+                str(n),
+                channel_grouping="Mail",
+                visit_date=FIRST_FORECAST_DAY - timedelta(weeks=week),
+            )
+            for week in range(1, 17)
+            for n in range(first_week_visitors if week == 16 else 10)
+        ]
+        return tuples(forecasts.visitor_forecast(frame(spark, hits)))[0][2]
+
+    assert forecast(10) == pytest.approx(10)
+    assert forecast(5) > 10.01
