@@ -1,6 +1,7 @@
 """Hits as topic messages: one flat JSON object per hit, every value a string."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,17 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": _DAMAGE,
 }
 
+# Spark's parser respells decimals and refuses very long numbers. These patterns find such a bare
+# number as the value of a top-level member, skipping values that are nested up to four deep.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NESTED = reduce(
+    lambda inner, _: rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{inner})*+[\]}}]', range(4), "(?!)"
+)
+_NAME = rf"\s*+[{{,]\s*+{_STRING}\s*+:\s*+"
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_UP_TO_NUMBER = rf"\G((?:{_NAME}(?:{_STRING}|[a-z]++|{_NESTED}))*+{_NAME})({_NUMBER})(?=[\s,}}])"
+_FRAGILE_NUMBER = r'"\s*+:\s*+(?:-0|-?\d++[.eE]|-?\d{100})'
+
 
 def hit_json() -> Column:
     """The JSON text of the hit in the current row. Null is sent as the empty text."""
@@ -67,7 +79,7 @@ def _with_json_object(messages: DataFrame, shape: DataType) -> DataFrame:
     # hash, and comes out in second place only if exactly one value stood before it.
     seal = F.xxhash64("msg_value").cast("string")
     opening, closing = F.lit('{"_pair":['), F.lit('"}]}')
-    sealed = F.concat(opening, message_text(), F.lit(f',{{"{_SEAL}":"'), seal, closing)
+    sealed = F.concat(opening, _with_numbers_quoted(), F.lit(f',{{"{_SEAL}":"'), seal, closing)
     layout = StructType().add("_pair", ArrayType(shape)).add(_DAMAGE, StringType())
     parsed = flatten(messages, F.from_json(sealed, layout, _STRICT_JSON), messages.columns)
 
@@ -77,6 +89,13 @@ def _with_json_object(messages: DataFrame, shape: DataType) -> DataFrame:
     return flatten(parsed, F.struct(wire), messages.columns)
 
 
+def _with_numbers_quoted() -> Column:
+    """The message's text. If the parser would change a bare number, all of them are quoted."""
+    text = message_text()
+    quoted = F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
+    return F.when(text.rlike(_FRAGILE_NUMBER), quoted).otherwise(text)
+
+
 def typed_hits(
     rows: DataFrame, keep: Sequence[str] = (), fields: Sequence[HitField] = HIT_FIELDS
 ) -> DataFrame:

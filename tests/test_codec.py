@@ -195,3 +195,17 @@ def test_a_row_rule_sees_plain_python_values(spark):
     hits = frame(spark, [hit("kept", **wanted), hit("near", visit_id=2**62), hit(visit_id=None)])
     kept = filter_by_rule(hits, lambda row: row == wanted, list(wanted))
     assert tuples(kept, "full_visitor_id") == [("kept",)]
+
+
+def test_bare_numbers_keep_their_spelling_and_harm_no_other_field(spark):
+    numbers = ["9000000000000000001.0", "12345678.5", "1.50", "1e999", "-0", "7" * 1100]
+    others = r'"city": "a\": 1.50,", "x": [{"y": 2.50}, "]"], "z": null'
+    values = [f'{{{others}, "fullVisitorId" : {number}, "pageviews": 3}}' for number in numbers]
+    hits = dicts(decode_hits(frame(spark, list(map(message, values)), ENVELOPE)))
+    found = [(row["full_visitor_id"], row["city"], row["pageviews"]) for row in hits]
+    assert found == [(number, 'a": 1.50,', 3) for number in numbers]
+
+
+def test_quoting_numbers_mends_no_broken_message(spark):
+    broken = ['{"city": 01.5}', '{"city": 1.}', '{"city": 1.5 2}', '{"city": 1.5', '{1.5: "city"}']
+    assert decoded(spark, broken, "city") == [None] * len(broken)
