@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
+from shoptrail.functions.fingerprints import FINGERPRINT, fingerprint
 from shoptrail.functions.hits import present
 from shoptrail.functions.times import DAY, HOUR, MINUTE, SECOND, WEEK, micros, micros_between
 from shoptrail.operators.cleaning import blanks_to_nulls, drop_empty_hits
@@ -51,16 +52,19 @@ def revised_fields(hits: DataFrame, key: Sequence[str] = HIT_KEY) -> DataFrame:
     """For each field outside ``key``, the number of keys whose rows disagree on it.
 
     Deduplicating by ``key`` throws those differences away, so they should lie in visit totals only.
+    Revised keys are found from fingerprints, and only their rows are shuffled whole.
     """
     others = [name for name in HIT_COLUMNS if name not in key]
-    versions = hits.select(*HIT_COLUMNS).distinct()
-    repeated = versions.groupBy(*key).count().where(F.col("count") > 1)
+    high, low = (F.min(half) < F.max(half) for half in FINGERPRINT)
+    fingerprints = hits.select(*key, *fingerprint(others))
+    compared = fingerprints.groupBy(*key).agg((high | low).alias("differs"))
+    revised = broadcast_if_small(compared.where("differs").select(*key))
     disagreements = [
         ((F.min(name) < F.max(name)) | F.count(name).between(1, F.count("*") - 1)).alias(name)
         for name in others
     ]
     return (
-        look_up(versions, repeated, key, "left_semi")
+        look_up(hits, revised, key, "left_semi")
         .groupBy(*key)
         .agg(*disagreements)
         .agg(*(F.count_if(name).alias(name) for name in others))
