@@ -28,11 +28,6 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _thinned(stream, keys).dropDuplicates(list(keys))
 
 
-def recent_first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like :func:`first_arrivals`, but a key is forgotten once the watermark has passed it."""
-    return _thinned(stream, keys).dropDuplicatesWithinWatermark(list(keys))
-
-
 def first_arrivals_by_digest(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like :func:`first_arrivals`, but remembering 32 bytes per key however wide it is."""
     schema = stream.schema

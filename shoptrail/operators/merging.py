@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from shoptrail.functions.hits import any_row, hit_identity
 from shoptrail.functions.times import utc_day
 from shoptrail.operators.dedup import first_per_key
-from shoptrail.operators.joins import look_up
-from shoptrail.schema import HIT_COLUMNS, HIT_KEY
+from shoptrail.operators.joins import look_up, marked_if_small
+from shoptrail.schema import HIT_KEY
 
 # What makes one message newer than another, in order of weight.
 VERSION_COLUMNS = ("msg_time", "msg_partition", "msg_offset")
@@ -20,17 +20,25 @@ _VERSION_TYPE = "struct<msg_time: timestamp, msg_partition: int, msg_offset: big
 
 
 def as_mergeable(hits: DataFrame, origin: str, version: Column | None = None) -> DataFrame:
-    """``hits`` in the layout of a mergeable table. Those without a load time are loaded now."""
+    """``hits`` with the three further columns. Those without a load time are loaded now."""
     loaded_at = F.col("loaded_at") if "loaded_at" in hits.columns else F.current_timestamp()
-    return hits.select(
-        *HIT_COLUMNS,
-        loaded_at.alias("loaded_at"),
-        utc_day("hit_time").alias("hit_day"),
-        F.lit(origin).alias("origin"),
-        (F.lit(None) if version is None else version).cast(_VERSION_TYPE).alias("version"),
+    return hits.withColumns(
+        {
+            "loaded_at": loaded_at,
+            "hit_day": utc_day("hit_time"),
+            "origin": F.lit(origin),
+            "version": (F.lit(None) if version is None else version).cast(_VERSION_TYPE),
+        }
     )
 
 
+def in_layout_of(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with just the columns of ``table``; null in those that they lack."""
+    lacking = [field for field in table.schema if field.name not in rows.columns]
+    filled = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
+    return filled.select(*table.columns)
+
+
 def missing_from(known: DataFrame, rows: DataFrame) -> DataFrame:
     """The ``rows`` whose key no ``known`` row has."""
     known_keys = known.select(hit_identity().alias("_key")).distinct()
@@ -38,10 +46,17 @@ def missing_from(known: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def newer_than(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The newest ``incoming`` row of each key, unless a ``stored`` row is at least as new."""
+    """The newest ``incoming`` row of each key, unless a ``stored`` row is at least as new.
+
+    ``replaces`` tells whether the key is stored already. ``incoming`` is read several times, and
+    only the stored rows with its keys are grouped.
+    """
+    digest = F.xxhash64(hit_identity())
+    wanted = marked_if_small(incoming.select(digest.alias("_digest")))
     newest = first_per_key(incoming, HIT_KEY, [F.desc("version")])
     known = (
         _keyed(stored)
+        .join(wanted, digest == F.col("_digest"), "left_semi")
         .groupBy("_key")
         .agg(
             F.max("version").alias("_stored_version"),
@@ -52,7 +67,7 @@ def newer_than(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         look_up(_keyed(newest), known, ["_key"], "left")
         .where(F.isnull("_stored_version") | (F.col("version") > F.col("_stored_version")))
         .withColumn("origin", F.when(F.col("_in_first_copy"), "updated").otherwise("inserted"))
-        .select(*incoming.columns)
+        .select(*incoming.columns, F.isnotnull("_in_first_copy").alias("replaces"))
     )
 
 

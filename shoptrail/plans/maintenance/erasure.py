@@ -20,7 +20,8 @@ def erase(table: SnapshotTable, requests: DataFrame, audit: SnapshotTable) -> li
     and no visitor ids. It is written first, so a rerun after a failure keeps the true counts.
 
     Replaced files are removed at once if this run wrote them. The library never deletes the files
-    of another run: their folders are returned, and erasure is complete once the owner removes them.
+    of another run, so their folders are returned. The audit's note ``finished`` stays false until
+    the owner has removed them and a further run finds none.
     """
     visitors = broadcast_if_small(requests.where(present(*_VISITOR)).select(*_VISITOR).distinct())
     placement = [table.partition_by] if table.partition_by else []
@@ -34,7 +35,9 @@ def erase(table: SnapshotTable, requests: DataFrame, audit: SnapshotTable) -> li
     if partitions := table.partitions_of(matched):
         table.replace(look_up(table.read(partitions), visitors, _VISITOR, "left_anti"), partitions)
     table.discard_replaced()
-    return table.unused_folders()
+    leftovers = table.unused_folders()
+    audit.note({"finished": not leftovers})
+    return leftovers
 
 
 def _record(audit: SnapshotTable, requests: DataFrame, matched: DataFrame) -> None:
@@ -42,7 +45,8 @@ def _record(audit: SnapshotTable, requests: DataFrame, matched: DataFrame) -> No
         requests = requests.join(audit.read(), "request_id", "left_anti")
     per_visitor = matched.groupBy(*_VISITOR).agg(F.sum("rows").alias("rows"))
     answered = look_up(requests, per_visitor, _VISITOR, "left")
-    audit.append(answered.select("request_id", F.coalesce("rows", F.lit(0)).alias("rows_matched")))
+    proof = answered.select("request_id", F.coalesce("rows", F.lit(0)).alias("rows_matched"))
+    audit.append(proof, {"finished": False})
 
 
 @query(sql="hits_after_erasure")

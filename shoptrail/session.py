@@ -6,6 +6,8 @@ _SETTINGS = {
     "spark.ui.enabled": False,
     # Noting the Python line of every column costs trips to the JVM, and hits have many columns.
     "spark.python.sql.dataFrameDebugging.enabled": False,
+    # Checkpoints are removed once no DataFrame refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": True,
     # Room for the compiled code of several streams, so that it lasts from batch to batch.
     "spark.sql.codegen.cache.maxEntries": 2000,
 }

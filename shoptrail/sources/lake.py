@@ -1,5 +1,6 @@
-"""Append-only lake tables, written by one stream and read in batch or as a stream."""
+"""Lake tables in batch or as a stream, whether a stream appends to them or jobs rewrite them."""
 
+import random
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail.schema import HIT
 from shoptrail.sources.files import Location
+from shoptrail.sources.snapshots import SnapshotTable
 
 # Formats that keep the schema in their own log and refuse to be given one.
 _SELF_DESCRIBING_FORMATS = ("delta", "iceberg")
@@ -32,23 +34,54 @@ class LakeTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows that the table holds now."""
+        rewritten = SnapshotTable(spark, self.path)
+        if rewritten.exists():
+            return self._load(spark.read, [f"{self.path}/{name}" for name in rewritten.folders()])
         return self._load(spark.read, self.path)
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The rows that the table holds now, and then every append."""
+    def read_stream(self, spark: SparkSession, progress_path: str | None = None) -> DataFrame:
+        """The rows that the table holds now, and then every append.
+
+        Of a :class:`SnapshotTable` the stream gets what is published when it starts. Resuming
+        after a rewrite would count rows twice, and is refused if ``progress_path`` is given.
+        """
         reader = spark.readStream
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        rewritten = SnapshotTable(spark, self.path)
+        # A file stream takes one folder or a pattern, so anything else is named by a pattern.
+        if rewritten.exists():
+            folders = rewritten.folders()
+            if progress_path:
+                self._refuse_rewrite(Location(spark, f"{progress_path}/followed"), folders)
+            return self._load(reader, f"{self.path}/{{{','.join(folders) or 'data/none'}}}")
         if Location(spark, self.path).is_file():
-            # A file stream takes a folder or a pattern, so name a lone file by a pattern.
             folder, separator, name = self.path.rpartition("/")
             return self._load(reader, f"{folder}{separator}{{{name}}}")
         return self._load(reader, self.path)
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    def _refuse_rewrite(self, records: Location, folders: list[str]) -> None:
+        """Record the folders that a stream follows, provided that they include the earlier ones."""
+        count = sum(name.endswith(".json") for name in records.names())
+        followed = (records / f"{count}.json").read_json() if count else []
+        if not set(followed) <= set(folders):
+            raise RuntimeError(f"{self.path} has been rewritten; start anew with other progress")
+        if followed != folders:
+            (records / f"{count + 1}.json").create_json(folders)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
         if self.format in _SELF_DESCRIBING_FORMATS:
             return reader.load(path, self.format)
         # Spark puts a column from folder names last. Asking for it there keeps a stream's layout
         # the same when the first such folder appears.
         date_last = StructType(sorted(self.schema, key=lambda field: field.name == DATE_COLUMN))
         return reader.load(path, self.format, date_last).selectExpr(*self.schema.names)
+
+
+def append_files(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Add Parquet files to a plain folder.
+
+    The attempt has a number of its own, or it would also publish what a crashed one left behind.
+    """
+    writer = rows.write.option("mapreduce.job.application.attempt.id", random.getrandbits(31))
+    writer.parquet(path, "append", list(partition_by) or None)

@@ -71,6 +71,10 @@ class SnapshotTable:
         chosen = [folder for label in labels for folder in folders.get(label, ())]
         return self._read_folders(chosen, StructType.fromJson(self._version["schema"]))
 
+    def folders(self) -> list[str]:
+        """The folders that make up the current version, relative to the table's path."""
+        return sorted(f"data/{folder}" for folder in _all_folders(self._current()))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The values, as text, of the partitions that ``rows`` belong in."""
         return [row[0] for row in rows.select(self._label()).distinct().collect()]
@@ -86,22 +90,29 @@ class SnapshotTable:
         partitions: Collection | None = None,
         notes: Mapping[str, Any] | None = None,
         check: Callable[[DataFrame], None] | None = None,
+        into: int | None = None,
     ) -> None:
         """Put ``rows`` in place of the whole table, or of the named partitions only.
 
         Rows for any other partition are added to it. ``check`` gets the written files before
-        readers do, and keeps them from being published by raising an error.
+        readers do, and keeps them from being published by raising an error. If all rows belong in
+        the partition ``into``, they are written in the order that they have.
         """
         folders = self._current()["folders"]
         replaced = folders if partitions is None else _labels(partitions)
         kept = {label: paths for label, paths in folders.items() if label not in replaced}
-        for label, folder in self._write(rows, check).items():
+        for label, folder in self._write(rows, check, into).items():
             kept[label] = [*kept.get(label, ()), folder]
         self._publish(rows.schema, kept, notes)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Add ``rows`` without rewriting any stored file."""
-        self.replace(rows, partitions=())
+        self.replace(rows, (), notes)
+
+    def note(self, notes: Mapping[str, Any]) -> None:
+        """Record ``notes`` without changing any row."""
+        version = self._current()
+        self._publish(StructType.fromJson(version["schema"]), version["folders"], notes)
 
     def discard_replaced(self, keep_versions: int = 0) -> None:
         """Remove the files that this handle has written and since replaced."""
@@ -124,17 +135,20 @@ class SnapshotTable:
         value = F.col(self.partition_by) if self.partition_by else F.lit(None)
         return F.coalesce(value.cast("string"), F.lit(_NULL_LABEL))
 
-    def _write(self, rows: DataFrame, check: Callable[[DataFrame], None] | None) -> dict[str, str]:
+    def _write(
+        self, rows: DataFrame, check: Callable[[DataFrame], None] | None, into: int | None
+    ) -> dict[str, str]:
         if self.partition_by and dict(rows.dtypes)[self.partition_by] not in _PARTITION_TYPES:
             raise TypeError(f"{self.partition_by} must be a date or an integer")
         own = self._data.new_subfolder()
         try:
-            if self.partition_by:
+            if self.partition_by and into is None:
                 # Rebalancing gives small partitions one file each and splits large ones.
                 labelled = rows.withColumn(_LABEL, self._label()).hint("rebalance", _LABEL)
                 labelled.write.partitionBy(_LABEL).parquet(own.path)
             else:
-                rows.write.parquet(f"{own.path}/{_LABEL}={_NULL_LABEL}")
+                (label,) = _labels([into])
+                rows.write.parquet(f"{own.path}/{_LABEL}={label}")
             written = self._folders_of(own.name)
             if check:
                 check(self._read_folders(written.values(), rows.schema))

@@ -9,14 +9,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.catalog import query
 from shoptrail.functions.hits import present
-from shoptrail.functions.times import HOUR, duration_text
-from shoptrail.operators.dedup import first_arrivals, recent_first_arrivals
-from shoptrail.schema import ENVELOPE, HIT_KEY
+from shoptrail.functions.times import DAY, HOUR, micros
+from shoptrail.operators.dedup import first_arrivals, first_per_key
+from shoptrail.schema import ENVELOPE, HIT_KEY, MESSAGE_KEY
 from shoptrail.sources.dataset import Dataset
-from shoptrail.sources.lake import LakeTable
+from shoptrail.sources.files import Location
+from shoptrail.sources.lake import LakeTable, append_files
 from shoptrail.sources.topics import FolderTopic
-from shoptrail.streaming.runner import RunOptions, for_backlog, start_appending
-from shoptrail.workspace import new_work_folder
+from shoptrail.streaming.runner import (
+    RunOptions,
+    for_backlog,
+    refuse_missing_table,
+    start_appending,
+    start_query,
+)
+from shoptrail.workspace import cached, new_work_folder
 
 
 def start_hit_dedup(
@@ -39,16 +46,49 @@ def start_retry_filter(
 ) -> StreamingQuery:
     """Append messages to a table, except byte-equal copies within ``horizon`` of a kept one.
 
-    Only digests of recent payloads are remembered. Messages must arrive in the order of their
-    send times, give or take ``horizon``: Spark counts those further behind as late and drops them.
+    The job has no state but the table, which is laid out by day. A batch is held against the
+    digests of the hours around its own messages, and older ones are never read again. So messages
+    may come in any order without a payload being lost, and a replayed batch adds nothing.
     """
-    payloads = (
-        messages.where(present("msg_value"))
-        .withColumn("_digest", F.unhex(F.sha2("msg_value", 256)))
-        .withWatermark("msg_time", duration_text(horizon))
+    spark = messages.sparkSession
+    sent = F.coalesce(F.unix_micros("msg_time"), F.lit(0))
+    payloads = messages.where(present("msg_value")).withColumns(
+        {
+            "digest": F.unhex(F.sha2("msg_value", 256)),
+            "sent": sent,
+            "day": F.floor(sent / micros(DAY)),
+        }
     )
-    kept = recent_first_arrivals(payloads, ["_digest"]).drop("_digest")
-    return start_appending(kept, table_path, progress_path, options)
+    reader = spark.read.schema(payloads.schema)
+    refuse_missing_table(spark, table_path, progress_path)
+    if not Location(spark, table_path).exists():
+        append_files(reader.parquet(), table_path, "day")
+
+    def kept_around(batch: DataFrame) -> DataFrame:
+        kept = reader.parquet()
+        for day, (start, end) in _spans_by_day(batch, micros(horizon)).items():
+            if (folder := Location(spark, f"{table_path}/day={day}")).exists():
+                of_day = reader.parquet(folder.path)
+                kept = kept.union(of_day.where(F.col("sent").between(start, end)))
+        return kept.select(F.col("digest").alias("kept_digest"), F.col("sent").alias("kept_sent"))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        is_close = F.abs(F.col("sent") - F.col("kept_sent")) < micros(horizon)
+        is_retry = (F.col("digest") == F.col("kept_digest")) & is_close
+        with cached(first_per_key(batch, ["digest"], ["sent", *MESSAGE_KEY])) as firsts:
+            append_files(firsts.join(kept_around(firsts), is_retry, "left_anti"), table_path, "day")
+
+    return start_query(spark, payloads.writeStream.foreachBatch(store), progress_path, options)
+
+
+def _spans_by_day(batch: DataFrame, reach: int) -> dict[int, tuple[int, int]]:
+    """For each day within ``reach`` of a message, the span of send times that matters there."""
+    spans: dict[int, tuple[int, int]] = {}
+    for _, first, last in sorted(batch.groupBy("day").agg(F.min("sent"), F.max("sent")).collect()):
+        start, end = first - reach, last + reach
+        for day in range(start // micros(DAY), end // micros(DAY) + 1):
+            spans[day] = (spans.get(day, (start,))[0], end)
+    return spans
 
 
 def copies_per_payload(sent: DataFrame, kept: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from shoptrail.sources.snapshots import SnapshotTable
 from shoptrail.streaming.runner import RunOptions, refuse_missing_table, start_query
 from shoptrail.workspace import cached
 
+# The batch that wrote a version of a group, and the column by which a table of runs is laid out.
+RUN = "batch_id"
+
 
 @dataclass(frozen=True)
 class Tally:
@@ -59,15 +63,14 @@ class Tally:
         # Without keys even an empty batch gives a row, and its totals are null.
         return groups.where(F.col("_entries") > 0).drop("_entries")
 
-    def merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """The stored groups after ``changes``. All columns but the measures identify a group."""
-        measures = {*self.totals, *self.distinct}
-        both = stored.withColumn("_age", F.lit(1)).unionByName(changes.withColumn("_age", F.lit(0)))
-        merged = both.groupBy(*(name for name in stored.columns if name not in measures)).agg(
-            *(F.min_by(name, "_age").alias(name) for name in self.totals),
+    def merged(self, versions: DataFrame) -> DataFrame:
+        """One row per group from those of each ``RUN``. All other columns identify a group."""
+        columns = versions.drop(RUN).columns
+        merged = versions.groupBy(versions.drop(RUN, *self.totals, *self.distinct).columns).agg(
+            *(F.max_by(name, RUN).alias(name) for name in self.totals),
             *(F.sum(name).alias(name) for name in self.distinct),
         )
-        return merged.select(*stored.columns)
+        return merged.select(*columns)
 
 
 def _member(measure: str | None, value: Column) -> Column:
@@ -92,9 +95,9 @@ class RowCount:
     def changes(self, entries: DataFrame) -> DataFrame:
         return entries.groupBy(*self.keys).agg(F.count("*").alias(self.name))
 
-    def merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        groups = stored.unionByName(changes).groupBy(stored.drop(self.name).columns)
-        return groups.agg(F.sum(self.name).alias(self.name)).select(*stored.columns)
+    def merged(self, versions: DataFrame) -> DataFrame:
+        groups = versions.groupBy(versions.drop(RUN, self.name).columns)
+        return groups.agg(F.sum(self.name).alias(self.name)).select(*versions.drop(RUN).columns)
 
 
 def start_tally(
@@ -106,7 +109,10 @@ def start_tally(
     shape: Callable[[DataFrame], DataFrame] = lambda changes: changes,
     after_batch: Callable[[DataFrame], None] = lambda changes: None,
 ) -> StreamingQuery:
-    """Keep ``tally`` of the stream in ``table``, rewriting only the partitions a batch touches.
+    """Keep ``tally`` of the stream in ``table``.
+
+    A table that is laid out by ``RUN`` gets each batch's changes appended, and is read through
+    ``tally.merged``. In any other, the partitions that a batch touches are rewritten.
 
     ``shape`` turns changed groups into the table's layout, and must derive its partition column
     from their keys. The table records the batch that it includes, so a replay adds nothing.
@@ -114,7 +120,9 @@ def start_tally(
     """
     refuse_missing_table(stream.sparkSession, table.path, progress_path)
     entries = tally.entries(stream)
-    table.create_if_missing(shape(tally.changes(entries)).schema)
+    in_runs = table.partition_by == RUN
+    layout = shape(tally.changes(entries))
+    table.create_if_missing((_of_run(layout, 0) if in_runs else layout).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -122,11 +130,51 @@ def start_tally(
         if included.get("stream_id", stream_id) != stream_id:
             raise RuntimeError(f"{table.path} was filled under other progress than {progress_path}")
         with cached(shape(tally.changes(batch))) as changes:
-            partitions = table.partitions_of(changes)
-            if partitions and batch_id > included.get("batch_id", -1):
+            # Counted in a replay too, because the stream's state only advances as it is read.
+            size = changes.count()
+            if size and batch_id > included.get("batch_id", -1):
                 notes = {"stream_id": stream_id, "batch_id": batch_id}
-                table.replace(tally.merged(table.read(partitions), changes), partitions, notes)
+                if in_runs:
+                    _append_run(table, tally, changes, size, notes)
+                else:
+                    _rewrite_partitions(table, tally, changes, notes)
             after_batch(changes)
 
     writer = entries.writeStream.outputMode("update").foreachBatch(store)
     return start_query(stream.sparkSession, writer, progress_path, options)
+
+
+def _rewrite_partitions(
+    table: SnapshotTable, tally: Tally | RowCount, changes: DataFrame, notes: Mapping[str, Any]
+) -> None:
+    partitions = table.partitions_of(changes) if table.partition_by else None
+    versions = _of_run(table.read(partitions), 0).unionByName(_of_run(changes, 1))
+    table.replace(tally.merged(versions), partitions, notes)
+
+
+def _append_run(
+    table: SnapshotTable,
+    tally: Tally | RowCount,
+    changes: DataFrame,
+    size: int,
+    notes: Mapping[str, Any],
+) -> None:
+    """Store the changes as a run that takes in the latest runs of about its own size.
+
+    Each run is then more than twice as large as the next. So their number, and how often a change
+    is ever written again, grow with the logarithm of the table. Files are sorted by their first
+    column, which lets readers skip by it.
+    """
+    batch_id, runs, absorbed = notes["batch_id"], list(table.notes().get("runs", ())), []
+    while runs and runs[-1]["size"] <= 2 * size:
+        size += runs[-1]["size"]
+        absorbed.append(runs.pop()[RUN])
+    run = table.read(absorbed).unionByName(_of_run(changes, batch_id))
+    if absorbed:
+        run = _of_run(tally.merged(run), batch_id)
+    notes = {**notes, "runs": [*runs, {RUN: batch_id, "size": size}]}
+    table.replace(run.sortWithinPartitions(run.columns[0]), absorbed, notes, into=batch_id)
+
+
+def _of_run(groups: DataFrame, batch_id: int) -> DataFrame:
+    return groups.withColumn(RUN, F.lit(batch_id).cast("long"))

@@ -8,7 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.catalog import query
 from shoptrail.operators.cleaning import COUNTRY_RECODES
-from shoptrail.operators.merging import VERSION_COLUMNS, as_mergeable, newer_than, overwritten
+from shoptrail.operators.merging import (
+    VERSION_COLUMNS,
+    as_mergeable,
+    in_layout_of,
+    newer_than,
+    overwritten,
+)
 from shoptrail.plans.maintenance.backfill import mergeable_copy
 from shoptrail.schema import HIT_COLUMNS
 from shoptrail.sources.dataset import Dataset
@@ -27,18 +33,20 @@ def start_upsert(
 ) -> StreamingQuery:
     """Merge each batch of messages into a table made by ``mergeable_copy``.
 
-    Only the days that a batch changes are rewritten. Every row remembers the message that
-    wrote it, so an older or replayed message changes nothing.
+    New keys are appended, and only the days on which a stored row is replaced are rewritten. Every
+    row remembers the message that wrote it, so an older or replayed message changes nothing.
     """
     hits = accepted_hits(messages, countries, keep=VERSION_COLUMNS)
-    incoming = as_mergeable(hits, "inserted", F.struct(*VERSION_COLUMNS))
+    versioned = as_mergeable(hits, "inserted", F.struct(*VERSION_COLUMNS))
+    incoming = in_layout_of(table.read(()), versioned)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             same_days = table.read(table.partitions_of(batch))
             with cached(newer_than(same_days, batch)) as winners:
-                if days := table.partitions_of(winners):
-                    table.replace(overwritten(table.read(days), winners), days)
+                if not winners.isEmpty():
+                    days = table.partitions_of(winners.where("replaces"))
+                    table.replace(overwritten(table.read(days), winners.drop("replaces")), days)
 
     writer = incoming.writeStream.foreachBatch(merge)
     return start_query(messages.sparkSession, writer, progress_path, options)

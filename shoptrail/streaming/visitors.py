@@ -11,7 +11,7 @@ from shoptrail.schema import Action
 from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.snapshots import SnapshotTable
 from shoptrail.streaming.runner import RunOptions, for_backlog, start_query
-from shoptrail.streaming.tallies import Tally, start_tally
+from shoptrail.streaming.tallies import RUN, Tally, start_tally
 from shoptrail.workspace import cached, new_work_folder
 
 _PROFILE_COLUMNS = (
@@ -27,18 +27,25 @@ _PROFILE_COLUMNS = (
 
 
 def start_visitor_profiles(
-    hits: DataFrame,
-    table_path: str,
-    progress_path: str,
-    buckets: int = 256,
-    options: RunOptions = RunOptions(),
+    hits: DataFrame, table_path: str, progress_path: str, options: RunOptions = RunOptions()
 ) -> StreamingQuery:
     """Upsert the visitors of each batch into a table of profiles, however late their hits are.
 
-    Visitors are hashed into ``buckets``, and a batch rewrites only the buckets that it touches.
-    The number must stay the same for the life of the table.
+    A batch writes only the profiles that it changes. Read the table with :func:`read_profiles`.
     """
-    tally = Tally(
+    table = SnapshotTable(hits.sparkSession, table_path, partition_by=RUN)
+    known = hits.where(present("full_visitor_id", "hit_time"))
+    return start_tally(known, _profile_tally(), table, progress_path, options)
+
+
+def read_profiles(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current profiles that :func:`start_visitor_profiles` keeps."""
+    versions = SnapshotTable(spark, table_path).read()
+    return _profile_tally().merged(versions).select(*_PROFILE_COLUMNS)
+
+
+def _profile_tally() -> Tally:
+    return Tally(
         keys=["full_visitor_id"],
         totals={
             "hits": F.count("*"),
@@ -52,22 +59,6 @@ def start_visitor_profiles(
             "orders": F.when(is_action(Action.PURCHASE), F.col("transaction_id")),
         },
     )
-    # The column's name holds the number, so that opening the table with another one fails.
-    bucket_column = f"bucket_of_{buckets}"
-    bucket = F.pmod(F.xxhash64("full_visitor_id"), F.lit(buckets)).alias(bucket_column)
-    return start_tally(
-        hits.where(present("full_visitor_id", "hit_time")),
-        tally,
-        SnapshotTable(hits.sparkSession, table_path, partition_by=bucket_column),
-        progress_path,
-        options,
-        shape=lambda profiles: profiles.select(*_PROFILE_COLUMNS, bucket),
-    )
-
-
-def read_profiles(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current profiles that :func:`start_visitor_profiles` keeps."""
-    return SnapshotTable(spark, table_path).read().select(*_PROFILE_COLUMNS)
 
 
 def start_visitor_estimates(
@@ -109,8 +100,8 @@ def stream_visitor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored profile per visitor by upserting each batch of hits."""
     lake, work = Dataset(spark, data_dir).lake(), new_work_folder(spark, "profiles")
     hits, options = lake.read_stream(spark), for_backlog(spark, lake.path)
-    path, buckets = f"{work}/profiles", options.state_partitions
-    start_visitor_profiles(hits, path, f"{work}/progress", buckets, options).awaitTermination()
+    path = f"{work}/profiles"
+    start_visitor_profiles(hits, path, f"{work}/progress", options).awaitTermination()
     return read_profiles(spark, path)
 
 

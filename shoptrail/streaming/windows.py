@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from shoptrail.catalog import query
 from shoptrail.functions.hits import is_page_view, present
 from shoptrail.functions.times import DAY, HOUR, duration_text, utc_day, week_start
-from shoptrail.operators.joins import look_up
+from shoptrail.operators.joins import look_up, marked_if_small
 from shoptrail.operators.ranking import top_with_ties
 from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.snapshots import SnapshotTable
@@ -23,7 +23,7 @@ from shoptrail.streaming.runner import (
     start_appending,
     stopped_on_failure,
 )
-from shoptrail.streaming.tallies import RowCount, Tally, start_tally
+from shoptrail.streaming.tallies import RUN, RowCount, Tally, start_tally
 from shoptrail.workspace import new_work_folder
 
 _RANKING = "window_start timestamp, product_name string, product_views bigint, rank int, week date"
@@ -72,25 +72,30 @@ def start_trending_products(
     """Keep the products that rank within ``size`` by page views in every sliding window.
 
     Any late hit may change an old ranking, so the counts of all windows are kept in a table
-    beside the progress. Only the windows that a batch touches are ranked again.
+    beside the progress. A batch appends its own counts, and only its windows are ranked again.
     """
     spark = hits.sparkSession
     window = F.window("hit_time", duration_text(length), duration_text(step))
     views = hits.where(is_page_view() & present("hit_time", "product_name"))
     tally = RowCount(["window", "product_name"], "product_views")
-    counts = SnapshotTable(spark, f"{progress_path}/counts", partition_by="week")
+    counts = SnapshotTable(spark, f"{progress_path}/counts", partition_by=RUN)
     rankings = SnapshotTable(spark, table_path, partition_by="week")
     rankings.create_if_missing(StructType.fromDDL(_RANKING))
 
     def rank_again(changes: DataFrame) -> None:
         weeks = rankings.partitions_of(changes)
-        changed = changes.select("window_start").distinct()
-        contenders = look_up(counts.read(weeks), changed, ["window_start"], "left_semi")
+        changed = marked_if_small(changes.select("window_start").distinct())
+        days = [row.day for row in changes.select("day").distinct().collect()]
+        nearby = counts.read().where(F.col("day").isin(days))
+        contenders = tally.merged(look_up(nearby, changed, ["window_start"], "left_semi"))
         unchanged = look_up(rankings.read(weeks), changed, ["window_start"], "left_anti")
         ranked = top_with_ties(contenders, "product_views", size, ["window_start"])
-        rankings.replace(unchanged.unionByName(ranked), weeks)
+        rankings.replace(unchanged.unionByName(ranked.drop("day")), weeks)
+
+    def shape(changes: DataFrame) -> DataFrame:
+        by_start = _by_window_start(changes, "window_start")
+        return by_start.select(F.unix_date(utc_day("window_start")).alias("day"), "*")
 
-    shape = partial(_by_window_start, name="window_start")
     windowed = views.select(window.alias("window"), "product_name")
     return start_tally(windowed, tally, counts, progress_path, options, shape, rank_again)
 
