@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.catalog import all_queries
 from shoptrail.operators.cleaning import COUNTRY_RECODES, recode_by_rules
+from shoptrail.operators.exports import Exports
 from shoptrail.plans.maintenance.backfill import backfill, mergeable_copy
 from shoptrail.plans.maintenance.cleanup import RECODED_COLUMNS, write_cleaned
 from shoptrail.plans.maintenance.compaction import TARGET_FILE_BYTES, compact
@@ -17,6 +18,7 @@ from shoptrail.plans.reports.traffic import TOP_SIZE
 from shoptrail.plans.transport.publishing import publish_exports, publish_hits
 from shoptrail.schema import ERASURE_REQUEST, HIT_COLUMNS, RECODE_RULE, REJECTED_MESSAGE, STORED_HIT
 from shoptrail.session import session_builder
+from shoptrail.sources.console import print_rows
 from shoptrail.sources.csv_files import read_export_files
 from shoptrail.sources.lake import LakeTable
 from shoptrail.sources.snapshots import SnapshotTable
@@ -33,7 +35,7 @@ from shoptrail.streaming.upsert import start_upsert
 Parser = argparse.ArgumentParser
 Arguments = argparse.Namespace
 
-_SHOWN_ROWS = 50
+_PREVIEW_ROWS = 50
 _FOLLOWERS = {
     "first-hits": dedup.start_hit_dedup,
     "hourly-traffic": windows.start_hourly_traffic,
@@ -139,6 +141,11 @@ def build_parser() -> Parser:
 def _exports_arguments(parser: Parser) -> None:
     parser.add_argument("--exports", required=True, help="CSV file, folder or pattern")
     parser.add_argument("--exports-charset", default="UTF-8", help="charset of the CSV files")
+    parser.add_argument(
+        "--one-line-records",
+        action="store_true",
+        help="no cell holds a line break, so large files can be split among tasks",
+    )
 
 
 def _topic_arguments(parser: Parser) -> None:
@@ -196,8 +203,8 @@ def _start_position(text: str) -> StartPosition:
     return {int(partition): int(offset) for partition, offset in map(_pair, text.split(","))}
 
 
-def _exports(spark: SparkSession, args: Arguments) -> DataFrame:
-    return read_export_files(spark, args.exports, args.exports_charset)
+def _exports(spark: SparkSession, args: Arguments) -> Exports:
+    return read_export_files(spark, args.exports, args.exports_charset, not args.one_line_records)
 
 
 def _topic(args: Arguments) -> Topic:
@@ -224,12 +231,14 @@ def _options(args: Arguments) -> RunOptions:
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Publish CSV exports to the topic."""
-    publish_exports(_exports(spark, args), _topic(args), args.charset)
+    sent = publish_exports(_exports(spark, args), _topic(args), args.charset)
+    print(f"Sent {sent} messages to {args.topic}.")
 
 
 def _republish(spark: SparkSession, args: Arguments) -> None:
     """Replay the hits of a lake table to the topic."""
-    publish_hits(_stored_hits(spark, args), _topic(args))
+    sent = publish_hits(_stored_hits(spark, args), _topic(args))
+    print(f"Sent {sent} messages to {args.topic}.")
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
@@ -266,7 +275,7 @@ def _reports(spark: SparkSession, args: Arguments) -> None:
 
 def _follow(spark: SparkSession, args: Arguments) -> None:
     """Keep a derived table current from a lake table."""
-    hits = _lake(args).read_stream(spark)
+    hits = _lake(args).read_stream(spark, args.progress)
     started = _FOLLOWERS[args.job](hits, args.target, args.progress, options=_options(args))
     await_all(started if isinstance(started, list) else [started])
 
@@ -282,7 +291,7 @@ def _chain(spark: SparkSession, args: Arguments) -> None:
     """Publish, ingest and report in one go."""
     options = RunOptions(state_partitions=args.state_partitions)
     reports = run_chain(_exports(spark, args), _topic(args), args.folder, args.top, options)
-    reports.dashboard().orderBy("report", "place").show(_SHOWN_ROWS, truncate=False)
+    print_rows(reports.dashboard().orderBy("report", "place"))
 
 
 def _clean(spark: SparkSession, args: Arguments) -> None:
@@ -327,7 +336,8 @@ def _erase(spark: SparkSession, args: Arguments) -> None:
     requests = spark.read.schema(ERASURE_REQUEST).parquet(args.requests)
     table, audit = SnapshotTable(spark, args.target), SnapshotTable(spark, args.audit)
     if leftovers := erase(table, requests, audit):
-        print("To complete the erasure, remove these replaced folders:", *leftovers, sep="\n")
+        advice = "The erasure is unfinished. Remove these replaced folders, and run it again:"
+        raise SystemExit("\n".join([advice, *leftovers]))
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -336,4 +346,4 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(_SHOWN_ROWS, truncate=False)
+        result.show(_PREVIEW_ROWS, truncate=False)

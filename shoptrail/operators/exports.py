@@ -1,10 +1,10 @@
 """CSV export records, each read by the header of its own file.
 
-The input has one row per record: ``file_id``, ``line_no`` and ``line_text``. Records of one file
-may lie in any number of tasks; only its header has to reach them all.
+Records of one file may lie in any number of tasks; only its header has to reach them all.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,30 @@ from shoptrail.operators.joins import FILE_LIST_LIMIT_BYTES, broadcast_if_small,
 from shoptrail.schema import WIRE_NAMES
 
 
+@dataclass(frozen=True)
+class Exports:
+    """``headers`` has each ``file_id`` with its ``header_names``. ``records`` has a ``file_id``,
+    a ``line_no`` that rises through the file, and the ``cells``.
+
+    If the headers are among the records too, ``header_no`` tells where each stands.
+    """
+
+    headers: DataFrame
+    records: DataFrame
+
+    @classmethod
+    def of_lines(cls, lines: DataFrame) -> "Exports":
+        """From one row per record or header: ``file_id``, ``line_no`` and ``line_text``."""
+        cells = F.struct(csv_cells(F.col("line_text")).alias("cells"))
+        filled = lines.where(F.col("line_text") != "")
+        return cls(file_headers(lines), flatten(filled, cells, ["file_id", "line_no"]))
+
+    def records_with(self, **of_header: Column) -> DataFrame:
+        """The records with further columns, each computed once from their file's header."""
+        headers = self.headers.withColumns(of_header).drop("header_names", "header_text")
+        return lines_under_headers(self.records, headers)
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: ``header_no``, ``header_text`` and its cells, ``header_names``."""
     first = lines.groupBy("file_id").agg(F.min(F.struct("line_no", "line_text")).alias("first"))
@@ -30,43 +54,33 @@ def file_headers(lines: DataFrame) -> DataFrame:
 def lines_under_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Every line but the headers themselves, each with the columns of its file's header row."""
     joined = look_up(lines, broadcast_if_small(headers, FILE_LIST_LIMIT_BYTES), ["file_id"])
-    return joined.where(F.col("line_no") > F.col("header_no"))
+    return joined.where("line_no > header_no") if "header_no" in headers.columns else joined
 
 
-def encode_records(lines: DataFrame, charset: str = "UTF-8") -> DataFrame:
+def encode_records(exports: Exports, charset: str = "UTF-8") -> DataFrame:
     """One ``msg_value`` per record: a JSON object from header names to cells, left as they are."""
     names = F.array_distinct("header_names")
-    headers = file_headers(lines).select(
-        "file_id", "header_no", names.alias("names"), F.transform(names, _position).alias("places")
-    )
+    records = exports.records_with(names=names, places=F.transform(names, _position))
     texts = F.transform("places", lambda place: F.coalesce(F.get("cells", place), F.lit("")))
     message = F.to_json(F.map_from_arrays("names", texts))
-    return _records(lines, headers).select(encoded(message, charset).alias("msg_value"))
+    return records.select(encoded(message, charset).alias("msg_value"))
 
 
-def record_texts(lines: DataFrame) -> DataFrame:
+def record_texts(exports: Exports) -> DataFrame:
     """``file_id``, ``line_no`` and ``wire``, a struct of each record's cells by wire name."""
-    places = F.transform(F.lit(list(WIRE_NAMES)), _position)
-    headers = file_headers(lines).select("file_id", "header_no", places.alias("places"))
+    records = exports.records_with(places=F.transform(F.lit(list(WIRE_NAMES)), _position))
     texts = [F.expr(f"get(cells, places[{n}])").alias(name) for n, name in enumerate(WIRE_NAMES)]
-    wire = F.struct(*texts).alias("wire")
-    return flatten(_records(lines, headers), F.struct(wire), ["file_id", "line_no"])
+    return flatten(records, F.struct(F.struct(*texts).alias("wire")), ["file_id", "line_no"])
 
 
-def record_cells(lines: DataFrame) -> DataFrame:
+def record_cells(exports: Exports) -> DataFrame:
     """The records as a table of text with a column per wire name; a missing cell is empty."""
-    return nulls_to_blanks(record_texts(lines).select("wire.*"))
+    return nulls_to_blanks(record_texts(exports).select("wire.*"))
 
 
-def decode_records(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def decode_records(exports: Exports, keep: Sequence[str] = ()) -> DataFrame:
     """One typed hit per record, the same that its message would decode to."""
-    return typed_hits(record_texts(lines), keep)
-
-
-def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    records = lines_under_headers(lines, headers).where(F.col("line_text") != "")
-    cells = csv_cells(F.col("line_text")).alias("cells")
-    return flatten(records, F.struct(cells), records.columns)
+    return typed_hits(record_texts(exports), keep)
 
 
 def _position(name: Column) -> Column:

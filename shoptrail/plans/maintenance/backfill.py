@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.catalog import query
-from shoptrail.operators.cleaning import COUNTRY_RECODES, drop_empty_hits, recode
+from shoptrail.operators.cleaning import COUNTRY_RECODES, drop_empty_hits, enrich
 from shoptrail.operators.dedup import first_per_key
-from shoptrail.operators.exports import decode_records
-from shoptrail.operators.merging import as_mergeable, missing_from
+from shoptrail.operators.exports import Exports, decode_records
+from shoptrail.operators.merging import as_mergeable, in_layout_of, missing_from
 from shoptrail.schema import HIT_COLUMNS, HIT_KEY
 from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.snapshots import WRITE_IN_PARALLEL, SnapshotTable
@@ -25,7 +25,7 @@ def mergeable_copy(hits: DataFrame, path: str) -> SnapshotTable:
 
 
 def backfill(
-    table: SnapshotTable, lines: DataFrame, countries: Mapping[str, str | None] = COUNTRY_RECODES
+    table: SnapshotTable, exports: Exports, countries: Mapping[str, str | None] = COUNTRY_RECODES
 ) -> None:
     """Insert the first exported record of every hit key that ``table`` lacks.
 
@@ -33,8 +33,9 @@ def backfill(
     appear at once. A second run finds nothing missing.
     """
     position = ["file_id", "line_no"]
-    hits = recode(drop_empty_hits(decode_records(lines, keep=position)), "country", countries)
-    exported = materialize(as_mergeable(first_per_key(hits, HIT_KEY, position), "inserted"))
+    hits = enrich(drop_empty_hits(decode_records(exports, keep=position)), countries)
+    firsts = as_mergeable(first_per_key(hits, HIT_KEY, position), "inserted")
+    exported = materialize(in_layout_of(table.read(()), firsts))
     table.append(missing_from(table.read(table.partitions_of(exported)), exported))
 
 
@@ -43,5 +44,5 @@ def backfill_exports_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the CSV exports into a copy of the lake table, inserting only the hits it lacks."""
     data = Dataset(spark, data_dir)
     table = mergeable_copy(data.hits(), new_work_folder(spark, "backfilled"))
-    backfill(table, data.export_lines(spread=True))
+    backfill(table, data.exports())
     return table.read().select(*HIT_COLUMNS, "origin")

@@ -5,31 +5,31 @@ from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
 from shoptrail.operators.codec import decode_hits, encode_hits, message_text, with_wire_texts
-from shoptrail.operators.exports import encode_records
+from shoptrail.operators.exports import Exports, encode_records
 from shoptrail.schema import HIT_FIELDS
 from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.topics import FolderTopic, Topic
 from shoptrail.workspace import new_work_folder
 
 
-def publish_exports(lines: DataFrame, topic: Topic, charset: str = "UTF-8") -> None:
-    """Send each CSV record as one keyless JSON message, with its cells untouched.
+def publish_exports(exports: Exports, topic: Topic, charset: str = "UTF-8") -> int:
+    """Send each CSV record as one keyless JSON message, with its cells untouched, and count them.
 
     No record is ever skipped: a failed send, or a cell that ``charset`` cannot hold, fails the job.
     """
-    topic.publish(encode_records(lines, charset))
+    return topic.publish(encode_records(exports, charset))
 
 
-def publish_hits(hits: DataFrame, topic: Topic) -> None:
-    """Send each hit in the wire format, from which a consumer can rebuild it exactly."""
-    topic.publish(encode_hits(hits))
+def publish_hits(hits: DataFrame, topic: Topic) -> int:
+    """Send each hit in the wire format, from which a consumer can rebuild it, and count them."""
+    return topic.publish(encode_hits(hits))
 
 
 @query(sql="published_cells")
 def publish_csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the CSV exports to a new topic, and show each message with its fields as text."""
     topic = FolderTopic(new_work_folder(spark, "topic"))
-    publish_exports(Dataset(spark, data_dir).export_lines(spread=True), topic)
+    publish_exports(Dataset(spark, data_dir).exports(), topic)
     texts = [
         F.coalesce(f"wire.{field.wire_name}", F.lit("")).alias(field.name) for field in HIT_FIELDS
     ]

@@ -1,92 +1,58 @@
-"""CSV export files as a table of records, read in parallel even if cells hold line breaks."""
+"""CSV export files, read by Spark's CSV reader but each under its own header."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import FILE_LIST_LIMIT_BYTES, broadcast_if_small, look_up
-from shoptrail.operators.sequences import with_running_totals
-from shoptrail.workspace import materialize
+from shoptrail.operators.exports import Exports, file_headers
+from shoptrail.workspace import measure, stored
 
-_SPLIT = ("file_id", "split")
+LONGEST_CELL_CHARS = 1_000_000
 
 
-def read_export_files(spark: SparkSession, path: str, charset: str = "UTF-8") -> DataFrame:
-    """One row per record of the files at ``path``: ``file_id``, ``line_no`` and ``line_text``.
+def read_export_files(
+    spark: SparkSession,
+    path: str,
+    charset: str = "UTF-8",
+    multi_line: bool = True,
+    longest_cell: int = LONGEST_CELL_CHARS,
+) -> Exports:
+    """The headers and records of the files at ``path``, whose paths serve as ``file_id``.
 
-    ``file_id`` is the file's path and ``line_no`` the line on which the record begins. Spark's own
-    CSV reader applies one header to all files, and reads each file in a single task once cells
-    may span lines. Here files are split like any text, and a line continues the record before it
-    if an odd number of quotes precede it. Only the lines of such records are shuffled.
-    ``charset`` must agree with ASCII on line endings.
-    """
-    text = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.decode(F.col("value").cast("binary"), charset).alias("line_text"),
-    )
-    lines = _numbered_lines(text)
-    is_whole = F.col("begins") & F.col("ends")
-    whole = lines.where(is_whole).select("file_id", "line_no", "line_text")
-    records = whole.unionByName(_join_fragments(lines.where(~is_whole)))
-    return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+    Cells are read by position, so headers may differ from file to file. A quote inside a bare cell
+    is ordinary text. A cell of more than ``longest_cell`` characters, which is what a quote that
+    is never closed leads to, fails the job. ``charset`` must agree with ASCII on line endings.
 
-
-def _numbered_lines(text: DataFrame) -> DataFrame:
-    """Add each line's ``line_no`` in its file, and whether it ``begins`` and ``ends`` a record.
-
-    Every task counts lines and quotes as it reads. One row per split then says by how much those
-    counts must be shifted to run from the start of the file.
+    Cells may hold line breaks, and so each file is read by one task. If they hold none, turn
+    ``multi_line`` off, and large files are split.
     """
-    counted = materialize(
-        text.withColumn("quotes", F.regexp_count("line_text", F.lit('"')))
-        .withColumn("task_quotes", _sum_of_earlier_rows_in_task("quotes"))
-        .withColumn("task_lines", F.monotonically_increasing_id())
-    )
-    splits = counted.groupBy(*_SPLIT).agg(
-        F.count("*").alias("lines"),
-        F.sum("quotes").alias("quotes"),
-        F.min("task_lines").alias("task_lines"),
-        F.min("task_quotes").alias("task_quotes"),
+    headers = stored(_headers(spark, path, charset))
+    width = measure(headers, widest=F.max(F.size("header_names"))).widest or 1
+    cells = spark.read.csv(
+        path,
+        ", ".join(f"cell_{place} string" for place in range(width)),
+        header=True,
+        encoding=charset,
+        escape='"',
+        multiLine=multi_line,
+        maxCharsPerColumn=longest_cell,
     )
-    so_far = Window.partitionBy("file_id").orderBy("split")
-    shifts = [
-        (F.sum(name).over(so_far) - F.col(name) - F.col(f"task_{name}")).alias(f"{name}_shift")
-        for name in ("lines", "quotes")
-    ]
-    by_split = broadcast_if_small(splits.select(*_SPLIT, *shifts), FILE_LIST_LIMIT_BYTES)
-    quotes_before = F.col("task_quotes") + F.col("quotes_shift")
-    return look_up(counted, by_split, _SPLIT).select(
-        *text.columns,
-        (F.col("task_lines") + F.col("lines_shift") + 1).alias("line_no"),
-        (quotes_before % 2 == 0).alias("begins"),
-        ((quotes_before + F.col("quotes")) % 2 == 0).alias("ends"),
+    records = cells.select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line_no"),
+        F.array(*cells.columns[:width]).alias("cells"),
     )
-
-
-def _sum_of_earlier_rows_in_task(amount: str) -> Column:
-    @F.arrow_udf("long")
-    def sums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        total = 0
-        for batch in batches:
-            amounts = batch.to_numpy().astype("int64")
-            yield pa.array(total + amounts.cumsum() - amounts)
-            total += amounts.sum()
-
-    return sums.asNondeterministic()(amount)
-
-
-def _join_fragments(fragments: DataFrame) -> DataFrame:
-    amounts = {"records": F.col("ends").cast("int")}
-    numbered = with_running_totals(fragments, ["file_id"], F.col("split"), ["line_no"], amounts)
-    in_order = F.array_sort(F.collect_list(F.struct("line_no", "line_text")))
-    return (
-        numbered.groupBy("file_id", "records_before")
-        .agg(
-            F.min("line_no").alias("line_no"),
-            F.array_join(in_order["line_text"], "\n").alias("line_text"),
+    return Exports(headers, records)
+
+
+def _headers(spark: SparkSession, path: str, charset: str) -> DataFrame:
+    """The cells of the first line of each file that is not empty."""
+    lines = (
+        spark.read.text(path)
+        .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
+        .select(
+            F.col("_metadata.file_path").alias("file_id"),
+            F.monotonically_increasing_id().alias("line_no"),
+            F.decode(F.col("value").cast("binary"), charset).alias("line_text"),
         )
-        .drop("records_before")
     )
+    return file_headers(lines).select("file_id", "header_names")

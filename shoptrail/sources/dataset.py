@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shoptrail import schema
+from shoptrail.operators.exports import Exports
 from shoptrail.sources.files import Location
 from shoptrail.sources.lake import LakeTable
 from shoptrail.sources.topics import FolderTopic
@@ -37,6 +38,10 @@ class Dataset:
         """The records of the CSV exports."""
         return self._read("export_lines", schema.EXPORT_LINE, spread)
 
+    def exports(self) -> Exports:
+        """The CSV exports, cut into cells."""
+        return Exports.of_lines(self.export_lines(spread=True))
+
     def erasure_requests(self) -> DataFrame:
         """Requests to delete a visitor's data."""
         return self._read("erasure_requests", schema.ERASURE_REQUEST)

@@ -4,17 +4,21 @@ Both kinds deliver rows in the :data:`~shoptrail.schema.ENVELOPE` layout, so job
 """
 
 import json
+import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import chain
+from functools import reduce
+from itertools import pairwise
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.operators.numbering import longs, numbered
 from shoptrail.schema import ENVELOPE
 from shoptrail.sources.files import Location
-from shoptrail.sources.lake import LakeTable
+from shoptrail.sources.lake import LakeTable, append_files
+from shoptrail.workspace import Scratch
 
 DEFAULT_TOPIC = "sessions"
 
@@ -58,10 +62,13 @@ class KafkaTopic:
         reader = spark.readStream.format("kafka").options(**self.reader_options(start))
         return from_kafka_layout(reader.load())
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send each ``msg_value``. A send that the brokers don't confirm fails the job."""
-        writer = messages.select(F.col("msg_value").alias("value")).write.format("kafka")
+    def publish(self, messages: DataFrame) -> int:
+        """Send each ``msg_value``, and count them. A send that isn't confirmed fails the job."""
+        receipt = Observation()
+        values = messages.select(F.col("msg_value").alias("value"))
+        writer = values.observe(receipt, F.count("*").alias("sent")).write.format("kafka")
         writer.options(**self._connection(), topic=self.name).save()
+        return receipt.get["sent"]
 
     def reader_options(self, start: StartPosition) -> dict[str, str]:
         """The options of Spark's Kafka source for reading from ``start``."""
@@ -89,7 +96,8 @@ def from_kafka_layout(records: DataFrame) -> DataFrame:
 class FolderTopic:
     """A topic kept as Parquet files of envelopes, with one publisher at a time.
 
-    ``min_tasks`` spreads a log of few files over more cores before it is parsed.
+    ``min_tasks`` spreads a log of few files over more cores before it is parsed. Each publish
+    notes the log's end offsets in the folder ``<path>-offsets``.
     """
 
     path: str
@@ -115,36 +123,56 @@ class FolderTopic:
             saved.create_json(list(self._start_offsets(spark, start).items()))
         messages = self._log.read_stream(spark)
         if offsets := saved.read_json():
-            by_partition = F.create_map(*map(F.lit, chain.from_iterable(offsets)))
-            first = F.try_element_at(by_partition, F.col("msg_partition"))
-            messages = messages.where(F.coalesce(F.col("msg_offset") >= first, F.lit(True)))
+            messages = messages.where(from_offsets(dict(offsets)))
         return self._spread(messages)
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append each ``msg_value``, without a shuffle. Offsets rise but leave gaps."""
-        next_free = max(self.end_offsets(messages.sparkSession).values(), default=0)
-        envelopes = messages.select(
-            (F.monotonically_increasing_id() + next_free).alias("msg_offset"),
-            (F.spark_partition_id() % self.partitions).alias("msg_partition"),
-            F.lit(self.name).alias("topic"),
-            F.current_timestamp().alias("msg_time"),
-            F.lit(_SENDER_CLOCK).alias("msg_time_type"),
-            F.lit(None).cast("binary").alias("msg_key"),
-            "msg_value",
-        )
-        self.mirror(envelopes)
+    def publish(self, messages: DataFrame) -> int:
+        """Deal each ``msg_value`` to the partitions in turn, without a shuffle, and count them."""
+        spark = messages.sparkSession
+        ends = dict.fromkeys(range(self.partitions), 0) | self.end_offsets(spark)
+        first_turn = sum(ends.values()) % self.partitions
+        partition = ((F.col("number") + first_turn) % self.partitions).cast("int")
+        next_free = longs(ends[number] for number in range(self.partitions))[partition]
+        with Scratch(spark) as scratch:
+            queue = numbered(messages.select("msg_value"), (), "number", scratch)
+            envelopes = queue.select(
+                (next_free + F.expr(f"number DIV {self.partitions}")).alias("msg_offset"),
+                partition.alias("msg_partition"),
+                F.lit(self.name).alias("topic"),
+                F.current_timestamp().alias("msg_time"),
+                F.lit(_SENDER_CLOCK).alias("msg_time_type"),
+                F.lit(None).cast("binary").alias("msg_key"),
+                "msg_value",
+            )
+            self.mirror(envelopes)
+            sent = queue.count()
+        for turn in range(self.partitions):
+            ends[(first_turn + turn) % self.partitions] += len(range(turn, sent, self.partitions))
+        if not (note := self._noted_ends(spark)).exists():
+            note.create_json([entry for entry in ends.items() if entry[1]])
+        return sent
 
     def mirror(self, envelopes: DataFrame) -> None:
         """Append messages that have their positions already, as those of another topic do."""
-        envelopes.select(*ENVELOPE.names).write.mode("append").parquet(self.path)
+        append_files(envelopes.select(*ENVELOPE.names), self.path)
 
     def end_offsets(self, spark: SparkSession) -> dict[int, int]:
-        """For each partition, the offset after its last message."""
+        """For each partition, the offset after its last message.
+
+        The log is scanned only if something else than a publish has changed it last.
+        """
         if not Location(spark, self.path).exists():
             return {}
+        if (note := self._noted_ends(spark)).exists():
+            return dict(note.read_json())
         ends = self._log.read(spark).groupBy("msg_partition").agg(F.max("msg_offset") + 1)
         return dict(ends.collect())
 
+    def _noted_ends(self, spark: SparkSession) -> Location:
+        """A note is named after the size of the log, so it lapses when the log changes."""
+        log = Location(spark, self.path)
+        return Location(spark, f"{log.path}-offsets/{log.size_in_bytes()}.json")
+
     def _start_offsets(self, spark: SparkSession, start: StartPosition) -> Mapping[int, int]:
         if not isinstance(start, str):
             return start
@@ -162,4 +190,17 @@ class FolderTopic:
         return messages.repartition(self.min_tasks, "msg_partition", "msg_offset")
 
 
+def from_offsets(firsts: Mapping[int, int]) -> Column:
+    """Whether a message is at or after its partition's offset. Parquet can skip by this form."""
+    partition, offset = F.col("msg_partition"), F.col("msg_offset")
+    tests = [(partition == number) & (offset >= first) for number, first in firsts.items()]
+    # Unlike NOT IN, ranges let the statistics of a file rule out the other partitions.
+    tests += [partition < min(firsts), partition > max(firsts)]
+    tests += [partition.between(a + 1, b - 1) for a, b in pairwise(sorted(firsts)) if b > a + 1]
+    # Joined in a balanced tree, because a chain of thousands would overflow the planner's stack.
+    while len(tests) > 1:
+        tests = [reduce(operator.or_, tests[at : at + 2]) for at in range(0, len(tests), 2)]
+    return tests[0]
+
+
 Topic = KafkaTopic | FolderTopic

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.catalog import query
+from shoptrail.operators.exports import Exports
 from shoptrail.operators.joins import look_up
 from shoptrail.plans.reports.traffic import TOP_SIZE
 from shoptrail.plans.transport.publishing import publish_exports
@@ -20,20 +21,20 @@ _WITHOUT_PAUSE = "0 seconds"
 
 
 def run_chain(
-    lines: DataFrame,
+    exports: Exports,
     topic: Topic,
     folder: str,
     top_size: int = TOP_SIZE,
     options: RunOptions = RunOptions(),
 ) -> LiveReports:
-    """Publish the export ``lines``, ingest the topic, and report while ingest appends.
+    """Publish the ``exports``, ingest the topic, and report while ingest appends.
 
     The lake table, the reports and each stage's progress go below ``folder``. A later run with the
     same folder publishes only files that are new. Unless ``options`` keep the streams running,
     they stop once the reports include every message.
     """
-    spark = lines.sparkSession
-    _publish_new_files(lines, topic, SnapshotTable(spark, f"{folder}/progress/publish"))
+    spark = exports.records.sparkSession
+    _publish_new_files(exports, topic, SnapshotTable(spark, f"{folder}/progress/publish"))
 
     ingest = IngestJob(topic, f"{folder}/hits", f"{folder}/progress/ingest")
     reports = LiveReports(
@@ -51,12 +52,13 @@ def run_chain(
     return reports
 
 
-def _publish_new_files(lines: DataFrame, topic: Topic, published: SnapshotTable) -> None:
+def _publish_new_files(exports: Exports, topic: Topic, published: SnapshotTable) -> None:
     """A crash between sending and noting sends those files again, as a producer's retry would."""
     if published.exists():
-        lines = look_up(lines, published.read(), ["file_id"], "left_anti")
-    publish_exports(lines, topic)
-    published.append(lines.select("file_id").distinct())
+        new_files = look_up(exports.headers, published.read(), ["file_id"], "left_anti")
+        exports = replace(exports, headers=new_files)
+    publish_exports(exports, topic)
+    published.append(exports.headers.select("file_id"))
 
 
 @query(sql="dashboard_of_exports")
@@ -65,4 +67,4 @@ def exports_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), new_work_folder(spark, "chain")
     options = for_backlog(spark, data.path("export_lines"))
     topic = FolderTopic(f"{work}/topic")
-    return run_chain(data.export_lines(spread=True), topic, work, options=options).dashboard()
+    return run_chain(data.exports(), topic, work, options=options).dashboard()

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.catalog import query
 from shoptrail.functions.hits import is_page_view, viewer
 from shoptrail.plans.reports import traffic
+from shoptrail.sources.console import print_rows
 from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.lake import LakeTable
 from shoptrail.sources.snapshots import SnapshotTable
@@ -23,7 +24,6 @@ from shoptrail.workspace import new_work_folder
 
 REPORT_NAMES = ("totals", "channels", "top_views", "top_viewers")
 
-_CONSOLE_ROWS = 100
 _console_lock = threading.Lock()
 
 
@@ -116,12 +116,12 @@ class LiveReports:
         return traffic.dashboard(*map(self.current, REPORT_NAMES))
 
     def _start_report(self, name: str, options: RunOptions) -> StreamingQuery:
-        report = self._reports[name]
+        report, progress_path = self._reports[name], f"{self._progress_path}/{name}"
         return start_tally(
-            self._lake.read_stream(self._spark).where(report.counts_hit),
+            self._lake.read_stream(self._spark, progress_path).where(report.counts_hit),
             report.tally,
             self._counts[name],
-            f"{self._progress_path}/{name}",
+            progress_path,
             options,
             after_batch=lambda _: self._publish(name),
         )
@@ -132,7 +132,7 @@ class LiveReports:
         if self._console:
             with _console_lock:
                 print(f"Report: {name}")
-                self.current(name).show(_CONSOLE_ROWS, truncate=False)
+                print_rows(self.current(name))
 
 
 def caught_up_reports(

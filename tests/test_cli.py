@@ -1,5 +1,6 @@
 """The commands, one after another as an operator would run them on a made-up export."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -37,8 +38,9 @@ def stored(spark, tmp_path):
     return rows
 
 
-def test_publish_ingest_and_report(spark, run, stored, tmp_path):
+def test_publish_ingest_and_report(spark, run, stored, tmp_path, capsys):
     run("publish --exports @march.csv --topic-folder @topic")
+    assert capsys.readouterr().out == "Sent 4 messages to sessions.\n"
     run(
         "ingest --topic-folder @topic --table @lake --progress @ingest --dedup "
         "--countries Alnad=Aland --quarantine @rejected"
@@ -53,11 +55,10 @@ def test_publish_ingest_and_report(spark, run, stored, tmp_path):
     assert FolderTopic(f"{tmp_path}/replay").read(spark).count() == 2
 
 
-def test_upkeep_of_an_ingested_table(run, stored, tmp_path, capsys):
+def test_upkeep_of_an_ingested_table(run, stored, tmp_path):
     run("publish --exports @march.csv --topic-folder @topic")
     run("ingest --topic-folder @topic --table @lake --progress @ingest")
-    (tmp_path / "older.csv").write_text("fullVisitorId,visitId\n8,1\n9,1\n")
-    append_file(tmp_path / "asked", [{"request_id": 1, "full_visitor_id": "007"}], ERASURE_REQUEST)
+    (tmp_path / "older.csv").write_text("fullVisitorId,visitId,timeOnSite\n8,1,\n9,1,90\n")
 
     run("clean --table @lake --target @clean --countries Alnad=Aland")
     assert stored("clean", "country") == [(None,), ("Aland",), ("Aland",)]
@@ -68,12 +69,32 @@ def test_upkeep_of_an_ingested_table(run, stored, tmp_path, capsys):
     run("upsert --table @lake --target @merged --topic-folder @topic --progress @upsert")
     origins = stored("merged", "full_visitor_id", "origin")
     assert origins == [("007", "updated"), ("8", "updated"), ("9", "inserted")]
+    assert stored("merged", "time_on_site_minute") == [(None,), (None,), (1.5,)]
+
 
+def test_reports_follow_a_table_through_compaction_and_erasure(run, stored, tmp_path):
+    append_file(tmp_path / "asked", [{"request_id": 1, "full_visitor_id": "007"}], ERASURE_REQUEST)
+    report = "reports --table @compacted --only totals --output @out --state-partitions 1"
+    erase = "erase --target @compacted --requests @asked --audit @audit"
+    run("publish --exports @march.csv --topic-folder @topic")
+    run("ingest --topic-folder @topic --table @lake --progress @ingest")
     run("compact --table @lake --target @compacted")
-    run("erase --target @compacted --requests @asked --audit @audit")
+    run(f"{report} --progress @before")
+    assert stored("out/totals") == [(3, 2)]
+
+    with pytest.raises(SystemExit, match="unfinished") as failure:
+        run(erase)
     assert stored("compacted", "full_visitor_id") == [("8",)]
+    with pytest.raises(RuntimeError, match="rewritten"):
+        run(f"{report} --progress @before")
+    run(f"{report} --progress @after")
+    assert stored("out/totals") == [(1, 1)]
+
+    (leftover,) = failure.value.code.splitlines()[1:]
+    assert leftover.endswith("part=2025-03-03")
+    shutil.rmtree(leftover)
+    run(erase)
     assert stored("audit") == [(1, 2)]
-    assert "part=2025-03-03" in capsys.readouterr().out
 
 
 def test_derived_tables_follow_the_lake_and_the_topic(spark, run, stored, tmp_path):
@@ -103,6 +124,15 @@ def test_the_chain_prints_its_reports(run, stored, capsys):
     assert "top_viewers" in capsys.readouterr().out
 
 
+def test_the_chain_prints_every_channel(run, tmp_path, capsys):
+    lines = ["fullVisitorId,channelGrouping", *(f"{n},channel {n}" for n in range(150))]
+    (tmp_path / "many.csv").write_text("\n".join(lines))
+    run("chain --exports @many.csv --topic-folder @topic --folder @chain --state-partitions 1")
+    printed = capsys.readouterr().out
+    assert printed.count('"channel ') == 150
+    assert '"totals"\t"unique_visitors"\t150' in printed
+
+
 def test_named_queries_are_listed_and_run(spark, run, small_shop, tmp_path, capsys):
     run("list")
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())

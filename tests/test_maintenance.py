@@ -42,7 +42,7 @@ def test_a_backfill_rewrites_no_file_and_adds_nothing_the_second_time(shop, tmp_
     stored_files = set(mergeable_copy(shop.hits(), str(tmp_path)).read().inputFiles())
     for _ in range(2):
         table = mergeable_copy(shop.hits(), str(tmp_path))
-        backfill(table, shop.export_lines())
+        backfill(table, shop.exports())
     assert stored_files < set(table.read().inputFiles())
     assert_equals_sql(table.read(), load_sql("backfilled_hits"), shop.folder)
 
@@ -90,6 +90,7 @@ def test_erasure_leaves_no_erased_row_in_any_file(spark, shop, tmp_path):
     matched = [ids.count("7"), ids.count("7"), 0, 0, ids.count(""), 0]
     assert audit.read().columns == ["request_id", "rows_matched"]
     assert tuples(audit.read()) == list(enumerate(matched))
+    assert audit.notes()["finished"]
 
 
 def test_a_rerun_of_erasure_keeps_the_proof_and_names_old_files(spark, shop, tmp_path, monkeypatch):
@@ -110,6 +111,7 @@ def test_a_rerun_of_erasure_keeps_the_proof_and_names_old_files(spark, shop, tmp
     table, audit = tables()
     (leftover,) = erase(table, shop.erasure_requests(), audit)
     assert visitors_in_files(spark, Path(leftover)) == {"7"}
+    assert not audit.notes()["finished"]
     assert table.read().inputFiles() == untouched
     assert tuples(audit.read())[:3] == [(0, 1), (1, 1), (2, 0)]
 

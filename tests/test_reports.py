@@ -4,9 +4,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoptrail.plans.reports import traffic
+from shoptrail.plans.steps.connectors import sink_console
+from shoptrail.plans.steps.counts import sort_desc
 from shoptrail.sources.lake import LakeTable
 from shoptrail.sources.snapshots import SnapshotTable
-from shoptrail.streaming.reports import LiveReports
+from shoptrail.streaming.reports import LiveReports, live_console_updates
 from shoptrail.streaming.runner import RunOptions
 from tests.samples import append_file, at, dicts, frame, hit, pieces, tuples
 
@@ -82,6 +84,20 @@ def test_every_batch_is_printed_and_published(spark, tmp_path, capsys):
     assert tuples(SnapshotTable(spark, f"{tmp_path}/out/top_views").read()) == [(3, "Mug", 1)]
 
 
+@pytest.mark.parametrize("job", [sink_console, live_console_updates])
+def test_a_long_report_is_printed_whole_and_in_order(spark, tmp_path, capsys, job):
+    channels = [f"channel {n:03d}" for n in range(150)]
+    append_file(tmp_path / "lake_hits.parquet", [hit(channel_grouping=name) for name in channels])
+    job(spark, str(tmp_path))
+    printed = [line for line in capsys.readouterr().out.splitlines() if line.startswith('"channel')]
+    assert printed == [f'"{name}"\t1' for name in reversed(channels)]
+
+
+def test_products_are_sorted_from_the_most_viewed(spark, tmp_path):
+    append_file(tmp_path / "lake_hits.parquet", [hit(product_name=name) for name in "abbbccdddd"])
+    assert [row["product_name"] for row in dicts(sort_desc(spark, str(tmp_path)))] == list("dbca")
+
+
 def test_one_failing_report_stops_them_all(spark, tmp_path):
     append_file(tmp_path / "lake", [hit()])
     (tmp_path / "out/channels").mkdir(parents=True)

@@ -1,5 +1,6 @@
 """CSV files and topics."""
 
+import csv
 import json
 import random
 
@@ -8,19 +9,19 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from shoptrail.functions.text import csv_cells
+from shoptrail.operators.exports import Exports, encode_records
+from shoptrail.plans.quality.messages import offset_gaps
 from shoptrail.plans.transport.publishing import publish_exports
 from shoptrail.schema import ENVELOPE
 from shoptrail.sources.csv_files import read_export_files
-from shoptrail.sources.topics import FolderTopic, KafkaTopic, from_kafka_layout
+from shoptrail.sources.lake import LakeTable
+from shoptrail.sources.topics import FolderTopic, KafkaTopic, from_kafka_layout, from_offsets
 from shoptrail.workspace import session_settings
-from tests.samples import NOON, csv_record, dicts, message, table, tuples
+from tests.samples import NOON, csv_record, dicts, frame, message, table, tuples
 
 LINES = "file_id bigint, line_no bigint, line_text string"
 MANY_SPLITS = {"spark.sql.files.maxPartitionBytes": 40}
-FILES_IN_ONE_TASK = {
-    "spark.sql.files.maxPartitionNum": 1,
-    "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
-}
+FILES_IN_ONE_TASK = {"spark.sql.files.maxPartitionNum": 1}
 
 
 def tricky_records(count: int, seed: int) -> list[list[str]]:
@@ -42,33 +43,69 @@ def test_cells_are_split_as_the_csv_module_joined_them(spark):
     assert [row[0] for row in lines.select(csv_cells(lines.line_text)).collect()] == records
 
 
+def objects_in(spark, folder, **choices) -> list[list[tuple]]:
+    sent = encode_records(read_export_files(spark, str(folder), **choices))
+    return sorted(list(json.loads(value).items()) for (value,) in tuples(sent))
+
+
+def objects_by_the_csv_module(folder) -> list[list[tuple]]:
+    found = []
+    for path in folder.iterdir():
+        with path.open(encoding="utf-8-sig") as file:
+            records = csv.DictReader(file, restval="")
+            found += [[cell for cell in record.items() if cell[0]] for record in records]
+    return sorted(found)
+
+
 @pytest.mark.parametrize("reading", [MANY_SPLITS, FILES_IN_ONE_TASK])
-def test_records_survive_being_cut_across_splits_and_batches(spark, tmp_path, reading):
-    expected = []
-    for name, ending in [("a.csv", "\r\n"), ("b.csv", "\n")]:
-        texts = [csv_record(record) for record in tricky_records(60, seed=len(ending))]
-        (tmp_path / name).write_bytes("".join(text + ending for text in texts).encode())
-        line_no = 1
-        for text in texts:
-            expected.append((name, line_no, text))
-            line_no += text.count("\n") + 1
+def test_files_are_read_by_their_own_headers_and_line_endings(spark, tmp_path, reading):
+    for header, ending in [("a,b,c,d", "\r\n"), ("\ufeffd,x,a", "\n")]:
+        lines = [header, *map(csv_record, tricky_records(60, seed=len(ending)))]
+        text = "".join(f"{line}\n" for line in lines).replace("\r", "")
+        (tmp_path / f"{len(ending)}.csv").write_text(text, encoding="utf-8", newline=ending)
+    (tmp_path / "header.csv").write_text("only,a,header\n")
+    (tmp_path / "empty.csv").touch()
 
     with session_settings(spark, reading):
-        found = tuples(read_export_files(spark, str(tmp_path)))
-    assert [(path.rpartition("/")[2], *rest) for path, *rest in found] == expected
+        assert objects_in(spark, tmp_path) == objects_by_the_csv_module(tmp_path)
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize("strays", [{2}, {2, 700}])
+def test_stray_quotes_lose_no_record(spark, tmp_path, strays, multi_line):
+    lines = [f'{n},15" sleeve,x' if n in strays else f'{n},"a, b",' for n in range(1000)]
+    (tmp_path / "a.csv").write_text("\n".join(["id,name,rest", *lines]))
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        found = objects_in(spark, tmp_path, multi_line=multi_line)
+    assert len(found) == 1000
+    assert found == objects_by_the_csv_module(tmp_path)
+
+
+def test_a_quote_that_is_never_closed_fails_the_job(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('name\n"open\n' + "more\n" * 100)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_export_files(spark, str(tmp_path), longest_cell=100).records.collect()
+
+
+def test_files_are_read_without_python_or_a_copy(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("city\nPort\n")
+    read_export_files(spark, str(tmp_path)).records.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan csv" in plan
+    assert not any(node in plan for node in ["Python", "ExistingRDD", "Exchange"])
 
 
 def test_export_files_may_have_another_charset(spark, tmp_path):
-    (tmp_path / "old.csv").write_bytes("city\nMálaga\n".encode("latin-1"))
-    records = read_export_files(spark, str(tmp_path), "ISO-8859-1")
-    assert tuples(records, "line_no", "line_text") == [(1, "city"), (2, "Málaga")]
+    (tmp_path / "old.csv").write_bytes("población\nMálaga\n".encode("latin-1"))
+    assert objects_in(spark, tmp_path, charset="ISO-8859-1") == [[("población", "Málaga")]]
 
 
 @pytest.mark.parametrize("charset", ["UTF-8", "UTF-16BE"])
 def test_published_messages_hold_the_cells_as_they_are(spark, tmp_path, charset):
     topic = FolderTopic(str(tmp_path), "exports")
     lines = export(spark, "id,mood,id", '1," ""é"", \\",007', "", "2", "3,None,4,surplus")
-    publish_exports(lines, topic, charset)
+    assert publish_exports(Exports.of_lines(lines), topic, charset) == 3
 
     sent = dicts(topic.read(spark))
     assert {(row["topic"], row["msg_key"]) for row in sent} == {("exports", None)}
@@ -83,7 +120,7 @@ def test_published_messages_hold_the_cells_as_they_are(spark, tmp_path, charset)
 def test_a_failed_send_fails_the_job_and_publishes_nothing(spark, tmp_path):
     topic = FolderTopic(str(tmp_path))
     with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED_CHARACTER_CODING"):
-        publish_exports(export(spark, "city", "Port", "東京"), topic, "US-ASCII")
+        publish_exports(Exports.of_lines(export(spark, "city", "Port", "東京")), topic, "US-ASCII")
     assert topic.read(spark).count() == 0
 
 
@@ -97,6 +134,32 @@ def test_later_messages_get_higher_offsets(spark, tmp_path):
     assert log == sorted(log, key=lambda row: (row[0], row[2]))
 
 
+def test_publishing_leaves_no_gaps_and_never_scans_the_log(spark, tmp_path, monkeypatch):
+    topic = FolderTopic(f"{tmp_path}/topic", partitions=3)
+    with monkeypatch.context() as patch:
+        patch.delattr(LakeTable, "read")
+        for count in (200, 0, 1, 7):
+            messages = table(spark, "msg_value binary", [(b"{}",)] * count).repartition(4)
+            assert topic.publish(messages) == count
+        assert topic.end_offsets(spark) == {0: 70, 1: 69, 2: 69}
+
+    audit = tuples(offset_gaps(topic.read(spark)), "messages", "last_offset", "missing_offsets")
+    assert audit == [(69, 68, 0), (69, 68, 0), (70, 69, 0)]
+    topic.mirror(frame(spark, [message("{}", offset=99)], ENVELOPE))
+    assert topic.end_offsets(spark) == {0: 100, 1: 69, 2: 69}
+
+
+def test_start_offsets_reach_the_scan(spark, tmp_path, capsys):
+    topic = FolderTopic(str(tmp_path))
+    topic.mirror(frame(spark, [message("{}", n % 2, n // 2) for n in range(10)], ENVELOPE))
+    started = topic.read(spark).where(from_offsets({1: 1, 3: 2}))
+
+    positions = tuples(started, "msg_partition", "msg_offset")
+    assert positions == [(0, 0), (0, 1), (1, 1), (2, 0), (2, 1), (4, 0), (4, 1)]
+    started.explain("formatted")
+    assert "GreaterThanOrEqual(msg_offset,2)" in capsys.readouterr().out
+
+
 def test_kafka_options_carry_the_start_position():
     topic = KafkaTopic("broker:9092", min_tasks=64, client_options={"security.protocol": "SSL"})
     assert topic.reader_options({0: 5, 1: 0}) == {

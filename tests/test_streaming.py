@@ -6,10 +6,12 @@ from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoptrail.catalog import load_sql
+from shoptrail.operators.exports import Exports
 from shoptrail.plans.maintenance.backfill import mergeable_copy
 from shoptrail.schema import ENVELOPE, EXPORT_LINE, HIT_COLUMNS, HIT_KEY, STORED_HIT
 from shoptrail.sources.dataset import Dataset
@@ -205,7 +207,8 @@ def test_the_chain_takes_up_only_new_files_when_run_again(spark, rig, awkward_sh
     lines = samples.awkward_exports()
     for known in ([line for line in lines if line["file_id"] < 3], lines):
         topic = FolderTopic(str(rig.source))
-        reports = run_chain(frame(spark, known, EXPORT_LINE), topic, rig.out, options=OPTIONS)
+        exports = Exports.of_lines(frame(spark, known, EXPORT_LINE))
+        reports = run_chain(exports, topic, rig.out, options=OPTIONS)
     assert_equals_sql(reports.dashboard(), load_sql("dashboard_of_exports"), awkward_shop)
 
 
@@ -244,7 +247,23 @@ def test_retries_are_dropped_and_old_payloads_forgotten(spark, rig):
     retried = [time for value, time in kept if value == b"retried"]
     assert len(retried) == 2
     assert all(later - earlier >= timedelta(hours=1) for earlier, later in pairwise(retried))
-    assert rig.state().count() == 4
+
+    # A batch of the next week gets by without what was kept so far.
+    for path in Path(rig.out).rglob("*.parquet"):
+        path.write_bytes(b"unreadable")
+    rig.add([message("retried", 999, sent=at(days=7))])
+    await_all([dedup.start_retry_filter(rig.messages(), rig.out, rig.progress)])
+
+
+def test_no_payload_is_lost_when_partitions_come_one_after_another(spark, rig):
+    files = [
+        [message(f"{partition} {n}", n, partition, at(hours=3 * n)) for n in range(10)]
+        for partition in range(4)
+    ]
+    files[3].append(message("0 4", 10, 3, at(hours=11) + TICK))
+    rig.follow(files, dedup.start_retry_filter)
+    kept = tuples(LakeTable(rig.out, ENVELOPE).read(spark), "msg_value")
+    assert len(kept) == len(set(kept)) == 40
 
 
 def test_the_named_retry_query_accounts_for_every_payload(spark, awkward_shop):
@@ -370,14 +389,50 @@ def test_rows_lost_to_the_watermark_are_logged(spark, rig, caplog):
 
 
 def test_profiles_count_nothing_twice(spark, rig, hit_files, awkward_shop):
-    rig.follow(hit_files[::-1], visitors.start_visitor_profiles, buckets=4)
+    rig.follow(hit_files[::-1], visitors.start_visitor_profiles)
     profiles = visitors.read_profiles(spark, rig.out)
     assert_equals_sql(profiles, load_sql("visitor_profiles"), awkward_shop)
 
 
+def rows_written(folder: Path, run) -> int:
+    before = set(folder.rglob("part-*.parquet"))
+    await_all([run()])
+    return sum(
+        pq.read_metadata(path).num_rows for path in set(folder.rglob("part-*.parquet")) - before
+    )
+
+
+@pytest.mark.parametrize(
+    ("start_job", "most_rows"),
+    [(visitors.start_visitor_profiles, 1), (windows.start_trending_products, 4 + 4 * 5)],
+)
+def test_a_small_batch_writes_little_to_a_large_tally(rig, tmp_path, start_job, most_rows):
+    def run():
+        return start_job(rig.hits(), rig.out, rig.progress, options=OPTIONS)
+
+    rig.add([hit(str(n), product_name=str(n)) for n in [*range(3000), *range(5)]])
+    assert rows_written(tmp_path, run) >= 3000
+    rig.add([hit("1", product_name="1")])
+    assert 0 < rows_written(tmp_path, run) <= most_rows
+
+
+def test_an_upsert_rewrites_only_the_day_of_a_replaced_row(spark, rig, tmp_path):
+    def run():
+        return start_upsert(rig.messages(), table, rig.progress)
+
+    stored = [hit(str(n)) for n in range(3000)] + [hit("late", hit_time=at(days=1))]
+    table = mergeable_copy(frame(spark, stored), rig.out)
+    new = {"fullVisitorId": "new", "visitId": "1", "time": "2025-03-03 12:00:00"}
+    revised = {"fullVisitorId": "late", "visitId": "1", "time": "2025-03-04 12:00:00"}
+    rig.add([message(new, 0), message(revised, 1)])
+    assert rows_written(tmp_path, run) == 2
+    origins = tuples(table.read().groupBy("origin").count())
+    assert origins == [("inserted", 1), ("stored", 3000), ("updated", 1)]
+
+
 def test_a_tally_refuses_a_table_filled_under_other_progress(rig):
     def run(progress_path: str) -> None:
-        await_all([visitors.start_visitor_profiles(rig.hits(), rig.out, progress_path, 1, OPTIONS)])
+        await_all([visitors.start_visitor_profiles(rig.hits(), rig.out, progress_path, OPTIONS)])
 
     rig.add([hit()])
     run(rig.progress)
