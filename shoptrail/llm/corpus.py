@@ -40,6 +40,6 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64("text").alias("text_hash"),
-        "text",
+        F.col("text").cast("string").alias("text"),
         F.struct("*").alias("row"),
     )

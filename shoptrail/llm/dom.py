@@ -74,8 +74,7 @@ class Nodes:
         for html in pages:
             self.roots.append(self.add(len(self.parent)))
             reader = _PageReader(self)
-            # A browser reads a marked section as a comment, where the parser may refuse it.
-            reader.feed((html or "").replace("<![", "<! ["))
+            reader.feed(_readable(html or ""))
             reader.close()
 
     def add(self, parent: int, marks: int = 0, text: str = "", link_chars: int = 0) -> int:
@@ -162,6 +161,11 @@ class _PageReader(HTMLParser):
         self._link_chars = 0
 
 
+def _readable(html: str) -> str:
+    """Respell, as browsers read them, the sections and references that the parser refuses."""
+    return re.sub(r"&#\d{100,}", "&#xFFFD", html.replace("<![", "<! ["))
+
+
 def _marks(tag: str, attrs: list[tuple[str, str | None]]) -> int:
     marks = _BITS.get(tag, 0)
     for name, value in attrs:

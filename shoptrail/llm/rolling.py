@@ -79,6 +79,9 @@ def exchange(
     buckets = shuffle_partitions(texts.sparkSession)
     layout = ", ".join(["bucket int", *(f"{name} array<{kind}>" for name, kind in types.items())])
 
+    # Entries depend on how the texts fall into chunks, and a repeated task must send the same ones.
+    texts = texts.sortWithinPartitions(texts.drop("text").columns)
+
     def scan(turn: int) -> DataFrame:
         pack = partial(_packed, entries_of=entries_of, buckets=buckets, turn=turn, passes=passes)
         packed = texts.mapInArrow(pack, layout).repartitionById(buckets, "bucket")
