@@ -33,12 +33,13 @@ DICTIONARY = tuple(
 )
 
 _TOKEN = r"[\w+/-]"
+_URL = r"[\w+]{1,30}://"
 _PRIVATE_KEY = "[A-Z ]{0,20}PRIVATE KEY-----"
 _CANDIDATE = rf"""(?x)(?<!{_TOKEN})(?:
       (?-x:-----BEGIN {_PRIVATE_KEY}(?:[A-Za-z0-9+/=\s]++-----END {_PRIVATE_KEY})?)
     | (?<=:)[^\s:/@"']{{4,}}+(?=@[\w-]++[.:/])                   # the password in a URL
-    | (?<=[:=][\x20\t]{{0,3}}["'])[^\s"']{{6,}}+                 # an assigned value in quotes
-    | (?<=[:=][\x20\t]{{0,3}})(?!//|=)[^\s"',;&]{{6,}}+          # or without
+    | (?<=[:=][\x20\t]{{0,3}}["'])(?!{_URL})[^\s"']{{6,}}+       # an assigned value in quotes
+    | (?<=[:=][\x20\t]{{0,3}})(?!{_URL}|//|=)[^\s"',;&]{{6,}}+   # or without
     | (?={_TOKEN}{{16}})(?={_TOKEN}+?[0-9A-Z])                   # a long run that is no plain word
       {_TOKEN}++(?:\.[\w-]{{10,}}+){{0,2}}={{0,2}}
 )"""
