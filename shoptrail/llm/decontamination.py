@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import ROW_KEY, keyed
 from shoptrail.llm.text import at_least, exact_share, let, matches, shingles, window_hashes
-from shoptrail.operators.joins import broadcast_if_small, look_up
+from shoptrail.operators.joins import broadcast_if_small, look_up, marked_if_small
+from shoptrail.workspace import materialize
 
 # Partition p holds the sets with 2**p to 2**(p + 1) - 1 shingles.
 _PARTITIONS = range(31)
@@ -28,6 +29,9 @@ _PARTITIONS = range(31)
 # Signatures must agree in two values, so that one stock phrase doesn't make a candidate.
 _AGREEMENTS = 2
 
+# The bare values of some 200,000 items are worth a broadcast: only their hits are then shuffled.
+_SIGNATURES_LIMIT_BYTES = 128 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class ContainmentSearch:
@@ -89,10 +93,11 @@ def _leaks(docs: DataFrame, items: DataFrame, search: ContainmentSearch) -> Data
     texts = keyed(docs).drop("row")
 
     hashes = window_hashes(tokens, search.width)
-    index = broadcast_if_small(_item_signatures(tests, hashes, search))
+    index = materialize(_item_signatures(tests, hashes, search))
+    values = marked_if_small(index.select("value"), _SIGNATURES_LIMIT_BYTES)
+    hits = _document_signatures(texts, hashes, index, search).join(values, "value", "semi")
     candidates = (
-        _document_signatures(texts, hashes, index, search)
-        .join(index, "value")
+        look_up(hits, marked_if_small(index), ["value"])
         .groupBy(*ROW_KEY, "item", "agreements")
         .agg(F.count_distinct("value").alias("agreed"))
         .where(F.col("agreed") >= F.col("agreements"))
