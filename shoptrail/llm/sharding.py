@@ -1,10 +1,10 @@
 """Sharding by balanced label propagation (Ugander and Backstrom, 2013).
 
-Linked documents move, round by round, to the shard that holds most of their neighbours. Moves are
+Linked documents move, sweep by sweep, to the shard that holds most of their neighbours. Moves are
 granted under quotas, so that no shard ever exceeds its capacity. Documents without links then fill
 the room that is left, and the shards' row counts end up at most one apart.
 
-Only counts reach the driver: one for each shard, and one for each pair of shards with moves.
+Only counts are collected: one for each shard, and one for each pair of shards with moves.
 """
 
 from collections import Counter, deque
@@ -20,7 +20,7 @@ from shoptrail.operators.numbering import longs, numbered
 from shoptrail.workspace import Scratch, stored
 
 SHARDS = 40
-MOST_ROUNDS = 10
+MOST_SWEEPS = 10
 
 Route = tuple[int, int]
 
@@ -59,7 +59,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def assign_shards(
-    nodes: DataFrame, links: DataFrame, shards: int = SHARDS, most_rounds: int = MOST_ROUNDS
+    nodes: DataFrame, links: DataFrame, shards: int = SHARDS, most_sweeps: int = MOST_SWEEPS
 ) -> DataFrame:
     """Each ``node`` with its ``shard``, and its ``slot`` there in the order of the nodes.
 
@@ -73,15 +73,15 @@ def assign_shards(
         edges = scratch.store(_edges(nodes, links))
         labels, loads = _seeds(edges, shards, scratch)
         rooms = [capacity - load for capacity, load in zip(capacities, loads)]
-        idle_rounds = 0
-        for turn in range(most_rounds):
+        idle_sweeps = 0
+        for turn in range(most_sweeps):
             wishes = _wishes(edges, labels, follow_lower=turn % 2 == 0)
             moves, rooms = _granted(wishes, rooms, scratch)
             if moves is not None:
                 shard = F.coalesce("to", "shard").alias("shard")
                 labels = scratch.store(labels.join(moves, "node", "left").select("node", shard))
-            idle_rounds = idle_rounds + 1 if moves is None else 0
-            if idle_rounds == 2:
+            idle_sweeps = idle_sweeps + 1 if moves is None else 0
+            if idle_sweeps == 2:
                 break
 
         placed = labels.unionByName(_fillers(nodes.join(labels, "node", "anti"), rooms, scratch))
@@ -159,7 +159,7 @@ def _seeds(edges: DataFrame, shards: int, scratch: Scratch) -> tuple[DataFrame,
 def _wishes(edges: DataFrame, labels: DataFrame, follow_lower: bool) -> DataFrame:
     """The nodes that would cut fewer links in shard ``to`` than in their own, and that ``gain``.
 
-    Two neighbours that both moved would only swap places. So in one round nodes follow only lower
+    Two neighbours that both moved would only swap places. So in one sweep nodes follow only lower
     neighbours, and in the next only higher ones.
     """
     votes = look_up(edges, labels.withColumnRenamed("node", "neighbour"), ["neighbour"]).select(

@@ -34,8 +34,8 @@ def test_propagation_cuts_fewer_links_when_every_shard_is_full(spark):
     nodes = table(spark, "node long", [(node,) for node in ids])
     given_links = table(spark, "a long, b long", [*links, (ids[0], -1), (None, ids[0])])
 
-    def cut_after(rounds: int) -> int:
-        shard = dict(tuples(assign_shards(nodes, given_links, 4, rounds), "node", "shard"))
+    def cut_after(sweeps: int) -> int:
+        shard = dict(tuples(assign_shards(nodes, given_links, 4, sweeps), "node", "shard"))
         assert sorted(Counter(shard.values()).values()) == [100, 100, 101, 101]
         return sum(shard[a] != shard[b] for a, b in links)
 
