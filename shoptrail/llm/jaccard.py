@@ -5,7 +5,7 @@ share a shingle in their prefixes; if both prefixes are k - 1 longer, they share
 picks its own k by what its candidates would cost (Wang, Li and Feng, "Can We Beat the Prefix
 Filtering?", 2012). Length, position and bitmap filters, all exact, come before verification.
 
-Groups of copies are never expanded into pairs. Equal sets enter the join once. Then each document
+Classes are found without expanding groups into pairs. Equal sets enter once. Then each document
 is tried against the most typical one under each of its prefix shingles, which gathers a group of
 near copies in linear work. The full join only has to pair documents that are still apart.
 """
@@ -13,7 +13,6 @@ near copies in linear work. The full join only has to pair documents that are st
 import operator
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial, reduce
 
 import numpy as np
@@ -65,24 +64,31 @@ def near_duplicate_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -
     Rows without an id are left out. Rows that share an id are one document; if their texts differ,
     the one with the least hash counts. Other columns are ignored; no rows give no rows.
     """
-    share = exact_share(join.threshold)
-    texts = keyed(docs).drop("row").where(F.isnotnull("doc_id"))
     with Scratch(docs.sparkSession) as scratch:
-        layout = "doc_id long, text_hash long, n_shingles long, high long, low long"
-        sets = scratch.store(texts.mapInArrow(partial(_fingerprints, width=join.width), layout))
-        members = scratch.store(_with_originals(sets))
-        originals = members.where(F.col("doc_id") == F.col("original"))
-        copies = sets.select(*ROW_KEY).join(originals, list(ROW_KEY), "anti")
-        distinct_texts = texts.join(broadcast_if_small(copies), list(ROW_KEY), "anti")
-
-        shared = _shared_shingles(distinct_texts, join, scratch)
-        profiles = scratch.store(_profiles(shared, originals, share, join.most_matches))
-        roots = _components(profiles, share, join.tile, scratch)
-        rooted = look_up(members, roots.withColumnRenamed("node", "original"), ["original"], "left")
+        members, profiles = _prepared(docs, join, scratch)
+        roots = _components(profiles, join, scratch).withColumnRenamed("node", "original")
+        rooted = look_up(members, roots, ["original"], "left")
         component = F.coalesce("root", "original").alias("component_id")
         return stored(rooted.select("doc_id", "n_shingles", component))
 
 
+def similar_pairs(
+    docs: DataFrame, join: JaccardJoin = JaccardJoin()
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different shingle sets, and which set each document has.
+
+    Links have the ids ``a`` and ``b`` of two originals, and their ``similarity``. The second table
+    has each ``doc_id`` with its ``original``, the least id with the same set. A group of n near
+    copies has about n**2 / 2 links, so prefer :func:`near_duplicate_classes` where classes will do.
+    Odd rows are treated as they are there.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        members, profiles = _prepared(docs, join, scratch)
+        apart = _postings(profiles).withColumn("root", F.col("one.doc_id"))
+        links = _links(_meetings_across(apart, join.tile, scratch), profiles, join)
+        return stored(links), stored(members.select("doc_id", "original"))
+
+
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One row, with all its columns, for each class of :func:`near_duplicate_classes`.
 
@@ -101,6 +107,19 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     return firsts.select("row.*").union(docs.where(F.isnull("doc_id")))
 
 
+def _prepared(docs: DataFrame, join: JaccardJoin, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Every document with its original, and the profiles of the originals that may have links."""
+    texts = keyed(docs).drop("row").where(F.isnotnull("doc_id"))
+    layout = "doc_id long, text_hash long, n_shingles long, high long, low long"
+    sets = scratch.store(texts.mapInArrow(partial(_fingerprints, width=join.width), layout))
+    members = scratch.store(_with_originals(sets))
+    originals = members.where(F.col("doc_id") == F.col("original"))
+    copies = sets.select(*ROW_KEY).join(originals, list(ROW_KEY), "anti")
+    distinct_texts = texts.join(broadcast_if_small(copies), list(ROW_KEY), "anti")
+    shared = _shared_shingles(distinct_texts, join, scratch)
+    return members, scratch.store(_profiles(shared, originals, join))
+
+
 def _shingle_sets(chunk: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The row and the hash of each distinct shingle of each text, row by row."""
     words = HashedWords(pc.ascii_lower(chunk["text"]))
@@ -165,17 +184,15 @@ def _shared_shingles(texts: DataFrame, join: JaccardJoin, scratch: Scratch) -> D
     return carriers.unionByName(look_up(waiting, answers, ["shingle"]))
 
 
-def _profiles(
-    shared: DataFrame, originals: DataFrame, share: Fraction, most_matches: int
-) -> DataFrame:
+def _profiles(shared: DataFrame, originals: DataFrame, join: JaccardJoin) -> DataFrame:
     """The documents that share enough shingles to have a partner, with those in global order.
 
     A document's own shingles would come first and match nothing, so only their number is kept.
     """
     in_order = F.sort_array(F.collect_set(F.struct("frequency", "shingle")))
-    needed = at_least(share, F.col("n_shingles"))
+    needed = at_least(exact_share(join.threshold), F.col("n_shingles"))
     shortest = F.size("shared") - needed + 1
-    most = F.least(needed, F.lit(most_matches))
+    most = F.least(needed, F.lit(join.most_matches))
     return (
         shared.groupBy("doc_id")
         .agg(in_order.alias("shared"))
@@ -235,39 +252,35 @@ def _bitmap(shingles: Column, word: int) -> Column:
     )
 
 
-def _components(profiles: DataFrame, share: Fraction, tile: int, scratch: Scratch) -> DataFrame:
-    """``node`` and ``root`` for every linked document that is not the least of its class."""
-    postings = profiles.select(
-        "rarity",
-        "doc_id",
-        "n_shingles",
-        F.size("shingles").alias("n_shared"),
-        "matches",
-        *_BITMAP,
-        F.posexplode(F.slice("shingles", 1, F.col("prefix"))).alias("position", "shingle"),
-    )
-    postings = postings.select("shingle", F.struct(*postings.columns[:-1]).alias("one"))
+def _postings(profiles: DataFrame) -> DataFrame:
+    """Each prefix ``shingle``, with what the filters need to know of its document in ``one``."""
+    facts = ["rarity", "doc_id", "n_shingles", "n_shared", "matches", *_BITMAP]
+    prefix = F.posexplode(F.slice("shingles", 1, F.col("prefix"))).alias("position", "shingle")
+    postings = profiles.withColumn("n_shared", F.size("shingles")).select(*facts, prefix)
+    return postings.select("shingle", F.struct(*facts, "position").alias("one"))
 
+
+def _components(profiles: DataFrame, join: JaccardJoin, scratch: Scratch) -> DataFrame:
+    """``node`` and ``root`` for every linked document that is not the least of its class."""
+    postings = _postings(profiles)
     typical = postings.groupBy("shingle").agg(F.min("one").alias("other"))
     to_typical = look_up(postings, typical, ["shingle"]).where("one.doc_id <> other.doc_id")
-    gathered = connected_components(_links(to_typical, profiles, share))
+    gathered = connected_components(_links(to_typical, profiles, join))
 
-    meetings = _meetings_across(postings, gathered, tile, scratch)
-    rest = scratch.store(_links(meetings, profiles, share))
+    rooted = postings.join(gathered, F.col("one.doc_id") == F.col("node"), "left").select(
+        "shingle", "one", F.coalesce("root", "one.doc_id").alias("root")
+    )
+    meetings = _meetings_across(rooted, join.tile, scratch)
+    rest = scratch.store(_links(meetings, profiles, join).select("a", "b"))
     return gathered if rest.isEmpty() else connected_components(rest.union(gathered))
 
 
-def _meetings_across(
-    postings: DataFrame, roots: DataFrame, tile: int, scratch: Scratch
-) -> DataFrame:
+def _meetings_across(rooted: DataFrame, tile: int, scratch: Scratch) -> DataFrame:
     """The postings, ``one`` and ``other``, that have the same shingle and different roots.
 
     Under each shingle, the members of the largest class don't look for partners; they are only
     found. A long list is cut into tiles, which go to different tasks.
     """
-    rooted = postings.join(roots, F.col("one.doc_id") == F.col("node"), "left").select(
-        "shingle", "one", F.coalesce("root", "one.doc_id").alias("root")
-    )
     lists = (
         rooted.groupBy("shingle", "root")
         .count()
@@ -300,10 +313,11 @@ def _meetings_across(
     return met.where(F.isnull("other_root") | (F.col("root") < F.col("other_root")))
 
 
-def _links(meetings: DataFrame, profiles: DataFrame, share: Fraction) -> DataFrame:
+def _links(meetings: DataFrame, profiles: DataFrame, join: JaccardJoin) -> DataFrame:
     """The pairs ``a`` and ``b`` that pass the filters, meet often enough, and prove similar."""
-    one, other = F.col("one"), F.col("other")
-    overlap = at_least(share / (1 + share), one.n_shingles + other.n_shingles)
+    one, other, share = F.col("one"), F.col("other"), exact_share(join.threshold)
+    sizes = one.n_shingles + other.n_shingles
+    overlap = at_least(share / (1 + share), sizes)
     matches = F.least(one.matches, other.matches)
     remaining = F.least(one.n_shared - one.position, other.n_shared - other.position)
     differing = reduce(
@@ -316,6 +330,7 @@ def _links(meetings: DataFrame, profiles: DataFrame, share: Fraction) -> DataFra
         .groupBy(
             F.least(one.doc_id, other.doc_id).alias("a"),
             F.greatest(one.doc_id, other.doc_id).alias("b"),
+            sizes.alias("sizes"),
             overlap.alias("overlap"),
             matches.alias("matches"),
         )
@@ -326,4 +341,5 @@ def _links(meetings: DataFrame, profiles: DataFrame, share: Fraction) -> DataFra
         sets = profiles.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"set_{end}"))
         candidates = look_up(candidates, sets, [end])
     common = F.size(F.array_intersect("set_a", "set_b"))
-    return candidates.where(common >= F.col("overlap")).select("a", "b")
+    similarity = (common / (F.col("sizes") - common)).alias("similarity")
+    return candidates.where(common >= F.col("overlap")).select("a", "b", similarity)

@@ -6,7 +6,12 @@ from itertools import combinations
 
 import pytest
 
-from shoptrail.llm.jaccard import JaccardJoin, drop_near_duplicates, near_duplicate_classes
+from shoptrail.llm.jaccard import (
+    JaccardJoin,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    similar_pairs,
+)
 from tests.llm.samples import documents, edited, prose, runs, split
 from tests.samples import tuples
 
@@ -49,6 +54,20 @@ def test_no_link_is_lost_where_every_shingle_is_common(spark, join):
     assert tuples(found) == expected
 
 
+def test_the_join_gives_every_pair_of_different_sets(spark):
+    chance = random.Random(3)
+    sets = [frozenset(chance.sample("abcdefghijkl", chance.randint(1, 11))) for _ in range(200)]
+    originals = [sets.index(own) for own in sets]
+    scored = [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(set(originals)), 2)
+    ]
+    docs = documents(spark, [(n, " ".join(own)) for n, own in enumerate(sets)])
+    links, members = similar_pairs(docs, JaccardJoin(width=1, tile=16))
+    assert tuples(links) == [pair for pair in scored if pair[2] >= 0.75]
+    assert tuples(members) == list(enumerate(originals))
+
+
 def test_a_huge_group_of_near_copies_is_never_paired(spark):
     copies = spark.range(30_000).selectExpr("id AS doc_id", f"'{prose(30, 0)} ' || id AS text")
     assert tuples(near_duplicate_classes(copies).groupBy("component_id").count()) == [(0, 30_000)]
