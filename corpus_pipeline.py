@@ -4,6 +4,10 @@
 
 Each stage takes ``(spark, docs, data_dir)``. Its result is written as Parquet to the shared folder
 and read again, so a lost executor never costs more than one stage.
+
+Null and empty texts fail the quality rules, texts of any length are read whole, and a repeated row
+counts as a duplicate. Rows with a null id, language or source go through like any other. Further
+columns are carried along, and an empty table stays empty.
 """
 
 import argparse
