@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.rolling import BASE, SECOND_BASE, Entries, HashedWords, exchange, scrambled
 from shoptrail.llm.text import SPACE, WORD, let, matches
-from shoptrail.workspace import Scratch, stored
+from shoptrail.operators.joins import broadcast_if_small
+from shoptrail.workspace import Scratch
 
 WINDOW_WORDS = 50
 
@@ -58,7 +59,7 @@ def remove_repeated_passages(
             scratch,
             passes,
         )
-        intervals = stored(_maximal_intervals(repeats))
+        intervals = broadcast_if_small(_maximal_intervals(repeats))
     text, removed = F.col("text"), F.col("removed")
     return texts.join(intervals, _OWNER, "left").select(
         "doc_id",
