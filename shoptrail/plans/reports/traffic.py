@@ -6,11 +6,12 @@ count in another way, but present with the same functions.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
 from shoptrail.functions.hits import is_page_view
+from shoptrail.operators.numbering import numbered
 from shoptrail.operators.ranking import best_first, top_with_ties
 from shoptrail.sources.dataset import Dataset
 
@@ -84,12 +85,10 @@ def dashboard(
     totals: DataFrame, channels: DataFrame, top_views: DataFrame, top_viewers: DataFrame
 ) -> DataFrame:
     """The four finished reports in one layout: ``report``, ``item``, ``amount`` and ``place``."""
-
-    def place_by(*order: Column) -> Column:
-        return F.row_number().over(Window.orderBy(*order))
-
-    channel_place = place_by(F.desc_nulls_last("channel_grouping"))
-    viewers_place = place_by(*best_first("unique_view_count", "product_name"))
+    channels = numbered(channels, [F.desc_nulls_last("channel_grouping")], "number")
+    channel_place = (F.col("number") + 1).cast("int")
+    by_viewers = Window.orderBy(*best_first("unique_view_count", "product_name"))
+    viewers_place = F.row_number().over(by_viewers)
     figures = totals.unpivot([], ["product_views", "unique_visitors"], "item", "amount")
     sections = {
         "totals": figures.select("item", "amount", F.lit(None).cast("int")),
