@@ -61,8 +61,8 @@ class Ensemble:
 
 
 def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
-    """At most that many rows, chosen and ordered by their content, so that refits agree."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(most)
+    """At most that many rows in one task, chosen and ordered by content, so that refits agree."""
+    return rows.orderBy(F.xxhash64(*rows.columns)).limit(most).coalesce(1)
 
 
 def fit_boosted(examples: DataFrame, features: Sequence[str], trees: int, depth: int) -> Ensemble:
