@@ -23,7 +23,7 @@ _LAST_EVENT_SECONDS = 10
 def logged_batches(spark: SparkSession) -> Iterator[None]:
     """Log the batches of the session's streams inside a ``with`` block.
 
-    Jobs with bounded memory need their input in load or send order. Spark drops rows that break
+    Jobs with bounded memory need their input in load order. Spark drops rows that break
     that order and only counts them in its metrics, where nobody would look.
     """
     listener = _BatchLog()
