@@ -77,24 +77,29 @@ def secret_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """
     text = F.col("text")
 
-    def surrounded(gaps: Column) -> Column:
-        return F.transform(
-            matches(text, _CANDIDATE),
-            lambda value, at: F.struct(
+    def surrounded(cut: Column) -> Column:
+        gaps, values, reach = cut["gaps"], cut["values"], F.lit(CONTEXT_CHARS)
+
+        def candidate(value: Column, at: Column) -> Column:
+            # A long name is a candidate itself, and still has to be seen by the value after it.
+            before = F.concat_ws("", F.get(values, at - 1), gaps[at])
+            return F.struct(
                 at.alias("number"),
                 value.alias("value"),
-                F.right(gaps[at], F.lit(CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[at + 1], F.lit(CONTEXT_CHARS)).alias("after"),
+                F.right(before, reach).alias("before"),
+                F.left(gaps[at + 1], reach).alias("after"),
                 (F.length(gaps[at]) + F.length(value)).alias("advance"),
-            ),
-        )
+            )
+
+        return F.transform(values, candidate)
 
+    gaps, values = F.split(text, _CANDIDATE), matches(text, _CANDIDATE)
     origin = F.col(path) if path in docs.columns else F.lit(None)
     found = docs.where(text.rlike(_CANDIDATE)).select(
         "doc_id",
         origin.cast("string").alias("path"),
         F.xxhash64(text).alias("text_hash"),
-        F.inline(let(F.split(text, _CANDIDATE), surrounded)),
+        F.inline(let(F.struct(gaps.alias("gaps"), values.alias("values")), surrounded)),
     )
     owner = ["doc_id", "path", "text_hash"]
     end = F.sum("advance").over(Window.partitionBy(owner).orderBy("number"))
