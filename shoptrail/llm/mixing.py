@@ -51,10 +51,14 @@ def tiered_schedules(docs: DataFrame, tiers: Sequence[Sequence[float]] = TIERS)
 
 
 def plan_draws(
-    docs: DataFrame, schedules: DataFrame, curriculum: Curriculum = Curriculum()
+    docs: DataFrame,
+    schedules: DataFrame,
+    curriculum: Curriculum = Curriculum(),
+    carry: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Each ``row`` as a struct, its ``size`` in words, and the ``positions`` at which it is drawn.
 
+    The row has the columns to ``carry``; a plan that leaves out the text doesn't shuffle it.
     ``source_size`` and ``target`` are the words that its source has and should supply.
     ``schedules`` has a ``source`` and its ``weights``, an array; null and negative weights count
     as 0. A source without a schedule isn't drawn, and of several schedules the greatest counts.
@@ -66,7 +70,7 @@ def plan_draws(
     turn = F.xxhash64(F.lit(curriculum.seed), "doc_id", "text")
     block_bits = (_BLOCKS_PER_TASK * shuffle_partitions(docs.sparkSession)).bit_length()
     queued = docs.select(
-        F.struct("*").alias("row"),
+        F.struct(*carry).alias("row"),
         F.struct("source").alias("queue"),
         F.shiftright(turn, 64 - block_bits).alias("block"),
         turn.alias("turn"),

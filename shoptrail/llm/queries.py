@@ -32,7 +32,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the tiered curriculum takes of each document, in order of first use."""
     docs = Corpus(spark, data_dir).documents()
-    stream = training_order(plan_draws(docs, tiered_schedules(docs)), undrawn=True)
+    draws = plan_draws(docs, tiered_schedules(docs), carry=["doc_id", "source"])
+    stream = training_order(draws, undrawn=True)
     return stream.where(F.coalesce("epoch", F.lit(0)) == 0).select(
         "row.doc_id",
         "size",
