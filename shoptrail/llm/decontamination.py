@@ -86,7 +86,6 @@ def drop_contaminated(
 
 
 def _leaks(docs: DataFrame, items: DataFrame, search: ContainmentSearch) -> DataFrame:
-    share = exact_share(search.threshold)
     tokens = matches(F.lower("text"), r"[\p{L}\p{M}\p{N}]+")
     tests = items.select("item_id", "text").distinct()
     tests = tests.withColumn("item", F.xxhash64("item_id", "text"))
@@ -103,16 +102,33 @@ def _leaks(docs: DataFrame, items: DataFrame, search: ContainmentSearch) -> Data
         .where(F.col("agreed") >= F.col("agreements"))
         .select(*ROW_KEY, "item")
     )
+    counted = _overlaps(materialize(candidates), texts, tests, shingles(tokens, search.width))
+    needed = at_least(exact_share(search.threshold), F.col("n_shingles"))
+    containment = F.col("n_shared") / F.col("n_shingles")
+    return counted.where(F.col("n_shared") >= needed).withColumn("containment", containment)
 
-    sets = tests.select("item", "item_id", shingles(tokens, search.width).alias("wanted"))
-    pairs = look_up(texts, broadcast_if_small(candidates), ROW_KEY)
-    shared = F.size(F.array_intersect(shingles(tokens, search.width), "wanted"))
+
+def _overlaps(candidates: DataFrame, texts: DataFrame, tests: DataFrame, runs: Column) -> DataFrame:
+    """How many of its item's ``n_shingles`` the document of each candidate has, as ``n_shared``.
+
+    A text is cut into shingles once, even if it is a dump of the whole benchmark.
+    """
+    sets = tests.join(candidates.select("item").distinct(), "item").withColumn("runs", runs)
+    size = F.size("runs").cast("long").alias("n_shingles")
+    wanted = materialize(sets.select("item", "item_id", size, F.explode("runs").alias("shingle")))
+    sought = look_up(candidates, marked_if_small(wanted), ["item"])
+
+    suspects = marked_if_small(candidates.select(*ROW_KEY).distinct())
+    held = (
+        look_up(texts, suspects, ROW_KEY, "semi")
+        .select(*ROW_KEY, F.explode(runs).alias("shingle"))
+        .join(marked_if_small(wanted.select("shingle")), "shingle", "semi")
+        .distinct()
+    )
     return (
-        look_up(pairs, broadcast_if_small(sets), ["item"])
-        .groupBy(*ROW_KEY, "item", "item_id", F.size("wanted").cast("long").alias("n_shingles"))
-        .agg(F.max(shared).cast("long").alias("n_shared"))
-        .where(F.col("n_shared") >= at_least(share, F.col("n_shingles")))
-        .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
+        look_up(sought, held, [*ROW_KEY, "shingle"], "semi")
+        .groupBy(*ROW_KEY, "item", "item_id", "n_shingles")
+        .agg(F.count("*").alias("n_shared"))
         .drop("item")
     )
 
@@ -122,15 +138,30 @@ def _partition(size: Column) -> Column:
 
 
 def _item_signatures(tests: DataFrame, hashes: Column, search: ContainmentSearch) -> DataFrame:
-    """One row for each ``value`` of each item's signature."""
+    """One row for each ``value`` of each item's signature.
+
+    Shingles that several items have are taken last. Otherwise every document that quotes their
+    common instruction would meet all of them. Such a signature is no fair sample of its item, so
+    it gets the length that cannot miss a leak.
+    """
+    values = tests.select("item", F.explode(F.array_distinct(hashes)).alias("value"))
+    in_order = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
+    sets = (
+        look_up(values, values.groupBy("value").count(), ["value"])
+        .groupBy("item")
+        .agg(in_order.alias("hashes"), (F.max("count") == 1).alias("is_fair"))
+    )
+
     lengths = F.lit([search.signature_length(partition) for partition in _PARTITIONS])
     size = F.size("hashes")
     needed = at_least(exact_share(search.threshold), size)
-    return tests.select("item", F.sort_array(F.array_distinct(hashes)).alias("hashes")).select(
+    certain = size - needed + _AGREEMENTS
+    length = F.when(F.col("is_fair"), lengths[_partition(size)]).otherwise(certain)
+    return sets.select(
         "item",
         _partition(size).alias("partition"),
         F.least(needed, F.lit(_AGREEMENTS)).alias("agreements"),
-        F.explode(F.slice("hashes", 1, lengths[_partition(size)])).alias("value"),
+        F.explode(F.slice("hashes", 1, length)).alias("value"),
     )
 
 

@@ -50,5 +50,27 @@ def test_layout_hides_nothing_and_odd_rows_are_kept(spark, plan_of):
     assert tuples(drop_contaminated(docs, items)) == tuples(documents(spark, clean))
 
 
+def test_a_dump_of_the_whole_benchmark_is_read_once(spark):
+    items = [prose(30, n) for n in range(5000)]
+    dump = documents(spark, [(1, "\n".join(items))])
+    leaks = find_leaks(dump, table(spark, ITEMS, list(enumerate(items))))
+    assert tuples(leaks, "item_id", "containment") == [(n, 1.0) for n in range(5000)]
+
+
+def test_a_common_instruction_does_not_pair_all_documents_with_all_items(spark):
+    instruction = prose(30, "instruction")
+    items = [(n, f"{instruction} {prose(15, n)}") for n in range(10_000)]
+    texts = [(n, f"{instruction} {prose(15, f'other{n}')}") for n in range(10_000)]
+    leaks = find_leaks(documents(spark, [*texts, (-1, items[7][1])]), table(spark, ITEMS, items))
+    assert tuples(leaks, "doc_id", "item_id") == [(-1, 7)]
+
+
+def test_a_passage_that_makes_up_most_of_several_items_leaks_them_all(spark):
+    passage = prose(604, "passage")
+    items = [(extra, f"{passage} {prose(extra, extra)}") for extra in (150, 200, 201)]
+    leaks = find_leaks(documents(spark, [(1, passage)]), table(spark, ITEMS, items))
+    assert tuples(leaks, "item_id", "containment") == [(150, 0.8), (200, 0.75)]
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     assert drop_contaminated(documents(spark, [(1, "text")]), table(spark, ITEMS, [])).count() == 1
