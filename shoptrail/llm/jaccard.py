@@ -92,19 +92,21 @@ def similar_pairs(
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One row, with all its columns, for each class of :func:`near_duplicate_classes`.
 
-    The least id stays, once even if its row is repeated. Rows without an id all stay.
+    The least id stays, once even if it has several rows; which of them depends on their contents
+    alone. Rows without an id all stay. Only the rows of repeated ids have to be grouped.
     """
     classes = near_duplicate_classes(docs, join)
     later = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     rows = keyed(docs).drop("text")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text_hash"))
-    firsts = (
-        rows.where(F.isnotnull("doc_id"))
-        .join(later, "doc_id", "anti")
-        .withColumn("place", place)
-        .where(F.col("place") == 1)
-    )
-    return firsts.select("row.*").union(docs.where(F.isnull("doc_id")))
+    uses = rows.where(F.isnotnull("doc_id")).groupBy("doc_id").count()
+    repeated = stored(uses.where(F.col("count") > 1).select("doc_id"))
+
+    single = rows.join(broadcast_if_small(later.union(repeated)), "doc_id", "anti")
+    contested = broadcast_if_small(repeated.join(later, "doc_id", "anti"))
+    rivals = look_up(rows, contested, ["doc_id"], "semi")
+    first = F.min_by("row", F.struct("text_hash", F.xxhash64(F.to_json("row"))))
+    chosen = rivals.groupBy("doc_id").agg(first.alias("row"))
+    return single.select("row.*").union(chosen.select("row.*"))
 
 
 def _prepared(docs: DataFrame, join: JaccardJoin, scratch: Scratch) -> tuple[DataFrame, DataFrame]:

@@ -80,6 +80,13 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     assert tuples(drop_near_duplicates(docs)) == tuples(documents(spark, kept))
 
 
+def test_the_row_that_stays_for_a_repeated_id_does_not_depend_on_their_order(spark):
+    rows = [(1, prose(30, 0), source) for source in ("forum", None, "news")]
+    one, other = (drop_near_duplicates(documents(spark, rows[::step], 1)) for step in (1, -1))
+    assert len(tuples(one)) == 1
+    assert tuples(one) == tuples(other)
+
+
 def test_texts_under_one_id_are_one_document(spark):
     docs = documents(spark, [(1, prose(10, 0)), (1, prose(10, 1))])
     assert tuples(near_duplicate_classes(docs)) == [(1, 6, 1)]
