@@ -101,11 +101,10 @@ def secret_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         F.xxhash64(text).alias("text_hash"),
         F.inline(let(F.struct(gaps.alias("gaps"), values.alias("values")), surrounded)),
     )
-    owner = ["doc_id", "path", "text_hash"]
-    end = F.sum("advance").over(Window.partitionBy(owner).orderBy("number"))
-    start = (end - F.length("value")).alias("start")
-    once = found.repartition(*owner).distinct()
-    return once.select("doc_id", "path", start, "value", "before", "after")
+    in_text = Window.partitionBy("doc_id", "path", "text_hash").orderBy("number")
+    start = (F.sum("advance").over(in_text) - F.length("value")).alias("start")
+    # Repeats of a row are merged where they are read, so a task gets one text's worth of them.
+    return found.distinct().select("doc_id", "path", start, "value", "before", "after")
 
 
 def train_secret_model(
