@@ -47,7 +47,9 @@ def mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def sharding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Give every draw a shard and a slot. Slots keep the order in which the draws are stored."""
-    as_stored = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
+    # Files are numbered with five digits at least, so beyond 99,999 a longer name is a later one.
+    file = F.input_file_name()
+    as_stored = [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
     return shard_documents(docs, order=as_stored)
 
 
