@@ -2,7 +2,10 @@
 
 from collections import Counter
 
-from corpus_pipeline import STAGES, run
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from corpus_pipeline import STAGES, run, sharding
 from shoptrail.workspace import stored
 from tests.llm.samples import documents, edited, prose
 from tests.samples import dicts, table
@@ -38,6 +41,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert all(row["doc_id"] in stream for row in sharded if row["shard"] == shard)
 
 
+def test_slots_keep_the_order_of_over_a_hundred_thousand_files(spark, tmp_path):
+    for number, ids in ((99_999, range(100)), (100_000, range(100, 200))):
+        draws = pa.table({"doc_id": list(ids), "text": [prose(5, n) for n in ids]})
+        pq.write_table(draws, tmp_path / f"part-{number}.parquet")
+    sharded = sharding(spark, spark.read.parquet(str(tmp_path)), str(tmp_path))
+    placed = sorted((row["shard"], row["slot"], row["doc_id"]) for row in dicts(sharded))
+    assert placed == sorted(placed, key=lambda row: (row[0], row[2]))
+
+
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     write_benchmark(spark, tmp_path, prose(20, "item"))
