@@ -75,6 +75,8 @@ def exchange(
     ``sift`` gets the columns named in ``types`` and a ``bucket``. Grouping by anything that
     includes the bucket needs no further shuffle. The routes are shared among ``passes`` scans of
     the texts, which divides the disk that is needed at any one time.
+
+    The columns beside ``text`` identify a row. However often it is repeated, a chunk sends it once.
     """
     buckets = shuffle_partitions(texts.sparkSession)
     layout = ", ".join(["bucket int", *(f"{name} array<{kind}>" for name, kind in types.items())])
@@ -98,7 +100,8 @@ def _packed(
     passes: int,
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        routes, columns = entries_of(chunk)
+        is_repeat = chunk.drop_columns("text").to_pandas().duplicated().to_numpy()
+        routes, columns = entries_of(chunk.filter(~is_repeat))
         targets, turns = np.divmod((routes >> np.uint64(32)) % (buckets * passes), passes)
         chosen = np.flatnonzero(turns == turn)
         targets = targets[chosen].astype(np.min_scalar_type(buckets))
