@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import look_up
-from shoptrail.workspace import Sweeps, materialize, measure
+from shoptrail.workspace import Scratch, Sweeps, cached, measure, shuffle_partitions
 
 # Steps of the random walk that run as one job, between two checks for convergence.
 _STEPS_PER_SWEEP = 5
@@ -50,49 +50,77 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-9,
+    edges_per_part: int = 100_000,
 ) -> DataFrame:
     """The long-run share of time, ``rank``, that a random walker spends on each ``node``.
 
     With probability ``damping`` the walker follows an edge from ``source`` to ``target``, chosen
     by ``weight``; otherwise, and at dead ends, it jumps to any node. Sweeps go on until one moves
     less than ``tolerance`` of the walker's time in all.
+
+    The edges are shuffled once, and the ranks travel to them. Those of a hub are dealt to several
+    tasks, in parts of about ``edges_per_part``.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and less than 1")
-    leaving = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("leaving"))
-    start = look_up(nodes.select("node"), leaving, ["node"], "left")
-    sweeps = Sweeps(nodes.sparkSession)
+    leaving = edges.groupBy(F.col("source").alias("node")).agg(
+        F.sum("weight").alias("leaving"), F.ceil(F.count("*") / edges_per_part).alias("parts")
+    )
+    start = look_up(nodes.select("node"), leaving, ["node"], "left").fillna({"parts": 1})
+    spark = nodes.sparkSession
+    sweeps = Sweeps(spark)
     state = sweeps.store(start.withColumns({"rank": F.lit(1.0), "old_rank": F.lit(0.0)}))
 
+    jump_chance = F.when(F.isnull("leaving"), 1).otherwise(1 - damping)
+    with Scratch(spark) as scratch, cached(_placed_links(edges, state, damping, scratch)) as links:
+        while True:
+            whole = measure(
+                state,
+                nodes=F.count("*"),
+                total=F.sum("rank"),
+                jumping=F.sum(F.col("rank") * jump_chance),
+                change=F.sum(F.abs(F.col("rank") - F.col("old_rank"))),
+            )
+            if not whole.nodes or whole.change <= tolerance * whole.total:
+                return state.select("node", (F.col("rank") / whole.total).alias("rank"))
+            state = sweeps.store(_walked(state, links, scale=whole.nodes / whole.jumping))
+
+
+def _placed_links(
+    edges: DataFrame, state: DataFrame, damping: float, scratch: Scratch
+) -> DataFrame:
+    """Each edge's ``share`` of its node's rank, partitioned and sorted as every step joins them.
+
+    They are read from a stored table, from which a lost executor's part can be rebuilt.
+    """
     followed = look_up(edges.withColumnRenamed("source", "node"), state, ["node"]).select(
-        "node", "target", (damping * F.col("weight") / F.col("leaving")).alias("share")
+        "node",
+        F.pmod(F.xxhash64("target"), F.col("parts")).alias("part"),
+        "target",
+        (damping * F.col("weight") / F.col("leaving")).alias("share"),
     )
-    # A weightless loop keeps nodes without incoming edges in every step's result.
-    loops = state.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    links = materialize(followed.unionByName(loops))
-
-    while True:
-        whole = measure(
-            state,
-            nodes=F.count("*"),
-            total=F.sum("rank"),
-            jumping=F.sum(F.col("rank") * F.when(F.isnull("leaving"), 1).otherwise(1 - damping)),
-            change=F.sum(F.abs(F.col("rank") - F.col("old_rank"))),
-        )
-        if not whole.nodes or whole.change <= tolerance * whole.total:
-            return state.select("node", (F.col("rank") / whole.total).alias("rank"))
-        state = sweeps.store(_walked(state, links, scale=whole.nodes / whole.jumping))
+    # A weightless loop keeps every node, and its number of parts, in every step's result.
+    loop = {"part": F.lit(0), "target": F.col("node"), "share": F.lit(0.0)}
+    loops = state.select("node", "parts").withColumns(loop)
+    links = scratch.store(followed.unionByName(loops, allowMissingColumns=True))
+    tasks = shuffle_partitions(edges.sparkSession)
+    return links.repartition(tasks, "node", "part").sortWithinPartitions("node", "part")
 
 
 def _walked(state: DataFrame, links: DataFrame, scale: float) -> DataFrame:
     """One sweep. After ``scale``, jumps bring each node exactly 1, so no step needs a total."""
     old = state.select("node", "leaving", (F.col("rank") * scale).alias("old_rank"))
-    ranks = old.select("node", F.col("old_rank").alias("rank"))
+    ranks = state.withColumn("rank", F.col("rank") * scale)
+    each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    arriving = 1 + F.sum(F.col("share") * F.col("rank"))
     for _ in range(_STEPS_PER_SWEEP):
         ranks = (
-            look_up(links, ranks, ["node"])
+            links.join(ranks.select("node", "rank", each_part), ["node", "part"])
             .groupBy(F.col("target").alias("node"))
-            .agg((1 + F.sum(F.col("share") * F.col("rank"))).alias("rank"))
+            .agg(arriving.alias("rank"), F.max("parts").alias("parts"))
         )
     return ranks.join(old, "node")

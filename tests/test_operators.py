@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.cooccurrence import recurring_companions, shared_groups
-from shoptrail.operators.graphs import connected_components
+from shoptrail.operators.graphs import connected_components, page_rank
 from shoptrail.operators.markov import reach_chances
 from shoptrail.operators.ranking import medians
 from shoptrail.operators.sequences import with_previous, with_running_totals
@@ -231,3 +231,16 @@ def test_removal_effects_equal_those_of_rerouting_the_chain(spark):
 def test_removing_the_only_channel_leaves_no_chance(spark, action, chance):
     hits = [hit(channel_grouping="Mail", action_type=action), hit("b", channel_grouping="Mail")]
     assert tuples(removal_effects(frame(spark, hits))) == [("Mail", 2, chance, 0.0)]
+
+
+def test_page_rank_is_exact_where_a_hub_is_split(spark):
+    edges = [(0, n, n) for n in range(1, 30)] + [(n, n // 2, 1) for n in range(1, 20)]
+    steps = np.zeros((31, 31))
+    for source, target, weight in edges:
+        steps[source, target] = weight
+    steps /= np.maximum(steps.sum(axis=1, keepdims=True), 1)
+    expected = np.linalg.solve(np.eye(31) - 0.5 * steps.T, np.ones(31))
+
+    links = table(spark, "source long, target long, weight long", edges)
+    ranked = page_rank(spark.range(31).toDF("node"), links, damping=0.5, edges_per_part=4)
+    assert [rank for _, rank in tuples(ranked)] == pytest.approx(expected / expected.sum())
