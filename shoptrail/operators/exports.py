@@ -57,13 +57,13 @@ def lines_under_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return joined.where("line_no > header_no") if "header_no" in headers.columns else joined
 
 
-def encode_records(exports: Exports, charset: str = "UTF-8") -> DataFrame:
+def encode_records(exports: Exports, charset: str = "UTF-8", keep: Sequence[str] = ()) -> DataFrame:
     """One ``msg_value`` per record: a JSON object from header names to cells, left as they are."""
     names = F.array_distinct("header_names")
     records = exports.records_with(names=names, places=F.transform(names, _position))
     texts = F.transform("places", lambda place: F.coalesce(F.get("cells", place), F.lit("")))
     message = F.to_json(F.map_from_arrays("names", texts))
-    return records.select(encoded(message, charset).alias("msg_value"))
+    return records.select(*keep, encoded(message, charset).alias("msg_value"))
 
 
 def record_texts(exports: Exports) -> DataFrame:

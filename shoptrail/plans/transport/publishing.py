@@ -1,15 +1,27 @@
 """Publishing exports and stored hits to a topic."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
 from shoptrail.operators.codec import decode_hits, encode_hits, message_text, with_wire_texts
 from shoptrail.operators.exports import Exports, encode_records
-from shoptrail.schema import HIT_FIELDS
+from shoptrail.schema import HIT_FIELDS, MESSAGE_KEY, HitField, fields_named
 from shoptrail.sources.dataset import Dataset
-from shoptrail.sources.topics import FolderTopic, Topic
-from shoptrail.workspace import new_work_folder
+from shoptrail.sources.files import Location
+from shoptrail.sources.topics import FolderTopic, Sent, Topic, from_offsets
+from shoptrail.workspace import Scratch, new_work_folder, stored
+
+_log = logging.getLogger(__name__)
+
+_RECORD_KEY = ("file_id", "line_no")
+_RECEIPT_FIELDS = fields_named(["full_visitor_id", "hit_time"])
+
+
+class FailedSend(RuntimeError):
+    """The topic doesn't hold each of the sent messages exactly once."""
 
 
 def publish_exports(exports: Exports, topic: Topic, charset: str = "UTF-8") -> int:
@@ -20,6 +32,40 @@ def publish_exports(exports: Exports, topic: Topic, charset: str = "UTF-8") -> i
     return topic.publish(encode_records(exports, charset))
 
 
+def publish_receipted(
+    exports: Exports, topic: FolderTopic, receipts_path: str, charset: str = "UTF-8"
+) -> Sent:
+    """Like :func:`publish_exports`, and write a new table that says where each record went.
+
+    The new messages are read back, and a record gets its receipt only if the topic holds its
+    message at that position. If any has none, the job fails with :class:`FailedSend`.
+    """
+    spark = exports.records.sparkSession
+    if Location(spark, receipts_path).exists():
+        raise FileExistsError(f"nothing was sent, because {receipts_path} exists already")
+    earlier_ends = topic.end_offsets(spark)
+    digest = F.xxhash64("msg_value").alias("digest")
+    with Scratch(spark) as scratch:
+        sent = topic.send(encode_records(exports, charset, keep=_RECORD_KEY), scratch)
+        new = topic.read(spark).where(from_offsets(earlier_ends) if earlier_ends else F.lit(True))
+        held = with_wire_texts(new, _RECEIPT_FIELDS).select(
+            *MESSAGE_KEY, digest, *map(_text_of, _RECEIPT_FIELDS)
+        )
+        claimed = sent.rows.select(*_RECORD_KEY, "topic", *MESSAGE_KEY, digest)
+        confirmed = claimed.join(held, [*MESSAGE_KEY, "digest"]).select(
+            *_RECORD_KEY, "topic", *MESSAGE_KEY, *(field.name for field in _RECEIPT_FIELDS)
+        )
+        receipts = stored(confirmed, receipts_path)
+    if (found := receipts.count()) != sent.count:
+        raise FailedSend(f"{sent.count} messages were sent to {topic.name}, which holds {found}")
+    _log.info("Sent %d messages to %s", sent.count, topic.name)
+    return Sent(sent.count, receipts)
+
+
+def _text_of(field: HitField) -> Column:
+    return F.coalesce(f"wire.{field.wire_name}", F.lit("")).alias(field.name)
+
+
 def publish_hits(hits: DataFrame, topic: Topic) -> int:
     """Send each hit in the wire format, from which a consumer can rebuild it, and count them."""
     return topic.publish(encode_hits(hits))
@@ -30,11 +76,17 @@ def publish_csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the CSV exports to a new topic, and show each message with its fields as text."""
     topic = FolderTopic(new_work_folder(spark, "topic"))
     publish_exports(Dataset(spark, data_dir).exports(), topic)
-    texts = [
-        F.coalesce(f"wire.{field.wire_name}", F.lit("")).alias(field.name) for field in HIT_FIELDS
-    ]
     messages = with_wire_texts(topic.read(spark))
-    return messages.select("topic", message_text().alias("message"), *texts)
+    return messages.select("topic", message_text().alias("message"), *map(_text_of, HIT_FIELDS))
+
+
+@query(sql="receipted_records")
+def publish_with_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the CSV exports to a copy of the topic, and say where each record went."""
+    data, work = Dataset(spark, data_dir), new_work_folder(spark, "receipts")
+    topic = FolderTopic(f"{work}/topic", partitions=None)
+    topic.mirror(data.messages())
+    return publish_receipted(data.exports(), topic, f"{work}/receipts").rows
 
 
 @query(sql="hits_without_blanks")

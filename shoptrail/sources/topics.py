@@ -92,17 +92,26 @@ def from_kafka_layout(records: DataFrame) -> DataFrame:
     return records.withColumnsRenamed(_KAFKA_COLUMNS).select(*ENVELOPE.names)
 
 
+@dataclass(frozen=True)
+class Sent:
+    """How many messages a job has sent, and a row for each with its topic, partition and offset."""
+
+    count: int
+    rows: DataFrame
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet files of envelopes, with one publisher at a time.
 
-    ``min_tasks`` spreads a log of few files over more cores before it is parsed. Each publish
-    notes the log's end offsets in the folder ``<path>-offsets``.
+    Messages are sent to the first ``partitions`` partitions; with ``None``, to those that hold
+    messages already, or else to partition 0. ``min_tasks`` spreads a log of few files over more
+    cores before it is parsed. Each publish notes the log's end offsets in ``<path>-offsets``.
     """
 
     path: str
     name: str = DEFAULT_TOPIC
-    partitions: int = 8
+    partitions: int | None = 8
     min_tasks: int | None = None
     files_per_batch: int | None = None
 
@@ -127,30 +136,40 @@ class FolderTopic:
         return self._spread(messages)
 
     def publish(self, messages: DataFrame) -> int:
-        """Deal each ``msg_value`` to the partitions in turn, without a shuffle, and count them."""
+        """Send each ``msg_value``, and count them."""
+        with Scratch(messages.sparkSession) as scratch:
+            return self.send(messages.select("msg_value"), scratch).count
+
+    def send(self, messages: DataFrame, scratch: Scratch) -> Sent:
+        """Deal each ``msg_value`` to the partitions in turn, without a shuffle.
+
+        The returned rows are ``messages`` with their positions, and last as long as ``scratch``.
+        """
         spark = messages.sparkSession
-        ends = dict.fromkeys(range(self.partitions), 0) | self.end_offsets(spark)
-        first_turn = sum(ends.values()) % self.partitions
-        partition = ((F.col("number") + first_turn) % self.partitions).cast("int")
-        next_free = longs(ends[number] for number in range(self.partitions))[partition]
-        with Scratch(spark) as scratch:
-            queue = numbered(messages.select("msg_value"), (), "number", scratch)
-            envelopes = queue.select(
-                (next_free + F.expr(f"number DIV {self.partitions}")).alias("msg_offset"),
-                partition.alias("msg_partition"),
-                F.lit(self.name).alias("topic"),
-                F.current_timestamp().alias("msg_time"),
-                F.lit(_SENDER_CLOCK).alias("msg_time_type"),
-                F.lit(None).cast("binary").alias("msg_key"),
-                "msg_value",
-            )
-            self.mirror(envelopes)
-            sent = queue.count()
-        for turn in range(self.partitions):
-            ends[(first_turn + turn) % self.partitions] += len(range(turn, sent, self.partitions))
+        ends = self.end_offsets(spark)
+        targets = list(range(self.partitions)) if self.partitions else sorted(ends) or [0]
+        first_turn = sum(ends.values()) % len(targets)
+        targets = targets[first_turn:] + targets[:first_turn]
+        turn = (F.col("_number") % len(targets)).cast("int")
+        next_free = longs(ends.get(partition, 0) for partition in targets)[turn]
+        placed = numbered(messages, (), "_number", scratch).select(
+            *messages.columns,
+            F.lit(self.name).alias("topic"),
+            longs(targets)[turn].cast("int").alias("msg_partition"),
+            (next_free + F.expr(f"_number DIV {len(targets)}")).alias("msg_offset"),
+        )
+        stamps = {
+            "msg_time": F.current_timestamp(),
+            "msg_time_type": F.lit(_SENDER_CLOCK),
+            "msg_key": F.lit(None).cast("binary"),
+        }
+        self.mirror(placed.withColumns(stamps))
+        count = placed.count()
+        for first, partition in enumerate(targets[:count]):
+            ends[partition] = ends.get(partition, 0) + len(range(first, count, len(targets)))
         if not (note := self._noted_ends(spark)).exists():
-            note.create_json([entry for entry in ends.items() if entry[1]])
-        return sent
+            note.create_json(list(ends.items()))
+        return Sent(count, placed)
 
     def mirror(self, envelopes: DataFrame) -> None:
         """Append messages that have their positions already, as those of another topic do."""
