@@ -5,17 +5,20 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from shoptrail.catalog import all_queries
+from shoptrail.operators.added_fields import AddedField
 from shoptrail.operators.cleaning import COUNTRY_RECODES, recode_by_rules
 from shoptrail.operators.exports import Exports
+from shoptrail.plans.commerce.mart import SalesMart
 from shoptrail.plans.maintenance.backfill import backfill, mergeable_copy
 from shoptrail.plans.maintenance.cleanup import RECODED_COLUMNS, write_cleaned
 from shoptrail.plans.maintenance.compaction import TARGET_FILE_BYTES, compact
 from shoptrail.plans.maintenance.erasure import erase
 from shoptrail.plans.maintenance.summaries import refresh_summary
 from shoptrail.plans.reports.traffic import TOP_SIZE
-from shoptrail.plans.transport.publishing import publish_exports, publish_hits
+from shoptrail.plans.transport.publishing import publish_exports, publish_hits, publish_receipted
 from shoptrail.schema import ERASURE_REQUEST, HIT_COLUMNS, RECODE_RULE, REJECTED_MESSAGE, STORED_HIT
 from shoptrail.session import session_builder
 from shoptrail.sources.console import print_rows
@@ -78,6 +81,7 @@ def build_parser() -> Parser:
 
     own = command("publish", _publish, _exports_arguments, _topic_arguments)
     own.add_argument("--charset", default="UTF-8", help="charset of the messages")
+    own.add_argument("--receipts", help="new table that says where each record went")
     command("republish", _republish, _lake_arguments, _topic_arguments)
 
     groups = (_topic_arguments, _lake_arguments, _stream_arguments, _country_arguments)
@@ -97,6 +101,14 @@ def build_parser() -> Parser:
     )
     own.add_argument("--quarantine", help="path of a table for rejected messages")
     own.add_argument("--by-date", action="store_true", help="keep a folder per visit date")
+    own.add_argument(
+        "--add-field",
+        action="append",
+        nargs="+",
+        default=[],
+        metavar=("COLUMN TYPE NAME", "NAME"),
+        help="also store the value under these JSON names, as in: consent_ads boolean consent ads",
+    )
 
     own = command("salvage", _salvage, _target_arguments, _stream_arguments, _country_arguments)
     own.add_argument("--quarantine", required=True, help="path of the table of rejected messages")
@@ -123,6 +135,7 @@ def build_parser() -> Parser:
     command("backfill", _backfill, *copying, _exports_arguments, _country_arguments)
     command("upsert", _upsert, *copying, _topic_arguments, _stream_arguments, _country_arguments)
     command("summarize", _summarize, *copying)
+    command("load-mart", _load_mart, *copying)
     own = command("compact", _compact, *copying)
     own.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="target file size")
 
@@ -153,6 +166,12 @@ def _topic_arguments(parser: Parser) -> None:
     place.add_argument("--servers", help="Kafka bootstrap servers")
     place.add_argument("--topic-folder", help="folder of envelopes, where there is no broker")
     parser.add_argument("--topic", default=DEFAULT_TOPIC, help="name of the topic")
+    parser.add_argument(
+        "--topic-partitions",
+        type=int,
+        default=FolderTopic.partitions,
+        help="partitions of a topic folder to send to; 0 for those that it has",
+    )
     parser.add_argument("--min-tasks", type=int, help="read the topic with at least so many tasks")
     parser.add_argument(
         "--kafka-option",
@@ -203,6 +222,12 @@ def _start_position(text: str) -> StartPosition:
     return {int(partition): int(offset) for partition, offset in map(_pair, text.split(","))}
 
 
+def _added_field(words: Sequence[str]) -> AddedField:
+    if len(words) < 3:
+        raise SystemExit("--add-field takes a column, its type and at least one JSON name.")
+    return AddedField(words[0], tuple(words[2:]), DataType.fromDDL(words[1]))
+
+
 def _exports(spark: SparkSession, args: Arguments) -> Exports:
     return read_export_files(spark, args.exports, args.exports_charset, not args.one_line_records)
 
@@ -212,7 +237,7 @@ def _topic(args: Arguments) -> Topic:
         client = dict(args.kafka_option)
         return KafkaTopic(args.servers, args.topic, args.min_tasks, args.messages_per_batch, client)
     limits = {"min_tasks": args.min_tasks, "files_per_batch": args.files_per_batch}
-    return FolderTopic(args.topic_folder, args.topic, **limits)
+    return FolderTopic(args.topic_folder, args.topic, args.topic_partitions or None, **limits)
 
 
 def _lake(args: Arguments) -> LakeTable:
@@ -222,7 +247,10 @@ def _lake(args: Arguments) -> LakeTable:
 def _stored_hits(spark: SparkSession, args: Arguments) -> DataFrame:
     """All columns of the table, which may also be one that another command has rewritten."""
     rewritten = SnapshotTable(spark, args.table)
-    return rewritten.read() if rewritten.exists() else spark.read.load(args.table, args.format)
+    if rewritten.exists():
+        return rewritten.read()
+    layout = spark.read.load(args.table, args.format).schema
+    return LakeTable(args.table, layout, args.format).read(spark)
 
 
 def _options(args: Arguments) -> RunOptions:
@@ -231,7 +259,13 @@ def _options(args: Arguments) -> RunOptions:
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Publish CSV exports to the topic."""
-    sent = publish_exports(_exports(spark, args), _topic(args), args.charset)
+    if args.receipts and args.servers:
+        raise SystemExit("Spark's Kafka sink tells no offsets; --receipts needs --topic-folder.")
+    exports, topic = _exports(spark, args), _topic(args)
+    if args.receipts:
+        sent = publish_receipted(exports, topic, args.receipts, args.charset).count
+    else:
+        sent = publish_exports(exports, topic, args.charset)
     print(f"Sent {sent} messages to {args.topic}.")
 
 
@@ -254,6 +288,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
         provenance=True,
         table_format=args.format,
         by_date=args.by_date,
+        added_fields=[_added_field(words) for words in args.add_field],
     )
     job.run(spark, _options(args))
 
@@ -326,17 +361,25 @@ def _summarize(spark: SparkSession, args: Arguments) -> None:
     refresh_summary(_stored_hits(spark, args), args.target)
 
 
+def _load_mart(spark: SparkSession, args: Arguments) -> None:
+    """Bring the sales mart up to date with the new rows of a lake table."""
+    SalesMart(spark, args.target).load(_stored_hits(spark, args))
+
+
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite a lake table as few files per visit date."""
     compact(_stored_hits(spark, args), args.target, args.file_bytes)
 
 
 def _erase(spark: SparkSession, args: Arguments) -> None:
-    """Delete the hits of visitors from a table that clean, compact, backfill or upsert wrote."""
+    """Delete the hits of visitors from a table. One that only ingest has written is compacted."""
     requests = spark.read.schema(ERASURE_REQUEST).parquet(args.requests)
     table, audit = SnapshotTable(spark, args.target), SnapshotTable(spark, args.audit)
+    if not table.exists():
+        layout = spark.read.parquet(args.target).schema
+        table = compact(LakeTable(args.target, layout).read(spark), args.target)
     if leftovers := erase(table, requests, audit):
-        advice = "The erasure is unfinished. Remove these replaced folders, and run it again:"
+        advice = "The erasure is unfinished. Remove these replaced paths, and run it again:"
         raise SystemExit("\n".join([advice, *leftovers]))
 
 

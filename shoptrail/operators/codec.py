@@ -79,7 +79,8 @@ def _with_json_object(messages: DataFrame, shape: DataType) -> DataFrame:
     # hash, and comes out in second place only if exactly one value stood before it.
     seal = F.xxhash64("msg_value").cast("string")
     opening, closing = F.lit('{"_pair":['), F.lit('"}]}')
-    sealed = F.concat(opening, _with_numbers_quoted(), F.lit(f',{{"{_SEAL}":"'), seal, closing)
+    text = with_numbers_quoted(message_text())
+    sealed = F.concat(opening, text, F.lit(f',{{"{_SEAL}":"'), seal, closing)
     layout = StructType().add("_pair", ArrayType(shape)).add(_DAMAGE, StringType())
     parsed = flatten(messages, F.from_json(sealed, layout, _STRICT_JSON), messages.columns)
 
@@ -89,9 +90,8 @@ def _with_json_object(messages: DataFrame, shape: DataType) -> DataFrame:
     return flatten(parsed, F.struct(wire), messages.columns)
 
 
-def _with_numbers_quoted() -> Column:
-    """The message's text. If the parser would change a bare number, all of them are quoted."""
-    text = message_text()
+def with_numbers_quoted(text: Column) -> Column:
+    """A message's text. If the parser would change a bare number, all of them are quoted."""
     quoted = F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
     return F.when(text.rlike(_FRAGILE_NUMBER), quoted).otherwise(text)
 

@@ -24,8 +24,21 @@ class RowCountMismatch(RuntimeError):
 def compact(hits: DataFrame, path: str, file_bytes: int = TARGET_FILE_BYTES) -> SnapshotTable:
     """Rewrite ``hits``, as read from files, by visit date and in files of about ``file_bytes``.
 
+    The source may be the table at ``path`` itself. A table that exists keeps its own layout.
+    """
+    table = SnapshotTable(hits.sparkSession, path)
+    if not table.exists():
+        table = SnapshotTable(hits.sparkSession, path, partition_by="visit_date")
+    compact_into(table, hits, file_bytes)
+    return table
+
+
+def compact_into(
+    table: SnapshotTable, hits: DataFrame, file_bytes: int = TARGET_FILE_BYTES
+) -> None:
+    """Put ``hits``, as read from files, in place of all rows of ``table``.
+
     A large date is written by many tasks. The result is published only after it has been counted.
-    The source may be the table at ``path`` itself.
     """
     spark = hits.sparkSession
     files = hits.groupBy("_metadata.file_path", "_metadata.file_size").count()
@@ -40,10 +53,8 @@ def compact(hits: DataFrame, path: str, file_bytes: int = TARGET_FILE_BYTES) ->
         "spark.sql.files.maxRecordsPerFile": max(file_bytes * expected // (source.size or 1), 1),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": file_bytes * _SHUFFLE_EXPANSION,
     }
-    table = SnapshotTable(spark, path, partition_by="visit_date")
     with session_settings(spark, sizing | WRITE_IN_PARALLEL):
         table.replace(hits, check=check_count)
-    return table
 
 
 def contents_by_date(hits: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Lake tables in batch or as a stream, whether a stream appends to them or jobs rewrite them."""
 
 import random
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from shoptrail.schema import HIT
 from shoptrail.sources.files import Location
@@ -24,7 +25,8 @@ class LakeTable:
 
     Spark's file sink logs each finished batch inside the table, and its readers follow that log.
     So they never see half a batch, and a batch that is replayed after a crash adds nothing.
-    ``files_per_batch`` limits how much of a backlog a reading stream takes at a time.
+    ``files_per_batch`` limits how much of a backlog a reading stream takes at a time. Readers get
+    the columns of ``schema``, and then those that :meth:`widen` has added.
     """
 
     path: str
@@ -36,8 +38,9 @@ class LakeTable:
         """The rows that the table holds now."""
         rewritten = SnapshotTable(spark, self.path)
         if rewritten.exists():
-            return self._load(spark.read, [f"{self.path}/{name}" for name in rewritten.folders()])
-        return self._load(spark.read, self.path)
+            folders = [f"{self.path}/{name}" for name in rewritten.folders()]
+            return self._load(spark, spark.read, folders)
+        return self._load(spark, spark.read, self.path)
 
     def read_stream(self, spark: SparkSession, progress_path: str | None = None) -> DataFrame:
         """The rows that the table holds now, and then every append.
@@ -54,11 +57,33 @@ class LakeTable:
             folders = rewritten.folders()
             if progress_path:
                 self._refuse_rewrite(Location(spark, f"{progress_path}/followed"), folders)
-            return self._load(reader, f"{self.path}/{{{','.join(folders) or 'data/none'}}}")
+            return self._load(spark, reader, f"{self.path}/{{{','.join(folders) or 'data/none'}}}")
         if Location(spark, self.path).is_file():
             folder, separator, name = self.path.rpartition("/")
-            return self._load(reader, f"{folder}{separator}{{{name}}}")
-        return self._load(reader, self.path)
+            return self._load(spark, reader, f"{folder}{separator}{{{name}}}")
+        return self._load(spark, reader, self.path)
+
+    def widen(self, spark: SparkSession, columns: Sequence[StructField]) -> None:
+        """Declare further columns. No file is rewritten: rows that lack them read as null.
+
+        A column that is declared already must keep its type, or its files could not be read.
+        """
+        declared = {column.name: column for column in self.added_columns(spark)}
+        for column in columns:
+            if declared.get(column.name, column).dataType != column.dataType:
+                raise ValueError(f"{self.path} holds {declared[column.name].simpleString()}")
+        new = [column for column in columns if column.name not in declared]
+        for number, column in enumerate(new, start=len(declared)):
+            (self._declarations(spark) / f"{number:06d}.json").create_json(column.jsonValue())
+
+    def added_columns(self, spark: SparkSession) -> list[StructField]:
+        """The columns that :meth:`widen` has declared, in their order."""
+        folder = self._declarations(spark)
+        names = sorted(name for name in folder.names() if name.endswith(".json"))
+        return [StructField.fromJson((folder / name).read_json()) for name in names]
+
+    def _declarations(self, spark: SparkSession) -> Location:
+        return Location(spark, f"{self.path}/_added_columns")
 
     def _refuse_rewrite(self, records: Location, folders: list[str]) -> None:
         """Record the folders that a stream follows, provided that they include the earlier ones."""
@@ -69,13 +94,17 @@ class LakeTable:
         if followed != folders:
             (records / f"{count + 1}.json").create_json(folders)
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
+    def _load(
+        self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str | list[str]
+    ) -> DataFrame:
         if self.format in _SELF_DESCRIBING_FORMATS:
             return reader.load(path, self.format)
+        added = [new for new in self.added_columns(spark) if new.name not in self.schema.names]
+        layout = StructType([*self.schema, *added])
         # Spark puts a column from folder names last. Asking for it there keeps a stream's layout
         # the same when the first such folder appears.
-        date_last = StructType(sorted(self.schema, key=lambda field: field.name == DATE_COLUMN))
-        return reader.load(path, self.format, date_last).selectExpr(*self.schema.names)
+        date_last = StructType(sorted(layout, key=lambda field: field.name == DATE_COLUMN))
+        return reader.load(path, self.format, date_last).selectExpr(*layout.names)
 
 
 def append_files(rows: DataFrame, path: str, *partition_by: str) -> None:

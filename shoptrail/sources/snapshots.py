@@ -62,6 +62,13 @@ class SnapshotTable:
         """What writers have recorded together with their rows, such as how far they had read."""
         return self._current()["notes"]
 
+    def generation(self) -> int:
+        """The version that began the table or last replaced files of it; 0 if there is none.
+
+        Within a generation the table only grows, so a stream can follow it.
+        """
+        return self._current().get("generation", 0)
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current version, or only the partitions with the given values."""
         if not self.exists():
@@ -123,13 +130,19 @@ class SnapshotTable:
                 own.remove(folder.partition("/")[2] if in_use else None)
 
     def unused_folders(self) -> list[str]:
-        """Paths of folders that the current version doesn't use, for the owner to remove."""
+        """Paths of folders that the current version doesn't use, for the owner to remove.
+
+        If a plain Parquet table was rewritten in place, its files and folders are among them.
+        """
         used = _all_folders(self._current())
         unused = []
         for write in self._data.names():
             folders = set(self._folders_of(write).values())
             unused += sorted(folders - used) if folders & used else [write]
-        return [f"{self._data.path}/{folder}" for folder in unused]
+        root = Location(self.spark, self.path)
+        plain = [name for name in root.names() if name.endswith(".parquet") or "=" in name]
+        superseded = [f"{root.path}/{name}" for name in sorted(plain)] if self.exists() else []
+        return [f"{self._data.path}/{folder}" for folder in unused] + superseded
 
     def _label(self) -> Column:
         value = F.col(self.partition_by) if self.partition_by else F.lit(None)
@@ -178,8 +191,12 @@ class SnapshotTable:
             "folders": folders,
             "notes": {**self._version["notes"], **(notes or {})},
         }
+        replaced = _all_folders(self._version) - _all_folders(version)
+        version["generation"] = self._version.get("generation", 0)
+        if replaced or not self._number:
+            version["generation"] = self._number + 1
         self._version_file(self._number + 1).create_json(version)
-        self._replaced.append(_all_folders(self._version) - _all_folders(version))
+        self._replaced.append(replaced)
         self._number, self._version = self._number + 1, version
         self.discard_replaced(self._keep_versions)
 

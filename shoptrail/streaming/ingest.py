@@ -7,12 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from shoptrail.catalog import query
+from shoptrail.operators.added_fields import AddedField, with_added_fields
 from shoptrail.operators.cleaning import COUNTRY_RECODES, drop_empty_hits, enrich, has_content
 from shoptrail.operators.codec import decode_hits, typed_hits, with_wire_texts
 from shoptrail.operators.dedup import first_arrivals_by_digest
+from shoptrail.operators.merging import as_mergeable
 from shoptrail.schema import (
     ENVELOPE,
     HIT_COLUMNS,
@@ -25,12 +27,15 @@ from shoptrail.schema import (
 )
 from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.lake import DATE_COLUMN, LakeTable
+from shoptrail.sources.snapshots import SnapshotTable
 from shoptrail.sources.topics import StartPosition, Topic
 from shoptrail.streaming.runner import (
     RunOptions,
     await_all,
     for_backlog,
+    refuse_missing_table,
     start_appending,
+    start_appending_versions,
     stopped_on_failure,
 )
 from shoptrail.workspace import new_work_folder
@@ -78,6 +83,9 @@ class IngestJob:
     rejected messages go to a table of their own. With ``provenance`` each hit also stores its
     partition, its offset and ``loaded_at``, which the jobs with a lateness limit need. With
     ``by_date`` the table has a folder per visit date, so that one date is read without the others.
+
+    ``added_fields`` are stored beside the hit, and may be declared between any two runs; the rows
+    of earlier runs read as null in them. They don't keep a hit from being empty.
     """
 
     topic: Topic
@@ -90,11 +98,13 @@ class IngestJob:
     provenance: bool = False
     table_format: str = "parquet"
     by_date: bool = False
+    added_fields: Sequence[AddedField] = ()
 
     @property
     def table(self) -> LakeTable:
         """The table of accepted hits."""
-        layout = StructType([*INGESTED_HIT, *_PROVENANCE]) if self.provenance else INGESTED_HIT
+        provenance = _PROVENANCE if self.provenance else ()
+        layout = StructType([*INGESTED_HIT, *provenance, *self._added_columns])
         return LakeTable(self.table_path, layout, self.table_format)
 
     @property
@@ -103,24 +113,55 @@ class IngestJob:
         return LakeTable(self.quarantine_path, REJECTED_MESSAGE, self.table_format)
 
     def start(
-        self, spark: SparkSession, options: RunOptions = RunOptions()
+        self,
+        spark: SparkSession,
+        options: RunOptions = RunOptions(),
+        handle: SnapshotTable | None = None,
     ) -> list[StreamingQuery]:
-        """Start one query per table, so that each table commits together with its progress."""
+        """Start one query per table, so that each table commits together with its progress.
+
+        A table that upkeep has written gets its batches as new versions. Pass upkeep's ``handle``
+        on it, and a later erasure in the same run can remove the files that ingest wrote.
+        """
+        progress = f"{self.progress_path}/hits"
+        refuse_missing_table(spark, self.table_path, progress)
         messages = self.topic.subscribe(spark, self.progress_path, self.start_at)
-        hits = accepted_hits(messages, self.countries, self.dedup_key, MESSAGE_KEY)
-        stored = hits.withColumn("loaded_at", F.current_timestamp()).select(self.table.schema.names)
+        hits = self._rows_to_store(messages)
+        self.table.widen(spark, self._added_columns)
+
         append = partial(start_appending, options=options, table_format=self.table_format)
-        progress, layout = self.progress_path, [DATE_COLUMN] if self.by_date else []
-        queries = [append(stored, self.table_path, f"{progress}/hits", partition_by=layout)]
+        versions = handle or SnapshotTable(spark, self.table_path)
+        if versions.exists():
+            if versions.partition_by == "hit_day":
+                hits = as_mergeable(hits, "inserted")
+            queries = [start_appending_versions(hits, versions, progress, options)]
+        else:
+            layout = [DATE_COLUMN] if self.by_date else []
+            queries = [append(hits, self.table_path, progress, partition_by=layout)]
         if self.quarantine_path:
             with stopped_on_failure(queries):
-                rejected = rejected_messages(messages)
-                queries.append(append(rejected, self.quarantine_path, f"{progress}/quarantine"))
+                rejected, progress = rejected_messages(messages), f"{self.progress_path}/quarantine"
+                queries.append(append(rejected, self.quarantine_path, progress))
         return queries
 
-    def run(self, spark: SparkSession, options: RunOptions = RunOptions()) -> None:
+    def run(
+        self,
+        spark: SparkSession,
+        options: RunOptions = RunOptions(),
+        handle: SnapshotTable | None = None,
+    ) -> None:
         """Start the job and wait for its end."""
-        await_all(self.start(spark, options))
+        await_all(self.start(spark, options, handle))
+
+    @property
+    def _added_columns(self) -> list[StructField]:
+        return [StructField(added.name, added.type) for added in self.added_fields]
+
+    def _rows_to_store(self, messages: DataFrame) -> DataFrame:
+        keep = [*MESSAGE_KEY, *(added.name for added in self.added_fields)]
+        widened = with_added_fields(messages, self.added_fields)
+        hits = accepted_hits(widened, self.countries, self.dedup_key, keep)
+        return hits.withColumn("loaded_at", F.current_timestamp()).select(self.table.schema.names)
 
 
 def _ingested(spark: SparkSession, data_dir: str, work: str, **choices) -> IngestJob:

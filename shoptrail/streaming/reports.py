@@ -4,9 +4,11 @@ They are exact over all history. There is no watermark, so a hit counts however
 """
 
 import threading
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import time
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,12 +20,20 @@ from shoptrail.sources.console import print_rows
 from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.lake import LakeTable
 from shoptrail.sources.snapshots import SnapshotTable
-from shoptrail.streaming.runner import RunOptions, await_all, for_backlog, stopped_on_failure
+from shoptrail.streaming.runner import (
+    RunOptions,
+    await_all,
+    for_backlog,
+    interval_seconds,
+    stopped_on_failure,
+)
 from shoptrail.streaming.tallies import RowCount, Tally, start_tally
 from shoptrail.workspace import new_work_folder
 
 REPORT_NAMES = ("totals", "channels", "top_views", "top_viewers")
 
+_GENERATION = "lake_generation"
+
 _console_lock = threading.Lock()
 
 
@@ -67,6 +77,10 @@ class LiveReports:
 
     After every batch a report is published whole as the table ``<output_path>/<name>``, and with
     ``console`` it is printed too. Without ``output_path`` nothing is published but that print.
+
+    Appended rows are counted on top of the saved progress. Running counts cannot take rows back,
+    so after upkeep has rewritten the table they begin anew, in ``<progress_path>/generation-<n>``.
+    The last editions stay published until that count is complete.
     """
 
     def __init__(
@@ -85,23 +99,34 @@ class LiveReports:
         self._console = console
         reports = _reports(top_size)
         self._reports = {name: reports[name] for name in names}
-        self._counts = {
-            name: SnapshotTable(spark, f"{progress_path}/{name}/counts") for name in names
-        }
         self._published = {
             name: SnapshotTable(spark, f"{output_path}/{name}") for name in names if output_path
         }
+        self._versions = SnapshotTable(spark, lake.path)
+        self._generation: int | None = None
+        self._enter_generation()
 
     def start(self, options: RunOptions = RunOptions()) -> list[StreamingQuery]:
-        """Start all reports, each from its saved progress."""
-        with stopped_on_failure([]) as queries:
-            for name in self._reports:
-                queries.append(self._start_report(name, options))
-        return queries
+        """Start all reports, each from its saved progress. Only :meth:`run` outlasts a rewrite."""
+        return self._start(options, held_back=())
 
     def run(self, options: RunOptions = RunOptions()) -> None:
-        """Start all reports and wait for their end. If one fails, all stop."""
-        await_all(self.start(options))
+        """Run all reports and wait for their end. If one fails, all stop."""
+        if not (options.every and self._versions.exists()):
+            self._run_generation(options)
+            return
+        # A stream gets the version that is current at its start, so it resumes for each new one.
+        pause, reported = interval_seconds(self._spark, options.every), None
+        while True:
+            if (folders := self._versions.folders()) != reported:
+                try:
+                    self._run_generation(replace(options, every=None))
+                    reported = folders
+                except StreamingQueryException:
+                    # An erasure takes files away from under their readers.
+                    if self._versions.generation() == self._generation:
+                        raise
+            time.sleep(pause)
 
     def current(self, name: str) -> DataFrame:
         """The latest edition of one report, in its order. It can be read while the reports run."""
@@ -115,20 +140,50 @@ class LiveReports:
         """The latest edition of all four reports in one layout."""
         return traffic.dashboard(*map(self.current, REPORT_NAMES))
 
-    def _start_report(self, name: str, options: RunOptions) -> StreamingQuery:
-        report, progress_path = self._reports[name], f"{self._progress_path}/{name}"
+    def _enter_generation(self) -> None:
+        if (generation := self._versions.generation()) != self._generation:
+            self._generation = generation
+            self._counts = {
+                name: SnapshotTable(self._spark, f"{self._progress_of(name)}/counts")
+                for name in self._reports
+            }
+
+    def _progress_of(self, name: str) -> str:
+        generation = f"/generation-{self._generation}" if self._generation else ""
+        return f"{self._progress_path}{generation}/{name}"
+
+    def _run_generation(self, options: RunOptions) -> None:
+        self._enter_generation()
+        outdated = [
+            name
+            for name, table in self._published.items()
+            if table.exists() and table.notes().get(_GENERATION, 0) != self._generation
+        ]
+        await_all(self._start(options, held_back=outdated))
+        for name in outdated:
+            self._publish(name)
+
+    def _start(self, options: RunOptions, held_back: Collection[str]) -> list[StreamingQuery]:
+        with stopped_on_failure([]) as queries:
+            for name in self._reports:
+                queries.append(self._start_report(name, options, name not in held_back))
+        return queries
+
+    def _start_report(self, name: str, options: RunOptions, publishes: bool) -> StreamingQuery:
+        report, progress_path = self._reports[name], self._progress_of(name)
         return start_tally(
             self._lake.read_stream(self._spark, progress_path).where(report.counts_hit),
             report.tally,
             self._counts[name],
             progress_path,
             options,
-            after_batch=lambda _: self._publish(name),
+            after_batch=lambda _: self._publish(name) if publishes else None,
         )
 
     def _publish(self, name: str) -> None:
         if name in self._published:
-            self._published[name].replace(self._reports[name].present(self._counts[name].read()))
+            edition = self._reports[name].present(self._counts[name].read())
+            self._published[name].replace(edition, notes={_GENERATION: self._generation})
         if self._console:
             with _console_lock:
                 print(f"Report: {name}")

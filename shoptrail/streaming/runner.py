@@ -7,13 +7,17 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shoptrail.operators.merging import in_layout_of
 from shoptrail.sources.files import Location
+from shoptrail.sources.snapshots import SnapshotTable
 from shoptrail.workspace import session_settings
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 0.02
+_LAST_BATCH = "last_appended_batch"
 
 # The compressed source bytes that are worth a state partition, and the most that one should get.
 _LEAST_PARTITION_BYTES = 1024 * 1024
@@ -55,6 +59,12 @@ def for_backlog(spark: SparkSession, source_path: str) -> RunOptions:
     return RunOptions(state_partitions=min(wanted, int(spark.conf.get(_SHUFFLE_PARTITIONS))))
 
 
+def interval_seconds(spark: SparkSession, interval: str) -> float:
+    """The length of an interval such as ``"30 seconds"``, as Spark reads it."""
+    end = F.timestamp_micros(F.lit(0)) + F.lit(interval).cast("interval")
+    return spark.range(1).select(F.unix_micros(end) / 1e6).first()[0]
+
+
 def start_query(
     spark: SparkSession,
     writer: DataStreamWriter,
@@ -98,6 +108,33 @@ def start_appending(
     return start_query(spark, writer, progress_path, options, settings)
 
 
+def start_appending_versions(
+    stream: DataFrame, table: SnapshotTable, progress_path: str, options: RunOptions
+) -> StreamingQuery:
+    """Append each batch of ``stream``, exactly once, to a table that upkeep rewrites between runs.
+
+    The table notes the last batch that it includes, and rewrites keep that note. It also keeps its
+    columns, and gains those that only the stream has. A stream that began with
+    :func:`start_appending` can go on here once its table has been rewritten in place.
+    """
+    spark = stream.sparkSession
+    sink_log = Location(spark, f"{table.path}/_spark_metadata").names()
+    sunk = [int(number) for name in sink_log if (number := name.partition(".")[0]).isdigit()]
+    last_batch = table.notes().get(_LAST_BATCH, max(sunk, default=-1))
+    if last_batch >= 0 and not Location(spark, checkpoint_path(progress_path)).exists():
+        raise RuntimeError(f"{table.path} was filled under other progress than {progress_path}")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > last_batch:
+            layout = table.read(()).unionByName(batch, allowMissingColumns=True)
+            table.append(in_layout_of(layout, batch), {_LAST_BATCH: batch_id})
+        else:
+            # The stream's state only advances as the batch is read.
+            batch.write.format("noop").mode("append").save()
+
+    return start_query(spark, stream.writeStream.foreachBatch(append), progress_path, options)
+
+
 def refuse_missing_table(spark: SparkSession, table_path: str, progress_path: str) -> None:
     """Fail if a job would resume into a new table, which would lack all its finished batches."""
     if has_finished_batches(spark, progress_path) and not Location(spark, table_path).exists():

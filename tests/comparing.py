@@ -43,7 +43,8 @@ def _comparable(table: pa.Table) -> pa.Table:
         name: column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
         for name, column in zip(table.column_names, table.columns)
     }
-    exact_first = sorted(columns, key=lambda name: pa.types.is_floating(columns[name].type))
+    sortable = [name for name, column in columns.items() if not pa.types.is_nested(column.type)]
+    exact_first = sorted(sortable, key=lambda name: pa.types.is_floating(columns[name].type))
     return pa.table(columns).sort_by([(name, "ascending") for name in exact_first])
 
 

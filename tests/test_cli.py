@@ -75,20 +75,22 @@ def test_upkeep_of_an_ingested_table(run, stored, tmp_path):
 def test_reports_follow_a_table_through_compaction_and_erasure(run, stored, tmp_path):
     append_file(tmp_path / "asked", [{"request_id": 1, "full_visitor_id": "007"}], ERASURE_REQUEST)
     report = "reports --table @compacted --only totals --output @out --state-partitions 1"
+    follow = "follow first-hits --table @compacted --target @one --progress @p --state-partitions 1"
     erase = "erase --target @compacted --requests @asked --audit @audit"
     run("publish --exports @march.csv --topic-folder @topic")
     run("ingest --topic-folder @topic --table @lake --progress @ingest")
     run("compact --table @lake --target @compacted")
     run(f"{report} --progress @before")
+    run(follow)
     assert stored("out/totals") == [(3, 2)]
 
     with pytest.raises(SystemExit, match="unfinished") as failure:
         run(erase)
     assert stored("compacted", "full_visitor_id") == [("8",)]
-    with pytest.raises(RuntimeError, match="rewritten"):
-        run(f"{report} --progress @before")
-    run(f"{report} --progress @after")
+    run(f"{report} --progress @before")
     assert stored("out/totals") == [(1, 1)]
+    with pytest.raises(RuntimeError, match="rewritten"):
+        run(follow)
 
     (leftover,) = failure.value.code.splitlines()[1:]
     assert leftover.endswith("part=2025-03-03")
@@ -97,6 +99,55 @@ def test_reports_follow_a_table_through_compaction_and_erasure(run, stored, tmp_
     assert stored("audit") == [(1, 2)]
 
 
+def test_one_table_serves_ingest_upkeep_and_reports(run, stored, tmp_path):
+    append_file(tmp_path / "asked", [{"request_id": 1, "full_visitor_id": "007"}], ERASURE_REQUEST)
+    (tmp_path / "older.csv").write_text("fullVisitorId,visitId,timeOnSite\n9,1,90\n")
+    ingest = "ingest --topic-folder @topic --table @lake --progress @ingest"
+    erase = "erase --target @lake --requests @asked --audit @audit"
+
+    def totals() -> list[tuple]:
+        run("reports --table @lake --only totals --output @out --progress @r --state-partitions 1")
+        return stored("out/totals")
+
+    run("publish --exports @march.csv --topic-folder @topic")
+    run(ingest)
+    assert totals() == [(3, 2)]
+    with pytest.raises(SystemExit, match="unfinished") as failure:
+        run(erase)
+    assert totals() == [(1, 1)]
+    for ingested_file in failure.value.code.splitlines()[1:]:
+        Path(ingested_file).unlink()
+    run(erase)
+
+    run("publish --exports @older.csv --topic-folder @topic")
+    run(ingest)
+    assert totals() == [(2, 2)]
+    run("compact --table @lake --target @lake")
+    run(ingest)
+    assert totals() == [(2, 2)]
+    assert stored("lake", "full_visitor_id", "time_on_site_minute") == [("8", None), ("9", 1.5)]
+
+
+def test_an_added_field_survives_compaction(run, stored, tmp_path):
+    ingest = "ingest --topic-folder @topic --table @lake --progress @ingest"
+    sent = {"fullVisitorId": "v", "consent": {"ads": True}}
+    for offset, line in enumerate([ingest, f"{ingest} --add-field ads boolean consent ads"]):
+        append_file(tmp_path / "topic", [message(sent, offset)], ENVELOPE)
+        run(line)
+    run("compact --table @lake --target @lake")
+    assert stored("lake", "msg_offset", "ads") == [(0, None), (1, True)]
+
+
+def test_receipts_and_the_mart_have_commands(spark, run, stored, tmp_path):
+    run("publish --exports @march.csv --topic-folder @topic --topic-partitions 0 --receipts @got")
+    receipts = spark.read.parquet(f"{tmp_path}/got")
+    assert tuples(receipts, "msg_partition", "msg_offset") == [(0, n) for n in range(4)]
+
+    append_file(tmp_path / "lake", [hit(product_sku="a", transaction_id="t", action_type=6)])
+    run("load-mart --table @lake --target @mart")
+    assert stored("mart/order_lines", "transaction_id", "product_key") == [("t", 1)]
+
+
 def test_derived_tables_follow_the_lake_and_the_topic(spark, run, stored, tmp_path):
     append_file(tmp_path / "lake", [hit(), hit(hit_time=None)])
     append_file(tmp_path / "topic", [message("{}", 0), message("{}", 1)], ENVELOPE)
