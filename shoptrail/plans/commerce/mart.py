@@ -54,7 +54,7 @@ class SalesMart:
         hits = hits.where(is_due & present("product_sku", "hit_time"))
         with Scratch(hits.sparkSession) as scratch:
             products_read = self.products.notes().get(_READ_UP_TO)
-            if products_read is None or products_read < (newest or products_read):
+            if products_read is None or (newest is not None and products_read < newest):
                 self._load_products(_unread(hits, self.products), newest, scratch)
             self._load_lines(_unread(hits, self.order_lines), newest, scratch)
 

@@ -16,11 +16,15 @@ from shoptrail.workspace import materialize, new_work_folder, session_settings
 
 
 def mergeable_copy(hits: DataFrame, path: str) -> SnapshotTable:
-    """Open the table at ``path`` for backfills and upserts; if it is new, fill it with ``hits``."""
-    table = SnapshotTable(hits.sparkSession, path, partition_by="hit_day")
-    if not table.exists():
+    """Open the table at ``path`` for backfills and upserts; if it is new, fill it with ``hits``.
+
+    A table that other upkeep has written keeps its rows, and is laid out by the day of the hit.
+    """
+    table = SnapshotTable(hits.sparkSession, path)
+    if table.partition_by != "hit_day":
+        rows = table.read() if table.exists() else hits
         with session_settings(hits.sparkSession, WRITE_IN_PARALLEL):
-            table.replace(as_mergeable(hits, "stored"))
+            table.lay_out(as_mergeable(rows, "stored"), "hit_day")
     return table
 
 

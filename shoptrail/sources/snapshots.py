@@ -112,6 +112,16 @@ class SnapshotTable:
             kept[label] = [*kept.get(label, ()), folder]
         self._publish(rows.schema, kept, notes)
 
+    def lay_out(self, rows: DataFrame, partition_by: str) -> None:
+        """Put ``rows`` in place of the whole table, which from now on has that partition column."""
+        before, number = self._current(), self._number
+        self._version = {**before, "partition_by": partition_by}
+        try:
+            self.replace(rows)
+        finally:
+            if self._number == number:
+                self._version = before
+
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Add ``rows`` without rewriting any stored file."""
         self.replace(rows, (), notes)

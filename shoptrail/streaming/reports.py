@@ -33,6 +33,7 @@ from shoptrail.workspace import new_work_folder
 REPORT_NAMES = ("totals", "channels", "top_views", "top_viewers")
 
 _GENERATION = "lake_generation"
+_WATCH_SECONDS = 0.5
 
 _console_lock = threading.Lock()
 
@@ -112,21 +113,13 @@ class LiveReports:
 
     def run(self, options: RunOptions = RunOptions()) -> None:
         """Run all reports and wait for their end. If one fails, all stop."""
-        if not (options.every and self._versions.exists()):
+        if not options.every:
             self._run_generation(options)
             return
-        # A stream gets the version that is current at its start, so it resumes for each new one.
-        pause, reported = interval_seconds(self._spark, options.every), None
-        while True:
-            if (folders := self._versions.folders()) != reported:
-                try:
-                    self._run_generation(replace(options, every=None))
-                    reported = folders
-                except StreamingQueryException:
-                    # An erasure takes files away from under their readers.
-                    if self._versions.generation() == self._generation:
-                        raise
-            time.sleep(pause)
+        if not self._versions.exists():
+            self._follow_until_rewritten(options)
+        if self._versions.exists():
+            self._follow_versions(options)
 
     def current(self, name: str) -> DataFrame:
         """The latest edition of one report, in its order. It can be read while the reports run."""
@@ -140,6 +133,27 @@ class LiveReports:
         """The latest edition of all four reports in one layout."""
         return traffic.dashboard(*map(self.current, REPORT_NAMES))
 
+    def _follow_until_rewritten(self, options: RunOptions) -> None:
+        with stopped_on_failure(self.start(options)) as running:
+            while running and not self._versions.exists():
+                running[:] = [one for one in running if not one.awaitTermination(_WATCH_SECONDS)]
+        for one in running:
+            one.stop()
+
+    def _follow_versions(self, options: RunOptions) -> None:
+        """A stream gets the version that is current at its start, so it resumes for each one."""
+        pause, reported = interval_seconds(self._spark, options.every), None
+        while True:
+            if (folders := self._versions.folders()) != reported:
+                try:
+                    self._run_generation(replace(options, every=None))
+                    reported = folders
+                except StreamingQueryException:
+                    # An erasure takes files away from under their readers.
+                    if self._versions.generation() == self._generation:
+                        raise
+            time.sleep(pause)
+
     def _enter_generation(self) -> None:
         if (generation := self._versions.generation()) != self._generation:
             self._generation = generation

@@ -17,6 +17,7 @@ from shoptrail.workspace import session_settings
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 0.02
+_APPENDING_STREAM = "appending_stream"
 _LAST_BATCH = "last_appended_batch"
 
 # The compressed source bytes that are worth a state partition, and the most that one should get.
@@ -121,13 +122,18 @@ def start_appending_versions(
     sink_log = Location(spark, f"{table.path}/_spark_metadata").names()
     sunk = [int(number) for name in sink_log if (number := name.partition(".")[0]).isdigit()]
     last_batch = table.notes().get(_LAST_BATCH, max(sunk, default=-1))
+    mismatch = f"{table.path} was filled under other progress than {progress_path}"
     if last_batch >= 0 and not Location(spark, checkpoint_path(progress_path)).exists():
-        raise RuntimeError(f"{table.path} was filled under other progress than {progress_path}")
+        raise RuntimeError(mismatch)
 
     def append(batch: DataFrame, batch_id: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if table.notes().get(_APPENDING_STREAM, stream_id) != stream_id:
+            raise RuntimeError(mismatch)
         if batch_id > last_batch:
             layout = table.read(()).unionByName(batch, allowMissingColumns=True)
-            table.append(in_layout_of(layout, batch), {_LAST_BATCH: batch_id})
+            notes = {_APPENDING_STREAM: stream_id, _LAST_BATCH: batch_id}
+            table.append(in_layout_of(layout, batch), notes)
         else:
             # The stream's state only advances as the batch is read.
             batch.write.format("noop").mode("append").save()

@@ -1,11 +1,14 @@
 """Ingest and running reports on a table that upkeep rewrites."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from shoptrail.plans.maintenance.backfill import mergeable_copy
-from shoptrail.plans.maintenance.compaction import compact_into
+from shoptrail.plans.maintenance.compaction import compact, compact_into
 from shoptrail.plans.maintenance.erasure import erase
 from shoptrail.schema import ENVELOPE, ERASURE_REQUEST
 from shoptrail.sources.lake import LakeTable
@@ -62,6 +65,31 @@ def test_ingested_rows_can_be_upserted_after_compaction(spark, lake, job, tmp_pa
     assert minutes == [("a", None), ("a", 1.5), ("b", None), ("c", 2.0)]
 
 
+def test_a_compacted_table_is_laid_out_for_merging_in_place(spark, tmp_path):
+    append_file(tmp_path / "plain", [hit("a"), hit("b", hit_time=None)])
+    path = f"{tmp_path}/plain"
+    compact(spark.read.parquet(path), path)
+    table = mergeable_copy(frame(spark, []), path)
+    assert tuples(table.read([None]), "full_visitor_id", "origin") == [("b", "stored")]
+    assert SnapshotTable(spark, path, partition_by="hit_day").read().count() == 2
+
+
+def test_running_reports_notice_the_first_rewrite_of_a_plain_table(spark, tmp_path, monkeypatch):
+    append_file(tmp_path / "plain", [hit("a"), hit("b")])
+    plain = LakeTable(f"{tmp_path}/plain")
+    reports = LiveReports(spark, plain, f"{tmp_path}/progress", f"{tmp_path}/out", ["totals"])
+    stopping_clock = Mock(sleep=Mock(side_effect=InterruptedError))
+    monkeypatch.setattr("shoptrail.streaming.reports.time", stopping_clock)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(reports.run, RunOptions(every="1 second", state_partitions=1))
+        while not (running.done() or SnapshotTable(spark, f"{tmp_path}/out/totals").exists()):
+            time.sleep(0.1)
+        SnapshotTable(spark, plain.path).replace(frame(spark, [hit("b")]))
+        with pytest.raises(InterruptedError):
+            running.result()
+    assert tuples(reports.current("totals")) == [(1, 1)]
+
+
 def test_reports_keep_running_through_appends_and_rewrites(spark, lake, job, tmp_path, monkeypatch):
     followed = LakeTable(lake.path, files_per_batch=1)
     reports = LiveReports(spark, followed, f"{tmp_path}/progress", f"{tmp_path}/out", ["totals"])
