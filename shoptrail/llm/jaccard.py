@@ -22,9 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.llm.chunking import chunks
 from shoptrail.llm.corpus import ROW_KEY, keyed
-from shoptrail.llm.rolling import BASE, Entries, HashedWords, exchange, scrambled
+from shoptrail.llm.rolling import BASE, Entries, HashedWords, exchange, hashing_chunks, scrambled
 from shoptrail.llm.text import at_least, exact_share, let
 from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.joins import broadcast_if_small, look_up
@@ -133,7 +132,7 @@ def _shingle_sets(chunk: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.nda
 
 def _fingerprints(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The size of each text's set, and two sums over it that are equal for equal sets."""
-    for chunk in chunks(batches):
+    for chunk in hashing_chunks(batches):
         rows, hashes = _shingle_sets(chunk, width)
         columns = {name: chunk[name] for name in ROW_KEY}
         for name, terms in zip(_SET, (np.uint64(1), scrambled(hashes), scrambled(~hashes))):

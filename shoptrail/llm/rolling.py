@@ -16,11 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.chunking import chunks
-from shoptrail.workspace import Scratch, shuffle_partitions
+from shoptrail.workspace import Scratch, session_settings, shuffle_partitions
 
 # Odd, so that their powers can be divided out again modulo 2**64.
 BASE, SECOND_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 
+# Hashing keeps some twenty 64-bit numbers per word, all of them outside the executor's heap.
+_CHUNK_BYTES = 1024 * 1024
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * _CHUNK_BYTES}
+
 # The entries of a chunk: a 64-bit route for each, and the columns that travel along it.
 Entries = tuple[np.ndarray, Mapping[str, np.ndarray]]
 
@@ -57,6 +61,12 @@ class HashedWords:
         return np.cumprod(np.full(len(self._hashes), base, np.uint64))
 
 
+def hashing_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks that are small enough to hash. An idle worker keeps none of Arrow's memory."""
+    yield from chunks(batches, size=_CHUNK_BYTES)
+    pa.default_memory_pool().release_unused()
+
+
 def scrambled(numbers: np.ndarray) -> np.ndarray:
     """64-bit numbers mixed one to one, so that every bit depends on all others."""
     return pd.util.hash_array(numbers.astype(np.uint64))
@@ -89,7 +99,8 @@ def exchange(
         packed = texts.mapInArrow(pack, layout).repartitionById(buckets, "bucket")
         return scratch.store(sift(packed.select("bucket", F.inline(F.arrays_zip(*types)))))
 
-    return reduce(DataFrame.unionByName, map(scan, range(passes)))
+    with session_settings(texts.sparkSession, _SMALL_BATCHES):
+        return reduce(DataFrame.unionByName, map(scan, range(passes)))
 
 
 def _packed(
@@ -99,7 +110,7 @@ def _packed(
     turn: int,
     passes: int,
 ) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
+    for chunk in hashing_chunks(batches):
         is_repeat = chunk.drop_columns("text").to_pandas().duplicated().to_numpy()
         routes, columns = entries_of(chunk.filter(~is_repeat))
         targets, turns = np.divmod((routes >> np.uint64(32)) % (buckets * passes), passes)
