@@ -38,6 +38,10 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
 
 def marked_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Like :func:`broadcast_if_small`, for a table that is stored or cached already."""
+    return F.broadcast(table) if is_small(table, limit_bytes) else table
+
+
+def is_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether ``table`` measures within the limit for a broadcast."""
     row_bytes = F.octet_length(F.to_json(F.struct(*table.columns)))
-    size = measure(table, size=F.sum(row_bytes)).size or 0
-    return F.broadcast(table) if size <= limit_bytes else table
+    return (measure(table, size=F.sum(row_bytes)).size or 0) <= limit_bytes

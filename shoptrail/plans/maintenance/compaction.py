@@ -8,8 +8,9 @@ from shoptrail.functions.fingerprints import fingerprint
 from shoptrail.operators.joins import look_up
 from shoptrail.schema import HIT_COLUMNS
 from shoptrail.sources.dataset import Dataset
+from shoptrail.sources.placement import read_in_bundles, source_files
 from shoptrail.sources.snapshots import WRITE_IN_PARALLEL, SnapshotTable
-from shoptrail.workspace import measure, new_work_folder, session_settings
+from shoptrail.workspace import new_work_folder, session_settings
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -39,22 +40,23 @@ def compact_into(
     """Put ``hits``, as read from files, in place of all rows of ``table``.
 
     A large date is written by many tasks. The result is published only after it has been counted.
+    Rows are not shuffled if their files are laid out by the table's partitions already.
     """
     spark = hits.sparkSession
-    files = hits.groupBy("_metadata.file_path", "_metadata.file_size").count()
-    source = measure(files, rows=F.sum("count"), size=F.sum("file_size"))
-    expected = source.rows or 0
+    files = source_files(hits, table.partition_by)
+    expected, size = sum(file.rows for file in files), sum(file.size for file in files)
+    rows = read_in_bundles(hits, files, file_bytes) if table.partition_by else hits
 
     def check_count(written: DataFrame) -> None:
         if (found := written.count()) != expected:
             raise RowCountMismatch(f"the source has {expected} rows, its rewrite {found}")
 
     sizing = {
-        "spark.sql.files.maxRecordsPerFile": max(file_bytes * expected // (source.size or 1), 1),
+        "spark.sql.files.maxRecordsPerFile": max(file_bytes * expected // (size or 1), 1),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": file_bytes * _SHUFFLE_EXPANSION,
     }
     with session_settings(spark, sizing | WRITE_IN_PARALLEL):
-        table.replace(hits, check=check_count)
+        table.replace(rows, check=check_count)
 
 
 def contents_by_date(hits: DataFrame) -> DataFrame:

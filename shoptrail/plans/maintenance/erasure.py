@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
 from shoptrail.functions.hits import present
-from shoptrail.operators.joins import broadcast_if_small, look_up
+from shoptrail.operators.joins import is_small, look_up
 from shoptrail.sources.dataset import Dataset
+from shoptrail.sources.placement import Placed
 from shoptrail.sources.snapshots import SnapshotTable
 from shoptrail.workspace import materialize, new_work_folder
 
@@ -23,7 +24,9 @@ def erase(table: SnapshotTable, requests: DataFrame, audit: SnapshotTable) -> li
     of another run, so their folders are returned. The audit's note ``finished`` stays false until
     the owner has removed them and a further run finds none.
     """
-    visitors = broadcast_if_small(requests.where(present(*_VISITOR)).select(*_VISITOR).distinct())
+    visitors = materialize(requests.where(present(*_VISITOR)).select(*_VISITOR).distinct())
+    if is_broadcast := is_small(visitors):
+        visitors = F.broadcast(visitors)
     placement = [table.partition_by] if table.partition_by else []
     matched = materialize(
         look_up(table.read(), visitors, _VISITOR, "left_semi")
@@ -33,7 +36,9 @@ def erase(table: SnapshotTable, requests: DataFrame, audit: SnapshotTable) -> li
     _record(audit, requests, matched)
 
     if partitions := table.partitions_of(matched):
-        table.replace(look_up(table.read(partitions), visitors, _VISITOR, "left_anti"), partitions)
+        remaining = look_up(table.read(partitions), visitors, _VISITOR, "left_anti")
+        # A broadcast leaves the rows of each file together, and a file holds one partition.
+        table.replace(Placed(remaining) if is_broadcast else remaining, partitions)
     table.discard_replaced()
     leftovers = table.unused_folders()
     audit.note({"finished": not leftovers})

@@ -14,10 +14,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.sources.files import Location, OwnFolder
+from shoptrail.sources.placement import OPEN_FILES, Placed, with_strays_gathered
+from shoptrail.workspace import session_settings
 
 # Settings for writing few rows to many partitions; without them one task writes all files in turn.
 WRITE_IN_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# Spark would sort the rows of each task, and run a union of single tasks as one task.
+_WRITE_AS_PLACED = {
+    "spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES,
+    "spark.sql.unionOutputPartitioning": False,
+}
+
+# A task that reads little meets few partitions.
+_SHORT_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
+_DEFAULT_CODEC = "zstd"
+
 _LABEL = "part"
 _NULL_LABEL = "none"
 _PARTITION_TYPES = ("date", "int", "bigint")
@@ -93,7 +107,7 @@ class SnapshotTable:
 
     def replace(
         self,
-        rows: DataFrame,
+        rows: DataFrame | Placed,
         partitions: Collection | None = None,
         notes: Mapping[str, Any] | None = None,
         check: Callable[[DataFrame], None] | None = None,
@@ -103,12 +117,15 @@ class SnapshotTable:
 
         Rows for any other partition are added to it. ``check`` gets the written files before
         readers do, and keeps them from being published by raising an error. If all rows belong in
-        the partition ``into``, they are written in the order that they have.
+        the partition ``into``, they are written in the order that they have. Rows that are
+        :class:`Placed` are written by the tasks that hold them, without a shuffle.
         """
+        if placed := isinstance(rows, Placed):
+            rows = rows.rows
         folders = self._current()["folders"]
         replaced = folders if partitions is None else _labels(partitions)
         kept = {label: paths for label, paths in folders.items() if label not in replaced}
-        for label, folder in self._write(rows, check, into).items():
+        for label, folder in self._write(rows, check, into, placed).items():
             kept[label] = [*kept.get(label, ()), folder]
         self._publish(rows.schema, kept, notes)
 
@@ -117,7 +134,8 @@ class SnapshotTable:
         before, number = self._current(), self._number
         self._version = {**before, "partition_by": partition_by}
         try:
-            self.replace(rows)
+            with session_settings(rows.sparkSession, _SHORT_SPLITS):
+                self.replace(with_strays_gathered(rows, partition_by))
         finally:
             if self._number == number:
                 self._version = before
@@ -159,19 +177,27 @@ class SnapshotTable:
         return F.coalesce(value.cast("string"), F.lit(_NULL_LABEL))
 
     def _write(
-        self, rows: DataFrame, check: Callable[[DataFrame], None] | None, into: int | None
+        self,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None,
+        into: int | None,
+        placed: bool,
     ) -> dict[str, str]:
         if self.partition_by and dict(rows.dtypes)[self.partition_by] not in _PARTITION_TYPES:
             raise TypeError(f"{self.partition_by} must be a date or an integer")
+        codec = rows.sparkSession.conf.get(_CODEC_SETTING, None) or _DEFAULT_CODEC
         own = self._data.new_subfolder()
         try:
             if self.partition_by and into is None:
-                # Rebalancing gives small partitions one file each and splits large ones.
-                labelled = rows.withColumn(_LABEL, self._label()).hint("rebalance", _LABEL)
-                labelled.write.partitionBy(_LABEL).parquet(own.path)
+                labelled = rows.withColumn(_LABEL, self._label())
+                if not placed:
+                    # Rebalancing gives small partitions one file each and splits large ones.
+                    labelled = labelled.hint("rebalance", _LABEL)
+                with session_settings(rows.sparkSession, _WRITE_AS_PLACED if placed else {}):
+                    labelled.write.partitionBy(_LABEL).parquet(own.path, compression=codec)
             else:
                 (label,) = _labels([into])
-                rows.write.parquet(f"{own.path}/{_LABEL}={label}")
+                rows.write.parquet(f"{own.path}/{_LABEL}={label}", compression=codec)
             written = self._folders_of(own.name)
             if check:
                 check(self._read_folders(written.values(), rows.schema))
