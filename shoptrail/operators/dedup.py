@@ -1,5 +1,6 @@
 """One row per key, in batch and across the batches of a stream."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -7,15 +8,50 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, TimestampType
+from pyspark.sql.types import BinaryType, DataType, DoubleType, StringType, TimestampType
+
+# About so many bytes of uncompressed rows are sorted by one task.
+TASK_BYTES = 128 * 1024 * 1024
+
+# Rows are measured in this many buckets of keys, among which those with a hot key stand out.
+_BUCKETS = 4096
+_FIELD_BYTES = 8
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The whole first row of each key by ``order``. Null keys equal each other.
 
-    Spark applies the rank limit before the shuffle too, so each task sends one row per key
-    however many copies it read.
+    ``rows`` are measured at once and read again later, so they must be the same each time. They are
+    then dealt by key to as many tasks as their size calls for. Spark alone would go by compressed
+    bytes, and sort all that a task reads: many times the size of its files.
+
+    Buckets with a hot key are thinned by the tasks that read them, so a flood never meets in one.
     """
+    key_hash = F.xxhash64(F.lit(0), *keys)
+    bucket = F.pmod(key_hash, F.lit(_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).agg(F.sum(_row_bytes(rows))).collect())
+    total = sum(sizes.values())
+    if total <= TASK_BYTES:
+        return _ranked_first(rows, keys, order)
+
+    hot = {number: size for number, size in sizes.items() if size > total / _BUCKETS + TASK_BYTES}
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil((total - sum(hot.values())) / TASK_BYTES), cores)
+    is_hot = bucket.isin(list(hot)) if hot else F.lit(False)
+    dealt = rows.where(~is_hot).withColumn("_key_hash", key_hash).repartition(tasks, "_key_hash")
+    firsts = _ranked_first(dealt, [*keys, "_key_hash"], order).drop("_key_hash")
+    return firsts.union(_ranked_first(rows.where(is_hot), keys, order)) if hot else firsts
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """About the room that a row takes in memory. A nested value counts as a plain one."""
+    texts = [field for field in rows.schema if isinstance(field.dataType, StringType | BinaryType)]
+    lengths = (F.coalesce(F.octet_length(f"`{field.name}`"), F.lit(0)) for field in texts)
+    return sum(lengths, F.lit(_FIELD_BYTES * len(rows.columns)).cast("long"))
+
+
+def _ranked_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Spark applies this rank limit before its shuffle too, so a task sends one row per key."""
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
