@@ -9,7 +9,7 @@ from shoptrail.operators.joins import look_up
 from shoptrail.schema import HIT_COLUMNS
 from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.placement import read_in_bundles, source_files
-from shoptrail.sources.snapshots import WRITE_IN_PARALLEL, SnapshotTable
+from shoptrail.sources.snapshots import WRITE_UNSORTED, SnapshotTable
 from shoptrail.workspace import new_work_folder, session_settings
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -17,6 +17,9 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Rows take about this many times more room in a shuffle than in a Parquet file.
 _SHUFFLE_EXPANSION = 3
 
+# Dates are dealt to no more tasks than this, beyond which Spark's shuffle sorts its input.
+_MOST_DATE_TASKS = 200
+
 
 class RowCountMismatch(RuntimeError):
     """The rewritten files don't hold as many rows as their source, and were not published."""
@@ -51,11 +54,15 @@ def compact_into(
         if (found := written.count()) != expected:
             raise RowCountMismatch(f"the source has {expected} rows, its rewrite {found}")
 
+    dates_at_most = sum(file.values for file in files)
     sizing = {
         "spark.sql.files.maxRecordsPerFile": max(file_bytes * expected // (size or 1), 1),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": file_bytes * _SHUFFLE_EXPANSION,
+        # Small dates are not packed together: a task with few of them writes without sorting.
+        "spark.sql.shuffle.partitions": min(max(dates_at_most, 1), _MOST_DATE_TASKS),
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
     }
-    with session_settings(spark, sizing | WRITE_IN_PARALLEL):
+    with session_settings(spark, sizing | WRITE_UNSORTED):
         table.replace(rows, check=check_count)
 
 

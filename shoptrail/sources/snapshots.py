@@ -20,11 +20,11 @@ from shoptrail.workspace import session_settings
 # Settings for writing few rows to many partitions; without them one task writes all files in turn.
 WRITE_IN_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
-# Spark would sort the rows of each task, and run a union of single tasks as one task.
-_WRITE_AS_PLACED = {
-    "spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES,
-    "spark.sql.unionOutputPartitioning": False,
-}
+# For tasks that hold few partitions: a file is kept open for each, in place of sorting all rows.
+WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES}
+
+# Spark would run a union of single tasks as one task.
+_WRITE_AS_PLACED = WRITE_UNSORTED | {"spark.sql.unionOutputPartitioning": False}
 
 # A task that reads little meets few partitions.
 _SHORT_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shoptrail.plans.maintenance.backfill import mergeable_copy
-from shoptrail.plans.maintenance.compaction import compact_into
+from shoptrail.plans.maintenance.compaction import compact, compact_into
 from shoptrail.plans.maintenance.erasure import erase
 from shoptrail.schema import ERASURE_REQUEST
 from shoptrail.sources.placement import RUN_ROWS
@@ -77,3 +77,19 @@ def test_a_copy_leaves_long_runs_of_a_day_in_place_and_gathers_strays(spark, tmp
     days = [NOON.date(), at(days=-3).date(), None]
     assert [len(table.read([day]).inputFiles()) for day in days] == [2, 1, 1]
     assert tuples(table.read(), *source.columns) == tuples(source)
+
+
+def test_compaction_has_a_file_open_for_each_date_of_a_task(spark, tmp_path, monkeypatch):
+    def spare_files(rows) -> int:
+        dates = rows.select(F.spark_partition_id().alias("task"), "visit_date").distinct()
+        most = max(count for _, count in dates.groupBy("task").count().collect())
+        return int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) - most
+
+    append_file(tmp_path / "plain", [hit(visit_date=at(days=n).date()) for n in range(50)] * 2)
+    source = spark.read.parquet(f"{tmp_path}/plain")
+    writes = watch_writes(monkeypatch, spare_files)
+    compacted = compact(source, f"{tmp_path}/compacted").read()
+    (spare,) = writes
+    assert spare > 0
+    assert len(compacted.inputFiles()) == 50
+    assert tuples(compacted) == tuples(source)
