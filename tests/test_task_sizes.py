@@ -3,11 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.catalog import load_sql
+from shoptrail.plans.maintenance.cleanup import dedup_first_by_hit_key, first_versions
 from shoptrail.schema import ENVELOPE
 from shoptrail.sources.topics import FolderTopic
 from shoptrail.streaming.dedup import start_retry_filter
 from shoptrail.streaming.runner import RunOptions
-from tests.samples import append_file, at, message, tuples
+from tests.comparing import assert_equals_sql
+from tests.samples import append_file, at, frame, hit, message, tuples
 
 MOST_ROWS = 60
 
@@ -32,3 +35,20 @@ def test_a_large_batch_of_messages_is_filtered_in_many_tasks(spark, tmp_path):
     kept = spark.read.parquet(f"{tmp_path}/kept")
     assert tuples(kept, "msg_offset") == [(n,) for n in range(400)]
     assert largest_share(kept, F.input_file_name()) <= MOST_ROWS
+
+
+def test_first_versions_are_chosen_in_small_tasks(spark, awkward_shop):
+    firsts = dedup_first_by_hit_key(spark, awkward_shop)
+    assert largest_share(firsts, F.spark_partition_id()) <= MOST_ROWS
+    assert_equals_sql(firsts, load_sql("first_versions"), awkward_shop)
+
+
+def test_a_hot_key_among_many_is_thinned_before_the_shuffle(spark, capsys):
+    flood = [hit(None, pageviews=n) for n in range(600, 0, -1)]
+    others = [hit(f"{n:03d}", pageviews=views) for n in range(200) for views in (3, 2)]
+    firsts = first_versions(frame(spark, flood + others))
+    expected = [(None, 1), *((f"{n:03d}", 2) for n in range(200))]
+    assert tuples(firsts, "full_visitor_id", "pageviews") == expected
+    assert largest_share(firsts, F.spark_partition_id()) <= MOST_ROWS
+    firsts.explain()
+    assert capsys.readouterr().out.count(", Partial") == 1
