@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.catalog import load_sql
 from shoptrail.plans.maintenance.cleanup import dedup_first_by_hit_key, first_versions
+from shoptrail.plans.steps.rows import dedup_first_by_key
 from shoptrail.schema import ENVELOPE
 from shoptrail.sources.topics import FolderTopic
 from shoptrail.streaming.dedup import start_retry_filter
@@ -52,3 +53,16 @@ def test_a_hot_key_among_many_is_thinned_before_the_shuffle(spark, capsys):
     assert largest_share(firsts, F.spark_partition_id()) <= MOST_ROWS
     firsts.explain()
     assert capsys.readouterr().out.count(", Partial") == 1
+
+
+def test_exact_copies_are_dropped_in_small_tasks_with_one_shuffle(spark, tmp_path, capsys):
+    times = (0.0, -0.0, None, None)
+    hits = [hit(f"{n:03d}", time_on_site=time) for n in range(200) for time in times]
+    append_file(tmp_path / "lake_hits.parquet", hits)
+    firsts = dedup_first_by_key(spark, str(tmp_path))
+    expected = [(f"{n:03d}", time) for n in range(200) for time in (None, 0.0)]
+    assert tuples(firsts, "full_visitor_id", "time_on_site") == expected
+    assert largest_share(firsts, F.spark_partition_id()) <= MOST_ROWS
+    firsts.explain()
+    _, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "Sort" not in before_shuffle
