@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.catalog import load_sql
 from shoptrail.plans.maintenance.cleanup import dedup_first_by_hit_key, first_versions
+from shoptrail.plans.quality.copies import human_hits, reports_without_noise
 from shoptrail.plans.steps.rows import dedup_first_by_key
 from shoptrail.schema import ENVELOPE
+from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.topics import FolderTopic
 from shoptrail.streaming.dedup import start_retry_filter
 from shoptrail.streaming.runner import RunOptions
@@ -66,3 +68,10 @@ def test_exact_copies_are_dropped_in_small_tasks_with_one_shuffle(spark, tmp_pat
     firsts.explain()
     _, before_shuffle = capsys.readouterr().out.split("Exchange")
     assert "Sort" not in before_shuffle
+
+
+def test_noise_is_removed_in_small_tasks(spark, awkward_shop):
+    hits = human_hits(Dataset(spark, awkward_shop).hits())
+    assert largest_share(hits, F.spark_partition_id()) <= MOST_ROWS
+    reports = reports_without_noise(spark, awkward_shop)
+    assert_equals_sql(reports, load_sql("dashboard_of_human_hits"), awkward_shop)
