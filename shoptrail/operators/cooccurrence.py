@@ -109,7 +109,16 @@ def _with_large_groups(
     pairs = look_up(pairs, listed, ["item"], "left")
     pairs = look_up(pairs, listed.toDF("other", "other_kind", "other_large"), ["other"], "left")
     pairs = pairs.withColumn("in_one", F.arrays_overlap("large", "other_large").cast("int"))
-    pairs = look_up(pairs, marked_if_small(between), ["kind", "other_kind"], "left")
+    # ``between`` has each two kinds both ways about, and only one of the ways needs to travel.
+    is_falling = F.col("kind") > F.col("other_kind")
+    pairs = pairs.withColumns(
+        {
+            "kind": F.when(is_falling, F.col("other_kind")).otherwise(F.col("kind")),
+            "other_kind": F.when(is_falling, F.col("kind")).otherwise(F.col("other_kind")),
+        }
+    )
+    rising = marked_if_small(between.where(~is_falling))
+    pairs = look_up(pairs, rising, ["kind", "other_kind"], "left")
     shared = F.col("shared") + F.coalesce("in_large", "in_one", F.lit(0))
     return pairs.select("item", "other", shared.alias("shared"))
 
@@ -118,14 +127,16 @@ def _in_large_groups_alone(kinds: DataFrame, between: DataFrame, best: int | Non
     """The pairs that recur in large groups, or those of them that can be among an item's ``best``.
 
     Items of one kind tie there, and the least wins. One more than ``best`` is offered to each kind,
-    because an item is no companion of its own.
+    because an item is no companion of its own. A kind is named after its least item, so the best
+    items lie in as many of the best kinds, and the other kinds are dropped before any join.
     """
 
     def contenders(rows: DataFrame, measure: str, label: str) -> DataFrame:
         return rows if best is None else top_places(rows, measure, label, best + 1, ["kind"])
 
     others = contenders(kinds, "groups", "item").select("item", "kind").toDF("other", "other_kind")
-    offers = look_up(between.where(F.col("in_large") >= 2), others, ["other_kind"])
+    closest = contenders(between.where(F.col("in_large") >= 2), "in_large", "other_kind")
+    offers = look_up(closest, others, ["other_kind"])
     pairs = look_up(kinds, contenders(offers, "in_large", "other"), ["kind"])
     return pairs.where("item <> other").select("item", "other", F.col("in_large").alias("shared"))
 

@@ -8,11 +8,14 @@ from shoptrail.functions.hits import heaviest, is_action, is_page_view, present
 from shoptrail.functions.times import utc_day
 from shoptrail.operators.cooccurrence import recurring_companions
 from shoptrail.operators.graphs import connected_components, page_rank
-from shoptrail.operators.joins import look_up
+from shoptrail.operators.joins import broadcast_if_small, look_up
 from shoptrail.plans.journeys.visits import moves_within_visits, skus_per_visit
 from shoptrail.schema import PLACEHOLDER, Action
 from shoptrail.sources.dataset import Dataset
-from shoptrail.workspace import materialize
+from shoptrail.workspace import materialize, session_settings
+
+# Pairs of numbers compress so well that a task of the usual size would hold many millions.
+_SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
 
 
 def price_periods(hits: DataFrame) -> DataFrame:
@@ -46,14 +49,20 @@ def price_periods(hits: DataFrame) -> DataFrame:
 def viewed_together(hits: DataFrame, size: int = 5) -> DataFrame:
     """For each SKU, the ``size`` others viewed in the most of its visits, and in at least two."""
     views = materialize(skus_per_visit(hits, Action.PRODUCT_DETAIL))
-    top = recurring_companions(views, best=size)
-    visits = views.groupBy("item").agg(F.count("*").alias("item_visits"))
-    top = look_up(top, visits, ["item"])
-    top = look_up(top, visits.toDF("other", "other_visits"), ["other"])
+    views = views.withColumnRenamed("item", "product_sku")
+    visits = views.groupBy("product_sku").agg(F.count("*").alias("item_visits"))
+    # Pairs far outnumber SKUs, so they are made of numbers, which sort as their SKUs do.
+    in_order = visits.orderBy("product_sku").withColumn("item", F.monotonically_increasing_id())
+    skus = broadcast_if_small(in_order)
+    members = look_up(views, skus, ["product_sku"]).select("group", "item")
+    with session_settings(hits.sparkSession, _SMALL_TASKS):
+        top = materialize(recurring_companions(members, best=size))
+    top = look_up(top, skus, ["item"])
+    top = look_up(top, skus.toDF("other_sku", "other_visits", "other"), ["other"])
     scale = F.sqrt(F.col("item_visits").cast("double") * F.col("other_visits"))
     return top.select(
-        F.col("item").alias("product_sku"),
-        F.col("other").alias("other_sku"),
+        "product_sku",
+        "other_sku",
         "place",
         F.col("shared").alias("shared_visits"),
         (F.col("shared") / scale).alias("similarity"),

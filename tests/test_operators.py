@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.cooccurrence import recurring_companions, shared_groups
 from shoptrail.operators.graphs import connected_components, page_rank
+from shoptrail.operators.joins import look_up
 from shoptrail.operators.markov import reach_chances
 from shoptrail.operators.ranking import medians
 from shoptrail.operators.sequences import with_previous, with_running_totals
 from shoptrail.plans.commerce.carts import cart_bundles
-from shoptrail.plans.commerce.catalogue import browsing_centrality
+from shoptrail.plans.commerce.catalogue import browsing_centrality, viewed_together
 from shoptrail.plans.journeys.attribution import removal_effects
 from shoptrail.plans.maintenance.cleanup import first_versions
 from shoptrail.schema import VISIT_KEY
@@ -123,6 +124,32 @@ def test_the_best_companions_equal_those_chosen_from_all_pairs(spark, limits):
     assert tuples(found) == sorted(expected)
 
 
+def test_few_pairs_of_long_visits_are_joined_and_none_as_text(spark, monkeypatch):
+    chance = random.Random(10)
+    skus = [f"{letter}{n}" for letter in "aBé" for n in range(30)]
+    visits = [chance.sample(skus, size) for size in [*[60] * 12, *[3] * 20]]
+    hits = [
+        hit(visit_id=number, product_sku=sku, action_type=2)
+        for number, visit in enumerate(visits)
+        for sku in visit
+    ]
+    pairs = Counter(pair for visit in visits for pair in permutations(visit, 2))
+    expected, joined = [], []
+    for sku in skus:
+        ranked = sorted((-n, other) for (own, other), n in pairs.items() if own == sku and n >= 2)
+        expected += [(sku, other, place, -n) for place, (n, other) in enumerate(ranked[:5], 1)]
+
+    def watched(rows, other, *arguments):
+        joined.extend(side for side in (rows, other) if "in_large" in side.columns)
+        return look_up(rows, other, *arguments)
+
+    monkeypatch.setattr("shoptrail.operators.cooccurrence.look_up", watched)
+    found = viewed_together(frame(spark, hits))
+    assert tuples(found.drop("similarity")) == sorted(expected)
+    assert sum(side.count() for side in joined) < 0.7 * len(pairs)
+    assert all(kind != "string" for side in joined for _, kind in side.dtypes)
+
+
 @pytest.mark.parametrize("count", [3, 33, 200])
 def test_several_crawls_of_a_huge_catalogue_are_never_paired(spark, count):
     crawls = spark.range(100_000).selectExpr(
