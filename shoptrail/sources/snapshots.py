@@ -5,6 +5,7 @@ data. Here Spark writes to a fresh folder, and a small numbered JSON file then s
 make up the table. A table has one writer at a time.
 """
 
+import time
 from collections import deque
 from collections.abc import Callable, Collection, Mapping
 from typing import Any
@@ -32,6 +33,7 @@ _SHORT_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 _CODEC_SETTING = "spark.sql.parquet.compression.codec"
 _DEFAULT_CODEC = "zstd"
 
+_POLL_SECONDS = 0.2
 _LABEL = "part"
 _NULL_LABEL = "none"
 _PARTITION_TYPES = ("date", "int", "bigint")
@@ -72,6 +74,13 @@ class SnapshotTable:
     def exists(self) -> bool:
         return "schema" in self._current()
 
+    def await_first_version(self, seconds: float = 600) -> bool:
+        """Whether the table exists, after waiting for a first write that is under way."""
+        deadline = time.monotonic() + seconds
+        while not self.exists() and self._data.names() and time.monotonic() < deadline:
+            time.sleep(_POLL_SECONDS)
+        return self.exists()
+
     def notes(self) -> Mapping[str, Any]:
         """What writers have recorded together with their rows, such as how far they had read."""
         return self._current()["notes"]

@@ -117,7 +117,12 @@ class LiveReports:
             self._run_generation(options)
             return
         if not self._versions.exists():
-            self._follow_until_rewritten(options)
+            try:
+                self._follow_until_rewritten(options)
+            except StreamingQueryException:
+                # A stream over a plain folder fails on the subfolders that a first rewrite adds.
+                if not self._versions.await_first_version():
+                    raise
         if self._versions.exists():
             self._follow_versions(options)
 

@@ -90,6 +90,28 @@ def test_running_reports_notice_the_first_rewrite_of_a_plain_table(spark, tmp_pa
     assert tuples(reports.current("totals")) == [(1, 1)]
 
 
+def test_running_reports_outlast_a_slow_first_rewrite(spark, tmp_path, monkeypatch):
+    def until_the_stream_has_failed(written) -> None:
+        deadline = time.monotonic() + 60
+        while spark.streams.active and time.monotonic() < deadline:
+            time.sleep(0.1)
+
+    append_file(tmp_path / "plain", [hit("a"), hit("b")])
+    plain = LakeTable(f"{tmp_path}/plain")
+    reports = LiveReports(spark, plain, f"{tmp_path}/progress", f"{tmp_path}/out", ["totals"])
+    stopping_clock = Mock(sleep=Mock(side_effect=InterruptedError))
+    monkeypatch.setattr("shoptrail.streaming.reports.time", stopping_clock)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(reports.run, RunOptions(every="1 second", state_partitions=1))
+        while not (running.done() or SnapshotTable(spark, f"{tmp_path}/out/totals").exists()):
+            time.sleep(0.1)
+        rewritten = SnapshotTable(spark, plain.path)
+        rewritten.replace(frame(spark, [hit("b")]), check=until_the_stream_has_failed)
+        with pytest.raises(InterruptedError):
+            running.result()
+    assert tuples(reports.current("totals")) == [(1, 1)]
+
+
 def test_reports_keep_running_through_appends_and_rewrites(spark, lake, job, tmp_path, monkeypatch):
     followed = LakeTable(lake.path, files_per_batch=1)
     reports = LiveReports(spark, followed, f"{tmp_path}/progress", f"{tmp_path}/out", ["totals"])
