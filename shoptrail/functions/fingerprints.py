@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 FINGERPRINT = ("_fingerprint_high", "_fingerprint_low")
 
 
-def fingerprint(columns: Sequence[str]) -> list[Column]:
+def fingerprint(columns: Sequence[Column | str]) -> list[Column]:
     """The two ``FINGERPRINT`` columns: 128 bits that are equal for rows equal in ``columns``.
 
     Spark's hash skips nulls, so the places of the nulls are hashed too. Two numbers, unlike one

@@ -8,7 +8,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DataType, DoubleType, StringType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    DoubleType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+from shoptrail.functions.fingerprints import FINGERPRINT, fingerprint
 
 # About so many bytes of uncompressed rows are sorted by one task.
 TASK_BYTES = 128 * 1024 * 1024
@@ -17,6 +29,11 @@ TASK_BYTES = 128 * 1024 * 1024
 _BUCKETS = 4096
 _FIELD_BYTES = 8
 
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The whole first row of each key by ``order``. Null keys equal each other.
@@ -25,7 +42,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     then dealt by key to as many tasks as their size calls for. Spark alone would go by compressed
     bytes, and sort all that a task reads: many times the size of its files.
 
-    Buckets with a hot key are thinned by the tasks that read them, so a flood never meets in one.
+    Buckets with a hot key are scattered over tasks of the same size, and each of those passes on
+    one row per key. So no task sorts a whole flood, even if one small file holds it.
     """
     key_hash = F.xxhash64(F.lit(0), *keys)
     bucket = F.pmod(key_hash, F.lit(_BUCKETS))
@@ -35,12 +53,33 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
         return _ranked_first(rows, keys, order)
 
     hot = {number: size for number, size in sizes.items() if size > total / _BUCKETS + TASK_BYTES}
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil((total - sum(hot.values())) / TASK_BYTES), cores)
+    hot_bytes = sum(hot.values())
+    tasks = _tasks_for(rows, total - hot_bytes)
     is_hot = bucket.isin(list(hot)) if hot else F.lit(False)
     dealt = rows.where(~is_hot).withColumn("_key_hash", key_hash).repartition(tasks, "_key_hash")
     firsts = _ranked_first(dealt, [*keys, "_key_hash"], order).drop("_key_hash")
-    return firsts.union(_ranked_first(rows.where(is_hot), keys, order)) if hot else firsts
+    if not hot:
+        return firsts
+    scattered = _scattered(rows.where(is_hot), _tasks_for(rows, hot_bytes))
+    return firsts.union(_ranked_first(scattered, keys, order))
+
+
+def _tasks_for(rows: DataFrame, size: int) -> int:
+    """Enough tasks to sort ``size`` bytes, and to occupy every core."""
+    return max(math.ceil(size / TASK_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _scattered(rows: DataFrame, tasks: int) -> DataFrame:
+    """``rows``, dealt to ``tasks`` by their whole content, which a retried task finds the same."""
+    marked = rows.select("*", *fingerprint([_hashable(field) for field in rows.schema]))
+    return marked.repartition(tasks, *FINGERPRINT, F.spark_partition_id()).drop(*FINGERPRINT)
+
+
+def _hashable(field: StructField) -> Column:
+    """A nested value as exact text, since Spark's hash refuses maps and skips inner nulls."""
+    value = F.col(f"`{field.name}`")
+    is_nested = isinstance(field.dataType, ArrayType | MapType | StructType)
+    return F.to_json(value, _EXACT_TIMES) if is_nested else value
 
 
 def _row_bytes(rows: DataFrame) -> Column:

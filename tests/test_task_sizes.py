@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import load_sql
+from shoptrail.operators import dedup
 from shoptrail.plans.maintenance.cleanup import dedup_first_by_hit_key, first_versions
 from shoptrail.plans.quality.copies import human_hits, reports_without_noise
 from shoptrail.plans.steps.rows import dedup_first_by_key
@@ -28,6 +29,20 @@ def largest_share(rows, by) -> int:
     return max(count for _, count in rows.select(by.alias("by")).groupBy("by").count().collect())
 
 
+@pytest.fixture
+def sorted_shares(monkeypatch) -> list[int]:
+    """For each ranking by key, the most rows that one task is given to sort."""
+    shares = []
+    rank = dedup._ranked_first
+
+    def measured(rows, keys, order):
+        shares.append(largest_share(rows, F.spark_partition_id()))
+        return rank(rows, keys, order)
+
+    monkeypatch.setattr(dedup, "_ranked_first", measured)
+    return shares
+
+
 def test_a_large_batch_of_messages_is_filtered_in_many_tasks(spark, tmp_path):
     sent = [message(f"{n % 400:0250d}", offset=n, sent=at(seconds=n)) for n in range(500)]
     append_file(tmp_path / "topic", sent, ENVELOPE)
@@ -75,3 +90,11 @@ def test_noise_is_removed_in_small_tasks(spark, awkward_shop):
     assert largest_share(hits, F.spark_partition_id()) <= MOST_ROWS
     reports = reports_without_noise(spark, awkward_shop)
     assert_equals_sql(reports, load_sql("dashboard_of_human_hits"), awkward_shop)
+
+
+def test_a_flood_of_revisions_in_one_file_is_sorted_in_small_tasks(spark, tmp_path, sorted_shares):
+    flood = [hit("flood", pageviews=n) for n in range(600, 0, -1)]
+    append_file(tmp_path / "lake_hits.parquet", [*flood, hit("other", pageviews=7)])
+    firsts = dedup_first_by_hit_key(spark, str(tmp_path))
+    assert tuples(firsts, "full_visitor_id", "pageviews") == [("flood", 1), ("other", 7)]
+    assert max(sorted_shares) <= MOST_ROWS
