@@ -70,9 +70,12 @@ def _tasks_for(rows: DataFrame, size: int) -> int:
 
 
 def _scattered(rows: DataFrame, tasks: int) -> DataFrame:
-    """``rows``, dealt to ``tasks`` by their whole content, which a retried task finds the same."""
+    """``rows``, dealt to ``tasks`` by their whole content, which a retried task finds the same.
+
+    Exact copies would all go to one task, so most of them are dropped first.
+    """
     marked = rows.select("*", *fingerprint([_hashable(field) for field in rows.schema]))
-    return marked.repartition(tasks, *FINGERPRINT, F.spark_partition_id()).drop(*FINGERPRINT)
+    return _thinned(marked, FINGERPRINT).repartition(tasks, *FINGERPRINT).drop(*FINGERPRINT)
 
 
 def _hashable(field: StructField) -> Column:

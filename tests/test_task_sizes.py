@@ -14,7 +14,7 @@ from shoptrail.sources.topics import FolderTopic
 from shoptrail.streaming.dedup import start_retry_filter
 from shoptrail.streaming.runner import RunOptions
 from tests.comparing import assert_equals_sql
-from tests.samples import append_file, at, frame, hit, message, tuples
+from tests.samples import append_file, at, frame, hit, message, table, tuples
 
 MOST_ROWS = 60
 
@@ -98,3 +98,27 @@ def test_a_flood_of_revisions_in_one_file_is_sorted_in_small_tasks(spark, tmp_pa
     firsts = dedup_first_by_hit_key(spark, str(tmp_path))
     assert tuples(firsts, "full_visitor_id", "pageviews") == [("flood", 1), ("other", 7)]
     assert max(sorted_shares) <= MOST_ROWS
+
+
+def test_a_flood_of_exact_copies_in_one_file_is_never_sorted(spark, tmp_path, sorted_shares):
+    flood = [hit("flood", loaded_at=at(seconds=n)) for n in (2, 1) for _ in range(300)]
+    append_file(tmp_path / "lake_hits.parquet", [*flood, hit("other", loaded_at=at(seconds=3))])
+    firsts = dedup_first_by_key(spark, str(tmp_path))
+    expected = [("flood", at(seconds=1)), ("other", at(seconds=3))]
+    assert tuples(firsts, "full_visitor_id", "loaded_at") == expected
+    assert max(sorted_shares) <= MOST_ROWS
+
+
+@pytest.mark.parametrize(
+    ("detail", "order"),
+    [
+        ("if(n = 0, array(null, 1), array(1, null))", "detail"),
+        ("struct(timestamp_micros(n))", "detail"),
+        ("map('n', n)", "detail.n"),
+    ],
+)
+def test_rows_of_a_flood_that_differ_in_a_nested_value_are_no_copies(spark, detail, order):
+    numbers = table(spark, "n int", [(1,)] * 900 + [(0,)]).coalesce(1)
+    columns = ("'flood' AS key", f"{detail} AS detail")
+    firsts = dedup.first_per_key(numbers.selectExpr(*columns), ["key"], [order])
+    assert firsts.collect() == numbers.where("n = 0").selectExpr(*columns).collect()
