@@ -17,10 +17,16 @@ from shoptrail.plans.reports import traffic
 from shoptrail.plans.reports.audience import fast_clickers
 from shoptrail.schema import HIT_COLUMNS, HIT_KEY
 from shoptrail.sources.dataset import Dataset
-from shoptrail.workspace import materialize
+from shoptrail.workspace import materialize, session_settings
 
 HORIZONS = (SECOND, MINUTE, HOUR, DAY, WEEK)
 
+# The search for robots keeps a count per visitor and instant: millions in a task of the usual size.
+_SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 
 def retries_by_horizon(messages: DataFrame, horizons: Sequence[timedelta] = HORIZONS) -> DataFrame:
     """For each horizon, the byte-equal retries sent within it of a payload's first message."""
@@ -75,7 +81,8 @@ def revised_fields(hits: DataFrame, key: Sequence[str] = HIT_KEY) -> DataFrame:
 def human_hits(hits: DataFrame) -> DataFrame:
     """The hits without empty ones, robots, copies and revisions."""
     cleaned = drop_empty_hits(blanks_to_nulls(hits))
-    robots = broadcast_if_small(fast_clickers(cleaned).select("full_visitor_id"))
+    with session_settings(hits.sparkSession, _SMALL_TASKS):
+        robots = broadcast_if_small(fast_clickers(cleaned).select("full_visitor_id"))
     return first_versions(look_up(cleaned, robots, ["full_visitor_id"], "left_anti"))
 
 

@@ -7,12 +7,14 @@ from shoptrail.catalog import load_sql
 from shoptrail.operators import dedup
 from shoptrail.plans.maintenance.cleanup import dedup_first_by_hit_key, first_versions
 from shoptrail.plans.quality.copies import human_hits, reports_without_noise
+from shoptrail.plans.reports.audience import fast_clickers
 from shoptrail.plans.steps.rows import dedup_first_by_key
 from shoptrail.schema import ENVELOPE
 from shoptrail.sources.dataset import Dataset
 from shoptrail.sources.topics import FolderTopic
 from shoptrail.streaming.dedup import start_retry_filter
 from shoptrail.streaming.runner import RunOptions
+from shoptrail.workspace import session_settings
 from tests.comparing import assert_equals_sql
 from tests.samples import append_file, at, frame, hit, message, table, tuples
 
@@ -122,3 +124,29 @@ def test_rows_of_a_flood_that_differ_in_a_nested_value_are_no_copies(spark, deta
     columns = ("'flood' AS key", f"{detail} AS detail")
     firsts = dedup.first_per_key(numbers.selectExpr(*columns), ["key"], [order])
     assert firsts.collect() == numbers.where("n = 0").selectExpr(*columns).collect()
+
+
+def test_robots_are_sought_in_small_tasks(spark, tmp_path, monkeypatch):
+    shares = []
+
+    def measured(hits):
+        shares.append(largest_share(hits, F.spark_partition_id()))
+        return fast_clickers(hits)
+
+    monkeypatch.setattr("shoptrail.plans.quality.copies.fast_clickers", measured)
+    for n in range(20):
+        clicks = [hit("robot", hit_time=at(seconds=3 * n + step)) for step in range(3)]
+        append_file(tmp_path / "lake_hits.parquet", [*clicks, hit(f"{n:02d}")])
+    # As on a large table, no task is made smaller just to occupy every core.
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": 1}):
+        humans = human_hits(Dataset(spark, str(tmp_path)).hits())
+    assert tuples(humans, "full_visitor_id") == [(f"{n:02d}",) for n in range(20)]
+    assert max(shares) <= MOST_ROWS
+
+
+def test_a_flood_counts_once_in_the_reports(spark, tmp_path, sorted_shares):
+    flood = [hit("flood", pageviews=max(n, 300)) for n in range(600)]
+    append_file(tmp_path / "lake_hits.parquet", [*flood, hit("other")])
+    totals = reports_without_noise(spark, str(tmp_path)).where("report = 'totals'")
+    assert tuples(totals, "amount") == [(2,), (2,)]
+    assert max(sorted_shares) <= MOST_ROWS
